@@ -1,0 +1,101 @@
+"""From the text lines of logger files to typed samples, and the checks on each file.
+
+Cells are separated by commas and are neither quoted nor trimmed. Each file has its own header, so
+columns are found by name, once per block of lines.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from taktwerk.functions.literals import array_literal
+from taktwerk.functions.names import quoted
+from taktwerk.functions.times import parse_logger_time
+
+TIME_HEADER = "TIME"
+IS_ACCEPTED = "status IN ('ok', 'header_only')"
+
+_FILE_COLUMNS = ("rel_path", "machine_id", "modified_at", "title", "fault", "missing")
+
+
+def parse_lines(blocks: DataFrame, signals: Sequence[str], required: Sequence[str]) -> DataFrame:
+    """One row per line after a header, and one with a null ``line_no`` for a block without any.
+
+    Besides ``ts`` and the levels of ``signals``, a row tells of its file: ``fault`` is why it is
+    rejected, if it is; ``missing`` lists what its header lacks of ``TIME`` and ``required``; and
+    ``absent`` holds the ``signals`` that it does not record. Unreadable times and levels are null.
+    """
+    names = F.split("header", ",")
+    lacking = F.array_except(array_literal(sorted({TIME_HEADER, *required})), names)
+    fault = (
+        F.when(~F.col("readable"), "unreadable")
+        .when(F.col("header").isNull(), "no_header")
+        .when(F.size(lacking) > 0, "missing_column")
+    )
+    wanted = array_literal([TIME_HEADER, *signals])
+    checked = blocks.withColumns(
+        {
+            "fault": fault,
+            "missing": F.when(F.size(lacking) > 0, F.array_join(lacking, ",")),
+            "absent": F.array_except(array_literal(signals), names),
+            "places": F.transform(wanted, lambda name: F.array_position(names, name).cast("int")),
+        }
+    )
+    cells = checked.selectExpr("*", "posexplode_outer(lines) AS (offset, line)").selectExpr(
+        *_FILE_COLUMNS,
+        "absent",
+        "places",
+        "first_line_no + offset AS line_no",
+        "split(line, ',') AS cells",
+    )
+    levels = [
+        F.expr(f"{_level(_cell(index))} AS {quoted(signal)}")
+        for index, signal in enumerate(signals, start=1)
+    ]
+    time = parse_logger_time(F.expr(_cell(0))).alias("ts")
+    return cells.select(*_FILE_COLUMNS, "absent", "line_no", time, *levels)
+
+
+def accepted_samples(lines: DataFrame, signals: Sequence[str], *extra: str) -> DataFrame:
+    """The timed lines of accepted files: ``(rel_path, line_no, machine_id, ts, *signals)``."""
+    return lines.where("fault IS NULL AND ts IS NOT NULL").select(
+        "rel_path", "line_no", "machine_id", "ts", *map(quoted, signals), *extra
+    )
+
+
+def audit_files(lines: DataFrame) -> DataFrame:
+    """One row per file: its status, what it lacks, its good and bad lines and their time span.
+
+    The status is ``unreadable``, ``no_header`` or ``missing_column`` for a rejected file and
+    ``header_only`` or ``ok`` for an accepted one.
+    """
+    counted = lines.groupBy(*_FILE_COLUMNS).agg(
+        F.expr("count(line_no) AS n_lines"),
+        F.expr("count(line_no) - count(ts) AS n_bad_times"),
+        F.expr("min(ts) AS first_ts"),
+        F.expr("max(ts) AS last_ts"),
+    )
+    return counted.selectExpr(
+        "rel_path",
+        "machine_id",
+        "title",
+        "coalesce(fault, if(n_lines = 0, 'header_only', 'ok')) AS status",
+        "missing",
+        "n_lines",
+        "n_bad_times",
+        "first_ts",
+        "last_ts",
+    )
+
+
+def _cell(index: int) -> str:
+    return f"get(cells, places[{index}] - 1)"
+
+
+def _level(cell: str) -> str:
+    """Nearly every cell is 0 or 1, so only the others pay for the pattern and the cast."""
+    return (
+        f"CASE WHEN {cell} = '0' THEN 0Y WHEN {cell} = '1' THEN 1Y "
+        rf"WHEN {cell} RLIKE r'\A[+-]?\d+\z' THEN try_cast({cell} AS tinyint) END"
+    )

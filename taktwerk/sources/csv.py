@@ -1,0 +1,76 @@
+"""CSV in the common dialect: a header, doubled quotes, and values kept exactly as they are."""
+
+import codecs
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType
+
+from taktwerk.sources.filesystem import replacing
+
+MAX_RECORDS_PER_FILE = 5_000_000
+
+# Python's names of encodings that the JVM knows under another name. Its own "cp932" is an IBM
+# code page that garbles characters such as circled digits.
+_JVM_CHARSETS = {"cp932": "windows-31j", "utf-8": "UTF-8", "utf-8-sig": "UTF-8"}
+
+_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+# An empty cell is null whatever this is. A text that no file holds keeps "" from being null too.
+_NO_NULL_TEXT = "￿"
+
+
+def jvm_charset(spark: SparkSession, encoding: str) -> str:
+    """The JVM's name for an encoding. Allows the session charsets beyond Unicode if it is one."""
+    charset = _JVM_CHARSETS.get(codecs.lookup(encoding).name, encoding)
+    if charset != "UTF-8":
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    return charset
+
+
+def csv_reader(spark: SparkSession, encoding: str = "utf-8") -> DataFrameReader:
+    """A reader for the dialect, in which an empty cell is null and ``""`` is empty text."""
+    return spark.read.options(
+        **_DIALECT, encoding=jvm_charset(spark, encoding), nullValue=_NO_NULL_TEXT
+    )
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    encoding: str = "utf-8",
+    schema: StructType | str | None = None,
+    infer_types: bool = False,
+) -> DataFrame:
+    """Read a CSV file or folder whose quoted cells may span lines. A byte-order mark is skipped.
+
+    Without a schema, the names are the header's and all columns are text unless ``infer_types``
+    is set, in which case ``NA`` is null. Files whose header differs from the schema are refused.
+    """
+    reader = csv_reader(spark, encoding).options(multiLine="true", enforceSchema="false")
+    if infer_types:
+        reader = reader.options(inferSchema="true", nullValue="NA")
+    return reader.csv(str(path), schema=schema)
+
+
+def write_csv(
+    df: DataFrame,
+    folder: str,
+    encoding: str = "utf-8",
+    partition_by: Sequence[str] = (),
+    append: bool = False,
+) -> None:
+    """Replace or extend a CSV output: a folder of part files that each have the header.
+
+    If ``df`` is sorted, the part files in name order keep that order. A character that the
+    encoding lacks is written as ``?``.
+    """
+    charset = jvm_charset(df.sparkSession, encoding)
+    writer = df.write.mode("append") if append else replacing(df, folder)
+    writer = writer.options(**_DIALECT, encoding=charset, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
+    writer.partitionBy(*partition_by).csv(str(folder))

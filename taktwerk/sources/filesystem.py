@@ -1,0 +1,106 @@
+"""Small file operations on any file system that Spark itself can reach."""
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+_SIGNS_OF_SPARK_OUTPUT = {"_SUCCESS", "_temporary"}
+
+
+class FileSystem:
+    """The Hadoop file system that holds ``location``, with the session's own configuration."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualified(self, path: str) -> str:
+        """The absolute path with its scheme, fit for comparing two paths."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def is_folder(self, path: str) -> bool:
+        return self._fs.isDirectory(self._path(path))
+
+    def size(self, folder: str) -> int:
+        """Total bytes of the files in and below a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names of a folder's entries; none if the folder is missing."""
+        if not self.exists(folder):
+            return []
+        entries = self._fs.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def read_bytes(self, path: str) -> bytes:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a file. It is an error if it exists."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that does not exist yet."""
+        destination = self._path(target)
+        if self._fs.exists(destination):
+            raise FileExistsError(target)
+        self._fs.mkdirs(destination.getParent())
+        self._rename(self._path(source), destination)
+
+    def merge_into(self, source: str, target: str) -> None:
+        """Move a folder's contents into another, leaving what is already there untouched.
+
+        Every step is one rename, so an interrupted merge is finished by calling it again.
+        """
+        if not self.exists(target):
+            self.move(source, target)
+        else:
+            self._merge(self._path(source), self._path(target))
+
+    def remove_own(self, folder: str) -> None:
+        """Delete a folder that the caller created for itself."""
+        self._fs.delete(self._path(folder), True)
+
+    def _merge(self, source, target) -> None:
+        for entry in self._fs.listStatus(source):
+            path = entry.getPath()
+            destination = self._path_class(target, path.getName())
+            if not self._fs.exists(destination):
+                self._rename(path, destination)
+            elif entry.isDirectory():
+                self._merge(path, destination)
+
+    def _rename(self, source, target) -> None:
+        if not self._fs.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")
+
+    def _path(self, path: str):
+        return self._path_class(str(path))
+
+
+def replacing(df: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output in ``folder``.
+
+    Raises ``FileExistsError`` if the folder holds anything but a Spark output, so that a mistyped
+    path cannot wipe out someone's files.
+    """
+    names = FileSystem(df.sparkSession, folder).names(folder)
+    if names and _SIGNS_OF_SPARK_OUTPUT.isdisjoint(names):
+        raise FileExistsError(f"{folder} is not empty and is not an earlier output")
+    return df.write.mode("overwrite" if names else "append")
+
+
+def require_separate(spark: SparkSession, source: str, output: str) -> None:
+    """Raise ``ValueError`` if one path lies within the other, where a job would eat its input."""
+    first, second = (f"{FileSystem(spark, path).qualified(path)}/" for path in (source, output))
+    if first.startswith(second) or second.startswith(first):
+        raise ValueError(f"the output {output} overlaps the input {source}")

@@ -1,0 +1,54 @@
+"""Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir``.
+
+Nothing is left on an executor's own disk, so losing an executor never loses a result.
+"""
+
+import posixpath
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from taktwerk.sources.filesystem import FileSystem, replacing
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's checkpoint folder. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not folder and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="taktwerk-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return posixpath.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder that is removed again when the block ends."""
+    folder = new_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        FileSystem(spark, folder).remove_own(folder)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, now, and cut its lineage with a reliable checkpoint."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def save_table(df: DataFrame, folder: str) -> DataFrame:
+    """Replace the Parquet table in ``folder`` by ``df`` and return the stored copy."""
+    replacing(df, folder).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
