@@ -6,9 +6,9 @@ state and ledger are committed together, so a run that is stopped anywhere can s
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +51,19 @@ class CycleJob:
     hold_missing_signals: bool = False
     open_starts_dir: str | None = None
 
+    @classmethod
+    def from_settings(cls, settings: Mapping) -> "CycleJob":
+        """Build the job from nested values, as a TOML file gives them. Typos are refused."""
+        try:
+            sections = {
+                "source": LoggerFolder(**settings.get("source", {})),
+                "rules": replace(cls.rules, **settings.get("rules", {})),
+                "guards": FileGuards(**settings.get("guards", {})),
+            }
+            return cls(**{**settings, **sections})
+        except TypeError as error:
+            raise ValueError(f"bad settings: {error}") from error
+
     def take(self, manifest: DataFrame, pair_map: PairMap) -> AbstractContextManager[Intake]:
         """Read the manifest's files with the columns that the pair map implies."""
         required = () if self.hold_missing_signals else pair_map.signals
@@ -122,6 +135,8 @@ def stored_pairs(spark: SparkSession, job: CycleJob) -> DataFrame:
 def reconcile(spark: SparkSession, job: CycleJob) -> DataFrame:
     """Per motion, from what is stored: pairs, their total time, open starts and files taken."""
     store = StateStore(spark, job.state_dir)
+    if not store.version:
+        raise FileNotFoundError(f"no run is recorded in {job.state_dir}")
     motions = reconcile_cycles(stored_pairs(spark, job), store.read(OPEN_STARTS))
     files = read_ledger(store).groupBy("machine_id").count().withColumnRenamed("count", "n_files")
     return motions.join(files, "machine_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from taktwerk.operators.masters import PAGE_SIZE, paged_list
 from taktwerk.operators.transforms import extract, format_zoned_times, greatest_per_key
 from taktwerk.session import concurrently
-from taktwerk.sources.csv import write_csv
+from taktwerk.sources.csv_files import write_csv
 from taktwerk.sources.state import StateStore
 from taktwerk.sources.tables import local_table
 

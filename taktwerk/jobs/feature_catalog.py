@@ -8,7 +8,7 @@ from taktwerk.functions.names import require_columns
 from taktwerk.operators.catalog import CATALOG_COLUMNS, WITHOUT_SIGNAL, feature_catalog
 from taktwerk.operators.profiling import long_readings
 from taktwerk.operators.sampling import head_sample
-from taktwerk.sources.csv import read_csv, write_csv
+from taktwerk.sources.csv_files import read_csv, write_csv
 from taktwerk.sources.measurement_csv import ROW_NUMBER, MeasurementExport
 from taktwerk.sources.scratch import materialize, save_table, temporary_folder
 

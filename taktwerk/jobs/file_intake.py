@@ -1,11 +1,11 @@
 """Taking logger files into a run: choosing, parsing and checking them, and keeping the ledger."""
 
 import logging
-import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from time import sleep
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,7 +79,7 @@ def inspect_folder(
         earlier_listing = None
     elif earlier_listing is None:
         earlier_listing = list_files(spark, folder)
-        time.sleep(guards.write_guard_wait_ms / 1000)
+        sleep(guards.write_guard_wait_ms / 1000)
     now = guards.now or datetime.now(ZoneInfo(folder.time_zone)).replace(tzinfo=None)
     manifest = list_files(spark, folder)
     return file_statuses(manifest, ledger, earlier_listing, guards.recent_days, now)

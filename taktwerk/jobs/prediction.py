@@ -9,7 +9,7 @@ from taktwerk.operators.catalog import pair_types
 from taktwerk.operators.condfreq import FrequencyModel, ModelSpec
 from taktwerk.operators.model_uses import holdout_predictions
 from taktwerk.operators.sampling import train_test_split
-from taktwerk.sources.csv import write_csv
+from taktwerk.sources.csv_files import write_csv
 from taktwerk.sources.filesystem import replacing
 from taktwerk.sources.measurement_csv import ROW_NUMBER, MeasurementExport
 from taktwerk.sources.scratch import materialize

@@ -14,7 +14,7 @@ from taktwerk.jobs.exports import AUDIT_TIME_COLUMNS
 from taktwerk.operators.masters import MASTER_LISTS, PAGE_SIZE, paged_list
 from taktwerk.operators.transforms import format_zoned_times
 from taktwerk.session import concurrently
-from taktwerk.sources.csv import write_csv
+from taktwerk.sources.csv_files import write_csv
 from taktwerk.sources.filesystem import FileSystem
 from taktwerk.sources.scratch import materialize
 from taktwerk.sources.tables import local_table

@@ -137,7 +137,7 @@ def _pack(
         for number, bank in enumerate(banks or [[]])
     ]
     structs = ", ".join(f"struct({', '.join(fields)})" for fields in masks)
-    return samples.where("ts IS NOT NULL").select(
+    return samples.where(timeline.is_placed()).select(
         *timeline.columns,
         *([absent] if absent else []),
         timeline.sample_slice().alias("slice"),

@@ -102,13 +102,11 @@ def _walk(events: DataFrame, timeline: Timeline) -> DataFrame:
     """Each event's ``place``, ``balance`` and the lowest earlier balance, within its slice."""
     in_slice = Window.partitionBy(*_slice_columns(timeline)).orderBy("ts", F.desc("step"))
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    # The walk is joined with its own summaries. With join keys that are known not to be null, the
-    # planner adds no filter to just one side, and both sides can share one shuffle of the events.
-    identity = [*timeline.motion, *timeline.delivery, "ts"]
-    steps = events.where(" AND ".join(f"{name} IS NOT NULL" for name in identity)).select(
-        *identity,
-        F.coalesce(timeline.event_slice(), F.lit(0)).alias("slice"),
+    steps = events.where(timeline.is_placed("name")).select(
+        *timeline.motion,
+        *timeline.delivery,
+        "ts",
+        timeline.event_slice().alias("slice"),
         F.expr(f"if(io = '{START}', 1, -1) AS step"),
     )
     return steps.withColumns(

@@ -50,6 +50,15 @@ class Timeline:
         """The columns that identify one motion of one machine."""
         return (*self.keys, "name")
 
+    def is_placed(self, *more: str) -> str:
+        """SQL that keeps the rows which have a machine, a delivery, a time and ``more``.
+
+        Sliced work reads one shuffle in two branches. Ruling out nulls up front keeps the planner
+        from adding such filters to just one branch, which would make it shuffle twice.
+        """
+        columns = (*self.keys, *self.delivery, "ts", *more)
+        return " AND ".join(f"{name} IS NOT NULL" for name in columns)
+
     def sample_slice(self) -> Column:
         """The slice of its delivery that a sample falls into."""
         if self.position[0] == "ts":
@@ -57,8 +66,8 @@ class Timeline:
         return F.expr(f"{self.position[0]} div {self.slice_rows}")
 
     def event_slice(self) -> Column:
-        """The slice of its delivery that a start or end falls into."""
-        return time_bucket(F.col("ts"), self.slice_seconds)
+        """The slice of its delivery that a start or end falls into; declared never null."""
+        return F.coalesce(time_bucket(F.col("ts"), self.slice_seconds), F.lit(0))
 
     def run_by_run(self) -> "Timeline":
         """The same order, except that rows with a lower ``run_no`` always come first."""

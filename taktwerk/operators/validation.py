@@ -177,13 +177,14 @@ def select_features(
         .agg(*_role_counts())
     )
     start = _baselines(counts, []).first()
-    counts = counts.withColumn("baseline", F.lit(start.baseline))
 
     steps = [(None, start.n_baseline or 0)]
     chosen: list[str] = []
     while inputs:
         trial = f"posexplode(array({', '.join(inputs.values())})) AS (trial_no, x)"
-        scores = _count_correct(counts.selectExpr("*", trial), ["trial_no"], [*chosen, "x"])
+        trials = _by_level(counts.selectExpr("*", trial), ["trial_no", *chosen, "x"])
+        trials = trials.withColumn("baseline", F.lit(start.baseline))
+        scores = _count_correct(trials, ["trial_no"], [*chosen, "x"])
         best = scores.orderBy(F.desc("n_correct"), "trial_no").first()
         if best is None or best.n_correct <= steps[-1][1]:
             break
@@ -214,11 +215,16 @@ def _of_top_level(column: str) -> str:
     return f"min_by({column}, struct(-n_train, y)) FILTER (WHERE n_train > 0)"
 
 
+def _by_level(counts: DataFrame, group: list[str]) -> DataFrame:
+    return counts.groupBy(*group, "y").agg(
+        F.expr("sum(n_train) AS n_train"), F.expr("sum(n_test) AS n_test")
+    )
+
+
 def _baselines(counts: DataFrame, group: list[str]) -> DataFrame:
     """Per group: its most frequent training level and the number of test rows that have it."""
     return (
-        counts.groupBy(*group, "y")
-        .agg(F.expr("sum(n_train) AS n_train"), F.expr("sum(n_test) AS n_test"))
+        _by_level(counts, group)
         .groupBy(*group)
         .agg(
             F.expr("sum(n_train) AS total_train"),

@@ -4,7 +4,7 @@ import codecs
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from taktwerk.sources.filesystem import replacing
 
@@ -22,7 +22,7 @@ _DIALECT = {
 }
 
 # An empty cell is null whatever this is. A text that no file holds keeps "" from being null too.
-_NO_NULL_TEXT = "￿"
+_NO_NULL_TEXT = "\uffff"
 
 
 def jvm_charset(spark: SparkSession, encoding: str) -> str:
@@ -33,6 +33,11 @@ def jvm_charset(spark: SparkSession, encoding: str) -> str:
     return charset
 
 
+def text_schema(names: Sequence[str]) -> StructType:
+    """A schema of text columns with exactly these names."""
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def csv_reader(spark: SparkSession, encoding: str = "utf-8") -> DataFrameReader:
     """A reader for the dialect, in which an empty cell is null and ``""`` is empty text."""
     return spark.read.options(

@@ -30,8 +30,7 @@ class FileSystem:
         """The sorted names of a folder's entries; none if the folder is missing."""
         if not self.exists(folder):
             return []
-        entries = self._fs.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(file.getPath().getName() for file in self._fs.listStatus(self._path(folder)))
 
     def read_bytes(self, path: str) -> bytes:
         stream = self._fs.open(self._path(path))
@@ -50,38 +49,37 @@ class FileSystem:
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that does not exist yet."""
-        destination = self._path(target)
-        if self._fs.exists(destination):
+        if self.exists(target):
             raise FileExistsError(target)
-        self._fs.mkdirs(destination.getParent())
-        self._rename(self._path(source), destination)
+        self._fs.mkdirs(self._path(target).getParent())
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
 
     def merge_into(self, source: str, target: str) -> None:
-        """Move a folder's contents into another, leaving what is already there untouched.
+        """Move the part files of a Spark output into the same places of another.
 
-        Every step is one rename, so an interrupted merge is finished by calling it again.
+        Part files have unique names, so nothing is overwritten. Every step is one rename, so an
+        interrupted merge is finished by calling it again.
         """
         if not self.exists(target):
             self.move(source, target)
-        else:
-            self._merge(self._path(source), self._path(target))
+            return
+        level = source = self.qualified(source)
+        while self._matching(f"{level}/*"):
+            for file in self._matching(f"{level}/part-*"):
+                path = file.getPath()
+                destination = target + path.toString().removeprefix(source)
+                # The plain rename does unless the destination's folder has yet to be made.
+                if not self._fs.rename(path, self._path(destination)):
+                    self.move(path.toString(), destination)
+            level += "/*"
 
     def remove_own(self, folder: str) -> None:
         """Delete a folder that the caller created for itself."""
         self._fs.delete(self._path(folder), True)
 
-    def _merge(self, source, target) -> None:
-        for entry in self._fs.listStatus(source):
-            path = entry.getPath()
-            destination = self._path_class(target, path.getName())
-            if not self._fs.exists(destination):
-                self._rename(path, destination)
-            elif entry.isDirectory():
-                self._merge(path, destination)
-
-    def _rename(self, source, target) -> None:
-        if not self._fs.rename(source, target):
-            raise OSError(f"could not move {source} to {target}")
+    def _matching(self, pattern: str):
+        return self._fs.globStatus(self._path(pattern))
 
     def _path(self, path: str):
         return self._path_class(str(path))

@@ -6,11 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from taktwerk.functions.readings import number_in
 from taktwerk.operators.ranking import with_row_number
-from taktwerk.sources.csv import csv_reader
+from taktwerk.sources.csv_files import csv_reader, text_schema
 from taktwerk.sources.tables import local_table
 
 ROW_NUMBER = "row_no"
@@ -75,7 +74,7 @@ def read_measurement_csv(
     plain = [ROW_NUMBER if fullname == ROW_NUMBER else next(remaining) for fullname in header]
     # Spark can check every file's header against the first, but only if no name repeats in it.
     can_check = max(Counter(map(str.lower, header)).values()) == 1 and all(header)
-    schema = StructType([StructField(n, StringType()) for n in (header if can_check else plain)])
+    schema = text_schema(header if can_check else plain)
     records = reader().option("enforceSchema", not can_check).csv(str(path), schema=schema)
 
     if ROW_NUMBER in header:

@@ -4,19 +4,19 @@ The layout is ``machine_id=<id>/series=<sanitised name>/part-*.csv``. Names that
 share an output, so every row also holds its true name.
 """
 
+import csv
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from taktwerk.functions.names import require_columns, sanitized
 from taktwerk.functions.times import format_time
 from taktwerk.operators.pair_map import START
 from taktwerk.session import temporary_settings
-from taktwerk.sources.csv import csv_reader, jvm_charset, write_csv
+from taktwerk.sources.csv_files import csv_reader, jvm_charset, text_schema, write_csv
 from taktwerk.sources.filesystem import FileSystem
-from taktwerk.sources.tables import local_table
 
 PLANT_ENCODING = "cp932"
 SINGLE_MACHINE_ID = 0
@@ -42,6 +42,13 @@ _NAME_HEADER = "NAME"
 # percent-encoded behind this mark (as in RFC 8187). So no name is lost and files can be split.
 _ESCAPE_MARK = "UTF-8''"
 
+_WRITE_SETTINGS = {
+    # Lets a trial encoding replace a character that it lacks, instead of failing.
+    "spark.sql.legacy.codingErrorAction": "true",
+    # Creating many files takes long even if they are small, so keep all cores writing.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+
 
 def write_series(
     rows: DataFrame,
@@ -57,17 +64,18 @@ def write_series(
         for name, (header, kind) in layout.items()
     ]
     charset = jvm_charset(rows.sparkSession, encoding)
+    series = F.concat(F.lit(prefix), sanitized(F.col("name")))
     # Rebalancing gives a small series one file and splits a large one over many tasks.
-    grouped = rows.select("machine_id", "name", *layout).hint("rebalance", "machine_id", "name")
-    # ``encode`` looks at this setting when it is built: replace what it cannot encode, don't fail.
-    with temporary_settings(rows.sparkSession, {"spark.sql.legacy.codingErrorAction": "true"}):
-        records = grouped.select(
-            "machine_id",
-            F.concat(F.lit(prefix), sanitized(F.col("name"))).alias("series"),
-            *cells,
-            _escaped(F.col("name"), charset).alias(_NAME_HEADER),
-        )
-    write_csv(records, folder, encoding, partition_by=["machine_id", "series"], append=append)
+    ordered = (
+        rows.select("machine_id", "name", *layout)
+        .hint("rebalance", "machine_id", "name")
+        .withColumn("series", series)
+        .sortWithinPartitions("machine_id", "series", next(iter(layout)))
+    )
+    with temporary_settings(rows.sparkSession, _WRITE_SETTINGS):
+        name = _escaped(F.col("name"), charset).alias(_NAME_HEADER)
+        records = ordered.select("machine_id", "series", *cells, name)
+        write_csv(records, folder, encoding, ["machine_id", "series"], append)
 
 
 def read_series(
@@ -80,19 +88,18 @@ def read_series(
     """
     if not FileSystem(spark, folder).is_folder(folder):
         raise FileNotFoundError(f"no such folder: {folder}")
-    headers = [header for header, _ in layout.values()]
-    reader = csv_reader(spark, encoding).options(
-        recursiveFileLookup="true", pathGlobFilter="*.csv", enforceSchema="false"
-    )
-    try:
-        records = reader.csv(str(folder)).selectExpr("*", "_metadata.file_path AS _path")
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        records = local_table(spark, [], ", ".join(f"{h} string" for h in [*headers, "_path"]))
-    require_columns(records, headers, f"the series in {folder}")
-
-    path = F.col("_path")
+    wanted = [header for header, _ in layout.values()]
+
+    def read(schema: StructType | str, **options: str) -> DataFrame:
+        options |= {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+        return csv_reader(spark, encoding).options(**options).csv(str(folder), schema)
+
+    first_line = read("line string", header="false", sep="\1", quote="").first()
+    header = next(csv.reader([first_line.line])) if first_line else wanted
+    records = read(text_schema(header), enforceSchema="false")
+    require_columns(records, wanted, f"the series in {folder}")
+
+    path = F.col("_metadata.file_path")
     machine_id = _folder_value(path, "machine_id").try_cast("bigint")
     file_stem = _unquoted(F.regexp_extract(path, r"([^/]*)\.csv\z", 1))
     series = F.coalesce(_unquoted(_unquoted(_folder_value(path, "series"))), file_stem)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from taktwerk.sources.filesystem import FileSystem
+
 SIGNAL_COLUMNS = tuple(f"s{number:02}" for number in range(1, 17))
 READING_COLUMNS = tuple(f"m{number:02}" for number in range(1, 31))
 
@@ -17,6 +19,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(str(data_dir), f"{name}.parquet"))
 
 
+def read_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """All tables of a folder, by name."""
+    entries = FileSystem(spark, data_dir).names(data_dir)
+    names = [entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet")]
+    return {name: read_table(spark, data_dir, name) for name in names}
+
+
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few rows as a DataFrame whose size the planner knows and whose scan starts no task."""
     if isinstance(schema, str):

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -42,6 +44,19 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
+def assert_scales(df: DataFrame) -> None:
+    """The plan has no cross join, no row-by-row Python and no step in a single task."""
+    plan = physical_plan(df)
+    for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "SinglePartition"):
+        assert step not in plan
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).replace("Etc/", "")) for field in table.schema]
 
