@@ -34,21 +34,6 @@ def number_in(name: str, data_type: str) -> str:
     return f"if({text} RLIKE r'{_DECIMAL}', double({text}), NULL)"
 
 
-def stray_text_in(name: str, data_type: str) -> str:
-    """The cell's text, unchanged, if it is neither missing nor a number; otherwise null."""
-    if is_numeric(data_type):
-        return "string(NULL)"
-    text = f"string({quoted(name)})"
-    return f"if({_is_missing(text)} OR {text} RLIKE r'{_DECIMAL}', NULL, {text})"
-
-
-def cell_code(name: str, data_type: str) -> str:
-    """All three cases in one double: the number, null if missing, or NaN for stray text."""
-    if is_numeric(data_type):
-        return number_in(name, data_type)
-    other = f"if({_is_missing(f'string({quoted(name)})')}, NULL, double('NaN'))"
-    return f"coalesce({number_in(name, data_type)}, {other})"
-
-
-def _is_missing(text: str) -> str:
-    return f"coalesce(trim({text}), '') IN ('', 'NA')"
+def holds_text(name: str) -> str:
+    """Whether a text cell is not missing. If it is no number either, it is stray text."""
+    return f"coalesce(trim({quoted(name)}), '') NOT IN ('', 'NA')"

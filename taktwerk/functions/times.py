@@ -59,8 +59,8 @@ def millis_between(start: Column, end: Column) -> Column:
 
 
 def time_bucket(time: Column, seconds: int) -> Column:
-    """Number the stretches of ``seconds`` so that a later time never gets a lower number."""
-    return _whole(time - F.expr(_EPOCH), f"INTERVAL {int(seconds)} SECOND")
+    """The start of the stretch of ``seconds`` that holds a time. Selecting it drops null times."""
+    return F.window(time, f"{int(seconds)} seconds").getField("start")
 
 
 def date_in_path(path: Column) -> Column:

@@ -72,7 +72,7 @@ class CycleJob:
     def extract(self, intake: Intake, pair_map: PairMap, store: StateStore, update: Update) -> None:
         """Add the pairs, the next state and the ledger entries of some files to an update."""
         absent = ["absent"] if self.hold_missing_signals else []
-        samples = accepted_samples(intake.lines, pair_map.signals, "modified_at", *absent)
+        samples = accepted_samples(intake.lines, pair_map.signals, "file_no", *absent)
         run_no = store.next_run_no
         pairs, state = resume_cycles(
             samples, pair_map, load_cycle_state(store), run_no, self.rules, BY_FILE, *absent

@@ -142,7 +142,7 @@ def resume_edges(
     columns = [*by_run.columns, *extra, *map(quoted, signals)]
     known = samples.withColumn("run_no", F.lit(run_no)).select(columns)
     if earlier is not None:
-        if debounce > 1:
+        if debounce > 1 and timeline.has_copies:
             # A copy of a saved sample must not count as a further sample that confirms a rise.
             known = known.join(earlier, list(timeline.columns), "left_anti")
         known = known.unionByName(earlier, allowMissingColumns=True).select(columns)

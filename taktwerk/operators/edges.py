@@ -5,13 +5,14 @@ The levels of up to 64 signals are packed into two bit masks per sample, ``high`
 the rises of all signals at once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from taktwerk.functions.literals import array_literal
+from taktwerk.functions.literals import array_literal, text_literal
 from taktwerk.functions.names import quoted
 from taktwerk.operators.timeline import BY_TIME, Timeline
 
@@ -81,10 +82,9 @@ def rising_edges(
     if debounce < 1:
         raise ValueError("debounce must be at least 1")
     packed = _pack(samples, signals, timeline, is_new, absent)
-    in_slice = Window.partitionBy("slice", *timeline.keys, *timeline.delivery, "bank").orderBy(
-        *timeline.position
-    )
-    if debounce > 1:
+    slices = [*timeline.slice_columns, "bank", *(["recorded"] if absent else [])]
+    in_slice = Window.partitionBy(*slices).orderBy(*timeline.position)
+    if debounce > 1 and timeline.has_copies:
         packed = without_copies(packed, in_slice)
 
     # ``rises`` is null where a neighbour lies in another slice. Those samples and their
@@ -98,7 +98,7 @@ def rising_edges(
 
     border, lanes = judged.where("at_border"), ["bank"]
     if absent:
-        border, lanes = _one_row_per_recorded_signal(border, signals, absent), ["signal"]
+        border, lanes = _one_row_per_recorded_signal(border, signals), ["signal"]
     across_slices = Window.partitionBy(*timeline.keys, *lanes).orderBy(*timeline.order)
     stitched = (
         border.withColumn("stitched", _rise_mask(across_slices, debounce, low_before=_ALL_BITS))
@@ -121,28 +121,25 @@ def _pack(
     is_new: Column | None,
     absent: str | None,
 ) -> DataFrame:
-    """One row per timed sample and bank of signals, with the masks ``high`` and ``low``."""
-
-    def mask(bank: Sequence[str], test: Callable[[str], str]) -> str:
-        bits = [f"shiftleft(bigint({test(quoted(name))}), {bit})" for bit, name in enumerate(bank)]
-        return " | ".join(["0L", *bits])
-
-    banks = [signals[first : first + _BANK_SIZE] for first in range(0, len(signals), _BANK_SIZE)]
-    masks = [
-        [
-            f"{number} AS bank",
-            mask(bank, lambda level: f"{level} <=> 1") + " AS high",
-            mask(bank, lambda level: f"coalesce({level}, 0) = 0") + " AS low",
-        ]
-        for number, bank in enumerate(banks or [[]])
+    """One row per timed sample and bank of signals, with the bank's masks."""
+    tests = {"high": "{level} <=> 1", "low": "coalesce({level}, 0) = 0"}
+    if absent:
+        tests["recorded"] = f"NOT array_contains({absent}, {{name}})"
+
+    def mask(test: str, bank: Sequence[str]) -> str:
+        bits = [test.format(level=quoted(name), name=text_literal(name)) for name in bank]
+        return " | ".join(["0L", *(f"shiftleft(bigint({is_set}), {bit})" for bit, is_set in enumerate(bits))])
+
+    banks = [
+        [f"{number} AS bank", *(f"{mask(test, bank)} AS {name}" for name, test in tests.items())]
+        for number, bank in enumerate(list(batched(signals, _BANK_SIZE)) or [()])
     ]
-    structs = ", ".join(f"struct({', '.join(fields)})" for fields in masks)
+    structs = ", ".join(f"struct({', '.join(fields)})" for fields in banks)
     return samples.where(timeline.is_placed()).select(
         *timeline.columns,
-        *([absent] if absent else []),
         timeline.sample_slice().alias("slice"),
         (F.lit(True) if is_new is None else is_new).alias("is_new"),
-        *map(F.expr, masks[0] if len(masks) == 1 else [f"inline(array({structs}))"]),
+        *map(F.expr, banks[0] if len(banks) == 1 else [f"inline(array({structs}))"]),
     )
 
 
@@ -160,12 +157,11 @@ def _with_signal(packed: DataFrame, signals: Sequence[str]) -> DataFrame:
     return packed.select("*", each_signal).where(f"signal_no div {_BANK_SIZE} = bank")
 
 
-def _one_row_per_recorded_signal(
-    packed: DataFrame, signals: Sequence[str], absent: str
-) -> DataFrame:
+def _one_row_per_recorded_signal(packed: DataFrame, signals: Sequence[str]) -> DataFrame:
     """Give each signal its own rows, so that it can skip the deliveries that lack it."""
+    own_bit = f"shiftleft(1L, signal_no % {_BANK_SIZE})"
     return (
         _with_signal(packed, signals)
-        .where(f"NOT array_contains({absent}, signal)")
-        .withColumn("high", F.expr(f"high & shiftleft(1L, signal_no % {_BANK_SIZE})"))
+        .where(f"recorded & {own_bit} != 0")
+        .withColumn("high", F.expr(f"high & {own_bit}"))
     )

@@ -55,7 +55,7 @@ def _slice_figures(
     samples: DataFrame, signals: Sequence[str], timeline: Timeline, debounce: int
 ) -> DataFrame:
     """One row per slice and signal, covering the pulses whose mark lies inside the slice."""
-    slices = ["slice", *timeline.keys, *timeline.delivery]
+    slices = timeline.slice_columns
     in_slice = Window.partitionBy(*slices).orderBy(*timeline.position)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     levels = F.expr(f"array({', '.join(map(quoted, signals))}) AS levels")

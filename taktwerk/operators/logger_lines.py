@@ -16,7 +16,7 @@ from taktwerk.functions.times import parse_logger_time
 TIME_HEADER = "TIME"
 IS_ACCEPTED = "status IN ('ok', 'header_only')"
 
-_FILE_COLUMNS = ("rel_path", "machine_id", "modified_at", "title", "fault", "missing")
+_FILE_COLUMNS = ("rel_path", "machine_id", "file_no", "title", "fault", "missing")
 
 
 def parse_lines(blocks: DataFrame, signals: Sequence[str], required: Sequence[str]) -> DataFrame:

@@ -23,6 +23,9 @@ from taktwerk.operators.timeline import BY_TIME, Timeline
 FIFO, LIFO = "fifo", "lifo"
 POLICIES = (FIFO, LIFO)
 
+# The orphan ends of a slice, from its summary.
+_ORPHANS = "greatest(0, -low - open_before)"
+
 
 def match_starts(events: DataFrame, policy: str = FIFO, timeline: Timeline = BY_TIME) -> DataFrame:
     """One row per start: its motion, delivery and ``x_time``, and the end that closes it.
@@ -30,11 +33,7 @@ def match_starts(events: DataFrame, policy: str = FIFO, timeline: Timeline = BY_
     ``y_time`` is null for a start that is still open. ``y_place`` tells apart the ends of one
     motion, delivery and time, in the same way under both policies.
     """
-    if policy not in POLICIES:
-        raise ValueError(f"the pairing policy must be one of {POLICIES}, not {policy!r}")
-    match = _oldest_first if policy == FIFO else _newest_first
-    matches = match(_walk(events, timeline), timeline)
-    return matches.select(*timeline.motion, *timeline.delivery, "x_time", "y_time", "y_place")
+    return _match(events, policy, timeline, open_only=False)
 
 
 def pair_events(events: DataFrame, policy: str = FIFO, timeline: Timeline = BY_TIME) -> DataFrame:
@@ -44,9 +43,9 @@ def pair_events(events: DataFrame, policy: str = FIFO, timeline: Timeline = BY_T
 
 
 def open_starts(events: DataFrame, policy: str = FIFO, timeline: Timeline = BY_TIME) -> DataFrame:
-    """One row ``(*keys, name, x_time)`` per start that no end has closed."""
-    still_open = match_starts(events, policy, timeline).where("y_time IS NULL")
-    return still_open.select(*timeline.motion, "x_time")
+    """One row ``(*keys, name, *delivery, x_time)`` per start that no end has closed."""
+    candidates = _match(events, policy, timeline, open_only=True)
+    return candidates.where("y_time IS NULL").drop("y_time", "y_place")
 
 
 def latest_open(starts: DataFrame, timeline: Timeline = BY_TIME) -> DataFrame:
@@ -75,7 +74,7 @@ def event_balance(events: DataFrame, timeline: Timeline = BY_TIME) -> DataFrame:
         .agg(
             F.expr("sum(starts) AS n_starts"),
             F.expr("sum(ends) AS n_ends"),
-            F.expr("sum(greatest(0, -low - open_before)) AS n_orphan_ends"),
+            F.expr(f"sum({_ORPHANS}) AS n_orphan_ends"),
             F.expr("max(greatest(open_before + high, climb)) AS max_open"),
         )
     )
@@ -90,8 +89,17 @@ def event_balance(events: DataFrame, timeline: Timeline = BY_TIME) -> DataFrame:
     )
 
 
+def _match(events: DataFrame, policy: str, timeline: Timeline, open_only: bool) -> DataFrame:
+    """With ``open_only``, starts that are known early to be closed are left out."""
+    if policy not in POLICIES:
+        raise ValueError(f"the pairing policy must be one of {POLICIES}, not {policy!r}")
+    match = _oldest_first if policy == FIFO else _newest_first
+    matches = match(_walk(events, timeline), timeline, open_only)
+    return matches.select(*timeline.motion, *timeline.delivery, "x_time", "y_time", "y_place")
+
+
 def _slice_columns(timeline: Timeline) -> list[str]:
-    return ["slice", *timeline.motion, *timeline.delivery]
+    return [*timeline.slice_columns, "name"]
 
 
 def _before(window: WindowSpec) -> WindowSpec:
@@ -138,14 +146,19 @@ def _slice_summaries(walk: DataFrame, timeline: Timeline) -> DataFrame:
     )
 
 
-def _oldest_first(walk: DataFrame, timeline: Timeline) -> DataFrame:
+def _oldest_first(walk: DataFrame, timeline: Timeline, open_only: bool) -> DataFrame:
     """Give the n-th start and the n-th served end the same ticket, and let the two meet."""
     starts_so_far = "starts_before + (place + balance) div 2"
     open_after_end = "balance - least(earlier_low, -open_before)"
+    summaries, wanted = _slice_summaries(walk, timeline), f"step > 0 OR {open_after_end} >= 0"
+    if open_only:
+        n_served = F.expr(f"sum(ends - {_ORPHANS})").over(Window.partitionBy(*timeline.motion))
+        summaries = summaries.withColumn("n_served", n_served)
+        wanted = f"step > 0 AND {starts_so_far} > n_served"
     ticket = f"{starts_so_far} - if(step > 0, 0, {open_after_end}) AS ticket"
     return (
-        walk.join(_slice_summaries(walk, timeline), _slice_columns(timeline))
-        .where(f"step > 0 OR {open_after_end} >= 0")
+        walk.join(summaries, _slice_columns(timeline))
+        .where(wanted)
         .groupBy(*timeline.motion, F.expr(ticket))
         .agg(
             F.expr("max(if(step > 0, ts, NULL)) AS x_time"),
@@ -156,7 +169,7 @@ def _oldest_first(walk: DataFrame, timeline: Timeline) -> DataFrame:
     )
 
 
-def _newest_first(walk: DataFrame, timeline: Timeline) -> DataFrame:
+def _newest_first(walk: DataFrame, timeline: Timeline, open_only: bool) -> DataFrame:
     """Match brackets within each slice, then match what is left over across slices.
 
     At one depth starts and ends alternate, so a start's end is the next event at its depth, and
@@ -164,22 +177,31 @@ def _newest_first(walk: DataFrame, timeline: Timeline) -> DataFrame:
     """
     slices = _slice_columns(timeline)
     near = Window.partitionBy(*slices, "depth").orderBy("place")
-    far = Window.partitionBy("depth", *timeline.motion).orderBy(
-        *timeline.delivery, "slice", "place"
-    )
-
-    def next_event(window: WindowSpec) -> dict:
-        return {"y_time": F.lead("ts").over(window), "y_place": F.lead("place").over(window)}
-
     bracketed = walk.withColumn("depth", F.expr("if(step > 0, balance, balance + 1)")).withColumns(
-        {**next_event(near), "x_place": F.lag("place").over(near)}
+        {
+            "y_time": F.lead("ts").over(near),
+            "y_place": F.lead("place").over(near),
+            "x_place": F.lag("place").over(near),
+        }
+    )
+    wanted_start = "y_place IS NULL" if open_only else "true"
+
+    # Starts that are closed already pass through in partitions of their own slice. That costs less
+    # than computing the brackets a second time for a branch that goes round this window.
+    closed_in = F.expr(f"if(step > 0 AND y_place IS NOT NULL, xxhash64({', '.join(slices)}), NULL)")
+    true_depth = F.expr("depth + starts_before - ends_before")
+    far = Window.partitionBy(closed_in, true_depth, *timeline.motion).orderBy(
+        *timeline.delivery, "ts", "place"
     )
-    left_over = (
-        bracketed.where("if(step > 0, y_place, x_place) IS NULL")
+    return (
+        bracketed.where(f"if(step > 0, {wanted_start}, x_place IS NULL)")
         .join(_slice_summaries(walk, timeline), slices)
-        .withColumn("depth", F.expr("depth + starts_before - ends_before"))
-        .withColumns(next_event(far))
-        .select(bracketed.columns)
+        .withColumns(
+            {
+                "y_time": F.coalesce("y_time", F.lead("ts").over(far)),
+                "y_place": F.coalesce("y_place", F.lead("place").over(far)),
+            }
+        )
+        .where("step > 0")
+        .withColumnRenamed("ts", "x_time")
     )
-    matched = bracketed.where("y_time IS NOT NULL").unionByName(left_over)
-    return matched.where("step > 0").withColumnRenamed("ts", "x_time")

@@ -3,14 +3,14 @@
 See :mod:`taktwerk.functions.readings` for what counts as missing, as a number and as stray text.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taktwerk.functions.literals import array_literal
 from taktwerk.functions.names import quoted, require_columns
-from taktwerk.functions.readings import cell_code, number_in, stray_text_in
+from taktwerk.functions.readings import holds_text, is_numeric, number_in
 
 INTEGER_TOLERANCE = 1e-8
 NOT_MONOTONE = "not-monotone"
@@ -26,14 +26,16 @@ _SKETCH_BITS = 15
 
 def long_readings(rows: DataFrame, columns: Sequence[str], ids: Sequence[str]) -> DataFrame:
     """One row ``(*ids, column_name, value_num, value_text)`` per cell that is not missing."""
-    cells = rows.selectExpr(
-        *ids,
-        f"{_array_of(rows, columns, number_in)} AS numbers",
-        f"{_array_of(rows, columns, stray_text_in)} AS texts",
-    ).selectExpr(*ids, "texts", "posexplode_outer(numbers) AS (column_no, value_num)")
-    return cells.select(
-        *ids, _column_name(columns), "value_num", F.expr("texts[column_no] AS value_text")
-    ).where("value_num IS NOT NULL OR value_text IS NOT NULL")
+    return (
+        _cells(rows, columns, ids)
+        .where("is_filled")
+        .select(
+            *ids,
+            _column_name(columns),
+            F.expr("value AS value_num"),
+            F.expr("if(value IS NULL, text, NULL) AS value_text"),
+        )
+    )
 
 
 def column_stats(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -42,7 +44,9 @@ def column_stats(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] =
     Equal cells are counted before the shuffle, which is by value, so a column with few values
     sends few rows and one with many is spread over all tasks.
     """
-    counts = _cells(rows, columns, keys, cell_code).groupBy(*keys, "column_no", "value").count()
+    # A cell's own NaN is null by now, which leaves NaN free to stand for all stray text.
+    coded = F.expr("if(is_filled, coalesce(value, double('NaN')), NULL) AS value")
+    counts = _cells(rows, columns, keys).groupBy(*keys, "column_no", coded).count()
     if not keys:
         every_column = rows.sparkSession.range(0, len(columns), numPartitions=1)
         counts = counts.union(every_column.selectExpr("int(id)", "double(NULL)", "0L"))
@@ -66,7 +70,7 @@ def column_stats(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] =
 def number_summary(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Per key and column: the count of rows, and the count, extremes and mean of its numbers."""
     summary = (
-        _cells(rows, columns, keys, number_in)
+        _cells(rows, columns, keys)
         .groupBy(*keys, "column_no")
         .agg(
             F.expr("count(*) AS n_units"),
@@ -167,26 +171,41 @@ def _join_up(stretches: DataFrame, group: list[str], order: str) -> DataFrame:
     )
 
 
-def _each(rows: DataFrame, columns: Sequence[str], read: Callable[[str, str], str]) -> list[str]:
+def _types(rows: DataFrame, columns: Sequence[str]) -> list[tuple[str, str]]:
     require_columns(rows, columns, "the measurement table")
     types = dict(rows.dtypes)
-    return [read(name, types[name]) for name in columns]
+    return [(name, types[name]) for name in columns]
 
 
 def _numbers(rows: DataFrame, columns: Sequence[str]) -> list[str]:
-    return [f"{sql} AS value_{no}" for no, sql in enumerate(_each(rows, columns, number_in))]
-
+    return [f"{number_in(*typed)} AS value_{no}" for no, typed in enumerate(_types(rows, columns))]
 
-def _array_of(rows: DataFrame, columns: Sequence[str], read: Callable[[str, str], str]) -> str:
-    cells = _each(rows, columns, read)
-    return f"array({', '.join(cells)})" if cells else "cast(array() AS array<double>)"
 
+def _cells(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """One row per cell: ``column_no``, its number as ``value``, its ``text`` and ``is_filled``.
 
-def _cells(
-    rows: DataFrame, columns: Sequence[str], keys: Sequence[str], read: Callable[[str, str], str]
-) -> DataFrame:
-    values = _array_of(rows, columns, read)
-    return rows.selectExpr(*keys, f"posexplode({values}) AS (column_no, value)")
+    Text is parsed after the row is taken apart. With one parser per column, the generated code of
+    a wide table would be too long for the JVM to compile.
+    """
+    typed = _types(rows, columns)
+    numbers = [number_in(name, kind) if is_numeric(kind) else "NULL" for name, kind in typed]
+    texts = ["NULL" if is_numeric(kind) else f"string({quoted(name)})" for name, kind in typed]
+    return (
+        rows.selectExpr(
+            *keys,
+            f"cast(array({', '.join(numbers)}) AS array<double>) AS numbers",
+            f"cast(array({', '.join(texts)}) AS array<string>) AS texts",
+        )
+        .selectExpr(*keys, "texts", "posexplode_outer(numbers) AS (column_no, number)")
+        .selectExpr(*keys, "column_no", "number", "texts[column_no] AS text")
+        .selectExpr(
+            *keys,
+            "column_no",
+            "text",
+            f"coalesce(number, {number_in('text', 'string')}) AS value",
+            f"number IS NOT NULL OR {holds_text('text')} AS is_filled",
+        )
+    )
 
 
 def _column_name(columns: Sequence[str]) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from taktwerk.operators.ranking import running_total
 
-_VALUES_PER_SLICE = 65_536
+_VALUES_PER_SLICE = 2**20
 _MAX_DECIMALS = 9
 
 

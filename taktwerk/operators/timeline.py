@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from taktwerk.functions.times import time_bucket
+from taktwerk.functions.times import plant_time, time_bucket
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,9 @@ class Timeline:
         delivery: Columns that order the deliveries of a machine. Samples and events then go
             delivery by delivery, whatever their times. Empty to go by time alone.
         position: Columns that order the samples of one delivery. The first is ``ts`` or an
-            integer. Rows that agree in all ordering columns are copies of one sample.
+            integer.
+        has_copies: Whether rows can agree in all these columns. They are then copies of one
+            sample, and count once.
         slice_seconds: Length of a slice that is cut by time.
         slice_rows: Length of a slice that is cut by an integer position.
 
@@ -32,6 +34,7 @@ class Timeline:
     keys: tuple[str, ...] = ("machine_id",)
     delivery: tuple[str, ...] = ()
     position: tuple[str, ...] = ("ts", "sample_id")
+    has_copies: bool = True
     slice_seconds: int = 900
     slice_rows: int = 32_768
 
@@ -50,6 +53,12 @@ class Timeline:
         """The columns that identify one motion of one machine."""
         return (*self.keys, "name")
 
+    @property
+    def slice_columns(self) -> tuple[str, ...]:
+        """The columns that identify a slice. Sorts are fastest with the most varied one first."""
+        varied = [name for name in self.delivery if name != "run_no"]
+        return tuple(dict.fromkeys((*varied, "slice", *self.keys, *self.delivery)))
+
     def is_placed(self, *more: str) -> str:
         """SQL that keeps the rows which have a machine, a delivery, a time and ``more``.
 
@@ -67,7 +76,7 @@ class Timeline:
 
     def event_slice(self) -> Column:
         """The slice of its delivery that a start or end falls into; declared never null."""
-        return F.coalesce(time_bucket(F.col("ts"), self.slice_seconds), F.lit(0))
+        return F.coalesce(time_bucket(F.col("ts"), self.slice_seconds), plant_time("1970"))
 
     def run_by_run(self) -> "Timeline":
         """The same order, except that rows with a lower ``run_no`` always come first."""
@@ -76,4 +85,4 @@ class Timeline:
 
 BY_TIME = Timeline()
 BY_DELIVERY = Timeline(delivery=("arrived_at",), position=("sample_id",))
-BY_FILE = Timeline(delivery=("modified_at", "rel_path"), position=("line_no",))
+BY_FILE = Timeline(delivery=("file_no",), position=("line_no",), has_copies=False)

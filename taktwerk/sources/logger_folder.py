@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from taktwerk.functions.times import utc_clock
+from taktwerk.operators.ranking import in_sorted_ranges
 from taktwerk.sources import file_tasks
 from taktwerk.sources.scratch import materialize
 from taktwerk.sources.series_files import PLANT_ENCODING, SINGLE_MACHINE_ID
@@ -27,7 +28,7 @@ FILE_KEY = ["machine_id", "rel_path"]
 
 _ENTRY = "path string, is_folder boolean, size_bytes bigint, modified_us bigint"
 _BLOCK = (
-    "rel_path string, machine_id bigint, modified_at timestamp_ntz, readable boolean, "
+    "rel_path string, machine_id bigint, file_no bigint, readable boolean, "
     "title string, header string, first_line_no int, lines array<string>"
 )
 _BYTES_PER_TASK = 128 * 1024 * 1024
@@ -109,14 +110,16 @@ def read_blocks(manifest: DataFrame, folder: LoggerFolder) -> DataFrame:
 
     Every file gives at least one row, with its ``title`` and ``header`` lines, the non-empty
     ``lines`` after the header that begin in the block, and the number of the first of them.
+    ``file_no`` grows, with gaps, along each machine's files by modification time and then path.
     """
+    manifest = in_sorted_ranges(manifest, ["machine_id", "modified_at", "rel_path"])
     spark, root, step = manifest.sparkSession, folder.checked_root(), folder.block_bytes
     effort, longest = manifest.selectExpr(
         f"coalesce(sum(size_bytes + {_BYTES_PER_FILE_OPENED}), 0)", "coalesce(max(size_bytes), 0)"
     ).first()
     tasks = max(spark.sparkContext.defaultParallelism, effort // _BYTES_PER_TASK)
     blocks = (
-        manifest.select("path", "rel_path", "machine_id", "modified_at", "size_bytes")
+        manifest.selectExpr("path", "rel_path", "machine_id", "_place AS file_no", "size_bytes")
         .selectExpr("*", f"explode(sequence(0L, greatest(size_bytes - 1, 0), {step})) AS start")
         .selectExpr("*", f"start + {step} AS end")
     )

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from taktwerk.session import temporary_settings
 from taktwerk.sources.filesystem import FileSystem
 from taktwerk.sources.state import DamagedStateError, StateStore, Update
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def read_table_stream(
     spark: SparkSession,
@@ -35,7 +36,13 @@ def file_stream(
     schema: StructType | str,
     max_files_per_batch: int | None = None,
 ) -> DataFrame:
-    """A stream of the files in and below a folder, however old a file is when it appears."""
+    """A stream of the files in and below a folder, however old a file is when it appears.
+
+    Spark would look up each file of a batch in a task of its own. Unless the session says
+    otherwise, it is told to use one task per core instead.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     reader = spark.readStream.format(file_format).schema(schema)
     reader = reader.options(recursiveFileLookup="true", maxFileAge="36500d")
     if max_files_per_batch:
@@ -51,7 +58,7 @@ def start_appending(
     The stream takes what is there and stops, unless an ``interval`` such as ``1 minute`` is given.
     """
     writer = rows.writeStream.format("parquet").option("path", str(output_dir))
-    return _start(rows.sparkSession, writer, checkpoint_dir, interval)
+    return _start(writer, checkpoint_dir, interval)
 
 
 def start_updating(
@@ -81,15 +88,9 @@ def start_updating(
     if store.version and not FileSystem(store.spark, store.root).exists(checkpoint_dir):
         raise DamagedStateError(f"{store.root} holds state, but no checkpoint of a stream")
     writer = rows.writeStream.foreachBatch(on_batch)
-    return _start(rows.sparkSession, writer, checkpoint_dir, interval)
+    return _start(writer, checkpoint_dir, interval)
 
 
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, interval: str | None
-) -> StreamingQuery:
+def _start(writer: DataStreamWriter, checkpoint_dir: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    # By default the file source looks up each new file of a batch in a task of its own.
-    tasks = str(spark.sparkContext.defaultParallelism)
-    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-    with temporary_settings(spark, settings):
-        return writer.trigger(**trigger).option("checkpointLocation", str(checkpoint_dir)).start()
+    return writer.trigger(**trigger).option("checkpointLocation", str(checkpoint_dir)).start()

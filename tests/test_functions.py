@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from taktwerk.functions.codes import code_levels, doubled_label, spreadsheet_label
 from taktwerk.functions.headers import header_parts
 from taktwerk.functions.names import sanitized
-from taktwerk.functions.readings import number_in, stray_text_in
+from taktwerk.functions.readings import holds_text, number_in
 from taktwerk.functions.times import (
     date_in_path,
     format_time,
@@ -140,14 +140,13 @@ def test_header_parts(spark):
 
 def test_text_cells_are_missing_numbers_or_stray(spark):
     cases = {
-        " +7 ": (7.0, None),
-        ".5": (0.5, None),
-        "5.": (5.0, None),
-        "4.0e0": (4.0, None),
-        " NA": (None, None),
-        "  ": (None, None),
-        None: (None, None),
-        **{text: (None, text) for text in ("1d", "0x1A", "NaN", "１", "7\n", "\t7", ".", " ERR ")},
+        " +7 ": (7.0, True),
+        ".5": (0.5, True),
+        "5.": (5.0, True),
+        "4.0e0": (4.0, True),
+        " NA": (None, False),
+        "  ": (None, False),
+        None: (None, False),
+        **{text: (None, True) for text in ("1d", "0x1A", "NaN", "１", "7\n", "\t7", ".", " ERR ")},
     }
-    readers = [F.expr(read("v", "string")) for read in (number_in, stray_text_in)]
-    check(spark, "string", readers, cases)
+    check(spark, "string", [F.expr(number_in("v", "string")), F.expr(holds_text("v"))], cases)
