@@ -1,6 +1,6 @@
 """Column names that come from data, and motion names that become folder names."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def not_null(columns: Iterable[str]) -> str:
+    """SQL for "none of these is null". Unlike ``dropna``, it is pushed down into a scan."""
+    return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true"
+
+
 def require_columns(df: DataFrame, columns: Sequence[str], what: str) -> None:
     """Raise ``ValueError`` unless ``df`` has all of ``columns``, spelled exactly."""
     present = set(df.columns)

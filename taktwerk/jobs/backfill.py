@@ -12,17 +12,12 @@ from pyspark.sql import functions as F
 
 from taktwerk.functions.times import plant_time
 from taktwerk.jobs.signal_loads import OPEN_STARTS
-from taktwerk.operators.cycles import (
-    BY_START_TIME,
-    CycleRules,
-    CycleState,
-    resume_cycles,
-    with_duration,
-)
+from taktwerk.operators.cycles import BY_START_TIME, CycleRules, with_duration
 from taktwerk.operators.edges import last_samples
 from taktwerk.operators.lookup import LookupTable
 from taktwerk.operators.pair_map import PairMap
 from taktwerk.operators.pairing import FIFO
+from taktwerk.operators.resume import CycleState, resume_cycles
 from taktwerk.operators.timeline import BY_TIME
 from taktwerk.sources.state import StateStore, Update
 

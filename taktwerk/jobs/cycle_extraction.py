@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taktwerk.jobs.file_intake import FileGuards, Intake, pending_files, read_ledger, take_files
 from taktwerk.jobs.signal_loads import OPEN_STARTS, load_cycle_state, save_cycle_state
-from taktwerk.operators.cycles import BY_START_TIME, CycleRules, reconcile_cycles, resume_cycles
+from taktwerk.operators.cycles import BY_START_TIME, CycleRules, reconcile_cycles
 from taktwerk.operators.logger_lines import accepted_samples
 from taktwerk.operators.pair_map import PairMap
+from taktwerk.operators.resume import resume_cycles
 from taktwerk.operators.timeline import BY_FILE
 from taktwerk.sources.logger_folder import LoggerFolder
 from taktwerk.sources.series_files import PAIRS, read_series, write_open_starts, write_series

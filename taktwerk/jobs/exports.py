@@ -2,15 +2,14 @@
 
 import posixpath
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktwerk.operators.masters import PAGE_SIZE, paged_list
 from taktwerk.operators.transforms import extract, format_zoned_times, greatest_per_key
-from taktwerk.session import concurrently
 from taktwerk.sources.csv_files import write_csv
+from taktwerk.sources.filesystem import FileSystem
 from taktwerk.sources.state import StateStore
 from taktwerk.sources.tables import local_table
 
@@ -50,17 +49,16 @@ def export_site(
     views: Sequence[str] = SITE_VIEWS,
     zone: str = "UTC",
 ) -> DataFrame:
-    """Replace ``<output_dir>/<view>`` by one delivery site's rows of each view; return them all.
+    """Replace ``output_dir`` by one delivery site's rows, in one pass, and return them.
 
-    A view in which the site has no rows still gets its output, with just the header.
+    Each view gets an output ``view=<name>``; it has just the header if the site has no rows in it.
     """
     at_site = extract(records, {"delivery_site": site}).where(F.col("source_view").isin(*views))
     rows = format_zoned_times(at_site, AUDIT_TIME_COLUMNS, zone)
-    writes = [
-        partial(export_view, rows, posixpath.join(output_dir, view), {"source_view": view})
-        for view in views
-    ]
-    concurrently(records.sparkSession, *writes)
+    write_csv(rows.withColumn("view", F.col("source_view")), output_dir, partition_by=["view"])
+    written = FileSystem(records.sparkSession, output_dir).names(output_dir)
+    for folder in {f"view={view}" for view in views}.difference(written):
+        write_csv(rows.limit(0), posixpath.join(output_dir, folder))
     return rows
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taktwerk.functions.names import require_columns
 from taktwerk.operators.catalog import CATALOG_COLUMNS, WITHOUT_SIGNAL, feature_catalog
@@ -54,6 +55,7 @@ def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def load_readings(export: MeasurementExport, output_dir: str) -> DataFrame:
     """Replace the Parquet table in ``output_dir`` by one typed row per filled cell; return it."""
     readings = long_readings(export.rows, list(export.fullnames), [ROW_NUMBER])
-    named = readings.join(export.headers, "column_name")
+    # The headers are one row per column of the export.
+    named = readings.join(F.broadcast(export.headers), "column_name")
     columns = (ROW_NUMBER, "column_name", "fullname", "value_num", "value_text")
     return save_table(named.select(*columns), output_dir)

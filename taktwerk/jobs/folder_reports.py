@@ -13,7 +13,7 @@ from taktwerk.operators.logger_lines import accepted_samples, audit_files, parse
 from taktwerk.operators.pair_map import PairMap
 from taktwerk.operators.timeline import BY_FILE
 from taktwerk.sources.logger_folder import LoggerFolder, list_files, read_blocks
-from taktwerk.sources.scratch import new_folder, save_table
+from taktwerk.sources.scratch import materialize, save_table, temporary_folder
 
 
 def plan_next_run(
@@ -39,8 +39,8 @@ def audit_folder(spark: SparkSession, folder: LoggerFolder, pair_map: PairMap) -
 def edges_in_folder(spark: SparkSession, folder: LoggerFolder, signals: Sequence[str]) -> DataFrame:
     """The rises in all files that have times. A signal that a file lacks holds its level."""
     lines = parse_lines(read_blocks(list_files(spark, folder), folder), signals, required=())
-    samples = accepted_samples(lines, signals, "file_no", "absent")
-    samples = save_table(samples, new_folder(spark, "samples"))
     by_named_file = replace(BY_FILE, delivery=("file_no", "rel_path"))
-    rises = rising_edges(samples, signals, by_named_file, absent="absent")
-    return rises.select("rel_path", "line_no", "signal", "machine_id", "ts")
+    with temporary_folder(spark, "samples") as scratch:
+        samples = save_table(accepted_samples(lines, signals, "file_no", "absent"), scratch)
+        rises = rising_edges(samples, signals, by_named_file, absent="absent")
+        return materialize(rises.select("rel_path", "line_no", "signal", "machine_id", "ts"))

@@ -8,9 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from taktwerk.operators.cycles import CycleRules, CycleState, resume_cycles
+from taktwerk.operators.cycles import CycleRules
 from taktwerk.operators.edges import last_samples, normalize_signals
 from taktwerk.operators.pair_map import PairMap
+from taktwerk.operators.resume import CycleState, resume_cycles
 from taktwerk.operators.timeline import BY_TIME, Timeline
 from taktwerk.sources.state import StateStore, Update
 

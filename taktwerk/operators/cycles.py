@@ -1,24 +1,20 @@
-"""From signal samples to timed cycles, in one pass or run by run."""
+"""From signal samples to timed cycles, and reports on them."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktwerk.functions.names import quoted
+from taktwerk.functions.readings import is_numeric
 from taktwerk.functions.times import millis_between
-from taktwerk.operators.edges import last_samples, rising_edges
-from taktwerk.operators.pair_map import START, PairMap, edges_to_events
-from taktwerk.operators.pairing import FIFO, LIFO, POLICIES, latest_open, match_starts, pair_events
+from taktwerk.operators.edges import rising_edges
+from taktwerk.operators.pair_map import PairMap, edges_to_events
+from taktwerk.operators.pairing import FIFO, POLICIES, match_both_ways, pair_events
 from taktwerk.operators.timeline import BY_TIME, Timeline
-from taktwerk.sources.scratch import materialize
 
 AS_OPENED, BY_START_TIME, LATEST_ONLY = "as_opened", "by_time", "latest"
 CARRY_MODES = (AS_OPENED, BY_START_TIME, LATEST_ONLY)
 
-# Casts to text, number, date and time alike, so it can fill a delivery column of any type.
-_ANY_DELIVERY = "1970"
-
 
 @dataclass(frozen=True)
 class CycleRules:
@@ -50,19 +46,17 @@ class CycleRules:
             raise ValueError("min_ms must not exceed max_ms")
 
 
-@dataclass(frozen=True)
-class CycleState:
-    """What one run hands to the next. Both tables are None before the first run."""
-
-    last_samples: DataFrame | None = None
-    open_starts: DataFrame | None = None
+def mapped_signals(samples: DataFrame, pair_map: PairMap, timeline: Timeline) -> list[str]:
+    """The map's signals that are exactly the name of a level column. The others never rise."""
+    levels = {name for name, kind in samples.dtypes if is_numeric(kind)} - set(timeline.columns)
+    return [signal for signal in pair_map.signals if signal in levels]
 
 
 def cycle_events(
     samples: DataFrame, pair_map: PairMap, timeline: Timeline = BY_TIME, debounce: int = 1
 ) -> DataFrame:
-    """The starts and ends of all motions. A mapped signal that is no column never rises."""
-    signals = _mapped_signals(samples, pair_map, timeline)
+    """The starts and ends of all motions."""
+    signals = mapped_signals(samples, pair_map, timeline)
     return edges_to_events(rising_edges(samples, signals, timeline, debounce), pair_map)
 
 
@@ -87,112 +81,22 @@ def cycle_times(
     timeline: Timeline = BY_TIME,
 ) -> DataFrame:
     """Time every motion in a signal log: ``(*keys, name, x_time, y_time, duration_ms)``."""
+    timeline = timeline.fitted_to(samples)
     events = cycle_events(samples, pair_map, timeline, rules.debounce)
     pairs = with_duration(pair_events(events, rules.policy, timeline))
     return filter_durations(pairs, rules.min_ms, rules.max_ms)
 
 
-def resume_cycles(
-    samples: DataFrame,
-    pair_map: PairMap,
-    state: CycleState,
-    run_no: int,
-    rules: CycleRules = CycleRules(),
-    timeline: Timeline = BY_TIME,
-    absent: str | None = None,
-) -> tuple[DataFrame, CycleState]:
-    """One incremental step: new samples and the saved state give pairs and the next state.
-
-    The new samples count as coming after all earlier ones, whatever their times, and nothing is
-    retracted. Runs over consecutive stretches of a timeline therefore add up to one pass over it.
-    With debouncing there is one exception: a rise that only the next run confirms is matched after
-    the events of this run, even those of the same time.
-
-    ``run_no`` counts from 1 and must grow from run to run; the pairs carry it as a column. For
-    ``absent`` see :func:`taktwerk.operators.edges.rising_edges`.
-    """
-    events, tail = resume_events(samples, pair_map, state, run_no, rules, timeline, absent)
-    by_run = timeline.run_by_run()
-    start = [*timeline.motion, *(by_run.delivery if rules.carry == AS_OPENED else ()), "x_time"]
-    matches = materialize(match_starts(events, rules.policy, by_run).select(*start, "y_time"))
-
-    closed = matches.where("y_time IS NOT NULL").select(*timeline.motion, "x_time", "y_time")
-    pairs = filter_durations(with_duration(closed), rules.min_ms, rules.max_ms)
-    still_open = matches.where("y_time IS NULL").select(*start)
-    if rules.carry == LATEST_ONLY:
-        still_open = latest_open(still_open, timeline).drop("n_older")
-    return pairs.withColumn("run_no", F.lit(run_no)), CycleState(tail, still_open)
-
-
-def resume_edges(
-    samples: DataFrame,
-    signals: list[str],
-    earlier: DataFrame | None,
-    run_no: int,
-    debounce: int = 1,
-    timeline: Timeline = BY_TIME,
-    absent: str | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """The rises that new samples complete, and the last samples to hand on as ``earlier``.
-
-    A machine's last ``debounce`` samples hold both its levels and its unconfirmed rises.
-    """
-    by_run = timeline.run_by_run()
-    extra = [absent] if absent else []
-    columns = [*by_run.columns, *extra, *map(quoted, signals)]
-    known = samples.withColumn("run_no", F.lit(run_no)).select(columns)
-    if earlier is not None:
-        if debounce > 1 and timeline.has_copies:
-            # A copy of a saved sample must not count as a further sample that confirms a rise.
-            known = known.join(earlier, list(timeline.columns), "left_anti")
-        known = known.unionByName(earlier, allowMissingColumns=True).select(columns)
-    is_new = F.col("run_no") == run_no
-    edges = rising_edges(known, signals, by_run, debounce, is_new=is_new, absent=absent)
-    return edges, last_samples(known, by_run, debounce, separately_for=extra)
-
-
-def resume_events(
-    samples: DataFrame,
-    pair_map: PairMap,
-    state: CycleState,
-    run_no: int,
-    rules: CycleRules = CycleRules(),
-    timeline: Timeline = BY_TIME,
-    absent: str | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """The saved open starts followed by the events of new samples, and the new last samples."""
-    signals = _mapped_signals(samples, pair_map, timeline)
-    edges, tail = resume_edges(
-        samples, signals, state.last_samples, run_no, rules.debounce, timeline, absent
-    )
-    delivery = timeline.run_by_run().delivery
-    events = edges_to_events(edges, pair_map).select(*timeline.motion, *delivery, "ts", "io")
-    starts = state.open_starts
-    if starts is None:
-        return events, tail
-
-    if rules.carry == LATEST_ONLY:
-        starts = latest_open(starts, timeline)
-    if rules.carry != AS_OPENED or "run_no" not in starts.columns:
-        # Within one delivery events go by time, so put all saved starts into one, of run 0.
-        types = dict(events.dtypes)
-        shared = {name: F.lit(_ANY_DELIVERY).cast(types[name]) for name in timeline.delivery}
-        starts = starts.withColumns({"run_no": F.lit(0), **shared})
-    restored = starts.selectExpr(*timeline.motion, *delivery, "x_time AS ts", f"'{START}' AS io")
-    return events.unionByName(restored), tail
-
-
 def compare_policies(events: DataFrame, timeline: Timeline = BY_TIME) -> DataFrame:
     """Per motion, how far oldest-first and newest-first pairing of time-ordered events differ."""
     if timeline.delivery:
         raise ValueError("policies can only be compared on a timeline without deliveries")
-    events = materialize(events.select(*timeline.motion, "ts", "io"))
     end = [*timeline.motion, "y_time", "y_place"]
     fifo, lifo = (
-        with_duration(match_starts(events, policy, timeline)).selectExpr(
+        with_duration(matches).selectExpr(
             *end, f"x_time AS {policy}_start", f"duration_ms AS {policy}_ms"
         )
-        for policy in (FIFO, LIFO)
+        for policy, matches in match_both_ways(events, timeline).items()
     )
     return (
         fifo.join(lifo, end)
@@ -224,8 +128,3 @@ def reconcile_cycles(
             F.expr("max(x_time) AS newest_open"),
         )
     )
-
-
-def _mapped_signals(samples: DataFrame, pair_map: PairMap, timeline: Timeline) -> list[str]:
-    levels = set(samples.columns) - set(timeline.columns)
-    return [signal for signal in pair_map.signals if signal in levels]

@@ -68,7 +68,7 @@ def rising_edges(
     Args:
         samples: The timeline's columns and one level column per signal.
         signals: The level columns to look at.
-        timeline: The order of the samples.
+        timeline: The order of the samples, best fitted to them.
         debounce: A rise counts only if the signal is 1 in this many samples running. It keeps
             the place and time of the first of them.
         is_new: If given, only rises that a sample meeting this condition completes are returned.
@@ -81,9 +81,9 @@ def rising_edges(
     """
     if debounce < 1:
         raise ValueError("debounce must be at least 1")
-    packed = _pack(samples, signals, timeline, is_new, absent)
-    slices = [*timeline.slice_columns, "bank", *(["recorded"] if absent else [])]
-    in_slice = Window.partitionBy(*slices).orderBy(*timeline.position)
+    packed = timeline.slice_samples(_pack(samples, signals, timeline, is_new, absent))
+    same_signals = ["bank", *timeline.delivery, "recorded"] if absent else ["bank"]
+    in_slice = timeline.in_slice(timeline.position, separately_for=same_signals)
     if debounce > 1 and timeline.has_copies:
         packed = without_copies(packed, in_slice)
 
@@ -121,23 +121,23 @@ def _pack(
     is_new: Column | None,
     absent: str | None,
 ) -> DataFrame:
-    """One row per timed sample and bank of signals, with the bank's masks."""
+    """One row per sample and bank of signals, with the bank's masks."""
     tests = {"high": "{level} <=> 1", "low": "coalesce({level}, 0) = 0"}
     if absent:
-        tests["recorded"] = f"NOT array_contains({absent}, {{name}})"
+        tests["recorded"] = f"array_contains({absent}, {{name}}) IS NOT TRUE"
 
     def mask(test: str, bank: Sequence[str]) -> str:
         bits = [test.format(level=quoted(name), name=text_literal(name)) for name in bank]
-        return " | ".join(["0L", *(f"shiftleft(bigint({is_set}), {bit})" for bit, is_set in enumerate(bits))])
+        shifted = [f"shiftleft(bigint({bit}), {place})" for place, bit in enumerate(bits)]
+        return " | ".join(shifted) or "0L"
 
     banks = [
         [f"{number} AS bank", *(f"{mask(test, bank)} AS {name}" for name, test in tests.items())]
         for number, bank in enumerate(list(batched(signals, _BANK_SIZE)) or [()])
     ]
     structs = ", ".join(f"struct({', '.join(fields)})" for fields in banks)
-    return samples.where(timeline.is_placed()).select(
+    return samples.select(
         *timeline.columns,
-        timeline.sample_slice().alias("slice"),
         (F.lit(True) if is_new is None else is_new).alias("is_new"),
         *map(F.expr, banks[0] if len(banks) == 1 else [f"inline(array({structs}))"]),
     )

@@ -23,11 +23,7 @@ def signal_statistics(
     sample's place, plus 1 if its level was 0 so that the pulse began with a true rise. Marks only
     grow, so a running maximum carries them along, first within slices and then across them.
     """
-    earlier = (
-        Window.partitionBy(*timeline.keys, "signal_no")
-        .orderBy(*timeline.delivery, "slice")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = timeline.earlier_slices(separately_for=["signal_no"])
     # A slice opens with ``head`` samples of 1, which continue a pulse of ``carried`` samples.
     stitched = (
         _slice_figures(samples, signals, timeline, debounce)
@@ -56,7 +52,7 @@ def _slice_figures(
 ) -> DataFrame:
     """One row per slice and signal, covering the pulses whose mark lies inside the slice."""
     slices = timeline.slice_columns
-    in_slice = Window.partitionBy(*slices).orderBy(*timeline.position)
+    in_slice = timeline.in_slice(timeline.position)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     levels = F.expr(f"array({', '.join(map(quoted, signals))}) AS levels")
     marks = {
@@ -65,9 +61,7 @@ def _slice_figures(
         ).over(so_far)
         for no in range(len(signals))
     }
-    timed = samples.where("ts IS NOT NULL").select(
-        *timeline.columns, timeline.sample_slice().alias("slice"), levels
-    )
+    timed = timeline.slice_samples(samples.select(*timeline.columns, levels))
     return (
         without_copies(timed, in_slice)
         .withColumn("place", F.row_number().over(in_slice).cast("long"))

@@ -14,11 +14,12 @@ Events have the timeline's keys and delivery columns, ``name``, ``ts`` and ``io`
 by delivery, then by time, with starts before ends of the same time.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taktwerk.operators.pair_map import END, START
 from taktwerk.operators.timeline import BY_TIME, Timeline
+from taktwerk.sources.scratch import materialize
 
 FIFO, LIFO = "fifo", "lifo"
 POLICIES = (FIFO, LIFO)
@@ -30,10 +31,15 @@ _ORPHANS = "greatest(0, -low - open_before)"
 def match_starts(events: DataFrame, policy: str = FIFO, timeline: Timeline = BY_TIME) -> DataFrame:
     """One row per start: its motion, delivery and ``x_time``, and the end that closes it.
 
-    ``y_time`` is null for a start that is still open. ``y_place`` tells apart the ends of one
-    motion, delivery and time, in the same way under both policies.
+    ``y_time`` is null for a start that is still open.
     """
-    return _match(events, policy, timeline, open_only=False)
+    return _match(_walk(events, timeline), policy, timeline).drop("y_place")
+
+
+def match_both_ways(events: DataFrame, timeline: Timeline = BY_TIME) -> dict[str, DataFrame]:
+    """:func:`match_starts` by policy, with a ``y_place`` that tells apart ends of equal time."""
+    walk = materialize(_walk(events, timeline))
+    return {policy: _match(walk, policy, timeline) for policy in POLICIES}
 
 
 def pair_events(events: DataFrame, policy: str = FIFO, timeline: Timeline = BY_TIME) -> DataFrame:
@@ -44,7 +50,7 @@ def pair_events(events: DataFrame, policy: str = FIFO, timeline: Timeline = BY_T
 
 def open_starts(events: DataFrame, policy: str = FIFO, timeline: Timeline = BY_TIME) -> DataFrame:
     """One row ``(*keys, name, *delivery, x_time)`` per start that no end has closed."""
-    candidates = _match(events, policy, timeline, open_only=True)
+    candidates = _match(_walk(events, timeline), policy, timeline, open_only=True)
     return candidates.where("y_time IS NULL").drop("y_time", "y_place")
 
 
@@ -62,7 +68,7 @@ def sequence_events(events: DataFrame, timeline: Timeline = BY_TIME) -> DataFram
         *timeline.motion,
         "starts_before + ends_before + place AS seq",
         "ts",
-        f"if(step > 0, '{START}', '{END}') AS io",
+        f"if(is_end, '{END}', '{START}') AS io",
     )
 
 
@@ -89,12 +95,12 @@ def event_balance(events: DataFrame, timeline: Timeline = BY_TIME) -> DataFrame:
     )
 
 
-def _match(events: DataFrame, policy: str, timeline: Timeline, open_only: bool) -> DataFrame:
+def _match(walk: DataFrame, policy: str, timeline: Timeline, open_only: bool = False) -> DataFrame:
     """With ``open_only``, starts that are known early to be closed are left out."""
     if policy not in POLICIES:
         raise ValueError(f"the pairing policy must be one of {POLICIES}, not {policy!r}")
     match = _oldest_first if policy == FIFO else _newest_first
-    matches = match(_walk(events, timeline), timeline, open_only)
+    matches = match(walk, timeline, open_only)
     return matches.select(*timeline.motion, *timeline.delivery, "x_time", "y_time", "y_place")
 
 
@@ -102,36 +108,39 @@ def _slice_columns(timeline: Timeline) -> list[str]:
     return [*timeline.slice_columns, "name"]
 
 
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
 def _walk(events: DataFrame, timeline: Timeline) -> DataFrame:
     """Each event's ``place``, ``balance`` and the lowest earlier balance, within its slice."""
-    in_slice = Window.partitionBy(*_slice_columns(timeline)).orderBy("ts", F.desc("step"))
+    order = ("ts", "is_end")
+    in_slice = timeline.in_slice(order, separately_for=["name"])
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    steps = events.where(timeline.is_placed("name")).select(
-        *timeline.motion,
-        *timeline.delivery,
-        "ts",
-        timeline.event_slice().alias("slice"),
-        F.expr(f"if(io = '{START}', 1, -1) AS step"),
+    before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+    narrow = events.selectExpr(*timeline.motion, *timeline.delivery, "ts", f"io = '{END}' AS is_end")
+    running = {
+        "place": F.row_number().over(in_slice),
+        "balance": F.expr("sum(if(is_end, -1, 1))").over(so_far),
+    }
+    return (
+        timeline.slice_events(narrow, order)
+        .withColumns(running)
+        .withColumn("earlier_low", F.min("balance").over(before))
     )
-    return steps.withColumns(
-        {"place": F.row_number().over(in_slice), "balance": F.sum("step").over(so_far)}
-    ).withColumn("earlier_low", F.min("balance").over(_before(in_slice)))
+
+
+def _end_place(timeline: Timeline) -> str:
+    """SQL that numbers ends of one time. Only balanced slices can separate them."""
+    return "shiftleft(bigint(slice), 32) + place" if timeline.balanced else "place"
 
 
 def _slice_summaries(walk: DataFrame, timeline: Timeline) -> DataFrame:
     """One row per slice and motion: what happens in it, and the state in which it begins."""
-    earlier = _before(Window.partitionBy(*timeline.motion).orderBy(*timeline.delivery, "slice"))
+    earlier = timeline.earlier_slices(separately_for=["name"])
     zero = F.lit(0)
     orphans_before = F.greatest(zero, F.expr("max(ends_before - starts_before - low)").over(earlier))
     return (
         walk.groupBy(*_slice_columns(timeline))
         .agg(
-            F.expr("count_if(step > 0) AS starts"),
-            F.expr("count_if(step < 0) AS ends"),
+            F.expr("count_if(NOT is_end) AS starts"),
+            F.expr("count_if(is_end) AS ends"),
             F.expr("min(balance) AS low"),
             F.expr("max(balance) AS high"),
             F.expr("max(balance - least(earlier_low, balance, 0)) AS climb"),
@@ -150,21 +159,21 @@ def _oldest_first(walk: DataFrame, timeline: Timeline, open_only: bool) -> DataF
     """Give the n-th start and the n-th served end the same ticket, and let the two meet."""
     starts_so_far = "starts_before + (place + balance) div 2"
     open_after_end = "balance - least(earlier_low, -open_before)"
-    summaries, wanted = _slice_summaries(walk, timeline), f"step > 0 OR {open_after_end} >= 0"
+    summaries, wanted = _slice_summaries(walk, timeline), f"NOT is_end OR {open_after_end} >= 0"
     if open_only:
         n_served = F.expr(f"sum(ends - {_ORPHANS})").over(Window.partitionBy(*timeline.motion))
         summaries = summaries.withColumn("n_served", n_served)
-        wanted = f"step > 0 AND {starts_so_far} > n_served"
-    ticket = f"{starts_so_far} - if(step > 0, 0, {open_after_end}) AS ticket"
+        wanted = f"NOT is_end AND {starts_so_far} > n_served"
+    ticket = f"{starts_so_far} - if(is_end, {open_after_end}, 0) AS ticket"
     return (
         walk.join(summaries, _slice_columns(timeline))
         .where(wanted)
         .groupBy(*timeline.motion, F.expr(ticket))
         .agg(
-            F.expr("max(if(step > 0, ts, NULL)) AS x_time"),
-            F.expr("max(if(step < 0, ts, NULL)) AS y_time"),
-            F.expr("max(if(step < 0, place, NULL)) AS y_place"),
-            *[F.expr(f"max(if(step > 0, {name}, NULL)) AS {name}") for name in timeline.delivery],
+            F.expr("max(if(is_end, NULL, ts)) AS x_time"),
+            F.expr("max(if(is_end, ts, NULL)) AS y_time"),
+            F.expr(f"max(if(is_end, {_end_place(timeline)}, NULL)) AS y_place"),
+            *[F.expr(f"max(if(is_end, NULL, {name})) AS {name}") for name in timeline.delivery],
         )
     )
 
@@ -176,32 +185,26 @@ def _newest_first(walk: DataFrame, timeline: Timeline, open_only: bool) -> DataF
     a slice leaves over at most one end and one start per depth.
     """
     slices = _slice_columns(timeline)
+    of_end = {"y_time": F.col("ts"), "y_place": F.expr(_end_place(timeline))}
     near = Window.partitionBy(*slices, "depth").orderBy("place")
-    bracketed = walk.withColumn("depth", F.expr("if(step > 0, balance, balance + 1)")).withColumns(
-        {
-            "y_time": F.lead("ts").over(near),
-            "y_place": F.lead("place").over(near),
-            "x_place": F.lag("place").over(near),
-        }
+    near_end = {name: F.lead(value).over(near) for name, value in of_end.items()}
+    bracketed = (
+        walk.withColumn("depth", F.expr("if(is_end, balance + 1, balance)"))
+        .withColumns({**near_end, "x_place": F.lag("place").over(near)})
+        .where(f"if(is_end, x_place IS NULL, {'y_time IS NULL' if open_only else 'true'})")
     )
-    wanted_start = "y_place IS NULL" if open_only else "true"
 
     # Starts that are closed already pass through in partitions of their own slice. That costs less
-    # than computing the brackets a second time for a branch that goes round this window.
-    closed_in = F.expr(f"if(step > 0 AND y_place IS NOT NULL, xxhash64({', '.join(slices)}), NULL)")
+    # than computing the brackets a second time, for a branch that bypasses this window.
+    closed_in = F.expr(f"if(is_end OR y_time IS NULL, NULL, xxhash64({', '.join(slices)}))")
     true_depth = F.expr("depth + starts_before - ends_before")
     far = Window.partitionBy(closed_in, true_depth, *timeline.motion).orderBy(
-        *timeline.delivery, "ts", "place"
+        *timeline.slice_order, "place"
     )
+    any_end = {name: F.coalesce(name, F.lead(value).over(far)) for name, value in of_end.items()}
     return (
-        bracketed.where(f"if(step > 0, {wanted_start}, x_place IS NULL)")
-        .join(_slice_summaries(walk, timeline), slices)
-        .withColumns(
-            {
-                "y_time": F.coalesce("y_time", F.lead("ts").over(far)),
-                "y_place": F.coalesce("y_place", F.lead("place").over(far)),
-            }
-        )
-        .where("step > 0")
+        bracketed.join(_slice_summaries(walk, timeline), slices)
+        .withColumns(any_end)
+        .where("NOT is_end")
         .withColumnRenamed("ts", "x_time")
     )

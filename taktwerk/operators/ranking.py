@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from taktwerk.functions.literals import array_literal
-from taktwerk.functions.names import quoted
+from taktwerk.functions.names import not_null, quoted
 from taktwerk.sources.scratch import materialize
 
 _BUCKET_BITS = 10
@@ -56,7 +56,8 @@ def running_total(
     """
     amount = F.col(weight) if weight else F.lit(1)
     slices = [*keys, "_slice"]
-    sliced = df.withColumn("_slice", slice_of)
+    # Ruling out nulls here, for both branches alike, lets them share any shuffle that made ``df``.
+    sliced = df.withColumn("_slice", slice_of).where(not_null(slices))
     across = Window.partitionBy(*keys).orderBy("_slice")
     everywhere = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = (
@@ -75,7 +76,7 @@ def running_total(
     )
     return (
         sliced.withColumn("_within", F.sum(amount).over(within))
-        .join(carried, slices)
+        .join(carried.hint("merge"), slices)
         .selectExpr(*map(quoted, df.columns), "_before + _within AS so_far", "total")
     )
 

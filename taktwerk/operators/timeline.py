@@ -3,14 +3,22 @@
 A window over a whole machine would put a busy machine into one task. Ordered work is therefore
 done in short slices of the timeline, in parallel, and only a few rows per slice are brought
 together per machine to carry levels and counts from one slice to the next.
+
+A slice is normally a stretch of the clock or of one delivery, which costs nothing to work out.
+That fails if a clock sticks, a sample is repeated without end, or a machine sends millions of tiny
+deliveries. :meth:`Timeline.fitted_to` notices this and switches to *balanced* slices, which are
+the ranges of a distributed sort and so of like size whatever the data.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from taktwerk.functions.names import not_null
 from taktwerk.functions.times import plant_time, time_bucket
+from taktwerk.operators.ranking import in_sorted_ranges
 
 
 @dataclass(frozen=True)
@@ -19,16 +27,18 @@ class Timeline:
 
     Attributes:
         keys: Columns that tell machines apart, never null. Empty for a single machine.
-        delivery: Columns that order the deliveries of a machine. Samples and events then go
-            delivery by delivery, whatever their times. Empty to go by time alone.
+        delivery: Columns that order the deliveries of a machine, never null. Samples and events
+            then go delivery by delivery, whatever their times. Empty to go by time alone.
         position: Columns that order the samples of one delivery. The first is ``ts`` or an
             integer.
         has_copies: Whether rows can agree in all these columns. They are then copies of one
             sample, and count once.
         slice_seconds: Length of a slice that is cut by time.
         slice_rows: Length of a slice that is cut by an integer position.
+        max_window_rows: The most rows in a slice, and slices in a machine, before they are balanced.
+        balanced: Whether slices are the ranges of a sort.
 
-    Slice lengths change how the work is spread, never the result.
+    The last four change how the work is spread, never the result.
     """
 
     keys: tuple[str, ...] = ("machine_id",)
@@ -37,6 +47,8 @@ class Timeline:
     has_copies: bool = True
     slice_seconds: int = 900
     slice_rows: int = 32_768
+    max_window_rows: int = 1_000_000
+    balanced: bool = False
 
     @property
     def order(self) -> tuple[str, ...]:
@@ -46,41 +58,89 @@ class Timeline:
     @property
     def columns(self) -> tuple[str, ...]:
         """The columns that identify a sample, and its time."""
-        return tuple(dict.fromkeys((*self.keys, *self.order, "ts")))
+        return _distinct(*self.keys, *self.order, "ts")
 
     @property
     def motion(self) -> tuple[str, ...]:
         """The columns that identify one motion of one machine."""
         return (*self.keys, "name")
 
+    @property
+    def slice_order(self) -> tuple[str, ...]:
+        """The sort order of one machine's slices."""
+        return ("slice",) if self.balanced else (*self.delivery, "slice")
+
     @property
     def slice_columns(self) -> tuple[str, ...]:
-        """The columns that identify a slice. Sorts are fastest with the most varied one first."""
-        varied = [name for name in self.delivery if name != "run_no"]
-        return tuple(dict.fromkeys((*varied, "slice", *self.keys, *self.delivery)))
+        """The columns that identify a slice. Sorts are fastest with a varied one first."""
+        varied = [name for name in self.slice_order if name != "run_no"]
+        return _distinct(*varied, *self.keys, *self.slice_order)
 
-    def is_placed(self, *more: str) -> str:
-        """SQL that keeps the rows which have a machine, a delivery, a time and ``more``.
+    def run_by_run(self) -> "Timeline":
+        """The same order, except that rows with a lower ``run_no`` always come first."""
+        return replace(self, delivery=("run_no", *self.delivery))
 
-        Sliced work reads one shuffle in two branches. Ruling out nulls up front keeps the planner
-        from adding such filters to just one branch, which would make it shuffle twice.
-        """
-        columns = (*self.keys, *self.delivery, "ts", *more)
-        return " AND ".join(f"{name} IS NOT NULL" for name in columns)
+    def fitted_to(self, samples: DataFrame) -> "Timeline":
+        """This timeline, balanced if its plain slices would overload a task.
 
-    def sample_slice(self) -> Column:
-        """The slice of its delivery that a sample falls into."""
+        It takes one counting pass, now, over the keys and times of the samples.
+        """
+        if self.balanced:
+            return self
+        crowded = (
+            self._by_clock(samples.where(self._is_placed()))
+            .groupBy(*self.slice_columns)
+            .count()
+            .groupBy(*self.keys)
+            .agg(F.expr("greatest(max(count), count(*)) AS window_rows"))
+            .where(f"window_rows > {self.max_window_rows}")
+        )
+        return replace(self, balanced=not crowded.isEmpty())
+
+    def slice_samples(self, samples: DataFrame) -> DataFrame:
+        """The samples that have a time, with their ``slice``. Copies never lie in two slices."""
+        samples = samples.where(self._is_placed())
+        if self.balanced:
+            distinct = samples.distinct() if self.has_copies else samples
+            return _by_range(distinct, (*self.keys, *self.order))
         if self.position[0] == "ts":
-            return self.event_slice()
-        return F.expr(f"{self.position[0]} div {self.slice_rows}")
+            return self._by_clock(samples)
+        return samples.withColumn("slice", F.expr(f"{self.position[0]} div {self.slice_rows}"))
 
-    def event_slice(self) -> Column:
-        """The slice of its delivery that a start or end falls into; declared never null."""
-        return F.coalesce(time_bucket(F.col("ts"), self.slice_seconds), plant_time("1970"))
+    def slice_events(self, events: DataFrame, order: Sequence[str]) -> DataFrame:
+        """The events with their ``slice``. Within a delivery they go by ``order``, time first."""
+        events = events.where(self._is_placed("name"))
+        if self.balanced:
+            return _by_range(events, (*self.motion, *self.delivery, *order))
+        return self._by_clock(events)
 
-    def run_by_run(self) -> "Timeline":
-        """The same order, except that rows with a lower ``run_no`` always come first."""
-        return replace(self, delivery=("run_no", *self.delivery))
+    def in_slice(self, order: Sequence[str], separately_for: Sequence[str] = ()) -> WindowSpec:
+        """A window over one slice, in which the rows of a delivery go by ``order``."""
+        partition = _distinct(*self.slice_columns, *separately_for)
+        deliveries = [name for name in self.delivery if name not in partition]
+        return Window.partitionBy(*partition).orderBy(*deliveries, *order)
+
+    def earlier_slices(self, separately_for: Sequence[str]) -> WindowSpec:
+        """For a table with one row per slice, a window over the machine's slices before it."""
+        in_order = Window.partitionBy(*self.keys, *separately_for).orderBy(*self.slice_order)
+        return in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+    def _is_placed(self, *more: str) -> str:
+        return not_null((*self.keys, *self.delivery, "ts", *more))
+
+    def _by_clock(self, rows: DataFrame) -> DataFrame:
+        # Sliced work reads one shuffle in two branches. If a slice column could be null, the
+        # planner would add a filter to just one branch, and the two could no longer share it.
+        bucket = time_bucket(F.col("ts"), self.slice_seconds)
+        return rows.withColumn("slice", F.coalesce(bucket, plant_time("1970-01-01")))
+
+
+def _by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    return in_sorted_ranges(rows, order).drop("_place").withColumnRenamed("_range", "slice")
+
+
+def _distinct(*names: str) -> tuple[str, ...]:
+    return tuple(dict.fromkeys(names))
 
 
 BY_TIME = Timeline()

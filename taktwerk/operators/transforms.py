@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktwerk.functions.names import quoted, require_columns
+from taktwerk.functions.names import not_null, quoted, require_columns
 from taktwerk.functions.readings import without_nan
 from taktwerk.functions.times import format_time, format_zoned_time
 
@@ -36,8 +36,7 @@ def nan_to_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def complete_cases(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop the rows in which any of ``columns`` is null or NaN."""
-    present = [f"{quoted(name)} IS NOT NULL" for name in columns]
-    return nan_to_null(df, columns).where(" AND ".join(present) or "true")
+    return nan_to_null(df, columns).where(not_null(columns))
 
 
 def format_times(df: DataFrame, columns: Sequence[str]) -> DataFrame:

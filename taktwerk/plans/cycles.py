@@ -17,6 +17,7 @@ from taktwerk.operators.pairing import (
     open_starts,
     sequence_events,
 )
+from taktwerk.operators.timeline import BY_TIME, Timeline
 from taktwerk.operators.transforms import format_times
 from taktwerk.operators.trim import SERIES_KEYS, as_series, daily_summary, trim_daily
 from taktwerk.plans.loads import loads_by_time
@@ -46,32 +47,36 @@ def cycle_times_debounced_bounded(
 
 def cycle_event_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered log of each motion's starts and ends."""
-    return sequence_events(_events(spark, data_dir))
+    return sequence_events(*_events(spark, data_dir))
 
 
 def open_starts_fifo(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The starts that no end has closed, also written as one CSV output per machine."""
-    starts = materialize(open_starts(_events(spark, data_dir), FIFO))
-    write_open_starts(starts, output_dir or new_folder(spark, "open-starts"))
-    listed = starts.selectExpr("machine_id", "name", "x_time AS time", f"'{START}' AS io")
-    return format_times(listed, ["time"])
+    return _listed_open_starts(spark, data_dir, FIFO, output_dir)
+
+
+def open_starts_lifo(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The same under newest-first pairing, where they are the very starts whose end was missed."""
+    return _listed_open_starts(spark, data_dir, LIFO, output_dir)
 
 
 def latest_open_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each motion's newest open start under newest-first pairing, and how many older it has."""
-    return latest_open(open_starts(_events(spark, data_dir), LIFO))
+    return latest_open(_open_starts(spark, data_dir, LIFO))
 
 
 def pairing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each motion's starts and ends went, to find miswiring and starts that pile up."""
-    return event_balance(_events(spark, data_dir))
+    return event_balance(*_events(spark, data_dir))
 
 
 def pairing_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per motion, how far the two pairing policies disagree."""
-    return compare_policies(_events(spark, data_dir))
+    return compare_policies(*_events(spark, data_dir))
 
 
 def clean_cycles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -126,5 +131,21 @@ def _log_and_map(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PairMap
     return read_table(spark, data_dir, "signal_log"), read_pair_map(spark, data_dir)
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cycle_events(*_log_and_map(spark, data_dir))
+def _events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Timeline]:
+    log, pair_map = _log_and_map(spark, data_dir)
+    timeline = BY_TIME.fitted_to(log)
+    return cycle_events(log, pair_map, timeline), timeline
+
+
+def _open_starts(spark: SparkSession, data_dir: str, policy: str) -> DataFrame:
+    events, timeline = _events(spark, data_dir)
+    return open_starts(events, policy, timeline)
+
+
+def _listed_open_starts(
+    spark: SparkSession, data_dir: str, policy: str, output_dir: str | None
+) -> DataFrame:
+    starts = materialize(_open_starts(spark, data_dir, policy))
+    write_open_starts(starts, output_dir or new_folder(spark, "open-starts"))
+    listed = starts.selectExpr("machine_id", "name", "x_time AS time", f"'{START}' AS io")
+    return format_times(listed, ["time"])

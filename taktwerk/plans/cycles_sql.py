@@ -59,11 +59,11 @@ SELECT * EXCLUDE (seq) FROM fifo WHERE duration_ms BETWEEN 100 AND 5000
 
 EVENT_SEQUENCE = f"WITH {MATCHED_STARTS} SELECT * FROM sequenced"
 
-FIFO_OPEN_STARTS = f"""
-WITH {MATCHED_STARTS}
-SELECT machine_id, name, strftime(x_time, '%Y-%m-%d %H:%M:%S.%g') AS time, 'X' AS io
-FROM fifo WHERE y_time IS NULL
-"""
+_LISTED_START = "machine_id, name, strftime(x_time, '%Y-%m-%d %H:%M:%S.%g') AS time, 'X' AS io"
+
+FIFO_OPEN_STARTS = f"WITH {MATCHED_STARTS} SELECT {_LISTED_START} FROM fifo WHERE y_time IS NULL"
+
+LIFO_OPEN_STARTS = f"WITH {MATCHED_STARTS} SELECT {_LISTED_START} FROM lifo WHERE y_time IS NULL"
 
 LATEST_OPEN_STARTS = f"""
 WITH {MATCHED_STARTS}

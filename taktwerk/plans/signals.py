@@ -9,6 +9,7 @@ from taktwerk.jobs.signal_loads import SNAPSHOT, upsert_snapshot
 from taktwerk.operators import edges
 from taktwerk.operators.health import signal_statistics
 from taktwerk.operators.pair_map import PairMap
+from taktwerk.operators.timeline import BY_TIME
 from taktwerk.plans.loads import loads_by_time
 from taktwerk.sources.scratch import new_folder
 from taktwerk.sources.state import StateStore
@@ -28,14 +29,14 @@ def rising_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def debounced_edges(spark: SparkSession, data_dir: str, debounce: int = 3) -> DataFrame:
     """The rises after which the signal stays on for ``debounce`` samples, so without chatter."""
     log = read_table(spark, data_dir, "signal_log")
-    rises = edges.rising_edges(log, SIGNAL_COLUMNS, debounce=debounce)
+    rises = edges.rising_edges(log, SIGNAL_COLUMNS, BY_TIME.fitted_to(log), debounce)
     return rises.select("sample_id", "signal", "machine_id", "ts")
 
 
 def signal_health(spark: SparkSession, data_dir: str, debounce: int = 3) -> DataFrame:
     """Per machine and signal, the counts that show whether it is unwired, stuck or chattering."""
     log = read_table(spark, data_dir, "signal_log")
-    figures = signal_statistics(log, SIGNAL_COLUMNS, debounce=debounce)
+    figures = signal_statistics(log, SIGNAL_COLUMNS, BY_TIME.fitted_to(log), debounce)
     mapped = F.col("signal").isin(read_pair_map(spark, data_dir).signals).alias("mapped")
     keys = ["machine_id", "signal"]
     return figures.select(*keys, mapped, *figures.drop(*keys).columns)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taktwerk.jobs.signal_loads import LAST_SAMPLES, add_cycles, load_cycle_state, save_cycle_state
-from taktwerk.operators.cycles import CycleRules, CycleState, resume_edges, resume_events
+from taktwerk.operators.cycles import CycleRules
 from taktwerk.operators.pair_map import PairMap
-from taktwerk.operators.pairing import FIFO, match_starts
+from taktwerk.operators.pairing import FIFO, open_starts
+from taktwerk.operators.resume import CycleState, resume_edges, resume_events
 from taktwerk.operators.timeline import BY_TIME, Timeline
 from taktwerk.operators.transforms import upsert
 from taktwerk.sources.scratch import materialize
@@ -36,7 +37,8 @@ def stream_edges(
 
     def apply_batch(batch: DataFrame, update: Update) -> None:
         earlier, run_no = store.read(LAST_SAMPLES), store.next_run_no
-        edges, tail = resume_edges(batch, signals, earlier, run_no, debounce, timeline)
+        fitted = timeline.fitted_to(batch)
+        edges, tail = resume_edges(batch, signals, earlier, run_no, debounce, fitted)
         update.add_output(output_dir, edges.drop("run_no").write.parquet)
         update.replace(LAST_SAMPLES, tail)
 
@@ -77,10 +79,9 @@ def stream_waiting_starts(
 
     def apply_batch(batch: DataFrame, update: Update) -> None:
         state, run_no = load_cycle_state(store), store.next_run_no
-        events, tail = resume_events(batch, pair_map, state, run_no, CycleRules(policy), timeline)
-        events = materialize(events)
-        matches = match_starts(events, policy, timeline.run_by_run())
-        still_open = materialize(matches.where("y_time IS NULL").drop("y_time", "y_place"))
+        resumed = resume_events(batch, pair_map, state, run_no, CycleRules(policy), timeline)
+        events = materialize(resumed.events)
+        still_open = materialize(open_starts(events, policy, resumed.timeline))
         changed = (
             still_open.unionByName(events.select(motion), allowMissingColumns=True)
             .groupBy(motion)
@@ -91,6 +92,6 @@ def stream_waiting_starts(
             )
         )
         update.replace(WAITING, upsert(store.read(WAITING), materialize(changed), motion))
-        save_cycle_state(update, CycleState(tail, still_open))
+        save_cycle_state(update, CycleState(resumed.last_samples, still_open))
 
     return start_updating(samples, store, apply_batch, interval)

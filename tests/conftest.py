@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from taktwerk.session import build_session
+from taktwerk.session import build_session, temporary_settings
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -20,6 +20,13 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Keeps Spark from merging a small test's shuffle partitions into one."""
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

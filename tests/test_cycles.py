@@ -4,17 +4,10 @@ import pytest
 
 from taktwerk.jobs.backfill import CHANGES, CYCLES, backfill_cycles
 from taktwerk.jobs.signal_loads import OPEN_STARTS, SNAPSHOT, append_cycles, upsert_snapshot
-from taktwerk.operators.cycles import (
-    AS_OPENED,
-    BY_START_TIME,
-    LATEST_ONLY,
-    CycleRules,
-    CycleState,
-    cycle_times,
-    resume_cycles,
-)
+from taktwerk.operators.cycles import AS_OPENED, BY_START_TIME, LATEST_ONLY, CycleRules, cycle_times
 from taktwerk.operators.pair_map import PairMap
 from taktwerk.operators.pairing import FIFO, LIFO
+from taktwerk.operators.resume import CycleState, resume_cycles
 from taktwerk.operators.timeline import BY_DELIVERY, BY_TIME
 from taktwerk.sources.state import StateStore
 from taktwerk.sources.tables import local_table
@@ -43,6 +36,23 @@ def test_cycle_times_of_a_dirty_log(spark, policy, debounce):
     assert_same_rows(pairs, brute_force.cycles(samples, PAIR_MAP, policy, debounce)[0])
 
 
+@pytest.mark.parametrize("crowd", ["stuck clock", "copies"])
+def test_a_crowded_slice_is_noticed_and_spread(spark, many_partitions, crowd):
+    samples = random_samples(seed=15, span_seconds=30_000)
+    timeline = replace(BY_TIME, max_window_rows=200)
+    assert not timeline.fitted_to(sample_frame(spark, samples)).balanced
+    if crowd == "copies":
+        samples += [next(sample for sample in samples if sample["ts"])] * 1000
+    else:
+        samples = [{**s, "ts": at(50)} if s["machine_id"] == 1 else s for s in samples]
+
+    frame = sample_frame(spark, samples)
+    slices = timeline.fitted_to(frame).slice_samples(frame).groupBy("slice").count()
+    assert slices.where("count > 200").isEmpty()
+    pairs = cycle_times(frame, PAIR_MAP, timeline=timeline)
+    assert_same_rows(pairs, brute_force.cycles(samples, PAIR_MAP)[0])
+
+
 def test_a_pair_out_of_bounds_still_uses_up_its_start(spark):
     samples = sample_frame(spark, pulses(("a", 0), ("a", 0.09), ("b", 0.1), ("b", 0.11)))
     pairs = cycle_times(samples, PRESS, CycleRules(min_ms=20, max_ms=20))

@@ -12,11 +12,14 @@ from tests import brute_force
 from tests.builders import SIGNALS, at, random_samples, sample_frame
 from tests.compare import assert_same_rows
 
-# Slices of about one sample, of a few, and of everything.
+pytestmark = pytest.mark.usefixtures("many_partitions")
+
+# Slices of about one sample, of a few, of everything, and of sorted ranges.
 TIMELINES = [
     replace(BY_TIME, slice_seconds=1),
     replace(BY_DELIVERY, slice_rows=50),
     BY_TIME,
+    replace(BY_DELIVERY, balanced=True),
 ]
 
 

@@ -68,8 +68,8 @@ def test_each_view_of_a_site_gets_an_output(spark, tmp_path):
     records = local_table(spark, rows, "a string, b string, c timestamp").toDF(*columns)
     export_site(records, "Dock A", str(tmp_path), ["ordered", "purchased"])
     printed = ["ordered", "Dock A", "2025-01-31 08:05:59.999 +0000"]
-    assert records_in(tmp_path / "ordered") == (columns, [printed])
-    assert records_in(tmp_path / "purchased") == (columns, [])
+    assert records_in(tmp_path / "view=ordered") == (columns, [printed])
+    assert records_in(tmp_path / "view=purchased") == (columns, [])
 
 
 def test_the_column_list_keeps_its_order(spark, tmp_path):

@@ -22,7 +22,12 @@ from tests import brute_force
 from tests.builders import at
 from tests.compare import assert_same_rows
 
+pytestmark = pytest.mark.usefixtures("many_partitions")
+
 SHORT_SLICES = replace(BY_TIME, slice_seconds=3)
+in_both_slicings = pytest.mark.parametrize(
+    "timeline", [SHORT_SLICES, replace(BY_TIME, balanced=True)], ids=["by clock", "balanced"]
+)
 
 
 def event_frame(spark, events):
@@ -70,7 +75,12 @@ def test_worked_examples(spark, policy, expected):
 @pytest.mark.parametrize("policy", POLICIES)
 @pytest.mark.parametrize(
     ("timeline", "deliveries"),
-    [(SHORT_SLICES, 1), (BY_TIME, 1), (replace(BY_DELIVERY, slice_seconds=20), 5)],
+    [
+        (SHORT_SLICES, 1),
+        (BY_TIME, 1),
+        (replace(BY_DELIVERY, slice_seconds=20), 5),
+        (replace(BY_DELIVERY, balanced=True), 5),
+    ],
 )
 def test_matching_equals_a_queue_or_stack(spark, policy, timeline, deliveries):
     events = every_short_sequence() + random_events(deliveries)
@@ -95,11 +105,12 @@ def test_the_latest_open_start_need_not_be_the_latest_start(spark):
     assert_same_rows(latest_open(starts), [(1, text, at(2), 2)])
 
 
-def test_events_are_numbered_with_starts_first(spark):
+@in_both_slicings
+def test_events_are_numbered_with_starts_first(spark, timeline):
     events = random_events()
     motions = brute_force.grouped(sorted(events), lambda event: event[:2])
     assert_same_rows(
-        sequence_events(event_frame(spark, events), SHORT_SLICES),
+        sequence_events(event_frame(spark, events), timeline),
         [
             (*motion, seq, ts, io)
             for motion, sequence in motions.items()
@@ -108,7 +119,8 @@ def test_events_are_numbered_with_starts_first(spark):
     )
 
 
-def test_balance_accounts_for_every_event(spark):
+@in_both_slicings
+def test_balance_accounts_for_every_event(spark, timeline):
     events = every_short_sequence() + random_events()
     expected = []
     for motion, sequence in brute_force.grouped(sorted(events), lambda event: event[:2]).items():
@@ -117,11 +129,12 @@ def test_balance_accounts_for_every_event(spark):
             heights.append(max(0, heights[-1] + (1 if io == "X" else -1)))
         starts, ends, pairs = ios.count("X"), ios.count("Y"), ios.count("X") - heights[-1]
         expected.append((*motion, starts, ends, pairs, ends - pairs, heights[-1], max(heights)))
-    assert_same_rows(event_balance(event_frame(spark, events), SHORT_SLICES), expected)
+    assert_same_rows(event_balance(event_frame(spark, events), timeline), expected)
 
 
-def test_policies_are_compared_end_by_end(spark):
-    events = random_events()
+@in_both_slicings
+def test_policies_are_compared_end_by_end(spark, timeline):
+    events = random_events() + written("X1 X2 Y3 Y3") * 400
     both = zip(*(brute_force.match(events, policy)[0] for policy in (FIFO, LIFO)))
     expected = []
     for motion, ends in brute_force.grouped(both, lambda end: end[0][:2]).items():
@@ -129,7 +142,7 @@ def test_policies_are_compared_end_by_end(spark):
         differing = sum(first != second for first, second in ends)
         means = (sum(fifo) / len(ends), sum(lifo) / len(ends))
         expected.append((*motion, len(ends), differing, *means, max(fifo), max(lifo)))
-    assert_same_rows(compare_policies(event_frame(spark, events), SHORT_SLICES), expected)
+    assert_same_rows(compare_policies(event_frame(spark, events), timeline), expected)
 
 
 def test_an_unknown_policy_is_refused(spark):

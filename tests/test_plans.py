@@ -40,6 +40,7 @@ EXPECTED_SQL = {
     cycles.cycle_times_debounced_bounded: cycles_sql.DEBOUNCED_BOUNDED_CYCLES,
     cycles.cycle_event_sequence: cycles_sql.EVENT_SEQUENCE,
     cycles.open_starts_fifo: cycles_sql.FIFO_OPEN_STARTS,
+    cycles.open_starts_lifo: cycles_sql.LIFO_OPEN_STARTS,
     cycles.latest_open_starts: cycles_sql.LATEST_OPEN_STARTS,
     cycles.pairing_balance: cycles_sql.PAIRING_BALANCE,
     cycles.pairing_policy_comparison: cycles_sql.POLICY_COMPARISON,

@@ -10,20 +10,17 @@ from taktwerk.session import temporary_settings
 from taktwerk.sources.tables import local_table
 from tests.compare import assert_same_rows, rows_of
 
-KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
 
 def largest_partition_share(df):
     sizes = [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
 
 
-def test_row_numbers_split_a_hot_value_and_put_nulls_last(spark):
+def test_row_numbers_split_a_hot_value_and_put_nulls_last(spark, many_partitions):
     values = ["hot"] * 3000 + [f"v{n}" for n in range(1000)] + ["\uff5e", "\U0001f527", None, None]
     shuffled = random.Random(1).sample(values, len(values))
-    with temporary_settings(spark, KEEP_PARTITIONS):
-        table = local_table(spark, [(value,) for value in shuffled], "v string").repartition(8)
-        numbered = ranking.with_row_number(table, ["v"])
+    table = local_table(spark, [(value,) for value in shuffled], "v string").repartition(8)
+    numbered = ranking.with_row_number(table, ["v"])
     in_order = sorted(values[:-2]) + [None, None]
     assert_same_rows(numbered, zip(in_order, range(1, len(values) + 1)))
     assert largest_partition_share(numbered) < 0.3
@@ -72,13 +69,13 @@ def test_the_training_set_is_rounded_down_exactly(spark, n, share, n_train):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_table_too_large_to_broadcast_is_joined_with_hot_keys_spread(spark, how):
+def test_beyond_the_broadcast_limit_hot_keys_are_spread(spark, many_partitions, how):
     key = "CASE WHEN id % 2 = 0 THEN 7 WHEN id % 3 != 0 THEN id % 5000 END AS key"
     facts = spark.range(30_000).selectExpr(key, "id")
     table = spark.range(3000).selectExpr("id AS key", "string(id) AS label")
     expected = rows_of(facts.join(table, "key", how))
     assert_same_rows(lookup(facts, table, ["key"], how), expected)
-    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "1000", **KEEP_PARTITIONS}):
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
         joined = lookup(facts, table, ["key"], how)
         assert_same_rows(joined, expected)
         assert largest_partition_share(joined) < 0.25
