@@ -1,8 +1,8 @@
 """Factory and purchasing analytics on Apache Spark.
 
-``functions`` holds column expressions, ``operators`` DataFrame transforms, ``sources`` readers,
-writers and saved state, ``jobs`` runnable batch jobs, ``streaming`` their streaming counterparts
-and ``plans`` ready-made queries over the plant's tables.
+Each package builds only on those before it: ``runtime`` (session and shared folder), ``functions``
+(column expressions), ``operators`` (DataFrame transforms), ``sources`` (readers, writers and saved
+state), ``jobs`` (runnable batch jobs), and on top ``streaming`` and the ready-made ``plans``.
 """
 
 __version__ = "0.1.0"

@@ -17,7 +17,7 @@ from taktwerk.jobs.prediction import predict_feature, predict_holdout
 from taktwerk.jobs.sql_export import FAILED, STANDARD_EXTRACTS, export_queries, register_views
 from taktwerk.operators.pair_map import PairMap
 from taktwerk.operators.trim import Band
-from taktwerk.session import build_session
+from taktwerk.runtime.session import build_session
 from taktwerk.sources.csv_files import read_csv, write_csv
 from taktwerk.sources.measurement_csv import read_measurement_csv
 from taktwerk.sources.series_files import PLANT_ENCODING
@@ -163,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--encoding", default=PLANT_ENCODING)
 
     option = command("catalog", _catalog, "measurements", "process", "output")
-    option("--row-limit", type=int, default=DEFAULT_ROW_LIMIT, help="rows to judge on; 0 for all")
+    option("--row-limit", type=int, default=DEFAULT_ROW_LIMIT, help="rows to look at; 0 for all")
     option("--encoding", default="utf-8")
 
     option = command("predict", _predict, "measurements", "catalog", "output")

@@ -4,6 +4,7 @@ Plant-clock times are ``timestamp_ntz``. Nothing here depends on the session's t
 change to or from summer time in that zone never shifts a time or stretches a duration.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -22,10 +23,16 @@ def plant_time(moment: datetime | str) -> Column:
     return F.lit(str(moment)).cast("timestamp_ntz")
 
 
-def parse_logger_time(text: Column) -> Column:
-    """Read a time as loggers write it. Cut-off or impossible times become null."""
+def parse_logger_time(text: Column, other_formats: Sequence[str] = ()) -> Column:
+    """Read a time as loggers write it, or by a Spark pattern. A bad time becomes null."""
     dashed = F.replace(text, F.lit("/"), F.lit("-"))
-    return F.when(text.rlike(_LOGGER_TIME), dashed.try_cast("timestamp_ntz"))
+    usual = F.when(text.rlike(_LOGGER_TIME), dashed.try_cast("timestamp_ntz"))
+    # The CSV parser is the one that reads by a pattern with neither a zone nor an exception.
+    others = [
+        F.from_csv(text, "time timestamp_ntz", {"timestampNTZFormat": pattern}).getField("time")
+        for pattern in other_formats
+    ]
+    return F.coalesce(usual, *others)
 
 
 def format_time(time: Column) -> Column:

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from taktwerk.jobs.file_intake import FileGuards, Intake, pending_files, read_ledger, take_files
 from taktwerk.jobs.signal_loads import OPEN_STARTS, load_cycle_state, save_cycle_state
 from taktwerk.operators.cycles import BY_START_TIME, CycleRules, reconcile_cycles
-from taktwerk.operators.logger_lines import accepted_samples
 from taktwerk.operators.pair_map import PairMap
 from taktwerk.operators.resume import resume_cycles
 from taktwerk.operators.timeline import BY_FILE
+from taktwerk.runtime.filesystem import FileSystem
+from taktwerk.runtime.session import local_table
 from taktwerk.sources.logger_folder import LoggerFolder
 from taktwerk.sources.series_files import PAIRS, read_series, write_open_starts, write_series
 from taktwerk.sources.state import StateStore, Update
@@ -73,7 +74,7 @@ class CycleJob:
     def extract(self, intake: Intake, pair_map: PairMap, store: StateStore, update: Update) -> None:
         """Add the pairs, the next state and the ledger entries of some files to an update."""
         absent = ["absent"] if self.hold_missing_signals else []
-        samples = accepted_samples(intake.lines, pair_map.signals, "file_no", *absent)
+        samples = intake.samples("file_no", *absent)
         run_no = store.next_run_no
         pairs, state = resume_cycles(
             samples, pair_map, load_cycle_state(store), run_no, self.rules, BY_FILE, *absent
@@ -130,6 +131,9 @@ def run_cycle_job(
 
 def stored_pairs(spark: SparkSession, job: CycleJob) -> DataFrame:
     """All pairs written so far: ``(machine_id, name, x_time, y_time, duration_ms, run_no)``."""
+    if not FileSystem(spark, job.output_dir).exists(job.output_dir):
+        cells = ", ".join(f"{name} {kind}" for name, (_, kind) in PAIRS.items())
+        return local_table(spark, [], f"machine_id bigint, name string, {cells}")
     return read_series(spark, job.output_dir, PAIRS, job.source.encoding).drop("series")
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from taktwerk.operators.lookup import LookupTable
 from taktwerk.operators.trim import SERIES_KEYS, Band, as_series, trim_daily, with_day
-from taktwerk.sources.filesystem import require_separate
-from taktwerk.sources.scratch import save_table, temporary_folder
+from taktwerk.runtime.filesystem import require_separate
+from taktwerk.runtime.scratch import save_table, temporary_folder
 from taktwerk.sources.series_files import (
     PLANT_ENCODING,
     TRIMMED,

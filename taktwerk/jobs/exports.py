@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from taktwerk.operators.masters import PAGE_SIZE, paged_list
 from taktwerk.operators.transforms import extract, format_zoned_times, greatest_per_key
+from taktwerk.runtime.filesystem import FileSystem
+from taktwerk.runtime.session import local_table
 from taktwerk.sources.csv_files import write_csv
-from taktwerk.sources.filesystem import FileSystem
 from taktwerk.sources.state import StateStore
-from taktwerk.sources.tables import local_table
 
 AUDIT_TIME_COLUMNS = ("registered_at", "updated_at", "fixed_at")
 SITE_VIEWS = ("unordered", "unreceived", "ordered", "purchased", "recent_receipts")

@@ -9,9 +9,9 @@ from taktwerk.functions.names import require_columns
 from taktwerk.operators.catalog import CATALOG_COLUMNS, WITHOUT_SIGNAL, feature_catalog
 from taktwerk.operators.profiling import long_readings
 from taktwerk.operators.sampling import head_sample
+from taktwerk.runtime.scratch import materialize, save_table, temporary_folder
 from taktwerk.sources.csv_files import read_csv, write_csv
 from taktwerk.sources.measurement_csv import ROW_NUMBER, MeasurementExport
-from taktwerk.sources.scratch import materialize, save_table, temporary_folder
 
 # Shift-JIS as Windows extends it, so that circled digits and the like survive.
 CATALOG_ENCODING = "cp932"
@@ -27,10 +27,13 @@ def build_catalog(
 ) -> DataFrame:
     """Replace the catalog in ``output_dir`` by that of an export, and return it.
 
-    Columns are judged on the export's first ``row_limit`` rows, or on all if that is None.
+    Columns are typed on the export's first ``row_limit`` rows, or on all if that is None.
     """
-    with temporary_folder(export.rows.sparkSession, "export") as scratch:
-        rows = head_sample(save_table(export.rows, scratch), ROW_NUMBER, row_limit)
+    rows = export.rows
+    if row_limit is not None:
+        rows = head_sample(rows, ROW_NUMBER, row_limit, materialize(rows.select(ROW_NUMBER)))
+    with temporary_folder(rows.sparkSession, "export") as scratch:
+        rows = save_table(rows, scratch)
         catalog = feature_catalog(rows, export.headers, process_steps, ROW_NUMBER, exclude=exclude)
         return write_catalog(catalog.select(*CATALOG_COLUMNS), output_dir)
 

@@ -11,13 +11,13 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taktwerk.operators.file_choice import PENDING, file_statuses
-from taktwerk.operators.logger_lines import IS_ACCEPTED, accepted_samples, audit_files, parse_lines
+from taktwerk.operators.file_choice import FILE_KEY, PENDING, file_statuses
 from taktwerk.operators.pair_map import PairMap
-from taktwerk.sources.logger_folder import FILE_KEY, LoggerFolder, list_files, read_blocks
-from taktwerk.sources.scratch import materialize, save_table, temporary_folder
+from taktwerk.runtime.scratch import materialize, save_table, temporary_folder
+from taktwerk.runtime.session import local_table
+from taktwerk.sources.logger_folder import LoggerFolder, list_files
+from taktwerk.sources.logger_lines import IS_ACCEPTED, accepted_samples, audit_files, read_lines
 from taktwerk.sources.state import StateStore, Update
-from taktwerk.sources.tables import local_table
 
 log = logging.getLogger(__name__)
 
@@ -45,11 +45,16 @@ class FileGuards:
 class Intake:
     """The parsed ``lines`` of a run's files, and a ``report`` with one row for each file."""
 
+    signals: Sequence[str]
     lines: DataFrame
     report: DataFrame
     n_accepted: int
     n_rejected: int
 
+    def samples(self, *extra: str) -> DataFrame:
+        """The timed lines of the accepted files, with ``extra`` columns that tell of the file."""
+        return accepted_samples(self.lines, self.signals, *extra)
+
     def record(self, update: Update, run_no: int) -> None:
         """Enter the accepted files in the ledger, and keep the report on all files."""
         numbered = self.report.withColumn("run_no", F.lit(run_no))
@@ -104,19 +109,19 @@ def take_files(
 
     Each file is read once, so samples, report and ledger agree even if it changes during the run.
     """
-    parsed = parse_lines(read_blocks(manifest, folder), signals, required)
+    parsed = read_lines(manifest, folder, signals, required)
     with temporary_folder(manifest.sparkSession, "lines") as scratch:
         lines = save_table(parsed, scratch)
         report = materialize(audit_files(lines))
         n_accepted, n_rejected, n_dropped = report.selectExpr(
             f"count_if({IS_ACCEPTED})",
             f"count_if(NOT {IS_ACCEPTED})",
-            f"sum(n_bad_times) FILTER (WHERE {IS_ACCEPTED})",
+            f"coalesce(sum(n_bad_times) FILTER (WHERE {IS_ACCEPTED}), 0)",
         ).first()
         log.info("%d file(s) accepted from %s", n_accepted, folder.root)
         if n_rejected or n_dropped:
-            log.warning("%d file(s) rejected, %d untimed line(s) dropped", n_rejected, n_dropped or 0)
-        yield Intake(lines, report, n_accepted, n_rejected)
+            log.warning("%d file(s) rejected, %d untimed line(s) dropped", n_rejected, n_dropped)
+        yield Intake(signals, lines, report, n_accepted, n_rejected)
 
 
 def ingest_files(
@@ -145,6 +150,6 @@ def ingest_files(
             update = store.begin()
             intake.record(update, store.next_run_no)
             if samples_dir:
-                update.add_output(samples_dir, accepted_samples(intake.lines, signals).write.parquet)
+                update.add_output(samples_dir, intake.samples().write.parquet)
             update.commit()
     return intake.report

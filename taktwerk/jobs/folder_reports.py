@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from taktwerk.jobs.file_intake import FileGuards, inspect_folder
 from taktwerk.operators.edges import rising_edges
 from taktwerk.operators.file_choice import PENDING, order_files
-from taktwerk.operators.logger_lines import accepted_samples, audit_files, parse_lines
 from taktwerk.operators.pair_map import PairMap
 from taktwerk.operators.timeline import BY_FILE
-from taktwerk.sources.logger_folder import LoggerFolder, list_files, read_blocks
-from taktwerk.sources.scratch import materialize, save_table, temporary_folder
+from taktwerk.runtime.scratch import materialize, save_table, temporary_folder
+from taktwerk.sources.logger_folder import LoggerFolder, list_files
+from taktwerk.sources.logger_lines import accepted_samples, audit_files, read_lines
 
 
 def plan_next_run(
@@ -32,13 +32,13 @@ def plan_next_run(
 
 def audit_folder(spark: SparkSession, folder: LoggerFolder, pair_map: PairMap) -> DataFrame:
     """Check every file for its header, the mapped signals and readable times."""
-    blocks = read_blocks(list_files(spark, folder), folder)
-    return audit_files(parse_lines(blocks, signals=(), required=pair_map.signals))
+    manifest = list_files(spark, folder)
+    return audit_files(read_lines(manifest, folder, signals=(), required=pair_map.signals))
 
 
 def edges_in_folder(spark: SparkSession, folder: LoggerFolder, signals: Sequence[str]) -> DataFrame:
     """The rises in all files that have times. A signal that a file lacks holds its level."""
-    lines = parse_lines(read_blocks(list_files(spark, folder), folder), signals, required=())
+    lines = read_lines(list_files(spark, folder), folder, signals, required=())
     by_named_file = replace(BY_FILE, delivery=("file_no", "rel_path"))
     with temporary_folder(spark, "samples") as scratch:
         samples = save_table(accepted_samples(lines, signals, "file_no", "absent"), scratch)

@@ -9,12 +9,12 @@ from taktwerk.operators.catalog import pair_types
 from taktwerk.operators.condfreq import FrequencyModel, ModelSpec
 from taktwerk.operators.model_uses import holdout_predictions
 from taktwerk.operators.sampling import train_test_split
+from taktwerk.runtime.filesystem import replacing
+from taktwerk.runtime.scratch import materialize
+from taktwerk.runtime.session import local_table
 from taktwerk.sources.csv_files import write_csv
-from taktwerk.sources.filesystem import replacing
 from taktwerk.sources.measurement_csv import ROW_NUMBER, MeasurementExport
-from taktwerk.sources.scratch import materialize
 from taktwerk.sources.state import StateStore, Update
-from taktwerk.sources.tables import local_table
 
 _MODEL_TABLES = ("joint", "input_counts", "marginals")
 

@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from taktwerk.jobs.exports import AUDIT_TIME_COLUMNS
 from taktwerk.operators.masters import MASTER_LISTS, PAGE_SIZE, paged_list
 from taktwerk.operators.transforms import format_zoned_times
-from taktwerk.session import concurrently
+from taktwerk.runtime.filesystem import FileSystem
+from taktwerk.runtime.scratch import materialize
+from taktwerk.runtime.session import concurrently, local_table
 from taktwerk.sources.csv_files import write_csv
-from taktwerk.sources.filesystem import FileSystem
-from taktwerk.sources.scratch import materialize
-from taktwerk.sources.tables import local_table
 
 log = logging.getLogger(__name__)
 

@@ -14,7 +14,7 @@ from taktwerk.functions.headers import VERDICT_MARK, header_parts
 from taktwerk.functions.literals import array_literal
 from taktwerk.functions.names import require_columns
 from taktwerk.operators.profiling import NOT_MONOTONE, column_stats, monotonicity
-from taktwerk.sources.scratch import materialize
+from taktwerk.runtime.scratch import materialize
 
 CATEGORICAL = "categorical"
 BINARY = "binary"

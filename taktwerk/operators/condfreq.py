@@ -19,7 +19,7 @@ from taktwerk.functions.names import quoted
 from taktwerk.functions.readings import is_numeric
 from taktwerk.operators.lookup import lookup
 from taktwerk.operators.transforms import complete_cases, nan_to_null
-from taktwerk.sources.scratch import materialize
+from taktwerk.runtime.scratch import materialize
 
 _RESERVED_NAMES = {"target", "y", "n", "n_x", "n_y", "n_xy", "k", "p", "pred", "seen"}
 

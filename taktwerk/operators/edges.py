@@ -89,14 +89,13 @@ def rising_edges(
 
     # ``rises`` is null where a neighbour lies in another slice. Those samples and their
     # neighbours are the only rows that have to meet across slices.
-    far_neighbours = F.lag("low", debounce).over(in_slice), F.lead("low", debounce).over(in_slice)
-    judged = packed.select(
-        "*",
-        _rise_mask(in_slice, debounce).alias("rises"),
-        (far_neighbours[0].isNull() | far_neighbours[1].isNull()).alias("at_border"),
+    near_start = F.lag("low", debounce).over(in_slice).isNull()
+    near_end = F.lead("low", debounce).over(in_slice).isNull()
+    marked = packed.withColumns(
+        {"rises": _rise_mask(in_slice, debounce), "at_border": near_start | near_end}
     )
 
-    border, lanes = judged.where("at_border"), ["bank"]
+    border, lanes = marked.where("at_border"), ["bank"]
     if absent:
         border, lanes = _one_row_per_recorded_signal(border, signals), ["signal"]
     across_slices = Window.partitionBy(*timeline.keys, *lanes).orderBy(*timeline.order)
@@ -106,12 +105,9 @@ def rising_edges(
         .select(*timeline.columns, "bank", F.col("stitched").alias("rises"))
     )
 
-    masks = judged.select(*stitched.columns).unionByName(stitched).where("rises != 0")
-    return (
-        _with_signal(masks, signals)
-        .where(f"getbit(rises, signal_no % {_BANK_SIZE}) = 1")
-        .select(*timeline.columns, "signal")
-    )
+    masks = marked.select(*stitched.columns).unionByName(stitched).where("rises != 0")
+    rises = _with_signal(masks, signals).where("getbit(rises, bit) = 1")
+    return rises.select(*timeline.columns, "signal")
 
 
 def _pack(
@@ -152,16 +148,15 @@ def _rise_mask(window: WindowSpec, debounce: int, low_before: int | None = None)
 
 
 def _with_signal(packed: DataFrame, signals: Sequence[str]) -> DataFrame:
-    """Repeat each row for the signals of its bank, as ``signal_no`` and ``signal``."""
-    each_signal = F.posexplode(array_literal(signals)).alias("signal_no", "signal")
-    return packed.select("*", each_signal).where(f"signal_no div {_BANK_SIZE} = bank")
+    """Repeat each row for the signals of its bank, as ``signal`` and its ``bit`` in the masks."""
+    banks = array_literal(batched(signals, _BANK_SIZE), "array<string>")
+    return packed.select("*", F.posexplode(F.get(banks, F.col("bank"))).alias("bit", "signal"))
 
 
 def _one_row_per_recorded_signal(packed: DataFrame, signals: Sequence[str]) -> DataFrame:
     """Give each signal its own rows, so that it can skip the deliveries that lack it."""
-    own_bit = f"shiftleft(1L, signal_no % {_BANK_SIZE})"
     return (
         _with_signal(packed, signals)
-        .where(f"recorded & {own_bit} != 0")
-        .withColumn("high", F.expr(f"high & {own_bit}"))
+        .where("getbit(recorded, bit) = 1")
+        .withColumn("high", F.expr("high & shiftleft(1L, bit)"))
     )

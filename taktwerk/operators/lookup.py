@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taktwerk.functions.names import quoted
-from taktwerk.sources.scratch import materialize
+from taktwerk.runtime.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.taktwerk.lookup.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024

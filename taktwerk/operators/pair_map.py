@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktwerk.functions.names import require_columns
-from taktwerk.sources.tables import local_table
+from taktwerk.runtime.session import local_table
 
 START, END = "X", "Y"
 MAX_SHEET_ROWS = 100_000

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from taktwerk.operators.pair_map import END, START
 from taktwerk.operators.timeline import BY_TIME, Timeline
-from taktwerk.sources.scratch import materialize
+from taktwerk.runtime.scratch import materialize
 
 FIFO, LIFO = "fifo", "lifo"
 POLICIES = (FIFO, LIFO)
@@ -114,7 +114,8 @@ def _walk(events: DataFrame, timeline: Timeline) -> DataFrame:
     in_slice = timeline.in_slice(order, separately_for=["name"])
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-    narrow = events.selectExpr(*timeline.motion, *timeline.delivery, "ts", f"io = '{END}' AS is_end")
+    is_end = f"io = '{END}' AS is_end"
+    narrow = events.selectExpr(*timeline.motion, *timeline.delivery, "ts", is_end)
     running = {
         "place": F.row_number().over(in_slice),
         "balance": F.expr("sum(if(is_end, -1, 1))").over(so_far),
@@ -132,10 +133,15 @@ def _end_place(timeline: Timeline) -> str:
 
 
 def _slice_summaries(walk: DataFrame, timeline: Timeline) -> DataFrame:
-    """One row per slice and motion: what happens in it, and the state in which it begins."""
+    """One row per slice and motion: what happens in it, and the state in which it begins.
+
+    ``low`` and ``high`` are the extremes of the slice's own balance, and ``climb`` is the most
+    starts that would be open in it if it began with none.
+    """
     earlier = timeline.earlier_slices(separately_for=["name"])
     zero = F.lit(0)
-    orphans_before = F.greatest(zero, F.expr("max(ends_before - starts_before - low)").over(earlier))
+    lowest_before = F.expr("min(starts_before - ends_before + low)").over(earlier)
+    orphans_before = -F.least(zero, lowest_before)
     return (
         walk.groupBy(*_slice_columns(timeline))
         .agg(

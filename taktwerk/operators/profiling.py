@@ -117,6 +117,7 @@ def monotonicity(
     )
     numbers = range(len(columns))
     previous = {f"before_{no}": F.expr(f"last(value_{no}, true)").over(earlier) for no in numbers}
+    values = ", ".join(f"value_{no}" for no in numbers)
     position = f"bigint({quoted(order_by)})"
     blocks = (
         rows.selectExpr(
@@ -132,7 +133,7 @@ def monotonicity(
             "position",
             "block",
             "befores",
-            f"posexplode(array({', '.join(f'value_{no}' for no in numbers)})) AS (column_no, value)",
+            f"posexplode(array({values})) AS (column_no, value)",
         )
         .groupBy(*keys, "column_no", "block")
         .agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from taktwerk.functions.literals import array_literal
 from taktwerk.functions.names import not_null, quoted
-from taktwerk.sources.scratch import materialize
+from taktwerk.runtime.scratch import materialize
 
 _BUCKET_BITS = 10
 _SORTABLE_ROWS = 50_000

@@ -28,7 +28,7 @@ from taktwerk.operators.edges import last_samples, rising_edges
 from taktwerk.operators.pair_map import START, PairMap, edges_to_events
 from taktwerk.operators.pairing import latest_open, match_starts
 from taktwerk.operators.timeline import BY_TIME, Timeline
-from taktwerk.sources.scratch import materialize
+from taktwerk.runtime.scratch import materialize
 
 # Casts to text, number, date and time alike, so it can fill a delivery column of any type.
 _ANY_DELIVERY = "1970"

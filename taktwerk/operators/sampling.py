@@ -12,13 +12,19 @@ from taktwerk.operators.ranking import nth_smallest
 TRAIN, TEST = "train", "test"
 
 
-def head_sample(df: DataFrame, order_by: str, n: int | None) -> DataFrame:
-    """The ``n`` rows that are lowest in a unique integer column; all if fewer or ``n`` is None."""
+def head_sample(
+    df: DataFrame, order_by: str, n: int | None, positions: DataFrame | None = None
+) -> DataFrame:
+    """The ``n`` rows that are lowest in a unique integer column; all if fewer or ``n`` is None.
+
+    That column is scanned several times. If ``df`` is costly to scan, pass a stored copy of the
+    column as ``positions``.
+    """
     if n is None:
         return df
     if n < 1:
         raise ValueError("the sample must have at least one row")
-    last = nth_smallest(df, [order_by], n)
+    last = nth_smallest(df if positions is None else positions, [order_by], n)
     return df if last is None else df.where(F.col(quoted(order_by)) <= last[0])
 
 

@@ -35,7 +35,7 @@ class Timeline:
             sample, and count once.
         slice_seconds: Length of a slice that is cut by time.
         slice_rows: Length of a slice that is cut by an integer position.
-        max_window_rows: The most rows in a slice, and slices in a machine, before they are balanced.
+        max_window_rows: The most rows per slice, and slices per machine, left unbalanced.
         balanced: Whether slices are the ranges of a sort.
 
     The last four change how the work is spread, never the result.

@@ -55,8 +55,8 @@ def trim_daily(
     A day's smallest and largest values never survive. The series is read twice.
     """
     rows = with_day(series)
-    judged = lookup(rows, _daily_limits(rows, band, keys), [*keys, "day"], "inner")
-    return judged.where(_INSIDE_BAND).select(series.columns)
+    banded = lookup(rows, _daily_limits(rows, band, keys), [*keys, "day"], "inner")
+    return banded.where(_INSIDE_BAND).select(series.columns)
 
 
 def daily_outliers(
@@ -68,8 +68,8 @@ def daily_outliers(
         CASE WHEN time IS NULL OR value IS NULL OR isnan(value) THEN 'missing'
              WHEN value <= lower_floor THEN 'low'
              WHEN value >= upper_ceil THEN 'high' END AS reason"""
-    judged = lookup(series.selectExpr("*", "date(time) AS day"), limits, [*keys, "day"])
-    return judged.selectExpr(*series.columns, reason).where("reason IS NOT NULL")
+    banded = lookup(series.selectExpr("*", "date(time) AS day"), limits, [*keys, "day"])
+    return banded.selectExpr(*series.columns, reason).where("reason IS NOT NULL")
 
 
 def daily_bands(
@@ -80,9 +80,9 @@ def daily_bands(
     rows = with_day(series)
     figures = ["n_rows", "lower", "median", "upper"]
     bands = band.quantiles(value_counts(rows, days), days)
-    judged = lookup(rows, bands.select(*days, *figures, "lower_floor", "upper_ceil"), days, "inner")
+    banded = lookup(rows, bands.select(*days, *figures, "lower_floor", "upper_ceil"), days, "inner")
     return (
-        judged.selectExpr("*", f"if({_INSIDE_BAND}, double(value), NULL) AS kept")
+        banded.selectExpr("*", f"if({_INSIDE_BAND}, double(value), NULL) AS kept")
         .groupBy(days)
         .agg(
             *[F.expr(f"max({name}) AS {name}") for name in figures],
@@ -101,14 +101,13 @@ def daily_drift(
     baseline_days: int = 7,
 ) -> DataFrame:
     """Compare each day's trimmed mean with that of the calendar days just before it."""
-    before = (
-        Window.partitionBy(*keys).orderBy(F.unix_date("day")).rangeBetween(-baseline_days, -1)
-    )
+    before = Window.partitionBy(*keys).orderBy(F.unix_date("day")).rangeBetween(-baseline_days, -1)
     baseline = F.sum("kept_sum").over(before) / F.sum("n_kept").over(before)
     return (
         daily_bands(series, band, keys)
         .where("n_kept > 0")
-        .select(*keys, "day", "n_kept", F.col("kept_mean").alias("mean"), baseline.alias("baseline"))
+        .withColumn("baseline", baseline)
+        .selectExpr(*keys, "day", "n_kept", "kept_mean AS mean", "baseline")
         .selectExpr("*", "try_divide(mean, baseline) AS ratio")
     )
 

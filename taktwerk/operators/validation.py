@@ -16,8 +16,8 @@ from taktwerk.functions.readings import number_in
 from taktwerk.operators.condfreq import ModelSpec, count_levels
 from taktwerk.operators.lookup import lookup
 from taktwerk.operators.transforms import complete_cases
-from taktwerk.sources.scratch import materialize
-from taktwerk.sources.tables import local_table
+from taktwerk.runtime.scratch import materialize
+from taktwerk.runtime.session import local_table
 
 # Losses closer than this differ only by the order in which doubles were added.
 _LOSS_DECIMALS = 12
@@ -105,7 +105,8 @@ def validate_smoothing(
     )
 
     def loss(alpha: float) -> str:
-        p = ModelSpec(inputs, [target], alpha).smoothed("if(n_x > 0, n_xy, n_y)", "if(n_x > 0, n_x, n)")
+        spec = ModelSpec(inputs, [target], alpha)
+        p = spec.smoothed("if(n_x > 0, n_xy, n_y)", "if(n_x > 0, n_x, n)")
         return f"sum(if(n_y > 0, own * coalesce(-ln({p}), double('inf')), NULL))"
 
     n_scored, n_skipped, *sums = scored.selectExpr(
@@ -130,9 +131,10 @@ def screen_pairs(rows: DataFrame, columns: Sequence[str], is_training: Column) -
     columns inside its task; what is shuffled is bounded by the columns and their levels.
     """
     types = dict(rows.dtypes)
-    numbers = ", ".join(number_in(name, types[name]) for name in columns)
+    cells = ", ".join(number_in(name, types[name]) for name in columns)
+    numbers = F.expr(f"cast(array({cells}) AS array<double>) AS numbers")
     unordered = (
-        rows.select(F.expr(f"cast(array({numbers}) AS array<double>) AS numbers"), _role(is_training))
+        rows.select(numbers, _role(is_training))
         .selectExpr("*", "posexplode_outer(numbers) AS (x_no, x)")
         .selectExpr("is_training", "x_no", "x", "posexplode_outer(numbers) AS (y_no, y)")
         .where("x_no < y_no AND x IS NOT NULL AND y IS NOT NULL")

@@ -1,6 +1,5 @@
 """Queries that time the motions of ``pair_map`` in ``signal_log``."""
 
-import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from taktwerk.operators.transforms import format_times
 from taktwerk.operators.trim import SERIES_KEYS, as_series, daily_summary, trim_daily
 from taktwerk.plans.loads import loads_by_time
 from taktwerk.plans.signals import read_pair_map
-from taktwerk.sources.scratch import materialize, new_folder
+from taktwerk.runtime.scratch import materialize, new_folder
 from taktwerk.sources.series_files import TRIMMED, TRIMMED_PREFIX, write_open_starts, write_series
 from taktwerk.sources.state import StateStore
 from taktwerk.sources.tables import read_table
@@ -109,7 +108,7 @@ def resume_cycles_weekly(
     """Cycles extracted week by week from saved state, with the ``run_no`` that finished each."""
     log, pair_map = _log_and_map(spark, data_dir)
     store = StateStore(spark, state_dir or new_folder(spark, "weekly-cycles"))
-    pairs_dir = posixpath.join(store.root, "pairs")
+    pairs_dir = store.path("pairs")
     for load_id, samples in loads_by_time(log, "ts", cuts).items():
         append_cycles(store, load_id, samples, pair_map, pairs_dir)
     return spark.read.parquet(pairs_dir)

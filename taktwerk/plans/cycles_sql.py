@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of :mod:`taktwerk.plans.cycles`, with one window per whole motion."""
 
-from taktwerk.plans.durations_sql import judged_by_day
+from taktwerk.plans.durations_sql import banded_by_day
 from taktwerk.plans.signals_sql import LEVELS
 
 _DURATION = "(epoch_us(y.ts) - epoch_us(x.ts)) // 1000 AS duration_ms"
@@ -15,7 +15,7 @@ roles AS (
 sequenced AS MATERIALIZED (
     SELECT machine_id, name,
         row_number() OVER (PARTITION BY machine_id, name ORDER BY ts, io) AS seq, ts, io
-    FROM judged JOIN roles USING (signal)
+    FROM marked JOIN roles USING (signal)
     WHERE {counts_as_rise}
 ),
 balanced AS (
@@ -94,8 +94,8 @@ GROUP BY machine_id, name
 """
 
 CLEAN_CYCLES = f"""
-WITH {MATCHED_STARTS}, {judged_by_day("fifo")}
-SELECT machine_id, name, x_time AS time, duration_ms AS value FROM judged_days WHERE kept
+WITH {MATCHED_STARTS}, {banded_by_day("fifo")}
+SELECT machine_id, name, x_time AS time, duration_ms AS value FROM banded WHERE kept
 """
 
 DAILY_CYCLE_SUMMARY = f"""

@@ -8,7 +8,6 @@ from taktwerk.jobs.duration_trim import KEPT_ROWS, refresh_trim
 from taktwerk.operators.early_warning import WarningRules, early_warnings
 from taktwerk.operators.transforms import format_times
 from taktwerk.operators.trim import (
-    SERIES_KEYS,
     Band,
     as_series,
     daily_bands,
@@ -17,7 +16,7 @@ from taktwerk.operators.trim import (
     estimated_bands,
 )
 from taktwerk.plans.loads import loads_by_time
-from taktwerk.sources.scratch import new_folder
+from taktwerk.runtime.scratch import new_folder
 from taktwerk.sources.series_files import DURATIONS, read_series, write_series
 from taktwerk.sources.state import StateStore
 from taktwerk.sources.tables import read_table

@@ -16,8 +16,8 @@ QUANTILES = f"""
     {_hundredfold_quantile(99)} AS upper_100"""
 
 
-def judged_by_day(cycles: str) -> str:
-    """Table expressions up to ``judged_days``: complete rows with their band and ``kept``."""
+def banded_by_day(cycles: str) -> str:
+    """Table expressions up to ``banded``: complete rows with their band and ``kept``."""
     return f"""
 dated AS (
     SELECT *, x_time::DATE AS day FROM {cycles}
@@ -27,45 +27,45 @@ bands AS (
     SELECT machine_id, name, day, {QUANTILES}
     FROM (SELECT machine_id, name, day, list_sort(list(duration_ms)) AS v FROM dated GROUP BY ALL)
 ),
-judged_days AS (
+banded AS (
     SELECT *, 100 * duration_ms > lower_100 AND 100 * duration_ms < upper_100 AS kept
     FROM dated JOIN bands USING (machine_id, name, day)
 )"""
 
 
-_JUDGED = judged_by_day("duration_series")
+_BANDED = banded_by_day("duration_series")
 
 DAILY_BANDS = f"""
-WITH {_JUDGED}
+WITH {_BANDED}
 SELECT machine_id, name, day, count(*) AS n_rows,
     min(lower_100) / 100 AS lower_ms,
     min(median_100) / 100 AS median_ms,
     min(upper_100) / 100 AS upper_ms,
     count(*) FILTER (WHERE kept) AS n_kept,
     avg(duration_ms) FILTER (WHERE kept) AS kept_mean_ms
-FROM judged_days
+FROM banded
 GROUP BY ALL
 """
 
 OUTLIERS = f"""
-WITH {_JUDGED}
+WITH {_BANDED}
 SELECT machine_id, name, x_time, duration_ms,
     CASE WHEN 100 * duration_ms <= lower_100 THEN 'low' ELSE 'high' END AS reason
-FROM judged_days WHERE NOT kept
+FROM banded WHERE NOT kept
 UNION ALL
 SELECT machine_id, name, x_time, duration_ms, 'missing'
 FROM duration_series WHERE x_time IS NULL OR duration_ms IS NULL
 """
 
 DAILY_DRIFT = f"""
-WITH {_JUDGED},
+WITH {_BANDED},
 days AS (
     SELECT machine_id, name, day, count(*) AS n_kept, avg(duration_ms) AS mean_ms
-    FROM judged_days WHERE kept GROUP BY ALL
+    FROM banded WHERE kept GROUP BY ALL
 ),
 compared AS (
     SELECT *, (
-        SELECT avg(duration_ms) FROM judged_days j
+        SELECT avg(duration_ms) FROM banded j
         WHERE kept AND j.machine_id = d.machine_id AND j.name = d.name
             AND j.day BETWEEN d.day - 7 AND d.day - 1
     ) AS baseline_ms
@@ -75,11 +75,11 @@ SELECT *, mean_ms / nullif(baseline_ms, 0) AS ratio FROM compared
 """
 
 REFRESHED_TRIM = f"""
-WITH {_JUDGED}
+WITH {_BANDED}
 SELECT machine_id, name, x_time AS time, duration_ms AS value,
     max(1 + (appended_at >= '2025-02-11')::INT + (appended_at >= '2025-02-21')::INT)
         OVER (PARTITION BY machine_id, name, day) AS load_no
-FROM judged_days
+FROM banded
 QUALIFY kept
 """
 

@@ -14,8 +14,8 @@ from taktwerk.operators.catalog import (
     pair_types,
 )
 from taktwerk.operators.sampling import head_sample
-from taktwerk.session import concurrently
-from taktwerk.sources.scratch import materialize, new_folder
+from taktwerk.runtime.scratch import materialize, new_folder
+from taktwerk.runtime.session import concurrently
 from taktwerk.sources.tables import READING_COLUMNS, read_table
 
 

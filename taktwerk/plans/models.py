@@ -22,7 +22,7 @@ from taktwerk.operators.validation import (
     select_features,
     validate_smoothing,
 )
-from taktwerk.sources.scratch import new_folder, save_table
+from taktwerk.runtime.scratch import new_folder, save_table
 from taktwerk.sources.state import StateStore
 from taktwerk.sources.tables import read_table
 
@@ -42,7 +42,14 @@ LOAD_TO_DOSE = ModelSpec([PRESS_LOAD], [RESIN_DOSE])
 PRESS_TO_DOSE = ModelSpec([PRESS_LOAD, PRESS_DEPTH], [RESIN_DOSE])
 PRESS_TO_DOSE_AND_OVEN = ModelSpec([PRESS_LOAD, PRESS_DEPTH], [RESIN_DOSE, OVEN_TEMPERATURE])
 
-DOSE_CANDIDATES = (BATH_TEMPERATURE, PRESS_LOAD, PRESS_DEPTH, COIL_TURNS, OVEN_TEMPERATURE, HUMIDITY)
+DOSE_CANDIDATES = (
+    BATH_TEMPERATURE,
+    PRESS_LOAD,
+    PRESS_DEPTH,
+    COIL_TURNS,
+    OVEN_TEMPERATURE,
+    HUMIDITY,
+)
 
 _PRESS_AS_X = {PRESS_LOAD: "x1", PRESS_DEPTH: "x2"}
 

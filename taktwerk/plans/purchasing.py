@@ -15,7 +15,7 @@ from taktwerk.jobs.exports import (
 from taktwerk.operators.masters import MASTER_LISTS, enrich_items, page_index, spend_by_category
 from taktwerk.operators.transforms import extract
 from taktwerk.plans.loads import loads_by_time
-from taktwerk.sources.scratch import new_folder
+from taktwerk.runtime.scratch import new_folder
 from taktwerk.sources.state import StateStore
 from taktwerk.sources.tables import read_table
 
@@ -80,9 +80,9 @@ def item_page_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_master_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item with the names of its category, supplier site and maker, where they are known."""
-    items = read_table(spark, data_dir, "priced_goods").select(
-        "item_code", "product_name", "unit_price", "category_code", "supplier_site_code", "maker_code"
-    )
+    codes = ("category_code", "supplier_site_code", "maker_code")
+    goods = read_table(spark, data_dir, "priced_goods")
+    items = goods.select("item_code", "product_name", "unit_price", *codes)
     masters = ("goods_categories", "supplier_sites", "makers")
     return enrich_items(items, *[read_table(spark, data_dir, name) for name in masters])
 

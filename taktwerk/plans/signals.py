@@ -11,7 +11,7 @@ from taktwerk.operators.health import signal_statistics
 from taktwerk.operators.pair_map import PairMap
 from taktwerk.operators.timeline import BY_TIME
 from taktwerk.plans.loads import loads_by_time
-from taktwerk.sources.scratch import new_folder
+from taktwerk.runtime.scratch import new_folder
 from taktwerk.sources.state import StateStore
 from taktwerk.sources.tables import SIGNAL_COLUMNS, read_table
 

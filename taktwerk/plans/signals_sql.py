@@ -8,7 +8,7 @@ levels AS (
     FROM (SELECT DISTINCT * FROM signal_log WHERE ts IS NOT NULL)
     UNPIVOT INCLUDE NULLS (raw_level FOR signal IN ({", ".join(SIGNAL_COLUMNS)}))
 ),
-judged AS (
+marked AS (
     SELECT *,
         level = 1 AND lag(level, 1, 0) OVER w = 0 AS rises,
         lead(level, 1, 0) OVER w = 1 AND lead(level, 2, 0) OVER w = 1 AS lasts,
@@ -17,7 +17,7 @@ judged AS (
     WINDOW w AS (PARTITION BY machine_id, signal ORDER BY ts, sample_id)
 )"""
 
-RISING_EDGES = f"WITH {LEVELS} SELECT sample_id, signal, machine_id, ts FROM judged WHERE rises"
+RISING_EDGES = f"WITH {LEVELS} SELECT sample_id, signal, machine_id, ts FROM marked WHERE rises"
 
 DEBOUNCED_EDGES = f"{RISING_EDGES} AND lasts"
 
@@ -26,7 +26,7 @@ WITH {LEVELS},
 pulses AS (
     SELECT *, count(*) FILTER (WHERE level = 1)
         OVER (PARTITION BY machine_id, signal, pulse_no) AS pulse_length
-    FROM judged
+    FROM marked
 )
 SELECT machine_id, signal,
     signal IN (SELECT x FROM pair_map UNION SELECT y FROM pair_map) AS mapped,

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taktwerk.sources.filesystem import FileSystem, replacing
+from taktwerk.runtime.filesystem import FileSystem, replacing
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

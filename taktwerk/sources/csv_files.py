@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from taktwerk.sources.filesystem import replacing
+from taktwerk.runtime.filesystem import replacing
 
 MAX_RECORDS_PER_FILE = 5_000_000
 

@@ -5,6 +5,7 @@ of joins and filters on it, and only the files that remain are opened. A long fi
 blocks that are read in parallel.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,15 +18,13 @@ from pyspark.sql.types import StructType
 
 from taktwerk.functions.times import utc_clock
 from taktwerk.operators.ranking import in_sorted_ranges
+from taktwerk.runtime.scratch import materialize
+from taktwerk.runtime.session import local_table
 from taktwerk.sources import file_tasks
-from taktwerk.sources.scratch import materialize
 from taktwerk.sources.series_files import PLANT_ENCODING, SINGLE_MACHINE_ID
-from taktwerk.sources.tables import local_table
 
 cloudpickle.register_pickle_by_value(file_tasks)
 
-FILE_KEY = ["machine_id", "rel_path"]
-
 _ENTRY = "path string, is_folder boolean, size_bytes bigint, modified_us bigint"
 _BLOCK = (
     "rel_path string, machine_id bigint, file_no bigint, readable boolean, "
@@ -48,6 +47,8 @@ class LoggerFolder:
         suffix: The exact ending of logger files' names.
         encoding: The files' character encoding, which must leave ASCII as it is.
         header_row: How many non-empty lines come before the header.
+        time_formats: Spark patterns for sample times that are written neither as
+            ``yyyy-MM-dd HH:mm:ss.SSS`` nor as ``yyyy/MM/dd HH:mm:ss.SSS``.
         time_zone: The zone of the plant's clock, in which modification times are given.
         block_bytes: The most that one task reads of one file.
     """
@@ -57,6 +58,7 @@ class LoggerFolder:
     suffix: str = ".csv"
     encoding: str = PLANT_ENCODING
     header_row: int = 2
+    time_formats: Sequence[str] = ()
     time_zone: str = "UTC"
     block_bytes: int = 4 * 1024 * 1024
 
@@ -75,12 +77,12 @@ class LoggerFolder:
             named_id = F.regexp_extract(path, pattern, 1).try_cast("bigint")
             machine_id = F.coalesce(named_id, machine_id)
             rel_path = F.regexp_replace(path, pattern, "")
-        on_plant_clock = F.convert_timezone(F.lit("UTC"), F.lit(self.time_zone), utc_clock(modified))
+        modified_at = F.convert_timezone(F.lit("UTC"), F.lit(self.time_zone), utc_clock(modified))
         return files.where(path.endswith(self.suffix)).select(
             path.alias("path"),
             rel_path.alias("rel_path"),
             machine_id.alias("machine_id"),
-            on_plant_clock.alias("modified_at"),
+            modified_at.alias("modified_at"),
             size.alias("size_bytes"),
         )
 

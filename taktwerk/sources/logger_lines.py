@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from taktwerk.functions.literals import array_literal
 from taktwerk.functions.names import quoted
 from taktwerk.functions.times import parse_logger_time
+from taktwerk.sources.logger_folder import LoggerFolder, read_blocks
 
 TIME_HEADER = "TIME"
 IS_ACCEPTED = "status IN ('ok', 'header_only')"
@@ -19,8 +20,10 @@ IS_ACCEPTED = "status IN ('ok', 'header_only')"
 _FILE_COLUMNS = ("rel_path", "machine_id", "file_no", "title", "fault", "missing")
 
 
-def parse_lines(blocks: DataFrame, signals: Sequence[str], required: Sequence[str]) -> DataFrame:
-    """One row per line after a header, and one with a null ``line_no`` for a block without any.
+def read_lines(
+    manifest: DataFrame, folder: LoggerFolder, signals: Sequence[str], required: Sequence[str]
+) -> DataFrame:
+    """One row per line after a file's header, or one with a null ``line_no`` if there is none.
 
     Besides ``ts`` and the levels of ``signals``, a row tells of its file: ``fault`` is why it is
     rejected, if it is; ``missing`` lists what its header lacks of ``TIME`` and ``required``; and
@@ -34,7 +37,7 @@ def parse_lines(blocks: DataFrame, signals: Sequence[str], required: Sequence[st
         .when(F.size(lacking) > 0, "missing_column")
     )
     wanted = array_literal([TIME_HEADER, *signals])
-    checked = blocks.withColumns(
+    checked = read_blocks(manifest, folder).withColumns(
         {
             "fault": fault,
             "missing": F.when(F.size(lacking) > 0, F.array_join(lacking, ",")),
@@ -53,7 +56,7 @@ def parse_lines(blocks: DataFrame, signals: Sequence[str], required: Sequence[st
         F.expr(f"{_level(_cell(index))} AS {quoted(signal)}")
         for index, signal in enumerate(signals, start=1)
     ]
-    time = parse_logger_time(F.expr(_cell(0))).alias("ts")
+    time = parse_logger_time(F.expr(_cell(0)), folder.time_formats).alias("ts")
     return cells.select(*_FILE_COLUMNS, "absent", "line_no", time, *levels)
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from taktwerk.functions.readings import number_in
 from taktwerk.operators.ranking import with_row_number
+from taktwerk.runtime.session import local_table
 from taktwerk.sources.csv_files import csv_reader, text_schema
-from taktwerk.sources.tables import local_table
 
 ROW_NUMBER = "row_no"
 

@@ -14,9 +14,9 @@ from pyspark.sql.types import StructType
 from taktwerk.functions.names import require_columns, sanitized
 from taktwerk.functions.times import format_time
 from taktwerk.operators.pair_map import START
-from taktwerk.session import temporary_settings
+from taktwerk.runtime.filesystem import FileSystem
+from taktwerk.runtime.session import temporary_settings
 from taktwerk.sources.csv_files import csv_reader, jvm_charset, text_schema, write_csv
-from taktwerk.sources.filesystem import FileSystem
 
 PLANT_ENCODING = "cp932"
 SINGLE_MACHINE_ID = 0

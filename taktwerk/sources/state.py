@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from taktwerk.session import concurrently
-from taktwerk.sources.filesystem import FileSystem
-from taktwerk.sources.tables import local_table
+from taktwerk.runtime.filesystem import FileSystem
+from taktwerk.runtime.session import concurrently, local_table
 
 MAX_APPENDED_PARTS = 32
 _FINISHED = "_FINISHED"
@@ -51,7 +50,7 @@ class StateStore:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root)
-        self._files = FileSystem(spark, self.root)
+        self.files = FileSystem(spark, self.root)
         self._commit = self._read_latest_commit()
         self._verify()
         self._finish_outputs()
@@ -81,7 +80,7 @@ class StateStore:
         if table is None:
             return None
         keys = table["parts"].keys() if days is None else table["parts"].keys() & map(str, days)
-        folders = [self._path(table["parts"][key]["folder"]) for key in sorted(keys)]
+        folders = [self.path(table["parts"][key]["folder"]) for key in sorted(keys)]
         schema = StructType.fromJson(table["schema"])
         if not folders:
             return local_table(self.spark, [], schema)
@@ -98,29 +97,30 @@ class StateStore:
 
     def begin(self) -> "Update":
         """Start collecting the changes of one run."""
-        return Update(self)
+        return Update(self, copy.deepcopy(self._commit), self._apply)
 
     def superseded(self) -> list[str]:
         """Folders of earlier or abandoned runs that the current state no longer uses."""
         parts = [part for table in self._commit.tables.values() for part in table["parts"].values()]
         in_use = [self._commit.folder, *(part["folder"] for part in parts)]
         return [
-            self._path("versions", name)
-            for name in self._files.names(self._path("versions"))
+            self.path("versions", name)
+            for name in self.files.names(self.path("versions"))
             if name < _numbered(self.next_run_no)
             and not any(folder.startswith(f"versions/{name}") for folder in in_use)
         ]
 
-    def _path(self, *parts: str) -> str:
+    def path(self, *parts: str) -> str:
+        """A path below the store's root."""
         return posixpath.join(self.root, *parts)
 
     def _read_latest_commit(self) -> _Commit:
-        names = [n for n in self._files.names(self._path("commits")) if n.endswith(".json")]
+        names = [n for n in self.files.names(self.path("commits")) if n.endswith(".json")]
         if not names:
             return _Commit()
-        path = self._path("commits", names[-1])
+        path = self.path("commits", names[-1])
         try:
-            commit = _Commit(**json.loads(self._files.read_bytes(path)))
+            commit = _Commit(**json.loads(self.files.read_bytes(path)))
         except (Py4JJavaError, TypeError, ValueError) as error:
             raise DamagedStateError(f"{path} is unreadable") from error
         if names[-1] != f"{_numbered(commit.version)}.json":
@@ -130,27 +130,27 @@ class StateStore:
     def _verify(self) -> None:
         for name, table in self._commit.tables.items():
             for part in table["parts"].values():
-                folder = self._path(part["folder"])
-                if not self._files.exists(folder) or self._files.size(folder) != part["bytes"]:
+                folder = self.path(part["folder"])
+                if not self.files.exists(folder) or self.files.size(folder) != part["bytes"]:
                     raise DamagedStateError(f"files of {name} in {folder} are missing or changed")
-        for name in self._files.names(self._path("versions")):
+        for name in self.files.names(self.path("versions")):
             is_later = name > _numbered(self.next_run_no)
-            if is_later and self._files.exists(self._path("versions", name, _FINISHED)):
+            if is_later and self.files.exists(self.path("versions", name, _FINISHED)):
                 raise DamagedStateError(f"the commit of the finished run {name} is missing")
 
     def _finish_outputs(self) -> None:
-        marker = self._path(self._commit.folder, _FINISHED)
-        if not self.version or self._files.exists(marker):
+        marker = self.path(self._commit.folder, _FINISHED)
+        if not self.version or self.files.exists(marker):
             return
         for staged, target in self._commit.outputs.items():
-            if self._files.exists(self._path(staged)):
-                self._files.merge_into(self._path(staged), target)
-        self._files.write_bytes(marker, b"")
+            if self.files.exists(self.path(staged)):
+                self.files.merge_into(self.path(staged), target)
+        self.files.write_bytes(marker, b"")
 
     def _apply(self, commit: _Commit) -> None:
-        draft = self._path(commit.folder, "commit.json")
-        self._files.write_bytes(draft, json.dumps(asdict(commit)).encode())
-        self._files.move(draft, self._path("commits", f"{_numbered(commit.version)}.json"))
+        draft = self.path(commit.folder, "commit.json")
+        self.files.write_bytes(draft, json.dumps(asdict(commit)).encode())
+        self.files.move(draft, self.path("commits", f"{_numbered(commit.version)}.json"))
         self._commit = commit
         self._finish_outputs()
 
@@ -158,9 +158,8 @@ class StateStore:
 class Update:
     """The changes of one run. Tables that it does not mention stay as they are."""
 
-    def __init__(self, store: StateStore) -> None:
-        self._store = store
-        self._next = copy.deepcopy(store._commit)
+    def __init__(self, store: StateStore, draft: _Commit, apply: Callable[[_Commit], None]) -> None:
+        self._store, self._next, self._apply = store, draft, apply
         self._next.version += 1
         self._next.folder = f"versions/{_numbered(self._next.version)}-{uuid.uuid4().hex[:12]}"
         self._next.outputs = {}
@@ -179,7 +178,7 @@ class Update:
             parts.clear()
 
         def write() -> None:
-            df.write.parquet(self._store._path(folder))
+            df.write.parquet(self._store.path(folder))
             parts[_numbered(self._next.version)] = self._part(folder)
 
         self._pending.append(write)
@@ -192,8 +191,8 @@ class Update:
 
         def write() -> None:
             by_day = df.withColumn("part", F.col("day")).hint("rebalance", "part")
-            by_day.write.partitionBy("part").parquet(self._store._path(folder))
-            for child in self._store._files.names(self._store._path(folder)):
+            by_day.write.partitionBy("part").parquet(self._store.path(folder))
+            for child in self._store.files.names(self._store.path(folder)):
                 if child.startswith("part="):
                     parts[child.removeprefix("part=")] = self._part(f"{folder}/{child}")
 
@@ -204,11 +203,11 @@ class Update:
 
         The target must be on the store's file system, and empty before the store's first run.
         """
-        if not self._store.version and self._store._files.names(target):
+        if not self._store.version and self._store.files.names(target):
             raise DamagedStateError(f"{target} holds output, but {self._store.root} has no state")
         staged = f"{self._next.folder}/output-{len(self._next.outputs)}"
-        self._next.outputs[staged] = self._store._files.qualified(target)
-        self._pending.append(lambda: write(self._store._path(staged)))
+        self._next.outputs[staged] = self._store.files.qualified(target)
+        self._pending.append(lambda: write(self._store.path(staged)))
 
     def note(self, **values) -> None:
         """Save small JSON values with the tables."""
@@ -224,7 +223,7 @@ class Update:
         self.write()
         if load_id is not None:
             self._next.loads.append(load_id)
-        self._store._apply(self._next)
+        self._apply(self._next)
 
     def _table(self, name: str, df: DataFrame) -> tuple[dict, str]:
         table = self._next.tables.setdefault(name, {"parts": {}})
@@ -232,7 +231,7 @@ class Update:
         return table["parts"], f"{self._next.folder}/{name}"
 
     def _part(self, folder: str) -> dict:
-        return {"folder": folder, "bytes": self._store._files.size(self._store._path(folder))}
+        return {"folder": folder, "bytes": self._store.files.size(self._store.path(folder))}
 
 
 def days_in(df: DataFrame) -> list[date]:

@@ -1,14 +1,10 @@
-"""The plant's Parquet tables, and small tables built from Python values."""
+"""The plant's Parquet tables."""
 
 import posixpath
-from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from taktwerk.sources.filesystem import FileSystem
+from taktwerk.runtime.filesystem import FileSystem
 
 SIGNAL_COLUMNS = tuple(f"s{number:02}" for number in range(1, 17))
 READING_COLUMNS = tuple(f"m{number:02}" for number in range(1, 31))
@@ -24,11 +20,3 @@ def read_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     entries = FileSystem(spark, data_dir).names(data_dir)
     names = [entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet")]
     return {name: read_table(spark, data_dir, name) for name in names}
-
-
-def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
-    """A few rows as a DataFrame whose size the planner knows and whose scan starts no task."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

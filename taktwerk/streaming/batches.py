@@ -6,14 +6,12 @@ stateful streams keep their state in tables and run the batch operators, which s
 on each micro-batch.
 """
 
-import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from taktwerk.sources.filesystem import FileSystem
 from taktwerk.sources.state import DamagedStateError, StateStore, Update
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -84,8 +82,8 @@ def start_updating(
         update.note(batch_id=batch_id)
         update.commit()
 
-    checkpoint_dir = posixpath.join(store.root, "checkpoint")
-    if store.version and not FileSystem(store.spark, store.root).exists(checkpoint_dir):
+    checkpoint_dir = store.path("checkpoint")
+    if store.version and not store.files.exists(checkpoint_dir):
         raise DamagedStateError(f"{store.root} holds state, but no checkpoint of a stream")
     writer = rows.writeStream.foreachBatch(on_batch)
     return _start(writer, checkpoint_dir, interval)

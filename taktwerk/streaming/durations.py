@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taktwerk.operators.trim import SERIES_KEYS, outside_bands, with_day
-from taktwerk.sources.scratch import materialize
+from taktwerk.runtime.scratch import materialize
 from taktwerk.sources.state import StateStore, Update, days_in
 from taktwerk.streaming.batches import start_appending, start_updating
 
 DAILY_FIGURES = "daily_figures"
 
+_OF_ONE_ROW = ("1L AS n_cycles", "value AS min_ms", "value AS max_ms", "double(value) AS total_ms")
+
 
 def stream_daily_figures(
     series: DataFrame,
@@ -37,8 +39,7 @@ def stream_daily_figures(
         )
 
     def apply_batch(batch: DataFrame, update: Update) -> None:
-        single = ("1L AS n_cycles", "value AS min_ms", "value AS max_ms", "double(value) AS total_ms")
-        new = materialize(merged(with_day(batch).selectExpr(*groups, *single)))
+        new = materialize(merged(with_day(batch).selectExpr(*groups, *_OF_ONE_ROW)))
         days = days_in(new)
         update.replace_days(DAILY_FIGURES, merged(store.including(DAILY_FIGURES, new, days)), days)
 

@@ -13,9 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from taktwerk.jobs.cycle_extraction import CycleJob
 from taktwerk.jobs.file_intake import FileGuards, take_files
-from taktwerk.operators.logger_lines import accepted_samples
 from taktwerk.operators.pair_map import PairMap
-from taktwerk.sources.filesystem import FileSystem
+from taktwerk.runtime.filesystem import FileSystem
 from taktwerk.sources.logger_folder import LoggerFolder
 from taktwerk.sources.state import StateStore, Update
 from taktwerk.streaming.batches import file_stream, start_updating
@@ -48,7 +47,7 @@ def stream_samples(
 
     def apply_batch(manifest: DataFrame, update: Update) -> None:
         with take_files(manifest, folder, signals, pair_map.signals) as intake:
-            update.add_output(samples_dir, accepted_samples(intake.lines, signals).write.parquet)
+            update.add_output(samples_dir, intake.samples().write.parquet)
             intake.record(update, store.next_run_no)
             update.write()
 

@@ -17,7 +17,7 @@ from taktwerk.operators.pairing import FIFO, open_starts
 from taktwerk.operators.resume import CycleState, resume_edges, resume_events
 from taktwerk.operators.timeline import BY_TIME, Timeline
 from taktwerk.operators.transforms import upsert
-from taktwerk.sources.scratch import materialize
+from taktwerk.runtime.scratch import materialize
 from taktwerk.sources.state import StateStore, Update
 from taktwerk.streaming.batches import start_updating
 

@@ -57,7 +57,8 @@ def match(all_events: Iterable[tuple], policy: str) -> tuple[list[tuple], list[t
                 waiting.append(time)
             elif waiting:
                 start = waiting.pop(0 if policy == "fifo" else -1)
-                pairs.append((*motion, start, time, int((time - start) / timedelta(milliseconds=1))))
+                gap = (time - start) / timedelta(milliseconds=1)
+                pairs.append((*motion, start, time, math.trunc(gap)))
         still_open += [(*motion, start) for start in waiting]
     return pairs, still_open
 

@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 from taktwerk.operators.pair_map import PairMap
-from taktwerk.sources.tables import local_table
+from taktwerk.runtime.session import local_table
 
 ORIGIN = datetime(2024, 1, 1, 8)
 SIGNALS = ("a", "b", "c")

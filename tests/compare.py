@@ -1,4 +1,4 @@
-"""Comparing results as multisets of rows, and running reference SQL."""
+"""Comparing results as multisets of rows, and running SQL in DuckDB."""
 
 import math
 from collections.abc import Iterable

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from taktwerk.session import build_session, temporary_settings
+from taktwerk.runtime.session import build_session, temporary_settings
 
 pytest.register_assert_rewrite("tests.compare")
 

@@ -41,7 +41,8 @@ def test_from_logger_files_to_trimmed_series(spark, run, tmp_path):
         assert run("report", settings, out, "--kind", kind) == 0
         assert_same_rows(read_csv(spark, out).select(column), [(value,)])
     assert run("trim", tmp_path / "cycles/pairs", out) == 0
-    assert_same_rows(read_series(spark, out, TRIMMED).drop("time"), [(4, "prepress", "press", 2000)])
+    trimmed = read_series(spark, out, TRIMMED)
+    assert_same_rows(trimmed.drop("time"), [(4, "prepress", "press", 2000)])
 
 
 def test_from_measurements_to_predictions(spark, run, tmp_path):

@@ -10,9 +10,8 @@ from taktwerk.operators.condfreq import FrequencyModel, ModelSpec
 from taktwerk.operators.lookup import BROADCAST_LIMIT_SETTING
 from taktwerk.operators.model_uses import equal_frequency_cuts, holdout_predictions, impute
 from taktwerk.operators.validation import select_features, validate_smoothing
-from taktwerk.session import temporary_settings
+from taktwerk.runtime.session import local_table, temporary_settings
 from taktwerk.sources.state import StateStore
-from taktwerk.sources.tables import local_table
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 
@@ -89,7 +88,8 @@ def test_held_out_rows_are_predicted_well_and_never_trained_on(spark):
     training = [(r.x, r.y) for r in results if not r.held_out and None not in (r.x, r.y)]
     predict = brute_force.predictor(training)
     assert sum(not r.held_out for r in results) == 900
-    assert all(r.pred == (predict(r.x) if r.held_out and r.x is not None else None) for r in results)
+    for row in results:
+        assert row.pred == (predict(row.x) if row.held_out and row.x is not None else None)
     hits = [r.pred == r.y for r in results if r.pred is not None]
     assert sum(hits) / len(hits) > 0.6
 

@@ -11,7 +11,7 @@ from taktwerk.jobs.cycle_extraction import (
 )
 from taktwerk.operators.cycles import BY_START_TIME, CycleRules
 from taktwerk.operators.pair_map import PairMap
-from taktwerk.sources.filesystem import FileSystem
+from taktwerk.runtime.filesystem import FileSystem
 from taktwerk.sources.logger_folder import LoggerFolder
 from tests.builders import at, files_below, logger_line, logger_text, write_file
 from tests.compare import assert_same_rows

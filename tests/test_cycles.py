@@ -9,8 +9,8 @@ from taktwerk.operators.pair_map import PairMap
 from taktwerk.operators.pairing import FIFO, LIFO
 from taktwerk.operators.resume import CycleState, resume_cycles
 from taktwerk.operators.timeline import BY_DELIVERY, BY_TIME
+from taktwerk.runtime.session import local_table
 from taktwerk.sources.state import StateStore
-from taktwerk.sources.tables import local_table
 from tests import brute_force
 from tests.builders import PAIR_MAP, SIGNALS, at, files_below, random_samples, sample_frame
 from tests.compare import assert_same_rows

@@ -7,7 +7,7 @@ import pytest
 from taktwerk.operators.edges import last_samples, rising_edges
 from taktwerk.operators.health import signal_statistics
 from taktwerk.operators.timeline import BY_DELIVERY, BY_TIME, Timeline
-from taktwerk.sources.tables import local_table
+from taktwerk.runtime.session import local_table
 from tests import brute_force
 from tests.builders import SIGNALS, at, random_samples, sample_frame
 from tests.compare import assert_same_rows
@@ -53,10 +53,12 @@ def test_more_signals_than_one_mask_holds(spark):
     rng = random.Random(1)
     signals = [f"io{number}" for number in range(130)]
     samples = [
-        {"machine_id": 1, "sample_id": n, "ts": at(n * 200), **{s: rng.randrange(2) for s in signals}}
+        {"machine_id": 1, "sample_id": n, "ts": at(n * 200)}
+        | {signal: rng.randrange(2) for signal in signals}
         for n in range(20)
     ]
-    schema = "machine_id long, sample_id long, ts timestamp_ntz, " + " byte, ".join(signals) + " byte"
+    levels = ", ".join(f"{signal} tinyint" for signal in signals)
+    schema = f"machine_id long, sample_id long, ts timestamp_ntz, {levels}"
     frame = local_table(spark, [tuple(sample.values()) for sample in samples], schema)
     assert_same_rows(
         rising_edges(frame, signals).select("sample_id", "signal"),

@@ -13,9 +13,9 @@ from taktwerk.jobs.exports import (
     upsert_items,
 )
 from taktwerk.jobs.sql_export import export_queries
+from taktwerk.runtime.session import local_table
 from taktwerk.sources.csv_files import read_csv, write_csv
 from taktwerk.sources.state import StateStore
-from taktwerk.sources.tables import local_table
 from tests.compare import assert_same_rows
 
 AWKWARD_TEXTS = ["007", " a, b ", 'say "hi"', "c:\\", "two\nlines", "cr\r\nlf", "\r", "\U0001f527"]
@@ -57,7 +57,7 @@ def test_only_an_earlier_output_is_replaced(spark, tmp_path):
 def test_a_master_is_written_in_order_with_its_pages(spark, tmp_path):
     rows = [("M", text) for text in AWKWARD_TEXTS] + [(None, "no code"), ("A", "x"), ("A", "x")]
     export_master(local_table(spark, rows, "code string, name string"), tmp_path, page_size=4)
-    in_order = [["A", "x"]] * 2 + [["M", text] for text in sorted(AWKWARD_TEXTS)] + [["", "no code"]]
+    in_order = [*sorted(row for row in rows if row[0]), ("", "no code")]
     expected = [[*row, label] for row, label in zip(in_order, "AAAABBBBCCC")]
     assert records_in(tmp_path) == (["code", "name", "pages"], expected)
 
@@ -91,7 +91,7 @@ def test_a_failing_query_stops_nothing_and_writes_nothing(spark, tmp_path, caplo
     outcomes = export_queries(spark, str(queries), str(output), zone="Asia/Tokyo")
     assert_same_rows(
         outcomes.selectExpr("query_name", "status", "n_rows", "length(error) > 0"),
-        [("good", "SUCCESS", 2, None), ("absent", "FAILED", None, True), ("late", "FAILED", None, True)],
+        [("good", "SUCCESS", 2, None), *((q, "FAILED", None, True) for q in ("absent", "late"))],
     )
     assert sorted(path.name for path in output.iterdir()) == ["good", "late"]
     assert records_in(output / "good")[1] == [["2025-01-31 17:05:59.999 +0900"]] * 2

@@ -14,8 +14,7 @@ from taktwerk.functions.times import (
     millis_between,
     parse_logger_time,
 )
-from taktwerk.session import temporary_settings
-from taktwerk.sources.tables import local_table
+from taktwerk.runtime.session import local_table, temporary_settings
 from tests.compare import rows_of
 
 

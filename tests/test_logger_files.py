@@ -3,13 +3,14 @@ from datetime import date, datetime
 
 import pytest
 
+from taktwerk.jobs import file_intake
 from taktwerk.jobs.file_intake import FileGuards, ingest_files, read_ledger
 from taktwerk.jobs.folder_reports import audit_folder, edges_in_folder, plan_next_run
-from taktwerk.operators.logger_lines import accepted_samples, audit_files, parse_lines
 from taktwerk.operators.pair_map import PairMap
-from taktwerk.sources.logger_folder import LoggerFolder, list_files, read_blocks
+from taktwerk.runtime.session import local_table
+from taktwerk.sources.logger_folder import LoggerFolder, list_files
+from taktwerk.sources.logger_lines import accepted_samples, audit_files, read_lines
 from taktwerk.sources.state import StateStore
-from taktwerk.sources.tables import local_table
 from tests import brute_force
 from tests.builders import at, files_below, logger_line, logger_text, write_file
 from tests.compare import assert_same_rows
@@ -19,8 +20,7 @@ HEADER = "TIME,start,完了①"
 
 
 def samples_in(spark, folder):
-    blocks = read_blocks(list_files(spark, folder), folder)
-    lines = parse_lines(blocks, PAIR_MAP.signals, PAIR_MAP.signals)
+    lines = read_lines(list_files(spark, folder), folder, PAIR_MAP.signals, PAIR_MAP.signals)
     return accepted_samples(lines, PAIR_MAP.signals).drop("machine_id")
 
 
@@ -51,7 +51,7 @@ def test_a_missing_folder_is_refused(spark, tmp_path):
 
 
 def test_columns_are_found_by_each_files_own_header(spark, tmp_path):
-    plain = [logger_line(1, 0, 1), "", "bad time,1,1", logger_line(2, "", 200), logger_line(3, "-1")]
+    plain = [logger_line(1, 0, 1), "", "never,1,1", logger_line(2, "", 200), logger_line(3, "-1")]
     write_file(tmp_path, "plain.csv", logger_text(HEADER, *plain))
     shuffled = ["7,1,2024/01/01 08:00:04.000, 1,0"]
     text = logger_text("spare,完了①,TIME,start,完了①", *shuffled, line_end="\r\n")
@@ -68,6 +68,16 @@ def test_columns_are_found_by_each_files_own_header(spark, tmp_path):
     )
 
 
+def test_another_logger_has_its_own_encoding_preamble_and_times(spark, tmp_path):
+    text = f"{HEADER}\n2024/1/1 8:00:01,1,0\n2024/1/32 8:00:01,1,0\n{logger_line(2, 0, 1)}"
+    write_file(tmp_path, "a.log", text.encode("utf-8-sig"))
+    dialect = {"encoding": "utf-8-sig", "header_row": 0, "time_formats": ["yyyy/M/d H:mm:ss"]}
+    assert_same_rows(
+        samples_in(spark, LoggerFolder(str(tmp_path), suffix=".log", **dialect)),
+        [("a.log", 1, at(1), 1, 0), ("a.log", 3, at(2), 0, 1)],
+    )
+
+
 @pytest.mark.parametrize("block_bytes", [7, 1000])
 def test_a_long_file_reads_the_same_in_blocks(spark, tmp_path, block_bytes):
     rng = random.Random(block_bytes)
@@ -109,7 +119,7 @@ def test_files_are_read_as_they_were_listed(spark, tmp_path):
     manifest = list_files(spark, folder)
     (tmp_path / "gone.csv").unlink()
     write_file(tmp_path, "grown.csv", text + logger_line(2, 0, 0))
-    report = audit_files(parse_lines(read_blocks(manifest, folder), (), ()))
+    report = audit_files(read_lines(manifest, folder, (), ()))
     assert_same_rows(
         report.select("rel_path", "status", "n_lines"),
         [("gone.csv", "unreadable", 0), ("grown.csv", "ok", 1)],
@@ -156,7 +166,7 @@ def test_ingestion_takes_a_growing_file_later_and_each_file_once(spark, tmp_path
     write_file(inbox, "done.csv", text)
     write_file(inbox, "growing.csv", logger_text(HEADER))
     write_file(inbox, "rejected.csv", "")
-    monkeypatch.setattr("taktwerk.jobs.file_intake.sleep", lambda _: write_file(inbox, "growing.csv", text))
+    monkeypatch.setattr(file_intake, "sleep", lambda _: write_file(inbox, "growing.csv", text))
 
     state, samples = str(tmp_path / "state"), str(tmp_path / "samples")
     settings = (spark, LoggerFolder(str(inbox)), PAIR_MAP, state, samples)

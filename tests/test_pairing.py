@@ -17,7 +17,7 @@ from taktwerk.operators.pairing import (
     sequence_events,
 )
 from taktwerk.operators.timeline import BY_DELIVERY, BY_TIME
-from taktwerk.sources.tables import local_table
+from taktwerk.runtime.session import local_table
 from tests import brute_force
 from tests.builders import at
 from tests.compare import assert_same_rows

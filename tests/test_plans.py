@@ -21,6 +21,7 @@ from taktwerk.plans import (
 )
 from taktwerk.sources.tables import read_table
 from tests import brute_force
+from tests.builders import files_below
 from tests.compare import (
     assert_matches_sql,
     assert_same_rows,
@@ -103,6 +104,14 @@ def test_cycle_times_scan_the_log_once_and_only_its_mapped_signals(spark, data_d
     assert "s15" not in scan and "arrived_at" not in scan
 
 
+@pytest.mark.parametrize("query", [signals.signal_snapshot_upsert, purchasing.item_master_upsert])
+def test_running_the_loads_again_changes_no_file(spark, data_dir, tmp_path, query):
+    query(spark, data_dir, state_dir=str(tmp_path))
+    stored = files_below(tmp_path)
+    query(spark, data_dir, state_dir=str(tmp_path))
+    assert files_below(tmp_path) == stored
+
+
 def test_estimated_quantiles_are_within_a_thousandth_of_the_ranks(spark, data_dir):
     complete = read_table(spark, data_dir, "duration_series").dropna().collect()
     series = brute_force.grouped(complete, lambda row: (row.machine_id, row.name))
@@ -137,7 +146,8 @@ def test_the_split_takes_a_tenth_of_every_line(spark, data_dir, tmp_path):
 
 def test_greedy_selection_on_the_sample_units(spark, data_dir):
     columns = [*models.DOSE_CANDIDATES, models.RESIN_DOSE]
-    old, new = (u.select(columns).dropna().collect() for u in models.old_and_new_units(spark, data_dir))
+    both = models.old_and_new_units(spark, data_dir)
+    old, new = (units.select(columns).dropna().collect() for units in both)
     expected = brute_force.greedy_selection(old, new, models.DOSE_CANDIDATES, models.RESIN_DOSE)
     assert_same_rows(models.greedy_feature_selection(spark, data_dir), expected)
 

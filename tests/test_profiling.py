@@ -5,9 +5,9 @@ import pytest
 from taktwerk.jobs.feature_catalog import build_catalog, load_readings, read_catalog
 from taktwerk.operators.catalog import classify_columns
 from taktwerk.operators.profiling import column_stats, estimated_cardinality, monotonicity
+from taktwerk.runtime.session import local_table
 from taktwerk.sources.csv_files import read_csv
 from taktwerk.sources.measurement_csv import read_measurement_csv
-from taktwerk.sources.tables import local_table
 from tests.compare import assert_same_rows
 
 
@@ -83,7 +83,8 @@ def test_the_export_keeps_its_headers_and_cells_verbatim(spark, tmp_path):
 
 def test_the_catalog_is_of_the_first_rows_and_is_saved_as_shift_jis(spark, tmp_path):
     load, late = "a_b_c_d - 圧入_実測|荷重① - val", "a_b_c_d - 圧入||late - val"
-    (tmp_path / "export.csv").write_text(f"row_no,{load},{late},serial\n9,x,2,0\n1,1,1,0\n2,2,1,1\n")
+    records = [f"row_no,{load},{late},serial", "9,x,2,0", "1,1,1,0", "2,2,1,1"]
+    (tmp_path / "export.csv").write_text("\n".join(records), "utf-8")
     (tmp_path / "process.csv").write_text("number,machine\n2,圧入\n", "utf-8-sig")
     export = read_measurement_csv(spark, tmp_path / "export.csv")
     output = tmp_path / "catalog"

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from taktwerk.operators import ranking
 from taktwerk.operators.lookup import BROADCAST_LIMIT_SETTING, lookup
 from taktwerk.operators.sampling import head_sample, train_test_split
-from taktwerk.session import temporary_settings
-from taktwerk.sources.tables import local_table
+from taktwerk.runtime.session import local_table, temporary_settings
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -51,7 +50,8 @@ def test_head_sample_takes_the_lowest_positions(spark):
 
 def test_the_split_is_exact_even_and_repeatable(spark):
     def held_out(table, seed):
-        return {n for n, split in rows_of(train_test_split(table, ["id"], 0.9, seed)) if split == "test"}
+        split = train_test_split(table, ["id"], 0.9, seed)
+        return {n for n, part in rows_of(split) if part == "test"}
 
     table = spark.range(60_005)
     chosen = held_out(table, seed=1)

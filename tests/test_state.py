@@ -3,10 +3,10 @@ from datetime import date
 
 import pytest
 
+from taktwerk.runtime.scratch import save_table, temporary_folder
+from taktwerk.runtime.session import local_table
 from taktwerk.sources import state
-from taktwerk.sources.scratch import save_table, temporary_folder
 from taktwerk.sources.state import DamagedStateError, StateStore
-from taktwerk.sources.tables import local_table
 from tests.compare import assert_same_rows
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))

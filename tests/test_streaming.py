@@ -10,9 +10,9 @@ from taktwerk.operators.cycles import CycleRules
 from taktwerk.operators.pair_map import PairMap
 from taktwerk.operators.pairing import LIFO
 from taktwerk.operators.timeline import BY_DELIVERY
+from taktwerk.runtime.session import local_table
 from taktwerk.sources.logger_folder import LoggerFolder
 from taktwerk.sources.state import DamagedStateError, StateStore
-from taktwerk.sources.tables import local_table
 from taktwerk.streaming.batches import read_table_stream
 from taktwerk.streaming.durations import DAILY_FIGURES, stream_alerts, stream_daily_figures
 from taktwerk.streaming.logger_files import stream_cycle_job, stream_samples
@@ -78,7 +78,8 @@ def test_edges_do_not_depend_on_cuts(feed, debounce):
 
     feed.run(start, SAMPLE_SCHEMA, samples[:cut], samples[cut : cut + 1], samples[cut + 1 :], [])
     assert_same_rows(
-        feed.result().select("sample_id", "signal"), [(s["sample_id"], name) for s, name in expected]
+        feed.result().select("sample_id", "signal"),
+        [(sample["sample_id"], signal) for sample, signal in expected],
     )
 
 
@@ -158,7 +159,10 @@ def test_a_model_is_trained_and_applied_on_a_stream(spark, feed):
     model, fitted = load_model(feed.store()), FrequencyModel.fit(everything, spec)
     assert_same_rows(model.probabilities().drop("n_added"), rows_of(fitted.probabilities()))
 
-    feed.run(lambda s: stream_scoring(s, model, ["row_no"], feed.output, feed.checkpoint), schema, [])
+    def start(stream):
+        return stream_scoring(stream, model, ["row_no"], feed.output, feed.checkpoint)
+
+    feed.run(start, schema, [], [])
     assert_same_rows(feed.result(), rows_of(fitted.predict_class(everything).drop("x", "dose")))
 
 

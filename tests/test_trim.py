@@ -6,9 +6,15 @@ import pytest
 from taktwerk.jobs.duration_trim import KEPT_ROWS, refresh_trim, trim_folder
 from taktwerk.operators.early_warning import early_warnings
 from taktwerk.operators.trim import Band, daily_bands, daily_outliers, overall_bands, trim_daily
-from taktwerk.sources.series_files import DURATIONS, TRIMMED, read_series, write_series
+from taktwerk.runtime.session import local_table
+from taktwerk.sources.series_files import (
+    DURATIONS,
+    TRIMMED,
+    read_series,
+    write_open_starts,
+    write_series,
+)
 from taktwerk.sources.state import StateStore
-from taktwerk.sources.tables import local_table
 from tests import brute_force
 from tests.builders import at, files_below, write_file
 from tests.compare import assert_same_rows
@@ -111,6 +117,17 @@ def test_any_name_survives_the_series_files(spark, tmp_path):
     assert_same_rows(read_series(spark, tmp_path), [*expected, (4, "007", "007", None, None)] * 2)
 
 
+def test_open_starts_are_written_in_order_and_stale_ones_go(spark, many_partitions, tmp_path):
+    schema = "machine_id long, name string, x_time timestamp_ntz"
+    write_open_starts(local_table(spark, [(2, "stale", at(0))], schema), tmp_path)
+    starts = [(1, name, at(second)) for name in ("B", "a", "注") for second in range(10)]
+    write_open_starts(local_table(spark, starts[::-1], schema), tmp_path)
+
+    assert not (tmp_path / "machine_id=2").exists()
+    parts = [path.read_text("cp932").splitlines() for path in sorted(tmp_path.glob("*/*.csv"))]
+    assert [line for part in parts for line in part[1:]] == [f"{n},{t}.000,X" for _, n, t in starts]
+
+
 def test_a_folder_of_loose_files_is_trimmed(spark, tmp_path):
     lines = [f"2024-01-01 08:00:0{n}.000,2024-01-01 08:00:09.000,{n}" for n in (1, 2, 3)]
     write_file(tmp_path, "in/ram 下降.csv", "\r\n".join(["X_TIME,Y_TIME,DURATION_MS", *lines]))
@@ -136,7 +153,8 @@ def test_early_warnings_find_wear_and_foresee_the_limit(spark):
     for name, level in levels.items():
         for day in range(21):
             stoppages = [600_000] * rng.randrange(4)
-            rows += day_of(name, [round(rng.gauss(level(day), 30)) for _ in range(150)] + stoppages, day)
+            usual = [round(rng.gauss(level(day), 30)) for _ in range(150)]
+            rows += day_of(name, usual + stoppages, day)
 
     warnings = {row.name: row for row in early_warnings(series_frame(spark, rows)).collect()}
     assert {name: row.status for name, row in warnings.items()} == {
