@@ -22,7 +22,7 @@ _DIALECT = {
 }
 
 # An empty cell is null whatever this is. A text that no file holds keeps "" from being null too.
-_NO_NULL_TEXT = "\uffff"
+_NO_NULL_TEXT = "\uffffnull\uffff"
 
 
 def jvm_charset(spark: SparkSession, encoding: str) -> str:

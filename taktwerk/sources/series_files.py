@@ -42,6 +42,11 @@ _NAME_HEADER = "NAME"
 # percent-encoded behind this mark (as in RFC 8187). So no name is lost and files can be split.
 _ESCAPE_MARK = "UTF-8''"
 
+# A folder name may have 255 bytes. Spark writes these characters in it as three bytes each.
+_MAX_SERIES_BYTES = 255 - len("series=")
+_ESCAPED_IN_FOLDERS = r"[\p{Cntrl}#%'=\[\]^{]"
+_SAFE_CHARACTERS = 50
+
 _WRITE_SETTINGS = {
     # Lets a trial encoding replace a character that it lacks, instead of failing.
     "spark.sql.legacy.codingErrorAction": "true",
@@ -70,6 +75,7 @@ def write_series(
         rows.select("machine_id", "name", *layout)
         .hint("rebalance", "machine_id", "name")
         .withColumn("series", series)
+        .withColumn("series", _short_enough(F.col("series")))
         .sortWithinPartitions("machine_id", "series", next(iter(layout)))
     )
     with temporary_settings(rows.sparkSession, _WRITE_SETTINGS):
@@ -123,6 +129,14 @@ def write_open_starts(starts: DataFrame, folder: str, encoding: str = PLANT_ENCO
     write_csv(records, folder, encoding, partition_by=["machine_id"])
 
 
+def _short_enough(series: Column) -> Column:
+    """Cut a name that no file system would take, and keep it distinct by a hash of all of it."""
+    n_bytes = F.octet_length(series) + 2 * F.regexp_count(series, F.lit(_ESCAPED_IN_FOLDERS))
+    too_long = (F.length(series) > _SAFE_CHARACTERS) & (n_bytes > _MAX_SERIES_BYTES)
+    cut = F.concat(series.substr(1, _SAFE_CHARACTERS), F.lit("~"), F.md5(series))
+    return F.when(too_long, cut).otherwise(series)
+
+
 def _typed(cell: Column, kind: str) -> Column:
     if kind == "timestamp_ntz":
         cell = F.replace(cell, F.lit("/"), F.lit("-"))

@@ -1,5 +1,6 @@
 import random
 from datetime import timedelta
+from hashlib import md5
 
 import pytest
 
@@ -105,6 +106,8 @@ def test_any_name_survives_the_series_files(spark, tmp_path):
         "two\nlines": "two\nlines",
         "\U0001f527": "\U0001f527",
         "UTF-8''a%20b": "UTF-8''a%20b",
+        "a" * 248: "a" * 248,
+        "長" * 90: "長" * 50 + "~" + md5(("長" * 90).encode()).hexdigest(),
     }
     rows = [(-3, name, at(0.0019), -5) for name in folders] + [(4, "007", None, None)]
     cycles = series_frame(spark, rows).toDF("machine_id", "name", "x_time", "duration_ms")
