@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from taktwerk.functions.literals import array_literal, text_literal
 from taktwerk.functions.names import quoted
-from taktwerk.operators.timeline import BY_TIME, Timeline
+from taktwerk.operators.timeline import BY_TIME, Slicing, Timeline
 
 _BANK_SIZE = 64
 _ALL_BITS = -1
@@ -87,27 +87,40 @@ def rising_edges(
     if debounce > 1 and timeline.has_copies:
         packed = without_copies(packed, in_slice)
 
-    # ``rises`` is null where a neighbour lies in another slice. Those samples and their
-    # neighbours are the only rows that have to meet across slices.
+    if timeline.slicing is Slicing.WHOLE and not absent:
+        masks = packed.withColumn("rises", _rise_mask(in_slice, debounce, low_before=_ALL_BITS))
+    else:
+        masks = _stitched_masks(packed, in_slice, timeline, debounce, signals if absent else None)
+    rises = _with_signal(masks.where("rises != 0"), signals).where("getbit(rises, bit) = 1")
+    return rises.select(*timeline.columns, "signal")
+
+
+def _stitched_masks(
+    packed: DataFrame,
+    in_slice: WindowSpec,
+    timeline: Timeline,
+    debounce: int,
+    held_signals: Sequence[str] | None,
+) -> DataFrame:
+    """Each sample's mask ``rises``, found within its slice or, at a border, across slices."""
+    # Within a slice the mask is null where a neighbour lies in another one. Those samples and
+    # their neighbours are the only rows that have to meet across slices.
     near_start = F.lag("low", debounce).over(in_slice).isNull()
     near_end = F.lead("low", debounce).over(in_slice).isNull()
     marked = packed.withColumns(
         {"rises": _rise_mask(in_slice, debounce), "at_border": near_start | near_end}
     )
 
-    border, lanes = marked.where("at_border"), ["bank"]
-    if absent:
-        border, lanes = _one_row_per_recorded_signal(border, signals), ["signal"]
-    across_slices = Window.partitionBy(*timeline.keys, *lanes).orderBy(*timeline.order)
+    border, lane = marked.where("at_border"), "bank"
+    if held_signals is not None:
+        border, lane = _one_row_per_recorded_signal(border, held_signals), "signal"
+    across_slices = Window.partitionBy(*timeline.keys, lane).orderBy(*timeline.order)
     stitched = (
         border.withColumn("stitched", _rise_mask(across_slices, debounce, low_before=_ALL_BITS))
         .where("rises IS NULL")
         .select(*timeline.columns, "bank", F.col("stitched").alias("rises"))
     )
-
-    masks = marked.select(*stitched.columns).unionByName(stitched).where("rises != 0")
-    rises = _with_signal(masks, signals).where("getbit(rises, bit) = 1")
-    return rises.select(*timeline.columns, "signal")
+    return marked.select(stitched.columns).unionByName(stitched)
 
 
 def _pack(

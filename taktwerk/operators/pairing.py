@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taktwerk.operators.pair_map import END, START
-from taktwerk.operators.timeline import BY_TIME, Timeline
+from taktwerk.operators.timeline import BY_TIME, Slicing, Timeline
 from taktwerk.runtime.scratch import materialize
 
 FIFO, LIFO = "fifo", "lifo"
@@ -64,7 +64,7 @@ def latest_open(starts: DataFrame, timeline: Timeline = BY_TIME) -> DataFrame:
 def sequence_events(events: DataFrame, timeline: Timeline = BY_TIME) -> DataFrame:
     """Number each motion's events from 1, as ``seq``, in the order in which they are matched."""
     walk = _walk(events, timeline)
-    return walk.join(_slice_summaries(walk, timeline), _slice_columns(timeline)).selectExpr(
+    return _with_carry(walk, walk, timeline).selectExpr(
         *timeline.motion,
         "starts_before + ends_before + place AS seq",
         "ts",
@@ -99,8 +99,10 @@ def _match(walk: DataFrame, policy: str, timeline: Timeline, open_only: bool = F
     """With ``open_only``, starts that are known early to be closed are left out."""
     if policy not in POLICIES:
         raise ValueError(f"the pairing policy must be one of {POLICIES}, not {policy!r}")
-    match = _oldest_first if policy == FIFO else _newest_first
-    matches = match(walk, timeline, open_only)
+    if policy == FIFO:
+        matches = _oldest_first(walk, timeline)
+    else:
+        matches = _newest_first(walk, timeline, open_only)
     return matches.select(*timeline.motion, *timeline.delivery, "x_time", "y_time", "y_place")
 
 
@@ -129,7 +131,8 @@ def _walk(events: DataFrame, timeline: Timeline) -> DataFrame:
 
 def _end_place(timeline: Timeline) -> str:
     """SQL that numbers ends of one time. Only balanced slices can separate them."""
-    return "shiftleft(bigint(slice), 32) + place" if timeline.balanced else "place"
+    is_balanced = timeline.slicing is Slicing.BALANCED
+    return "shiftleft(bigint(slice), 32) + place" if is_balanced else "place"
 
 
 def _slice_summaries(walk: DataFrame, timeline: Timeline) -> DataFrame:
@@ -161,19 +164,21 @@ def _slice_summaries(walk: DataFrame, timeline: Timeline) -> DataFrame:
     )
 
 
-def _oldest_first(walk: DataFrame, timeline: Timeline, open_only: bool) -> DataFrame:
+def _with_carry(rows: DataFrame, walk: DataFrame, timeline: Timeline) -> DataFrame:
+    """Add to some or all ``rows`` of a walk the state in which their slice begins."""
+    if timeline.slicing is Slicing.WHOLE:
+        return rows.selectExpr("*", "0L AS starts_before", "0L AS ends_before", "0L AS open_before")
+    return rows.join(_slice_summaries(walk, timeline), _slice_columns(timeline))
+
+
+def _oldest_first(walk: DataFrame, timeline: Timeline) -> DataFrame:
     """Give the n-th start and the n-th served end the same ticket, and let the two meet."""
     starts_so_far = "starts_before + (place + balance) div 2"
     open_after_end = "balance - least(earlier_low, -open_before)"
-    summaries, wanted = _slice_summaries(walk, timeline), f"NOT is_end OR {open_after_end} >= 0"
-    if open_only:
-        n_served = F.expr(f"sum(ends - {_ORPHANS})").over(Window.partitionBy(*timeline.motion))
-        summaries = summaries.withColumn("n_served", n_served)
-        wanted = f"NOT is_end AND {starts_so_far} > n_served"
     ticket = f"{starts_so_far} - if(is_end, {open_after_end}, 0) AS ticket"
     return (
-        walk.join(summaries, _slice_columns(timeline))
-        .where(wanted)
+        _with_carry(walk, walk, timeline)
+        .where(f"NOT is_end OR {open_after_end} >= 0")
         .groupBy(*timeline.motion, F.expr(ticket))
         .agg(
             F.expr("max(if(is_end, NULL, ts)) AS x_time"),
@@ -199,6 +204,8 @@ def _newest_first(walk: DataFrame, timeline: Timeline, open_only: bool) -> DataF
         .withColumns({**near_end, "x_place": F.lag("place").over(near)})
         .where(f"if(is_end, x_place IS NULL, {'y_time IS NULL' if open_only else 'true'})")
     )
+    if timeline.slicing is Slicing.WHOLE:
+        return bracketed.where("NOT is_end").withColumnRenamed("ts", "x_time")
 
     # Starts that are closed already pass through in partitions of their own slice. That costs less
     # than computing the brackets a second time, for a branch that bypasses this window.
@@ -209,7 +216,7 @@ def _newest_first(walk: DataFrame, timeline: Timeline, open_only: bool) -> DataF
     )
     any_end = {name: F.coalesce(name, F.lead(value).over(far)) for name, value in of_end.items()}
     return (
-        bracketed.join(_slice_summaries(walk, timeline), slices)
+        _with_carry(bracketed, walk, timeline)
         .withColumns(any_end)
         .where("NOT is_end")
         .withColumnRenamed("ts", "x_time")

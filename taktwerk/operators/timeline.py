@@ -3,15 +3,11 @@
 A window over a whole machine would put a busy machine into one task. Ordered work is therefore
 done in short slices of the timeline, in parallel, and only a few rows per slice are brought
 together per machine to carry levels and counts from one slice to the next.
-
-A slice is normally a stretch of the clock or of one delivery, which costs nothing to work out.
-That fails if a clock sticks, a sample is repeated without end, or a machine sends millions of tiny
-deliveries. :meth:`Timeline.fitted_to` notices this and switches to *balanced* slices, which are
-the ranges of a distributed sort and so of like size whatever the data.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,6 +17,21 @@ from taktwerk.functions.times import plant_time, time_bucket
 from taktwerk.operators.ranking import in_sorted_ranges
 
 
+class Slicing(Enum):
+    """The ways to cut a timeline, from the cheapest to the most robust.
+
+    Attributes:
+        WHOLE: A machine is one slice. Only for samples in which every machine is known to be small.
+        FIXED: A slice is a stretch of the clock or of one delivery. This splits a busy machine.
+        BALANCED: Slices are the ranges of a distributed sort. They are of like size even if a
+            clock sticks, a sample is repeated without end, or deliveries come in tiny millions.
+    """
+
+    WHOLE = auto()
+    FIXED = auto()
+    BALANCED = auto()
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Names the columns that order samples. The sample time is always the column ``ts``.
@@ -33,10 +44,11 @@ class Timeline:
             integer.
         has_copies: Whether rows can agree in all these columns. They are then copies of one
             sample, and count once.
-        slice_seconds: Length of a slice that is cut by time.
-        slice_rows: Length of a slice that is cut by an integer position.
-        max_window_rows: The most rows per slice, and slices per machine, left unbalanced.
-        balanced: Whether slices are the ranges of a sort.
+        slicing: How slices are cut. :meth:`fitted_to` chooses it from the data.
+        slice_seconds: Length of a fixed slice that is cut by time.
+        slice_rows: Length of one that is cut by an integer position, and of the longest timeline
+            that is left whole.
+        max_window_rows: The most rows per fixed slice, and fixed slices per machine.
 
     The last four change how the work is spread, never the result.
     """
@@ -45,10 +57,10 @@ class Timeline:
     delivery: tuple[str, ...] = ()
     position: tuple[str, ...] = ("ts", "sample_id")
     has_copies: bool = True
+    slicing: Slicing = Slicing.FIXED
     slice_seconds: int = 900
-    slice_rows: int = 32_768
+    slice_rows: int = 65_536
     max_window_rows: int = 1_000_000
-    balanced: bool = False
 
     @property
     def order(self) -> tuple[str, ...]:
@@ -68,7 +80,7 @@ class Timeline:
     @property
     def slice_order(self) -> tuple[str, ...]:
         """The sort order of one machine's slices."""
-        return ("slice",) if self.balanced else (*self.delivery, "slice")
+        return (*self.delivery, "slice") if self.slicing is Slicing.FIXED else ("slice",)
 
     @property
     def slice_columns(self) -> tuple[str, ...]:
@@ -81,38 +93,31 @@ class Timeline:
         return replace(self, delivery=("run_no", *self.delivery))
 
     def fitted_to(self, samples: DataFrame) -> "Timeline":
-        """This timeline, balanced if its plain slices would overload a task.
+        """This timeline with the cheapest slicing that keeps every window short.
 
-        It takes one counting pass, now, over the keys and times of the samples.
+        It counts the samples now: by machine and, only if one is very large, by slice.
         """
-        if self.balanced:
-            return self
-        crowded = (
-            self._by_clock(samples.where(self._is_placed()))
-            .groupBy(*self.slice_columns)
-            .count()
-            .groupBy(*self.keys)
-            .agg(F.expr("greatest(max(count), count(*)) AS window_rows"))
-            .where(f"window_rows > {self.max_window_rows}")
-        )
-        return replace(self, balanced=not crowded.isEmpty())
+        placed = samples.where(self._is_placed())
+        longest = _largest(placed.groupBy(*self.keys).count())
+        if longest <= self.slice_rows:
+            return replace(self, slicing=Slicing.WHOLE)
+        if longest > self.max_window_rows:
+            slices = self._by_clock(placed).groupBy("slice", *self.keys, *self.delivery).count()
+            windows = slices.groupBy(*self.keys).agg(F.expr("greatest(max(count), count(*))"))
+            if _largest(windows) > self.max_window_rows:
+                return replace(self, slicing=Slicing.BALANCED)
+        return replace(self, slicing=Slicing.FIXED)
 
     def slice_samples(self, samples: DataFrame) -> DataFrame:
         """The samples that have a time, with their ``slice``. Copies never lie in two slices."""
         samples = samples.where(self._is_placed())
-        if self.balanced:
-            distinct = samples.distinct() if self.has_copies else samples
-            return _by_range(distinct, (*self.keys, *self.order))
-        if self.position[0] == "ts":
-            return self._by_clock(samples)
-        return samples.withColumn("slice", F.expr(f"{self.position[0]} div {self.slice_rows}"))
+        if self.slicing is Slicing.BALANCED and self.has_copies:
+            samples = samples.distinct()
+        return self._sliced(samples, self.keys, self.position)
 
     def slice_events(self, events: DataFrame, order: Sequence[str]) -> DataFrame:
         """The events with their ``slice``. Within a delivery they go by ``order``, time first."""
-        events = events.where(self._is_placed("name"))
-        if self.balanced:
-            return _by_range(events, (*self.motion, *self.delivery, *order))
-        return self._by_clock(events)
+        return self._sliced(events.where(self._is_placed("name")), self.motion, order)
 
     def in_slice(self, order: Sequence[str], separately_for: Sequence[str] = ()) -> WindowSpec:
         """A window over one slice, in which the rows of a delivery go by ``order``."""
@@ -128,6 +133,16 @@ class Timeline:
     def _is_placed(self, *more: str) -> str:
         return not_null((*self.keys, *self.delivery, "ts", *more))
 
+    def _sliced(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+        if self.slicing is Slicing.WHOLE:
+            return rows.withColumn("slice", F.lit(0))
+        if self.slicing is Slicing.BALANCED:
+            ranged = in_sorted_ranges(rows, (*group, *self.delivery, *order))
+            return ranged.drop("_place").withColumnRenamed("_range", "slice")
+        if order[0] == "ts":
+            return self._by_clock(rows)
+        return rows.withColumn("slice", F.expr(f"{order[0]} div {self.slice_rows}"))
+
     def _by_clock(self, rows: DataFrame) -> DataFrame:
         # Sliced work reads one shuffle in two branches. If a slice column could be null, the
         # planner would add a filter to just one branch, and the two could no longer share it.
@@ -135,8 +150,10 @@ class Timeline:
         return rows.withColumn("slice", F.coalesce(bucket, plant_time("1970-01-01")))
 
 
-def _by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    return in_sorted_ranges(rows, order).drop("_place").withColumnRenamed("_range", "slice")
+def _largest(counts: DataFrame) -> int:
+    """The largest value in the last column; 0 if there are no rows."""
+    top = counts.orderBy(counts[-1].desc()).first()
+    return top[-1] if top else 0
 
 
 def _distinct(*names: str) -> tuple[str, ...]:

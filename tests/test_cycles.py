@@ -8,7 +8,7 @@ from taktwerk.operators.cycles import AS_OPENED, BY_START_TIME, LATEST_ONLY, Cyc
 from taktwerk.operators.pair_map import PairMap
 from taktwerk.operators.pairing import FIFO, LIFO
 from taktwerk.operators.resume import CycleState, resume_cycles
-from taktwerk.operators.timeline import BY_DELIVERY, BY_TIME
+from taktwerk.operators.timeline import BY_DELIVERY, BY_TIME, Slicing
 from taktwerk.runtime.session import local_table
 from taktwerk.sources.state import StateStore
 from tests import brute_force
@@ -17,6 +17,9 @@ from tests.compare import assert_same_rows
 
 PRESS = PairMap((("press", "a", "b"),))
 
+# A test's machines are small enough to be left whole, unless slices are made shorter still.
+whole_and_sliced = pytest.mark.parametrize("slice_rows", [10_000, 1], ids=["whole", "sliced"])
+
 
 def pulses(*moments):
     """One delivery per (signal, seconds), in which that signal goes on and off again."""
@@ -29,9 +32,11 @@ def pulses(*moments):
 
 
 @pytest.mark.parametrize(("policy", "debounce"), [(FIFO, 1), (LIFO, 2)])
-def test_cycle_times_of_a_dirty_log(spark, policy, debounce):
+@whole_and_sliced
+def test_cycle_times_of_a_dirty_log(spark, policy, debounce, slice_rows):
     samples = random_samples(seed=11)
-    rules, timeline = CycleRules(policy, debounce), replace(BY_TIME, slice_seconds=10)
+    rules = CycleRules(policy, debounce)
+    timeline = replace(BY_TIME, slice_seconds=10, slice_rows=slice_rows)
     pairs = cycle_times(sample_frame(spark, samples), PAIR_MAP, rules, timeline)
     assert_same_rows(pairs, brute_force.cycles(samples, PAIR_MAP, policy, debounce)[0])
 
@@ -39,8 +44,9 @@ def test_cycle_times_of_a_dirty_log(spark, policy, debounce):
 @pytest.mark.parametrize("crowd", ["stuck clock", "copies"])
 def test_a_crowded_slice_is_noticed_and_spread(spark, many_partitions, crowd):
     samples = random_samples(seed=15, span_seconds=30_000)
-    timeline = replace(BY_TIME, max_window_rows=200)
-    assert not timeline.fitted_to(sample_frame(spark, samples)).balanced
+    timeline = replace(BY_TIME, slice_rows=50, max_window_rows=200)
+    assert BY_TIME.fitted_to(sample_frame(spark, samples)).slicing is Slicing.WHOLE
+    assert timeline.fitted_to(sample_frame(spark, samples)).slicing is Slicing.FIXED
     if crowd == "copies":
         samples += [next(sample for sample in samples if sample["ts"])] * 1000
     else:
@@ -78,22 +84,25 @@ def test_senseless_rules_are_refused(bad):
     ("carry", "expected"),
     [(AS_OPENED, [(1, 3), (2, 4)]), (BY_START_TIME, [(2, 3), (1, 4)]), (LATEST_ONLY, [(2, 3)])],
 )
-def test_what_is_carried_between_runs(spark, carry, expected):
-    rules = CycleRules(LIFO, carry=carry)
+@whole_and_sliced
+def test_what_is_carried_between_runs(spark, carry, expected, slice_rows):
+    rules, timeline = CycleRules(LIFO, carry=carry), replace(BY_DELIVERY, slice_rows=slice_rows)
     first = sample_frame(spark, pulses(("a", 2), ("a", 1)))
     second = sample_frame(spark, pulses(("b", 3), ("b", 4)))
-    _, state = resume_cycles(first, PRESS, CycleState(), 1, rules, BY_DELIVERY)
-    pairs, _ = resume_cycles(second, PRESS, state, 2, rules, BY_DELIVERY)
+    _, state = resume_cycles(first, PRESS, CycleState(), 1, rules, timeline)
+    pairs, _ = resume_cycles(second, PRESS, state, 2, rules, timeline)
     assert_same_rows(pairs.select("x_time", "y_time"), [(at(x), at(y)) for x, y in expected])
 
 
-def test_runs_add_up_to_one_pass_even_if_a_machine_sits_one_out(spark, tmp_path):
+@whole_and_sliced
+def test_runs_add_up_to_one_pass_even_if_a_machine_sits_one_out(spark, tmp_path, slice_rows):
+    timeline = replace(BY_TIME, slice_seconds=30, slice_rows=slice_rows)
     samples = [s for s in random_samples(seed=12) if s["ts"]]
     runs = brute_force.grouped(samples, lambda s: (s["ts"] >= at(100)) + (s["ts"] >= at(200)))
     runs[1] = [sample for sample in runs[1] if sample["machine_id"] != 2]
     for no in (0, 1, 1, 2):
         store, frame = StateStore(spark, tmp_path / "state"), sample_frame(spark, runs[no])
-        append_cycles(store, f"load {no}", frame, PAIR_MAP, str(tmp_path / "pairs"))
+        append_cycles(store, str(no), frame, PAIR_MAP, str(tmp_path / "pairs"), timeline=timeline)
 
     pairs, still_open = brute_force.cycles(runs[0] + runs[1] + runs[2], PAIR_MAP)
     assert_same_rows(spark.read.parquet(str(tmp_path / "pairs")).drop("run_no"), pairs)

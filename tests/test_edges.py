@@ -6,7 +6,7 @@ import pytest
 
 from taktwerk.operators.edges import last_samples, rising_edges
 from taktwerk.operators.health import signal_statistics
-from taktwerk.operators.timeline import BY_DELIVERY, BY_TIME, Timeline
+from taktwerk.operators.timeline import BY_DELIVERY, BY_TIME, Slicing, Timeline
 from taktwerk.runtime.session import local_table
 from tests import brute_force
 from tests.builders import SIGNALS, at, random_samples, sample_frame
@@ -14,12 +14,13 @@ from tests.compare import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
-# Slices of about one sample, of a few, of everything, and of sorted ranges.
+# Slices of about one sample, of a few, of whole machines, of sorted ranges, and the default.
 TIMELINES = [
     replace(BY_TIME, slice_seconds=1),
     replace(BY_DELIVERY, slice_rows=50),
+    replace(BY_DELIVERY, slicing=Slicing.WHOLE),
+    replace(BY_DELIVERY, slicing=Slicing.BALANCED),
     BY_TIME,
-    replace(BY_DELIVERY, balanced=True),
 ]
 
 

@@ -16,7 +16,7 @@ from taktwerk.operators.pairing import (
     pair_events,
     sequence_events,
 )
-from taktwerk.operators.timeline import BY_DELIVERY, BY_TIME
+from taktwerk.operators.timeline import BY_DELIVERY, BY_TIME, Slicing
 from taktwerk.runtime.session import local_table
 from tests import brute_force
 from tests.builders import at
@@ -25,8 +25,10 @@ from tests.compare import assert_same_rows
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 SHORT_SLICES = replace(BY_TIME, slice_seconds=3)
-in_both_slicings = pytest.mark.parametrize(
-    "timeline", [SHORT_SLICES, replace(BY_TIME, balanced=True)], ids=["by clock", "balanced"]
+in_every_slicing = pytest.mark.parametrize(
+    "timeline",
+    [replace(SHORT_SLICES, slicing=way) for way in Slicing],
+    ids=lambda t: t.slicing.name,
 )
 
 
@@ -78,8 +80,7 @@ def test_worked_examples(spark, policy, expected):
     [
         (SHORT_SLICES, 1),
         (BY_TIME, 1),
-        (replace(BY_DELIVERY, slice_seconds=20), 5),
-        (replace(BY_DELIVERY, balanced=True), 5),
+        *((replace(BY_DELIVERY, slice_seconds=20, slicing=way), 5) for way in Slicing),
     ],
 )
 def test_matching_equals_a_queue_or_stack(spark, policy, timeline, deliveries):
@@ -105,7 +106,7 @@ def test_the_latest_open_start_need_not_be_the_latest_start(spark):
     assert_same_rows(latest_open(starts), [(1, text, at(2), 2)])
 
 
-@in_both_slicings
+@in_every_slicing
 def test_events_are_numbered_with_starts_first(spark, timeline):
     events = random_events()
     motions = brute_force.grouped(sorted(events), lambda event: event[:2])
@@ -119,7 +120,7 @@ def test_events_are_numbered_with_starts_first(spark, timeline):
     )
 
 
-@in_both_slicings
+@in_every_slicing
 def test_balance_accounts_for_every_event(spark, timeline):
     events = every_short_sequence() + random_events()
     expected = []
@@ -132,7 +133,7 @@ def test_balance_accounts_for_every_event(spark, timeline):
     assert_same_rows(event_balance(event_frame(spark, events), timeline), expected)
 
 
-@in_both_slicings
+@in_every_slicing
 def test_policies_are_compared_end_by_end(spark, timeline):
     events = random_events() + written("X1 X2 Y3 Y3") * 400
     both = zip(*(brute_force.match(events, policy)[0] for policy in (FIFO, LIFO)))

@@ -5,6 +5,8 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from taktwerk.operators.cycles import CycleRules, cycle_times
+from taktwerk.operators.timeline import Timeline
 from taktwerk.plans import (
     cycles,
     cycles_sql,
@@ -94,14 +96,20 @@ def test_query_equals_its_sql(spark, data_dir, query):
     assert_matches_sql(result, data_dir, EXPECTED_SQL[query])
 
 
-@pytest.mark.parametrize("query", [cycles.cycle_times_fifo, cycles.cycle_times_lifo])
-def test_cycle_times_scan_the_log_once_and_only_its_mapped_signals(spark, data_dir, query):
-    result = query(spark, data_dir)
+@pytest.mark.parametrize(
+    ("policy", "slice_rows", "max_shuffles"),
+    [("fifo", 100_000, 1), ("lifo", 100_000, 1), ("fifo", 100, 6), ("lifo", 100, 7)],
+)
+def test_only_mapped_signals_are_scanned_once(spark, data_dir, policy, slice_rows, max_shuffles):
+    log = read_table(spark, data_dir, "signal_log")
+    pair_map = signals.read_pair_map(spark, data_dir)
+    result = cycle_times(log, pair_map, CycleRules(policy), Timeline(slice_rows=slice_rows))
     result.collect()
     final_plan = physical_plan(result).partition("== Initial Plan ==")[0]
     (scan,) = [line for line in final_plan.splitlines() if "FileScan" in line]
     assert "IsNotNull(ts)" in scan and "s14" in scan
     assert "s15" not in scan and "arrived_at" not in scan
+    assert final_plan.count("- Exchange hashpartitioning") <= max_shuffles
 
 
 @pytest.mark.parametrize("query", [signals.signal_snapshot_upsert, purchasing.item_master_upsert])
