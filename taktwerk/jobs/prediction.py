@@ -9,7 +9,6 @@ from taktwerk.operators.catalog import pair_types
 from taktwerk.operators.condfreq import FrequencyModel, ModelSpec
 from taktwerk.operators.model_uses import holdout_predictions
 from taktwerk.operators.sampling import train_test_split
-from taktwerk.runtime.filesystem import replacing
 from taktwerk.runtime.scratch import materialize
 from taktwerk.runtime.session import local_table
 from taktwerk.sources.csv_files import write_csv
@@ -71,8 +70,7 @@ def write_split(
 ) -> DataFrame:
     """Replace ``output_dir`` by the sets ``split=train`` and ``split=test``, and return both."""
     split = train_test_split(rows, id_columns, train_share, seed)
-    replacing(split, output_dir).partitionBy("split").parquet(output_dir)
-    return rows.sparkSession.read.schema(split.schema).parquet(output_dir)
+    return save_table(split, output_dir, partition_by=["split"])
 
 
 def load_model(store: StateStore) -> FrequencyModel:

@@ -8,13 +8,13 @@ from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from taktwerk.jobs.exports import AUDIT_TIME_COLUMNS
-from taktwerk.operators.masters import MASTER_LISTS, PAGE_SIZE, paged_list
+from taktwerk.operators.masters import MASTER_LISTS, paged_list
 from taktwerk.operators.transforms import format_zoned_times
 from taktwerk.runtime.filesystem import FileSystem
-from taktwerk.runtime.scratch import materialize
 from taktwerk.runtime.session import concurrently, local_table
 from taktwerk.sources.csv_files import write_csv
 
@@ -35,7 +35,7 @@ def register_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None
 
     def register_paged(name: str) -> None:
         source, as_list = MASTER_LISTS[name]
-        paged_list(as_list(tables[source]), PAGE_SIZE).createOrReplaceTempView(f"paged_{name}_list")
+        paged_list(as_list(tables[source])).createOrReplaceTempView(f"paged_{name}_list")
 
     available = [name for name, (source, _) in MASTER_LISTS.items() if source in tables]
     concurrently(spark, *[partial(register_paged, name) for name in available])
@@ -67,14 +67,15 @@ def export_queries(
         name = posixpath.basename(path).removesuffix(".sql")
         try:
             query = spark.sql(files.read_bytes(path).decode("utf-8-sig"))
-            # Only a result that has been computed in full may replace the earlier output.
-            result = materialize(format_zoned_times(query, time_columns, zone))
-            n_rows = result.count()
-            write_csv(result, posixpath.join(output_dir, name))
+            written = Observation()
+            result = format_zoned_times(query, time_columns, zone)
+            counted = result.observe(written, F.expr("count(*) AS n_rows"))
+            write_csv(counted, posixpath.join(output_dir, name))
         except (PySparkException, Py4JJavaError, OSError, UnicodeDecodeError) as error:
             message = _summary(error)
             log.error("%s %s: %s", FAILED, name, message)
             return name, FAILED, None, message
+        n_rows = written.get["n_rows"]
         log.info("%s %s: %d rows", SUCCESS, name, n_rows)
         return name, SUCCESS, n_rows, None
 

@@ -1,8 +1,17 @@
-"""Small file operations on any file system that Spark itself can reach."""
+"""Small file operations on any file system that Spark itself can reach.
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+The only thing that is ever deleted is a folder made by :meth:`FileSystem.own_folder`.
+"""
 
-_SIGNS_OF_SPARK_OUTPUT = {"_SUCCESS", "_temporary"}
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
+
+from pyspark.sql import SparkSession
+
+REPLACED_OUTPUTS = "_replaced"
 
 
 class FileSystem:
@@ -74,9 +83,14 @@ class FileSystem:
                     self.move(path.toString(), destination)
             level += "/*"
 
-    def remove_own(self, folder: str) -> None:
-        """Delete a folder that the caller created for itself."""
-        self._fs.delete(self._path(folder), True)
+    @contextmanager
+    def own_folder(self, parent: str, label: str) -> Iterator[str]:
+        """A new, unique path in ``parent``. What is still there when the block ends is deleted."""
+        folder = posixpath.join(parent, f"{label}-{uuid.uuid4().hex}")
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
 
     def _matching(self, pattern: str):
         return self._fs.globStatus(self._path(pattern))
@@ -85,16 +99,27 @@ class FileSystem:
         return self._path_class(str(path))
 
 
-def replacing(df: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output in ``folder``.
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A path to write a Spark output to, which then takes the place of ``folder``.
+
+    A write that fails leaves the earlier output as it is. One that succeeds keeps the earlier
+    output, with the time in its name, in a folder ``_replaced`` beside the new one.
 
-    Raises ``FileExistsError`` if the folder holds anything but a Spark output, so that a mistyped
-    path cannot wipe out someone's files.
+    Raises ``FileExistsError`` if ``folder`` holds anything but a Spark output.
     """
-    names = FileSystem(df.sparkSession, folder).names(folder)
-    if names and _SIGNS_OF_SPARK_OUTPUT.isdisjoint(names):
+    files = FileSystem(spark, folder)
+    folder = files.qualified(folder)
+    parent, name = posixpath.split(folder)
+    entries = files.names(folder)
+    if entries and "_SUCCESS" not in entries:
         raise FileExistsError(f"{folder} is not empty and is not an earlier output")
-    return df.write.mode("overwrite" if names else "append")
+    with files.own_folder(parent, "_unfinished") as draft:
+        yield draft
+        if files.exists(folder):
+            kept_as = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+            files.move(folder, posixpath.join(parent, REPLACED_OUTPUTS, kept_as))
+        files.move(draft, folder)
 
 
 def require_separate(spark: SparkSession, source: str, output: str) -> None:

@@ -6,8 +6,8 @@ Nothing is left on an executor's own disk, so losing an executor never loses a r
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,14 +32,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return posixpath.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """A new folder that is removed again when the block ends."""
-    folder = new_folder(spark, label)
-    try:
-        yield folder
-    finally:
-        FileSystem(spark, folder).remove_own(folder)
+def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new folder in the shared one, which is removed again when the block ends."""
+    parent = shared_folder(spark)
+    return FileSystem(spark, parent).own_folder(parent, label)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -48,7 +44,8 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def save_table(df: DataFrame, folder: str) -> DataFrame:
+def save_table(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table in ``folder`` by ``df`` and return the stored copy."""
-    replacing(df, folder).parquet(folder)
+    with replacing(df.sparkSession, folder) as draft:
+        df.write.partitionBy(*partition_by).parquet(draft)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -76,6 +76,11 @@ def write_csv(
     encoding lacks is written as ``?``.
     """
     charset = jvm_charset(df.sparkSession, encoding)
-    writer = df.write.mode("append") if append else replacing(df, folder)
-    writer = writer.options(**_DIALECT, encoding=charset, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-    writer.partitionBy(*partition_by).csv(str(folder))
+    writer = df.write.partitionBy(*partition_by).options(
+        **_DIALECT, encoding=charset, maxRecordsPerFile=MAX_RECORDS_PER_FILE
+    )
+    if append:
+        writer.csv(str(folder), mode="append")
+    else:
+        with replacing(df.sparkSession, folder) as draft:
+            writer.csv(draft)

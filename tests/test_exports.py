@@ -45,13 +45,15 @@ def test_types_can_be_inferred(spark, tmp_path):
     assert_same_rows(table, [(1, None, "洗浄"), (2, 0.5, "①")])
 
 
-def test_only_an_earlier_output_is_replaced(spark, tmp_path):
+def test_only_an_earlier_output_is_replaced_and_it_is_kept(spark, tmp_path):
     (tmp_path / "thesis.txt").write_text("irreplaceable")
     with pytest.raises(FileExistsError):
         write_csv(spark.range(1), tmp_path)
     for n in (5, 2):
         write_csv(spark.range(n), tmp_path / "out")
     assert records_in(tmp_path / "out") == (["id"], [["0"], ["1"]])
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert len(records_in(earlier)[1]) == 5
 
 
 def test_a_master_is_written_in_order_with_its_pages(spark, tmp_path):
@@ -85,15 +87,21 @@ def test_a_failing_query_stops_nothing_and_writes_nothing(spark, tmp_path, caplo
     (queries / "good.sql").write_text(good, "utf-8-sig")
     (queries / "absent.sql").write_text("SELECT * FROM no_such_table")
     (queries / "late.sql").write_text("SELECT assert_true(id < 3) IS NULL AS ok FROM range(5)")
+    (queries / "none.sql").write_text("SELECT DISTINCT id FROM range(9) WHERE id < 0 ORDER BY id")
     (queries / "tmp/parked.sql").write_text("SELECT 1")
     write_csv(spark.range(1), output / "late")
 
     outcomes = export_queries(spark, str(queries), str(output), zone="Asia/Tokyo")
     assert_same_rows(
         outcomes.selectExpr("query_name", "status", "n_rows", "length(error) > 0"),
-        [("good", "SUCCESS", 2, None), *((q, "FAILED", None, True) for q in ("absent", "late"))],
+        [
+            ("good", "SUCCESS", 2, None),
+            ("none", "SUCCESS", 0, None),
+            ("absent", "FAILED", None, True),
+            ("late", "FAILED", None, True),
+        ],
     )
-    assert sorted(path.name for path in output.iterdir()) == ["good", "late"]
+    assert sorted(path.name for path in output.iterdir()) == ["good", "late", "none"]
     assert records_in(output / "good")[1] == [["2025-01-31 17:05:59.999 +0900"]] * 2
     assert records_in(output / "late") == (["id"], [["0"]])
     assert "FAILED absent" in caplog.text
