@@ -39,7 +39,8 @@ def backfill_cycles(
 
     Only the days from the earliest new sample on are read and rewritten. The table ``changes``
     then lists each pair whose number of copies this load changed, with ``n_before`` and
-    ``n_after``. Repeating a load id does nothing.
+    ``n_after``; after the first load, which corrects nothing, it is empty. Repeating a load id does
+    nothing.
     """
     if store.has_load(load_id):
         return
@@ -53,7 +54,7 @@ def backfill_cycles(
         pairs, state = resume_cycles(all_samples, pair_map, CycleState(), 1, rules)
         update.replace_days(CYCLES, _by_end_day(pairs), [])
         update.replace(OPEN_STARTS, state.open_starts)
-        update.replace(CHANGES, _differences(pairs.limit(0), pairs))
+        update.replace(CHANGES, _differences(pairs, pairs).limit(0))
     update.commit(load_id)
 
 

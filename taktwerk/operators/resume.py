@@ -90,13 +90,8 @@ def resume_events(
     """The events that a run has to match: the saved open starts, then those of its samples."""
     starts, timed = state.open_starts, samples
     if starts is not None:
-        if rules.carry == LATEST_ONLY:
-            starts = latest_open(starts, timeline)
-        starts = starts.withColumnRenamed("x_time", "ts")
-        by_time = _in_one_delivery(starts, samples, timeline)
-        timed = samples.unionByName(by_time, allowMissingColumns=True)
-        if rules.carry != AS_OPENED or "run_no" not in starts.columns:
-            starts = by_time
+        starts = _as_events(starts, samples, rules, timeline)
+        timed = samples.unionByName(starts, allowMissingColumns=True)
     timeline = timeline.fitted_to(timed)
 
     signals = mapped_signals(samples, pair_map, timeline)
@@ -106,7 +101,7 @@ def resume_events(
     by_run = timeline.run_by_run()
     events = edges_to_events(edges, pair_map).select(*by_run.motion, *by_run.delivery, "ts", "io")
     if starts is not None:
-        events = events.unionByName(starts.withColumn("io", F.lit(START)).select(events.columns))
+        events = events.unionByName(starts.select(events.columns))
     return ResumedEvents(events, by_run, tail)
 
 
@@ -134,8 +129,15 @@ def resume_cycles(
     return pairs.withColumn("run_no", F.lit(run_no)), CycleState(resumed.last_samples, still_open)
 
 
-def _in_one_delivery(starts: DataFrame, samples: DataFrame, timeline: Timeline) -> DataFrame:
-    """Put saved starts into one delivery of a run 0, within which they go by time."""
-    types = dict(samples.dtypes)
-    shared = {name: F.lit(_ANY_DELIVERY).cast(types[name]) for name in timeline.delivery}
-    return starts.withColumns({"run_no": F.lit(0), **shared})
+def _as_events(
+    starts: DataFrame, samples: DataFrame, rules: CycleRules, timeline: Timeline
+) -> DataFrame:
+    """Saved open starts as events, in the order that the rules carry them in."""
+    if rules.carry == LATEST_ONLY:
+        starts = latest_open(starts, timeline)
+    if rules.carry != AS_OPENED or "run_no" not in starts.columns:
+        # Within one delivery events go by time, so put all starts into one, of a run 0.
+        types = dict(samples.dtypes)
+        shared = {name: F.lit(_ANY_DELIVERY).cast(types[name]) for name in timeline.delivery}
+        starts = starts.withColumns({"run_no": F.lit(0), **shared})
+    return starts.withColumnRenamed("x_time", "ts").withColumn("io", F.lit(START))

@@ -100,6 +100,7 @@ def read_series(
         options |= {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
         return csv_reader(spark, encoding).options(**options).csv(str(folder), schema)
 
+    # Spark's own way to find the header would look up every file again, one by one.
     first_line = read("line string", header="false", sep="\1", quote="").first()
     header = next(csv.reader([first_line.line])) if first_line else wanted
     records = read(text_schema(header), enforceSchema="false")
@@ -108,6 +109,7 @@ def read_series(
     path = F.col("_metadata.file_path")
     machine_id = _folder_value(path, "machine_id").try_cast("bigint")
     file_stem = _unquoted(F.regexp_extract(path, r"([^/]*)\.csv\z", 1))
+    # A folder name is escaped twice: as a partition value, and again in the file's URI.
     series = F.coalesce(_unquoted(_unquoted(_folder_value(path, "series"))), file_stem)
     name = _unescaped(F.col(_NAME_HEADER)) if _NAME_HEADER in records.columns else series
     return records.select(
