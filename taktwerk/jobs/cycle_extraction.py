@@ -22,6 +22,7 @@ from taktwerk.operators.timeline import BY_FILE
 from taktwerk.runtime.filesystem import FileSystem
 from taktwerk.runtime.session import local_table
 from taktwerk.sources.logger_folder import LoggerFolder
+from taktwerk.sources.logger_lines import accepted_lines, level_column
 from taktwerk.sources.series_files import PAIRS, read_series, write_open_starts, write_series
 from taktwerk.sources.state import StateStore, Update
 
@@ -73,11 +74,15 @@ class CycleJob:
 
     def extract(self, intake: Intake, pair_map: PairMap, store: StateStore, update: Update) -> None:
         """Add the pairs, the next state and the ledger entries of some files to an update."""
-        absent = ["absent"] if self.hold_missing_signals else []
-        samples = intake.samples("file_no", *absent)
         run_no = store.next_run_no
         pairs, state = resume_cycles(
-            samples, pair_map, load_cycle_state(store), run_no, self.rules, BY_FILE, *absent
+            accepted_lines(intake.lines),
+            pair_map.with_signals_renamed(level_column),
+            load_cycle_state(store),
+            run_no,
+            self.rules,
+            BY_FILE,
+            absent="absent" if self.hold_missing_signals else None,
         )
         write_pairs = partial(write_series, pairs, layout=PAIRS, encoding=self.source.encoding)
         update.add_output(self.output_dir, write_pairs)

@@ -16,13 +16,15 @@ from taktwerk.operators.pair_map import PairMap
 from taktwerk.runtime.scratch import materialize, save_table, temporary_folder
 from taktwerk.runtime.session import local_table
 from taktwerk.sources.logger_folder import LoggerFolder, list_files
-from taktwerk.sources.logger_lines import IS_ACCEPTED, accepted_samples, audit_files, read_lines
+from taktwerk.sources.logger_lines import IS_ACCEPTED, audit_files, read_lines, sample_table
 from taktwerk.sources.state import StateStore, Update
 
 log = logging.getLogger(__name__)
 
 LEDGER, FILE_REPORTS = "ledger", "file_reports"
 
+_REJECTIONS_LOGGED = 10
+
 
 @dataclass(frozen=True)
 class FileGuards:
@@ -45,16 +47,11 @@ class FileGuards:
 class Intake:
     """The parsed ``lines`` of a run's files, and a ``report`` with one row for each file."""
 
-    signals: Sequence[str]
     lines: DataFrame
     report: DataFrame
     n_accepted: int
     n_rejected: int
 
-    def samples(self, *extra: str) -> DataFrame:
-        """The timed lines of the accepted files, with ``extra`` columns that tell of the file."""
-        return accepted_samples(self.lines, self.signals, *extra)
-
     def record(self, update: Update, run_no: int) -> None:
         """Enter the accepted files in the ledger, and keep the report on all files."""
         numbered = self.report.withColumn("run_no", F.lit(run_no))
@@ -118,10 +115,20 @@ def take_files(
             f"count_if(NOT {IS_ACCEPTED})",
             f"coalesce(sum(n_bad_times) FILTER (WHERE {IS_ACCEPTED}), 0)",
         ).first()
-        log.info("%d file(s) accepted from %s", n_accepted, folder.root)
-        if n_rejected or n_dropped:
-            log.warning("%d file(s) rejected, %d untimed line(s) dropped", n_rejected, n_dropped)
-        yield Intake(signals, lines, report, n_accepted, n_rejected)
+        log.info("%s: %d file(s) accepted, %d rejected", folder.root, n_accepted, n_rejected)
+        if n_dropped:
+            log.warning("dropped %d line(s) without a readable time", n_dropped)
+        if n_rejected:
+            _log_some_rejections(report)
+        yield Intake(lines, report, n_accepted, n_rejected)
+
+
+def _log_some_rejections(report: DataFrame) -> None:
+    """Name a few rejected files for whoever reads the log. The report has them all."""
+    reason = "concat_ws(' ', status, missing)"
+    rejected = report.where(f"NOT {IS_ACCEPTED}").selectExpr("rel_path", "machine_id", reason)
+    for file in rejected.take(_REJECTIONS_LOGGED):
+        log.warning("rejected %s of machine %d: %s", *file)
 
 
 def ingest_files(
@@ -150,6 +157,6 @@ def ingest_files(
             update = store.begin()
             intake.record(update, store.next_run_no)
             if samples_dir:
-                update.add_output(samples_dir, intake.samples().write.parquet)
+                update.add_output(samples_dir, sample_table(intake.lines, signals).write.parquet)
             update.commit()
     return intake.report

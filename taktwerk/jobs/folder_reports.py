@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taktwerk.functions.literals import array_literal
 from taktwerk.jobs.file_intake import FileGuards, inspect_folder
 from taktwerk.operators.edges import rising_edges
 from taktwerk.operators.file_choice import PENDING, order_files
@@ -13,7 +14,7 @@ from taktwerk.operators.pair_map import PairMap
 from taktwerk.operators.timeline import BY_FILE
 from taktwerk.runtime.scratch import materialize, save_table, temporary_folder
 from taktwerk.sources.logger_folder import LoggerFolder, list_files
-from taktwerk.sources.logger_lines import accepted_samples, audit_files, read_lines
+from taktwerk.sources.logger_lines import accepted_lines, audit_files, level_column, read_lines
 
 
 def plan_next_run(
@@ -40,7 +41,10 @@ def edges_in_folder(spark: SparkSession, folder: LoggerFolder, signals: Sequence
     """The rises in all files that have times. A signal that a file lacks holds its level."""
     lines = read_lines(list_files(spark, folder), folder, signals, required=())
     by_named_file = replace(BY_FILE, delivery=("file_no", "rel_path"))
-    with temporary_folder(spark, "samples") as scratch:
-        samples = save_table(accepted_samples(lines, signals, "file_no", "absent"), scratch)
-        rises = rising_edges(samples, signals, by_named_file, absent="absent")
-        return materialize(rises.select("rel_path", "line_no", "signal", "machine_id", "ts"))
+    columns = [level_column(signal) for signal in signals]
+    signal_of = F.map_from_arrays(array_literal(columns), array_literal(signals))
+    with temporary_folder(spark, "lines") as scratch:
+        samples = accepted_lines(save_table(lines, scratch))
+        rises = rising_edges(samples, columns, by_named_file, absent="absent")
+        named = rises.withColumn("signal", signal_of[F.col("signal")])
+        return materialize(named.select("rel_path", "line_no", "signal", "machine_id", "ts"))

@@ -5,14 +5,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktwerk.functions.times import date_in_path, plant_time, time_bucket
-from taktwerk.operators.ranking import running_total
+from taktwerk.functions.times import date_in_path, plant_time
+from taktwerk.operators.ranking import in_sorted_ranges, running_total
 
 FILE_KEY = ["machine_id", "rel_path"]
 PROCESSED, NOT_RECENT, UNSETTLED, PENDING = "processed", "not_recent", "unsettled", "pending"
 
-_ARRIVAL_SLICE_SECONDS = 3600
-
 
 def file_statuses(
     manifest: DataFrame,
@@ -54,8 +52,9 @@ def file_statuses(
 
 def order_files(manifest: DataFrame) -> DataFrame:
     """Number each machine's files from 1, as ``file_seq``, by modification time and then path."""
-    arrival_hour = time_bucket(F.col("modified_at"), _ARRIVAL_SLICE_SECONDS)
-    counted = running_total(manifest, ["machine_id"], arrival_hour, ["modified_at", "rel_path"])
+    arrival = ["modified_at", "rel_path"]
+    ranged = in_sorted_ranges(manifest, ["machine_id", *arrival])
+    counted = running_total(ranged, ["machine_id"], F.col("_range"), arrival)
     return counted.select(*manifest.columns, F.col("so_far").alias("file_seq"))
 
 

@@ -1,5 +1,6 @@
 """The sheet that says which signal starts and which signal ends each motion."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,10 @@ class PairMap:
         """The distinct signals on either side of the map, sorted."""
         return sorted({signal for _, x, y in self.rows for signal in (x, y)})
 
+    def with_signals_renamed(self, rename: Callable[[str], str]) -> "PairMap":
+        """The same motions, for samples whose level columns have other names than the signals."""
+        return PairMap(tuple((name, rename(x), rename(y)) for name, x, y in self.rows))
+
     def roles(self, spark: SparkSession) -> DataFrame:
         """Both sides stacked as ``(name, signal, io)``, repeats kept."""
         starts = [(name, x, START) for name, x, _ in self.rows]

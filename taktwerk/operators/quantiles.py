@@ -1,7 +1,8 @@
 """Exact quantiles of groups of any size.
 
 Spark's ``percentile`` holds a group's values in one task's memory. Here equal values are counted
-before the shuffle, and the counts are accumulated in slices of the value range.
+before the shuffle, and the counts are accumulated in slices of the value range. For integers such
+as milliseconds, a slice has at most a million rows however large its group is.
 """
 
 from collections.abc import Mapping, Sequence

@@ -19,11 +19,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a local session may do without the setting."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and context.master.partition("[")[0] != "local":
+    named, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named:
+        if posixpath.dirname(current or "") != FileSystem(spark, named).qualified(named):
+            context.setCheckpointDir(named)
+    elif current is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="taktwerk-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="taktwerk-"))
     return context.getCheckpointDir()
 
 

@@ -4,6 +4,7 @@ Cells are separated by commas and are neither quoted nor trimmed. Each file has
 columns are found by name, once per block of lines.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,14 +21,23 @@ IS_ACCEPTED = "status IN ('ok', 'header_only')"
 _FILE_COLUMNS = ("rel_path", "machine_id", "file_no", "title", "fault", "missing")
 
 
+def level_column(signal: str) -> str:
+    """The column for a signal's level. No two signals share one, not even ``x1`` and ``X1``.
+
+    A header may name its signals anything, so their own names could clash with other columns.
+    """
+    return "level_" + re.sub("[^a-z0-9]", lambda other: f"_{ord(other[0]):x}_", signal)
+
+
 def read_lines(
     manifest: DataFrame, folder: LoggerFolder, signals: Sequence[str], required: Sequence[str]
 ) -> DataFrame:
     """One row per line after a file's header, or one with a null ``line_no`` if there is none.
 
-    Besides ``ts`` and the levels of ``signals``, a row tells of its file: ``fault`` is why it is
-    rejected, if it is; ``missing`` lists what its header lacks of ``TIME`` and ``required``; and
-    ``absent`` holds the ``signals`` that it does not record. Unreadable times and levels are null.
+    Besides ``ts`` and a :func:`level_column` for each of ``signals``, a row tells of its file:
+    ``fault`` is why it is rejected, if it is; ``missing`` lists what its header lacks of ``TIME``
+    and ``required``; and ``absent`` holds the level columns that it does not record. Unreadable
+    times and levels are null.
     """
     names = F.split("header", ",")
     lacking = F.array_except(array_literal(sorted({TIME_HEADER, *required})), names)
@@ -41,11 +51,15 @@ def read_lines(
         {
             "fault": fault,
             "missing": F.when(F.size(lacking) > 0, F.array_join(lacking, ",")),
-            "absent": F.array_except(array_literal(signals), names),
             "places": F.transform(wanted, lambda name: F.array_position(names, name).cast("int")),
         }
     )
-    cells = checked.selectExpr("*", "posexplode_outer(lines) AS (offset, line)").selectExpr(
+    absent = F.filter(
+        array_literal(map(level_column, signals)), lambda _, index: F.get("places", index + 1) == 0
+    )
+    each_line = F.posexplode_outer("lines").alias("offset", "line")
+    lines = checked.withColumn("absent", absent).select("*", each_line)
+    cells = lines.selectExpr(
         *_FILE_COLUMNS,
         "absent",
         "places",
@@ -53,18 +67,22 @@ def read_lines(
         "split(line, ',') AS cells",
     )
     levels = [
-        F.expr(f"{_level(_cell(index))} AS {quoted(signal)}")
+        F.expr(f"{_level(_cell(index))} AS {level_column(signal)}")
         for index, signal in enumerate(signals, start=1)
     ]
     time = parse_logger_time(F.expr(_cell(0)), folder.time_formats).alias("ts")
     return cells.select(*_FILE_COLUMNS, "absent", "line_no", time, *levels)
 
 
-def accepted_samples(lines: DataFrame, signals: Sequence[str], *extra: str) -> DataFrame:
-    """The timed lines of accepted files: ``(rel_path, line_no, machine_id, ts, *signals)``."""
-    return lines.where("fault IS NULL AND ts IS NOT NULL").select(
-        "rel_path", "line_no", "machine_id", "ts", *map(quoted, signals), *extra
-    )
+def accepted_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are samples: those of accepted files that have a time."""
+    return lines.where("fault IS NULL AND ts IS NOT NULL")
+
+
+def sample_table(lines: DataFrame, signals: Sequence[str]) -> DataFrame:
+    """The accepted lines as ``(rel_path, line_no, machine_id, ts, *signals)``."""
+    levels = [f"{level_column(signal)} AS {quoted(signal)}" for signal in signals]
+    return accepted_lines(lines).selectExpr("rel_path", "line_no", "machine_id", "ts", *levels)
 
 
 def audit_files(lines: DataFrame) -> DataFrame:

@@ -66,7 +66,8 @@ def read_measurement_csv(
         raise ValueError(f"{path} has no header")
     header = [cell or "" for cell in first_record]
     measured = [fullname for fullname in header if fullname != ROW_NUMBER]
-    names = list(column_names or (f"m{no:02}" for no in range(1, len(measured) + 1)))
+    digits = max(2, len(str(len(measured))))
+    names = list(column_names or (f"m{no:0{digits}}" for no in range(1, len(measured) + 1)))
     if len(names) != len(measured):
         raise ValueError(f"{path} has {len(measured)} measurement columns, not {len(names)}")
 

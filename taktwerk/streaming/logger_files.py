@@ -16,20 +16,19 @@ from taktwerk.jobs.file_intake import FileGuards, take_files
 from taktwerk.operators.pair_map import PairMap
 from taktwerk.runtime.filesystem import FileSystem
 from taktwerk.sources.logger_folder import LoggerFolder
+from taktwerk.sources.logger_lines import sample_table
 from taktwerk.sources.state import StateStore, Update
 from taktwerk.streaming.batches import file_stream, start_updating
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_manifest_stream(
-    spark: SparkSession, folder: LoggerFolder, max_files_per_batch: int | None = None
-) -> DataFrame:
+def read_manifest_stream(spark: SparkSession, folder: LoggerFolder) -> DataFrame:
     """A manifest row for each logger file that appears, once per path. No content is read."""
     root = folder.checked_root()
     root = root if "://" in root else f"file:{root}"
     prefix = f"{FileSystem(spark, root).qualified(root)}/"
-    files = file_stream(spark, "binaryFile", root, _BINARY_FILE, max_files_per_batch)
+    files = file_stream(spark, "binaryFile", root, _BINARY_FILE)
     path = F.substr(F.col("path"), F.lit(len(prefix) + 1))
     return folder.manifest(files, path, F.col("length"), F.col("modificationTime"))
 
@@ -47,7 +46,7 @@ def stream_samples(
 
     def apply_batch(manifest: DataFrame, update: Update) -> None:
         with take_files(manifest, folder, signals, pair_map.signals) as intake:
-            update.add_output(samples_dir, intake.samples().write.parquet)
+            update.add_output(samples_dir, sample_table(intake.lines, signals).write.parquet)
             intake.record(update, store.next_run_no)
             update.write()
 

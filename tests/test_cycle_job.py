@@ -105,6 +105,25 @@ def test_a_rise_is_confirmed_across_runs_and_files_that_lack_it(spark, tmp_path,
     assert_same_rows(stored_pairs(spark, job), [(1, NAME, at(2), at(6), 4000, 2)])
 
 
+def test_the_pair_map_may_change_between_runs(spark, tmp_path, job):
+    deliver(tmp_path, "1.csv", 1, (0, 1, 0, 1), header="TIME,a,b,c")
+    run_cycle_job(spark, job, PAIR_MAP)
+    deliver(tmp_path, "2.csv", 2, (1, 1, 0, 1), (2, 1, 1, 1), header="TIME,a,b,c")
+    run_cycle_job(spark, job, PairMap((("new", "c", "b"),)))
+    assert_same_rows(
+        reconcile(spark, job), [(1, NAME, 0, 0, 1, at(0), 2), (1, "new", 1, 1000, 0, None, 2)]
+    )
+
+
+def test_signals_may_have_any_name(spark, tmp_path, job):
+    pair_map = PairMap((("one", "ts", "TS"), ("two", "in.1`", "fault")))
+    samples = (0, 1, 0, 1, 0), (1, 0, 1, 0, 0), (2, 0, 0, 0, 1)
+    deliver(tmp_path, "1.csv", 1, *samples, header="TIME,ts,TS,in.1`,fault")
+    run_cycle_job(spark, job, pair_map)
+    pairs = stored_pairs(spark, job).select("name", "duration_ms")
+    assert_same_rows(pairs, [("one", 1000), ("two", 2000)])
+
+
 def test_an_empty_folder_gives_an_empty_output(spark, job):
     assert run_cycle_job(spark, job, PAIR_MAP).n_accepted == 0
     assert reconcile(spark, job).isEmpty()

@@ -9,7 +9,7 @@ from taktwerk.jobs.folder_reports import audit_folder, edges_in_folder, plan_nex
 from taktwerk.operators.pair_map import PairMap
 from taktwerk.runtime.session import local_table
 from taktwerk.sources.logger_folder import LoggerFolder, list_files
-from taktwerk.sources.logger_lines import accepted_samples, audit_files, read_lines
+from taktwerk.sources.logger_lines import audit_files, read_lines, sample_table
 from taktwerk.sources.state import StateStore
 from tests import brute_force
 from tests.builders import at, files_below, logger_line, logger_text, write_file
@@ -21,7 +21,7 @@ HEADER = "TIME,start,完了①"
 
 def samples_in(spark, folder):
     lines = read_lines(list_files(spark, folder), folder, PAIR_MAP.signals, PAIR_MAP.signals)
-    return accepted_samples(lines, PAIR_MAP.signals).drop("machine_id")
+    return sample_table(lines, PAIR_MAP.signals).drop("machine_id")
 
 
 def test_listing_reaches_every_depth_and_keeps_empty_files(spark, tmp_path):

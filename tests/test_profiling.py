@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from taktwerk.jobs.feature_catalog import build_catalog, load_readings, read_catalog
 from taktwerk.operators.catalog import classify_columns
@@ -81,6 +82,25 @@ def test_the_export_keeps_its_headers_and_cells_verbatim(spark, tmp_path):
     )
 
 
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("row_no,load,dose\n1,2,3\n")
+    (tmp_path / "b.csv").write_text("row_no,dose,load\n2,3,2\n")
+    with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
+        read_measurement_csv(spark, tmp_path).rows.collect()
+
+
+def test_an_export_with_hundreds_of_columns(spark, tmp_path):
+    periods = range(1, 401)
+    records = [[f"col {n}" for n in periods], *([row % n for n in periods] for row in range(150))]
+    (tmp_path / "wide.csv").write_text("\n".join(",".join(map(str, cells)) for cells in records))
+    export = read_measurement_csv(spark, tmp_path / "wide.csv")
+    no_steps = local_table(spark, [], "machine string, number int")
+    assert_same_rows(
+        build_catalog(export, no_steps, str(tmp_path / "catalog")).select("column_name", "type"),
+        [(f"m{n:03}", "low_cardinality" if n < 100 else "integer") for n in periods[1:]],
+    )
+
+
 def test_the_catalog_is_of_the_first_rows_and_is_saved_as_shift_jis(spark, tmp_path):
     load, late = "a_b_c_d - 圧入_実測|荷重① - val", "a_b_c_d - 圧入||late - val"
     records = [f"row_no,{load},{late},serial", "9,x,2,0", "1,1,1,0", "2,2,1,1"]

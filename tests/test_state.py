@@ -1,9 +1,10 @@
 import shutil
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 
-from taktwerk.runtime.scratch import save_table, temporary_folder
+from taktwerk.runtime.scratch import save_table, shared_folder, temporary_folder
 from taktwerk.runtime.session import local_table
 from taktwerk.sources import state
 from taktwerk.sources.state import DamagedStateError, StateStore
@@ -109,6 +110,12 @@ def test_new_state_does_not_append_to_an_old_output(spark, tmp_path):
         commit_numbers(StateStore(spark, tmp_path / "new"), 1, output=output)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
 def test_temporary_tables_lie_in_the_checkpoint_folder_and_go_again(spark):
     with temporary_folder(spark, "test") as folder:
         assert folder.startswith(spark.sparkContext.getCheckpointDir())

@@ -27,6 +27,7 @@ from tests.builders import (
     logger_line,
     logger_text,
     random_samples,
+    sample_frame,
     write_file,
 )
 from tests.compare import assert_same_rows, rows_of
@@ -83,6 +84,21 @@ def test_edges_do_not_depend_on_cuts(feed, debounce):
     )
 
 
+def test_a_running_stream_takes_batch_after_batch(spark, feed):
+    samples, inbox = in_time_order(random_samples(seed=23)), feed.folder / "inbox"
+    inbox.mkdir()
+    stream = read_table_stream(spark, inbox, SAMPLE_SCHEMA, max_files_per_batch=1)
+    query = stream_cycles(stream, PAIR_MAP, feed.store(), feed.output, interval="100 milliseconds")
+    try:
+        for wave in brute_force.grouped(samples, lambda s: s["ts"].minute // 2).values():
+            sample_frame(spark, wave).coalesce(1).write.parquet(str(inbox), "append")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert feed.store().version == 3
+    assert_same_rows(feed.result().drop("run_no"), brute_force.cycles(samples, PAIR_MAP)[0])
+
+
 def test_a_copy_in_the_next_batch_does_not_confirm_a_rise(feed):
     blip = (1, 1, at(0), at(0), 1, 0, 0)
 
