@@ -39,27 +39,8 @@ def read_lines(
     and ``required``; and ``absent`` holds the level columns that it does not record. Unreadable
     times and levels are null.
     """
-    names = F.split("header", ",")
-    lacking = F.array_except(array_literal(sorted({TIME_HEADER, *required})), names)
-    fault = (
-        F.when(~F.col("readable"), "unreadable")
-        .when(F.col("header").isNull(), "no_header")
-        .when(F.size(lacking) > 0, "missing_column")
-    )
-    wanted = array_literal([TIME_HEADER, *signals])
-    checked = read_blocks(manifest, folder).withColumns(
-        {
-            "fault": fault,
-            "missing": F.when(F.size(lacking) > 0, F.array_join(lacking, ",")),
-            "places": F.transform(wanted, lambda name: F.array_position(names, name).cast("int")),
-        }
-    )
-    absent = F.filter(
-        array_literal(map(level_column, signals)), lambda _, index: F.get("places", index + 1) == 0
-    )
-    each_line = F.posexplode_outer("lines").alias("offset", "line")
-    lines = checked.withColumn("absent", absent).select("*", each_line)
-    cells = lines.selectExpr(
+    blocks = _with_header_read(read_blocks(manifest, folder), signals, required)
+    cells = blocks.selectExpr("*", "posexplode_outer(lines) AS (offset, line)").selectExpr(
         *_FILE_COLUMNS,
         "absent",
         "places",
@@ -110,6 +91,31 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_header_read(
+    blocks: DataFrame, signals: Sequence[str], required: Sequence[str]
+) -> DataFrame:
+    """Add the file's verdict, and the ``places`` of ``TIME`` and the signals, 0 if absent."""
+    lacking = F.array_except(array_literal(sorted({TIME_HEADER, *required})), "names")
+    fault = (
+        F.when(~F.col("readable"), "unreadable")
+        .when(F.col("header").isNull(), "no_header")
+        .when(F.size(lacking) > 0, "missing_column")
+    )
+    missing = F.when(F.size(lacking) > 0, F.array_join(lacking, ","))
+    wanted = array_literal([TIME_HEADER, *signals])
+    places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int"))
+    column_if_absent = F.zip_with(
+        array_literal([None, *map(level_column, signals)]),
+        "places",
+        lambda column, place: F.when(place == 0, column),
+    )
+    return (
+        blocks.withColumn("names", F.split("header", ","))
+        .withColumns({"fault": fault, "missing": missing, "places": places})
+        .withColumn("absent", F.array_compact(column_if_absent))
+    )
+
+
 def _cell(index: int) -> str:
     return f"get(cells, places[{index}] - 1)"
 
