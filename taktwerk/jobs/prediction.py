@@ -9,7 +9,7 @@ from taktwerk.operators.catalog import pair_types
 from taktwerk.operators.condfreq import FrequencyModel, ModelSpec
 from taktwerk.operators.model_uses import holdout_predictions
 from taktwerk.operators.sampling import train_test_split
-from taktwerk.runtime.scratch import materialize
+from taktwerk.runtime.scratch import materialize, save_table
 from taktwerk.runtime.session import local_table
 from taktwerk.sources.csv_files import write_csv
 from taktwerk.sources.measurement_csv import ROW_NUMBER, MeasurementExport
