@@ -5,4 +5,11 @@ Each package builds only on those before it: ``runtime`` (session and shared fol
 state), ``jobs`` (runnable batch jobs), and on top ``streaming`` and the ready-made ``plans``.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the code they run, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

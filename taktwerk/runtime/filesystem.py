@@ -122,6 +122,14 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
         files.move(draft, folder)
 
 
+def require_unused(spark: SparkSession, folder: str) -> str:
+    """The qualified path of a missing or empty folder; ``FileExistsError`` for any other."""
+    files = FileSystem(spark, folder)
+    if files.names(folder):
+        raise FileExistsError(f"{folder} is not empty")
+    return files.qualified(folder)
+
+
 def require_separate(spark: SparkSession, source: str, output: str) -> None:
     """Raise ``ValueError`` if one path lies within the other, where a job would eat its input."""
     first, second = (f"{FileSystem(spark, path).qualified(path)}/" for path in (source, output))

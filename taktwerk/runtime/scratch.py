@@ -47,6 +47,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, so that later reads skip unused columns."""
+    folder = new_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def save_table(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table in ``folder`` by ``df`` and return the stored copy."""
     with replacing(df.sparkSession, folder) as draft:

@@ -1,32 +1,21 @@
 """What executors do with logger folders: list a folder, and fetch the lines of a byte range.
 
 Spark's own file sources list everything in one process, skip empty files and cannot be told by a
-table which files to open. These ``mapInArrow`` functions can. The module imports nothing from the
-package and is sent along with the tasks, so executors need no installed copy.
+table which files to open. These ``mapInArrow`` functions can.
 """
 
-import os
-import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import compute, fs
 
+from taktwerk.runtime.task_files import open_root
+
 _PROBE_BYTES = 64 * 1024
 _BATCH_ROWS = 10_000
 _BATCH_LINES = 50_000
 
 
-def open_root(root: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a URI or mounted path, and the path within it."""
-    if root.startswith("file:"):
-        root = re.sub(r"\Afile:(//)?", "", root)
-    elif "://" in root:
-        files, path = fs.FileSystem.from_uri(root)
-        return files, path.rstrip("/")
-    return fs.LocalFileSystem(), os.path.abspath(root)
-
-
 def expand_folders(
     batches: Iterable[pa.RecordBatch], root: str, recursive: bool
 ) -> Iterator[pa.RecordBatch]:

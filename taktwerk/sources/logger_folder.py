@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyarrow.fs import FileType, LocalFileSystem
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,8 +22,6 @@ from taktwerk.runtime.session import local_table
 from taktwerk.sources import file_tasks
 from taktwerk.sources.series_files import PLANT_ENCODING, SINGLE_MACHINE_ID
 
-cloudpickle.register_pickle_by_value(file_tasks)
-
 _ENTRY = "path string, is_folder boolean, size_bytes bigint, modified_us bigint"
 _BLOCK = (
     "rel_path string, machine_id bigint, file_no bigint, readable boolean, "
