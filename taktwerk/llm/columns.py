@@ -14,7 +14,10 @@ _UTF32_MARK = b"\x00\x00\xfe\xff"
 
 def text_or_empty(name: str) -> Column:
     """The named column as text, with null read as the empty text."""
-    return F.coalesce(F.col(quoted(name)).cast("string"), F.lit(""))
+    text = F.col(quoted(name)).cast("string")
+    # Naming the column twice keeps an earlier operator's expression from being inlined here. Spark
+    # cannot plan a Python function whose argument holds nested lambdas.
+    return F.when(text.isNull(), "").otherwise(text)
 
 
 def constant(value: list | dict, data_type: str) -> Column:
@@ -67,9 +70,12 @@ def gaps_between(starts: Column, ends: Column, length: Column) -> Column:
         F.array_append(starts, length),
         lambda start, end: F.struct(start.alias("start"), end.alias("end")),
     )
-    return F.filter(
-        stretches, lambda gap, i: (gap["start"] < gap["end"]) | (i == 0) | (i == F.size(starts))
-    )
+
+    def without_inner_empty_ones(gaps: Column) -> Column:
+        last = F.size(gaps) - 1
+        return F.filter(gaps, lambda gap, i: (gap["start"] < gap["end"]) | (i == 0) | (i == last))
+
+    return bind(stretches, without_inner_empty_ones)
 
 
 def replace_spans(text: Column, spans: Column, marker: str) -> Column:

@@ -90,8 +90,11 @@ class RandomnessModel:
 
     def log_ratio(self, candidate: Column) -> Column:
         """The log of how much likelier the whole string is as a random one."""
-        table = constant(list(self.log_ratios), "array<double>")
-        return F.aggregate(_transitions(candidate), F.lit(0.0), lambda total, n: total + table[n])
+
+        def add_up(table: Column) -> Column:
+            return F.aggregate(_transitions(candidate), F.lit(0.0), lambda sum_, n: sum_ + table[n])
+
+        return bind(constant(list(self.log_ratios), "array<double>"), add_up)
 
 
 def labelled_samples(

@@ -29,6 +29,7 @@ _MIN_ASSIGNED_CHARS = 6
 _ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 _HEX_RUN = r"[0-9a-f]{24,}"
 _KEY_CHARACTERS = r"[A-Za-z0-9+/_-]{16,}={0,2}"
+_MIN_DISTINCT_CHARS = 6
 _SPANS_TYPE = "array<struct<start: int, rank: int, end: int>>"
 _MIN_LOG_RATIO = 12.0
 
@@ -44,7 +45,8 @@ def find_secrets(
 
     Ends are exclusive, and an assignment's span includes its keyword. Spans of one kind never
     overlap, while those of different kinds may. They are sorted by start, then by kind as the
-    module lists them. The models flag a run that holds a letter and reaches ``min_log_ratio``.
+    module lists them. The models flag a run that reaches ``min_log_ratio``, unless it is a plain
+    number or, like the placeholder ``xxxx...``, has fewer than six different characters.
 
     Null and empty texts give an empty list, and long ones are read whole. Every row is kept,
     repeated or not, with all its columns but an earlier one named ``output``.
@@ -73,7 +75,8 @@ def _secrets(text: Column, model: RandomnessModel, min_log_ratio: float) -> Colu
         return F.length(F.regexp_extract(match, _ASSIGNMENT, 2)) >= _MIN_ASSIGNED_CHARS
 
     def looks_random(match: Column) -> Column:
-        return match.rlike("[A-Za-z]") & (model.log_ratio(match) >= min_log_ratio)
+        is_varied = F.size(F.array_distinct(F.split(match, ""))) >= _MIN_DISTINCT_CHARS
+        return match.rlike("[A-Za-z]") & (model.log_ratio(match) >= min_log_ratio) & is_varied
 
     spans = F.concat(
         _spans(text, "assign", _ASSIGNMENT, has_long_value),
