@@ -99,11 +99,8 @@ def expand_conversations(
     and are left out. Other columns are ignored.
     """
     block = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(_LAST_BLOCK)).alias("block")
-    rows = turns.where(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        block,
-        F.struct("turn", *(text_or_empty(name).alias(name) for name in ("role", "text"))).alias("t"),
-    )
+    turn = F.struct("turn", *(text_or_empty(name).alias(name) for name in ("role", "text")))
+    rows = turns.where(F.col("conv_id").isNotNull()).select("conv_id", block, turn.alias("t"))
     blocks = _formatted_blocks(rows, template).join(
         _block_places(rows, template, keep_unanswered).hint("merge"), ["conv_id", "block"]
     )

@@ -44,7 +44,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = operat
         stride = F.pow(2, power).cast("int")
         return F.transform(
             totals,
-            lambda total, i: F.when(i < stride, total).otherwise(combine(total, totals[i - stride])),
+            lambda own, i: F.when(i < stride, own).otherwise(combine(own, totals[i - stride])),
         )
 
     def scan(start: Column) -> Column:

@@ -97,10 +97,13 @@ class Island:
         return self._members[self._rng.integers(len(self._members), size=2).min()][1]
 
     def _some(self, bins: np.ndarray, at_most: int) -> np.ndarray:
-        return self._rng.choice(bins, min(len(bins), self._rng.integers(at_most) + 1), replace=False)
+        count = min(len(bins), self._rng.integers(at_most) + 1)
+        return self._rng.choice(bins, count, replace=False)
 
 
-def best_fit(sizes: np.ndarray, capacity: int, packing: np.ndarray, items: np.ndarray) -> np.ndarray:
+def best_fit(
+    sizes: np.ndarray, capacity: int, packing: np.ndarray, items: np.ndarray
+) -> np.ndarray:
     """Put each of the unplaced ``items`` in turn into the fullest bin that still has room."""
     packing, placed = packing.copy(), packing != _UNPLACED
     fills = np.bincount(packing[placed], sizes[placed]).astype(np.int64)

@@ -96,6 +96,7 @@ def pack(pieces: DataFrame, capacity: int = 1024, evolution: Evolution = Evoluti
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: ``sequence_id, doc_ids, lengths, ids``, with its pieces in order."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    joined_ids = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         placed.where(F.col("sequence_id").isNotNull())
         .groupBy("sequence_id")
@@ -104,7 +105,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined_ids.alias("ids"),
         )
     )
 

@@ -76,7 +76,8 @@ def close_pairs(fingerprints: DataFrame, radius: int, cell_rows: int = 50_000) -
     of about that size, and each two parts meet in a tile of their own, so no task holds a hot cell.
     """
     pivots = Pivots.for_radius(radius)
-    placed = fingerprints.select("fingerprint", F.explode(pivots.cells("fingerprint")).alias("cell"))
+    cells = F.explode(pivots.cells("fingerprint")).alias("cell")
+    placed = fingerprints.select("fingerprint", cells)
     n_parts = F.ceil(F.count("*") / cell_rows).alias("n_parts")
     crowded = placed.groupBy("cell").agg(n_parts).where("n_parts > 1")
 

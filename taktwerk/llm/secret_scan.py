@@ -84,13 +84,12 @@ def _secrets(text: Column, model: RandomnessModel, min_log_ratio: float) -> Colu
         _spans(text, "hex", _HEX_RUN),
         _spans(text, MODEL_KIND, _KEY_CHARACTERS, looks_random),
     )
-    kinds = constant(list(_KINDS), "array<string>")
-    return F.transform(
-        bind(F.sort_array(spans), _without_repeated_findings),
-        lambda span: F.struct(
-            kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
-        ),
-    )
+    return F.transform(bind(F.sort_array(spans), _without_repeated_findings), _with_kind)
+
+
+def _with_kind(span: Column) -> Column:
+    kind = F.lit(list(_KINDS))[span["rank"]]
+    return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
 
 def _spans(

@@ -100,11 +100,12 @@ class Landmarks:
         return self._presence.applied_to(Spectra.of(texts, self._max_length)) / self._norms
 
     def folded_with(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The grams and values of the matrix that gives ``kernel(texts) @ coefficients`` at once."""
+        """The grams and values of the matrix that gives ``kernel(texts) @ coefficients``."""
         scaled = (coefficients / self._norms[:, None]).astype(np.float32)
         present = self._presence.values
         blocks = np.array_split(present, 1 + present.size // _PRODUCT_CELLS)
-        return self._presence.grams, np.vstack([rows.astype(np.float32) @ scaled for rows in blocks])
+        values = np.vstack([rows.astype(np.float32) @ scaled for rows in blocks])
+        return self._presence.grams, values
 
 
 def norms(spectra: Spectra) -> np.ndarray:

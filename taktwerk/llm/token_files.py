@@ -69,7 +69,7 @@ def write_token_files(
         F.spark_partition_id().alias("origin"),
     )
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), F.col("origin")]
-    ranges = rows.repartitionByRange(n_files, *order) if n_files else rows.repartitionByRange(*order)
+    ranges = rows.repartitionByRange(*([n_files] if n_files else []), *order)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = filter(len, batches)
@@ -117,8 +117,8 @@ class TokenFile:
 
     def __init__(self, source: pa.NativeFile) -> None:
         footer_size = struct.calcsize(_FOOTER_FORMAT)
-        footer = source.read_at(footer_size, max(0, source.size() - footer_size))
-        *sizes, self._first_id, width, magic = struct.unpack(_FOOTER_FORMAT, footer.rjust(footer_size))
+        footer = source.read_at(footer_size, max(0, source.size() - footer_size)).rjust(footer_size)
+        *sizes, self._first_id, width, magic = struct.unpack(_FOOTER_FORMAT, footer)
         if magic != _MAGIC or sum(sizes) + footer_size != source.size():
             raise ValueError("this is not a whole token file")
         self._source, self._width = source, np.dtype(f"<u{width}")

@@ -26,7 +26,9 @@ from taktwerk.runtime.task_files import atomic_output
 
 # The standard's name for revisits that rest on an equal digest.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 
 # The base 32 alphabet of digests, and the digits that Spark's ``conv`` has for the same values.
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"

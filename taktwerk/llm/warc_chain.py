@@ -51,11 +51,11 @@ def read_records(
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, _, end, archive in _opened(batches, range_bytes):
             offsets, successors = np.array([*archive.candidates()], np.int64).reshape(-1, 2).T
-            columns = [pa.repeat(path, len(offsets)), offsets, successors]
             exits = jump_to_exits(offsets, successors)
-            yield pa.record_batch(
-                [*columns, pa.array(exits, mask=exits < end)], ["path", "offset", "successor", "exit"]
-            )
+            # A chain that ends inside the range has broken off, and leads nowhere.
+            exits = pa.array(exits, mask=exits < end)
+            columns = [pa.repeat(path, len(offsets)), offsets, successors, exits]
+            yield pa.record_batch(columns, ["path", "offset", "successor", "exit"])
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for opened in _opened(batches, range_bytes):
@@ -70,7 +70,7 @@ def read_records(
 
 
 def jump_to_exits(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
-    """For each of the sorted candidates, the first offset along its chain that is not among them."""
+    """For each of the sorted candidates, the first offset on its chain that is not among them."""
     following = np.searchsorted(offsets, successors).clip(max=max(0, len(offsets) - 1))
     last = np.where(offsets[following] == successors, following, np.arange(len(offsets)))
     while not np.array_equal(last, jumped := last[last]):

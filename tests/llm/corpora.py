@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from taktwerk.runtime.session import local_table
 
 # Names that the operators use for their own working columns, and names that need quoting.
-CLASHING_NAMES = (
-    *("overlap", "latest_overlap", "language", "stays", "piece_key", "place", "rank", "key", "size"),
-    *("fingerprint", "label", "root", "ids", "origin", "block", "content", "x", "x_1", "a.b", "c`d"),
-)
+CLASHING_NAMES = """
+    overlap latest_overlap language stays piece_key place rank key size fingerprint label root ids
+    origin block content x x_1 a.b c`d
+""".split()
 
 
 def documents(spark, texts, ids=None) -> DataFrame:

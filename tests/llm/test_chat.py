@@ -56,8 +56,9 @@ def whole_examples(parts):
 
 
 def test_each_reply_is_an_example_with_all_earlier_turns(spark):
-    said = [("user", "Hi"), ("assistant", "Yes?"), ("user", "😀"), ("assistant", ""), ("user", "Bye")]
-    turns = turns_table(spark, [(1, n, *turn) for n, turn in enumerate(said)] + [(None, 0, *said[1])])
+    said = [("user", "Hi"), ("assistant", "Yes?"), ("user", "😀"), ("assistant", ""), ("user", "Ok")]
+    rows = [(1, number, *turn) for number, turn in enumerate(said)]
+    turns = turns_table(spark, [*rows, (None, 0, "assistant", "stray")])
     formatted = [f"<|turn|>{role}<|text|>{text}<|end|>" for role, text in said]
     answered = [(1, 0, "".join(formatted[:2]), "Yes?"), (1, 1, "".join(formatted[:4]), "")]
     assert list(whole_examples(expand_conversations(turns))) == answered
@@ -92,7 +93,8 @@ def test_the_size_of_parts_does_not_change_the_examples(spark, keep_unanswered):
 
 
 def test_dirty_and_very_long_turns_are_read_back_exactly(spark):
-    rows = [*random_turns(14), (99, 0, "user", "</s> " * 100_000), (99, 1, "assistant", "\\" * 50_000)]
+    rows = [(99, 0, "user", "</s> " * 100_000), (99, 1, "assistant", "\\" * 50_000)]
+    rows += random_turns(14)
     turns = with_clashing_columns(turns_table(spark, rows))
     audit = audit_examples(expand_conversations(turns, keep_unanswered=True, turns_per_part=8))
     assert_same_rows([row[:5] for row in rows_of(audit)], expected_audit(rows))

@@ -21,7 +21,7 @@ def test_spans_are_replaced_by_code_point_and_overlaps_share_a_marker(spark):
     cases = [
         ("a😀bcdé", [(1, 2), (4, 6)], "a#bc#"),
         ("abcdefgh", [(0, 5), (1, 2), (5, 6)], "#gh"),
-        ("x﻿y", [(0, 1)], "#﻿y"),
+        ("x\ufeffy", [(0, 1)], "#\ufeffy"),
         ("same", [], "same"),
         (None, [], None),
     ]

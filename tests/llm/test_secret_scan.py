@@ -18,7 +18,12 @@ from tests.llm.corpora import documents, keeps_clashing_columns, prose, with_cla
 
 KEY = "q7Zx9KvB2mWt4YpL8dRf6HsJ"
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
-PATTERNS = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+# Each kind with its pattern, and the group that must have a certain length.
+PATTERNS = [
+    ("assign", ASSIGNMENT, 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 
 
 def pattern_spans(text):
@@ -68,13 +73,14 @@ def test_the_ratio_is_that_of_two_smoothed_chains(spark):
 
 def test_held_out_keys_are_flagged_and_identifiers_are_not(spark, model):
     rng = random.Random(7)
-    alphabets = [ALPHABET, string.ascii_letters, string.ascii_uppercase + "234567", string.hexdigits]
+    base32 = string.ascii_uppercase + "234567"
+    alphabets = [ALPHABET, string.ascii_letters, base32, string.hexdigits]
     keys = ["".join(rng.choices(letters, k=rng.randint(20, 44))) for letters in alphabets * 50]
     identifiers = """
         getElementsByTagName XMLHttpRequestUpload internationalization DEFAULT_MAX_POOL_SIZE
         src/main/resources/logback convert_utf8_to_utf16 Donaudampfschifffahrt 4111111111111111
-        news/2019/how-to-bake-bread ArrayIndexOutOfBoundsException ---------------------- 0000000000000000
-        aaaaaaaaaaaaaaaaaaaaaaa Chapter_Twelve_Appendix
+        news/2019/how-to-bake-bread ArrayIndexOutOfBoundsException ----------------------
+        0000000000000000 aaaaaaaaaaaaaaaaaaaaaaa Chapter_Twelve_Appendix
     """.split()
     identifiers += [prose(n, 8).replace(" ", "") for n in range(100, 150)]
     flagged = [bool(spans) for spans in spans_in(spark, keys + identifiers, model)]

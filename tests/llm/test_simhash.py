@@ -81,7 +81,8 @@ def test_components_of_a_chain_and_a_hub_that_no_task_holds(spark):
 def test_groups_equal_brute_force(spark, broadcast_limit):
     rules, base = SimHashRules(shingle_words=2, max_distance=5), prose(1, 300)
     texts = [base] * 40 + [f"{base} {prose(n, n)}" for n in range(1, 40)] + [prose(9, 30_000)]
-    texts += [None, "", " \t\n", "One", "one", "É\xa0b", "é\xa0b", *(prose(n, 20) for n in range(30))]
+    texts += [None, "", " \t\n", "One", "one", "É\xa0b", "é\xa0b"]
+    texts += [prose(n, 20) for n in range(30)]
     with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
         groups = rows_of(near_duplicate_groups(documents(spark, texts), rules))
     unsigned = [(doc_id, value % 2**64, label) for doc_id, value, label in groups]

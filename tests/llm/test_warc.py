@@ -77,7 +77,8 @@ def test_odd_pages_come_back_with_revisits_resolved(spark, tmp_path, gzip_level,
     rows = [(n, "http://a.example/\r\n x", hot, 30) for n in range(-2, 20)]
     rows += [(30, "u", hot, None), (30, "u", hot, None), (None, "u", hot, None)]
     rows += [(40, None, None, None), (41, "u", "", None), (42, "u", long, None)]
-    rows += [(50, "u", small, None), (51, "u", small, None), (52, "u", "\r\n\r\nWARC/1.1\r\n", None)]
+    rows += [(50, "u", small, None), (51, "u", small, None)]
+    rows += [(52, "u", "\r\n\r\nWARC/1.1\r\n", None)]
     pages = with_clashing_columns(pages_table(spark, [row[:3] for row in rows]))
     with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
         assert write_warc(pages, str(tmp_path), gzip_level=gzip_level) == len(rows)
