@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taktwerk.operators.trim import SERIES_KEYS, Band, daily_bands
+from taktwerk.runtime.scratch import materialize
+
+_ROWS_FOR_A_MEDIAN = 3
 
 
 @dataclass(frozen=True)
@@ -14,12 +18,13 @@ class WarningRules:
     """When a slowdown is worth a warning.
 
     Attributes:
-        learning_days: A series' first days with data, which define what is normal for it.
-        recent_days: Its last days with data after those, which are compared with the normal.
+        learning_days: How many days with data it takes to know a series' best sustained level.
+        recent_days: Its last calendar days after those, which are compared with the normal.
         min_z: How many standard errors the recent mean must lie above the normal one.
         min_slowdown: The share by which it must, so that a long series is not flagged for a trifle.
         limit_slowdown: The share at which the motion is considered to be failing.
         horizon_days: How far ahead reaching that limit is warned of.
+        episode_days: How many earlier days beyond that limit make an episode worth telling of.
     """
 
     learning_days: int = 7
@@ -28,6 +33,7 @@ class WarningRules:
     min_slowdown: float = 0.03
     limit_slowdown: float = 0.25
     horizon_days: int = 30
+    episode_days: int = 3
 
 
 def early_warnings(
@@ -35,61 +41,58 @@ def early_warnings(
     rules: WarningRules = WarningRules(),
     band: Band = Band(),
     keys: Sequence[str] = SERIES_KEYS,
+    today: date | None = None,
 ) -> DataFrame:
-    """One row per series that keeps a value after trimming: its normal, its trend and a status.
+    """One row per series: its normal, its trend and a status, from all of its days.
 
-    A day is summed up by its median, which a stoppage that survives the trim cannot move, and
-    weighs as much as it has kept cycles. A weighted straight line through the recent days gives
-    ``current_ms`` on the last of them, ``slope_ms_per_day`` and ``days_to_limit``.
+    A day is summed up by its median, even if the trim keeps nothing of it, and weighs as much as it
+    has cycles. The normal is the mean of all earlier days that are no slower than the series' best
+    sustained level, so creeping wear does not become normal. A weighted straight line through the
+    days since the last of them gives ``current_ms``, ``slope_ms_per_day`` and ``days_to_limit``.
 
-    The status is ``learning`` while there are no recent days, and ``normal`` unless the slowdown
-    is both significant and large enough. Then it is ``alarm`` if the limit is reached, ``warning``
-    if the trend reaches it within the horizon, and otherwise ``watch``.
+    The status is the first that fits: ``learning`` without recent days; ``silent`` without a cycle
+    in the days before ``today``, by default the day on which most series end; for a significant
+    slowdown ``alarm`` at the limit, ``warning`` if the trend reaches it within the horizon, or else
+    ``watch``; ``recovered`` after an episode beyond the limit; and ``normal``.
     """
-    in_order = Window.partitionBy(*keys).orderBy("day")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    learning = f"day_no <= {rules.learning_days}"
-    recent = f"NOT {learning} AND day_no > n_days - {rules.recent_days}"
-    sums = (
-        daily_bands(series, band, keys)
-        .where("n_kept > 0")
-        .withColumns(
-            {
-                "day_no": F.row_number().over(in_order),
-                "n_days": F.count("*").over(whole),
-                "t": F.datediff("day", F.max("day").over(whole)).cast("double"),
-            }
-        )
-        .groupBy(*keys)
-        .agg(
-            F.expr("max(day) AS last_day"),
-            F.expr(f"sum(n_kept) FILTER (WHERE {learning}) AS n_normal"),
-            F.expr(f"sum(n_kept) FILTER (WHERE {recent}) AS n_recent"),
-            F.expr(f"{_mean('median', learning)} AS normal_ms"),
-            F.expr(f"sqrt(median(kept_variance) FILTER (WHERE {learning})) AS normal_sd_ms"),
-            F.expr(f"{_mean('median', recent)} AS recent_ms"),
-            F.expr(f"{_mean('t', recent)} AS t"),
-            F.expr(f"{_mean('t * t', recent)} AS tt"),
-            F.expr(f"{_mean('t * median', recent)} AS tv"),
-        )
+    days = materialize(daily_bands(series, band, keys))
+    if today is None:
+        last_days = days.groupBy(*keys).agg(F.max("day").alias("day"))
+        today = last_days.agg(F.mode("day", deterministic=True)).first()[0]
+
+    sums = _classified(days, rules, keys).groupBy(*keys).agg(
+        F.expr("max(day) AS last_day"),
+        F.expr("count(*) AS n_days"),
+        F.expr("count_if(is_failing) AS n_failing_days"),
+        F.expr("sum(n_rows) FILTER (WHERE is_normal) AS n_normal"),
+        F.expr("sum(n_rows) FILTER (WHERE is_recent) AS n_recent"),
+        F.expr(f"{_mean('level', 'is_normal')} AS normal_ms"),
+        F.expr("coalesce(sqrt(median(kept_variance) FILTER (WHERE is_normal)), 0) AS normal_sd_ms"),
+        F.expr(f"{_mean('level', 'is_recent')} AS recent_ms"),
+        F.expr(f"{_mean('t', 'in_trend')} AS t"),
+        F.expr(f"{_mean('level', 'in_trend')} AS v"),
+        F.expr(f"{_mean('t * t', 'in_trend')} AS tt"),
+        F.expr(f"{_mean('t * level', 'in_trend')} AS tv"),
     )
 
     # The standard error of a median is sqrt(pi / 2) times that of a mean.
     standard_error = "normal_sd_ms * sqrt(pi() / 2 * (1 / n_normal + 1 / n_recent))"
-    headroom = f"normal_ms + abs(normal_ms) * {rules.limit_slowdown} - current_ms"
+    headroom = f"{_above('normal_ms', rules.limit_slowdown)} - greatest(current_ms, recent_ms)"
     days_to_limit = f"""
         CASE WHEN NOT is_slower THEN NULL
              WHEN {headroom} <= 0 THEN 0
              WHEN slope_ms_per_day > 0 THEN ({headroom}) / slope_ms_per_day END"""
     status = f"""
         CASE WHEN recent_ms IS NULL THEN 'learning'
-             WHEN NOT is_slower THEN 'normal'
+             WHEN days_silent >= {rules.recent_days} THEN 'silent'
              WHEN days_to_limit = 0 THEN 'alarm'
              WHEN days_to_limit <= {rules.horizon_days} THEN 'warning'
-             ELSE 'watch' END"""
+             WHEN is_slower THEN 'watch'
+             WHEN n_failing_days >= {rules.episode_days} THEN 'recovered'
+             ELSE 'normal' END"""
     steps = {
-        "slope_ms_per_day": "try_divide(tv - t * recent_ms, tt - t * t)",
-        "current_ms": "recent_ms - t * coalesce(slope_ms_per_day, 0)",
+        "slope_ms_per_day": "try_divide(tv - t * v, tt - t * t)",
+        "current_ms": "v - t * coalesce(slope_ms_per_day, 0)",
         "slowdown": "try_divide(recent_ms - normal_ms, abs(normal_ms))",
         "z_score": f"try_divide(recent_ms - normal_ms, {standard_error})",
         "is_slower": f"""recent_ms - normal_ms > greatest(
@@ -97,11 +100,46 @@ def early_warnings(
         "days_to_limit": days_to_limit,
         "status": status,
     }
+    sums = sums.withColumn("days_silent", F.datediff(F.lit(today).cast("date"), "last_day"))
     for name, formula in steps.items():
         sums = sums.withColumn(name, F.expr(formula))
-    figures = ("last_day", "normal_ms", "normal_sd_ms", "recent_ms", *steps)
-    return sums.select(*keys, *figures).drop("is_slower")
+    figures = ("last_day", "n_days", "n_failing_days", "normal_ms", "normal_sd_ms", "recent_ms")
+    return sums.select(*keys, *figures, *steps).drop("is_slower")
+
+
+def _classified(days: DataFrame, rules: WarningRules, keys: Sequence[str]) -> DataFrame:
+    """Give each day its ``level``, its age ``t`` from 0 downwards, and its roles."""
+    in_order = Window.partitionBy(*keys).orderBy("day")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stretch = in_order.rowsBetween(1 - rules.learning_days, 0)
+    is_full = f"n_rows >= {_ROWS_FOR_A_MEDIAN}"
+    # The median of one or two cycles may be a stoppage, so it is held near the usual level.
+    held = f"least(greatest(median, {_above('usual', -1)}), {_above('usual', 1)})"
+    ends_stretch = f"NOT is_recent AND (day_no >= {rules.learning_days} OR t = 0)"
+    noise = "2 * sqrt(pi() / 2 * coalesce(kept_variance, 0) / n_rows)"
+    tolerance = f"least({noise}, {rules.min_slowdown} * abs(best))"
+    steps = {
+        "day_no": F.row_number().over(in_order),
+        "t": F.datediff("day", F.max("day").over(whole)).cast("double"),
+        "usual": F.percentile("median", 0.5).over(whole),
+        "level": F.expr(f"if({is_full}, median, {held})"),
+        "is_recent": F.expr(f"day_no > {rules.learning_days} AND t > -{rules.recent_days}"),
+        "sustained": F.expr("sum(n_rows * level)").over(stretch) / F.sum("n_rows").over(stretch),
+        "best": F.expr(f"min(if({ends_stretch}, sustained, NULL))").over(whole),
+        "is_normal": F.expr(
+            f"NOT is_recent AND level <= {_above('best', rules.min_slowdown / 2)} + {tolerance}"
+        ),
+        "is_failing": F.expr(f"{is_full} AND level > {_above('best', rules.limit_slowdown)}"),
+        "in_trend": F.col("t") > F.expr("max(if(is_normal, t, NULL))").over(whole),
+    }
+    for name, value in steps.items():
+        days = days.withColumn(name, value)
+    return days
+
+
+def _above(level: str, share: float) -> str:
+    return f"({level} + {share} * abs({level}))"
 
 
 def _mean(value: str, days: str) -> str:
-    return f"sum(n_kept * {value}) FILTER (WHERE {days}) / sum(n_kept) FILTER (WHERE {days})"
+    return f"sum(n_rows * {value}) FILTER (WHERE {days}) / sum(n_rows) FILTER (WHERE {days})"
