@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 _ALPHABET = 26
 _MAX_LETTERS = 9
+_FIRST_SURROGATE = 0xD800
 
 
 def code_levels(code: Column) -> dict[str, Column]:
@@ -20,14 +21,14 @@ def doubled_label(page_no: str) -> Column:
     """A to Z, then AA for pages 27 to 52, BB for 53 to 78, and so on through Unicode.
 
     Existing consumers of the master lists expect these labels, although they repeat. They run out
-    of characters after some 1.4 million pages; :func:`spreadsheet_label` does not.
+    of characters after some 1.4 million pages, which is an error.
     """
     code_point = f"{ord('A') - 1} + ({page_no} - 1) div {_ALPHABET}"
     # ``char`` wraps around at 256, so the character is decoded from its code point instead.
     letter = f"decode(unhex(lpad(hex({code_point}), 8, '0')), 'UTF-32')"
-    return F.expr(
-        f"if({page_no} <= {_ALPHABET}, char({ord('A') - 1} + {page_no}), repeat({letter}, 2))"
-    )
+    label = f"if({page_no} <= {_ALPHABET}, char({ord('A') - 1} + {page_no}), repeat({letter}, 2))"
+    refusal = F.raise_error("there are too many pages for doubled labels; use style='spreadsheet'")
+    return F.when(F.expr(code_point) >= _FIRST_SURROGATE, refusal).otherwise(F.expr(label))
 
 
 def spreadsheet_label(page_no: str) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktwerk.functions.names import quoted
@@ -26,8 +26,7 @@ class LookupTable:
     def __init__(self, table: DataFrame, on: Sequence[str]) -> None:
         self.rows = materialize(table)
         self._on = list(on)
-        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        self._fits = _size_in_memory(self.rows) <= int(limit)
+        self._fits = fits_broadcast(table.sparkSession, _size_in_memory(self.rows))
 
     def join_to(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """A ``left`` or ``inner`` join, on columns of equal name and type."""
@@ -47,6 +46,11 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
     return LookupTable(table, on).join_to(facts, how)
 
 
+def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether a table of this measured size may be sent to every executor."""
+    return n_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def _size_in_memory(table: DataFrame) -> int:
     """Bytes of a table of plain columns: a slot for every cell, and the text on top."""
     texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]

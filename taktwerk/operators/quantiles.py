@@ -2,7 +2,8 @@
 
 Spark's ``percentile`` holds a group's values in one task's memory. Here equal values are counted
 before the shuffle, and the counts are accumulated in slices of the value range. For integers such
-as milliseconds, a slice has at most a million rows however large its group is.
+as milliseconds, a slice has at most a million rows however large its group is. Other numbers
+may crowd into any stretch, so their slices are the ranges of a distributed sort.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,8 +11,9 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from taktwerk.operators.ranking import running_total
+from taktwerk.operators.ranking import in_sorted_ranges, running_total
 
 _VALUES_PER_SLICE = 2**20
 _MAX_DECIMALS = 9
@@ -46,6 +48,8 @@ def exact_quantiles(
         interpolated.append(f"double({name}_floor + ({step})) AS {name}")
 
     slice_of = F.expr(f"floor(value / {_VALUES_PER_SLICE})")
+    if not isinstance(counts.schema["value"].dataType, IntegralType):
+        counts, slice_of = in_sorted_ranges(counts, [*keys, "value"]), F.col("_range")
     return (
         running_total(counts, keys, slice_of, ["value"], weight="n")
         .groupBy(*keys)

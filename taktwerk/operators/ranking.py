@@ -1,6 +1,6 @@
 """Row numbers, running totals and order statistics that never pass through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -81,9 +81,27 @@ def running_total(
     )
 
 
-def nth_smallest(df: DataFrame, order_by: Sequence[str], n: int) -> Row | None:
+def with_earlier_max(
+    ranged: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Add to rows from :func:`in_sorted_ranges` the largest value of their group's earlier rows."""
+    return _with_extreme(ranged, keys, order_by, value, name, F.max, F.asc)
+
+
+def with_later_min(
+    ranged: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Add to rows from :func:`in_sorted_ranges` the smallest value of their group's later rows."""
+    return _with_extreme(ranged, keys, order_by, value, name, F.min, F.desc)
+
+
+def nth_smallest(
+    df: DataFrame, order_by: Sequence[str], n: int | Callable[[int], int]
+) -> Row | None:
     """The ``order_by`` values of the n-th row, counted from 1; None if there is no such row.
 
+    ``n`` may be a function of the number of rows, which saves counting them beforehand.
+
     The first column must be an integer that is never null and rarely repeated. Each pass counts
     the rows in about a thousand stretches of its remaining range and keeps the one that holds the
     n-th row, so no rows are shuffled and a trillion rows take three or four passes.
@@ -91,6 +109,7 @@ def nth_smallest(df: DataFrame, order_by: Sequence[str], n: int) -> Row | None:
     df = df.select(*map(quoted, order_by))
     key = F.col(quoted(order_by[0])).cast("bigint")
     low, high, n_rows = df.agg(F.min(key), F.max(key), F.count("*")).first()
+    n = n(n_rows) if callable(n) else n
     if not 1 <= n <= n_rows:
         return None
     while n_rows > _SORTABLE_ROWS and low < high:
@@ -102,3 +121,33 @@ def nth_smallest(df: DataFrame, order_by: Sequence[str], n: int) -> Row | None:
                 break
             n -= n_rows
     return df.where(key.between(low, high)).orderBy(*map(quoted, order_by)).offset(n - 1).first()
+
+
+def _with_extreme(
+    ranged: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    value: Column,
+    name: str,
+    extreme: Callable[[Column], Column],
+    direction: Callable[[str], Column],
+) -> DataFrame:
+    """Let one row per range carry in the extreme of the ranges before it, ahead of its own rows."""
+
+    def before(partition: Sequence[str], *order: Column):
+        in_order = Window.partitionBy(*partition).orderBy(*order)
+        return extreme(F.col("_value")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+    ranges = [*keys, "_range"]
+    rows = ranged.withColumns({"_value": value, "_is_own": F.lit(True)})
+    carried = (
+        rows.groupBy(ranges)
+        .agg(extreme(F.col("_value")).alias("_value"))
+        .withColumns({"_value": before(keys, direction("_range")), "_is_own": F.lit(False)})
+    )
+    return (
+        rows.unionByName(carried, allowMissingColumns=True)
+        .withColumn(name, before(ranges, F.asc("_is_own"), *map(direction, order_by)))
+        .where("_is_own")
+        .drop("_value", "_is_own")
+    )

@@ -95,18 +95,18 @@ class Timeline:
     def fitted_to(self, samples: DataFrame) -> "Timeline":
         """This timeline with the cheapest slicing that keeps every window short.
 
-        It counts the samples now: by machine and, only if one is very large, by slice.
+        It counts the samples by slice now, in one pass.
         """
-        placed = samples.where(self._is_placed())
-        longest = _largest(placed.groupBy(*self.keys).count())
+        placed = self._by_clock(samples.where(self._is_placed()))
+        slices = placed.groupBy("slice", *self.keys, *self.delivery).count()
+        machines = slices.groupBy(*self.keys).agg(
+            F.expr("sum(count) AS n_rows"), F.expr("greatest(max(count), count(*)) AS n_window")
+        )
+        longest, widest = (n or 0 for n in machines.agg(F.max("n_rows"), F.max("n_window")).first())
         if longest <= self.slice_rows:
             return replace(self, slicing=Slicing.WHOLE)
-        if longest > self.max_window_rows:
-            slices = self._by_clock(placed).groupBy("slice", *self.keys, *self.delivery).count()
-            windows = slices.groupBy(*self.keys).agg(F.expr("greatest(max(count), count(*))"))
-            if _largest(windows) > self.max_window_rows:
-                return replace(self, slicing=Slicing.BALANCED)
-        return replace(self, slicing=Slicing.FIXED)
+        is_crowded = widest > self.max_window_rows
+        return replace(self, slicing=Slicing.BALANCED if is_crowded else Slicing.FIXED)
 
     def slice_samples(self, samples: DataFrame) -> DataFrame:
         """The samples that have a time, with their ``slice``. Copies never lie in two slices."""
@@ -150,12 +150,6 @@ class Timeline:
         return rows.withColumn("slice", F.coalesce(bucket, plant_time("1970-01-01")))
 
 
-def _largest(counts: DataFrame) -> int:
-    """The largest value in the last column; 0 if there are no rows."""
-    top = counts.orderBy(counts[-1].desc()).first()
-    return top[-1] if top else 0
-
-
 def _distinct(*names: str) -> tuple[str, ...]:
     return tuple(dict.fromkeys(names))
 

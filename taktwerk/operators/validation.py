@@ -133,12 +133,14 @@ def screen_pairs(rows: DataFrame, columns: Sequence[str], is_training: Column) -
     types = dict(rows.dtypes)
     cells = ", ".join(number_in(name, types[name]) for name in columns)
     numbers = F.expr(f"cast(array({cells}) AS array<double>) AS numbers")
+    later_numbers = "slice(numbers, x_no + 2, size(numbers))"
     unordered = (
         rows.select(numbers, _role(is_training))
         .selectExpr("*", "posexplode_outer(numbers) AS (x_no, x)")
-        .selectExpr("is_training", "x_no", "x", "posexplode_outer(numbers) AS (y_no, y)")
-        .where("x_no < y_no AND x IS NOT NULL AND y IS NOT NULL")
-        .groupBy("x_no", "y_no", "x", "y")
+        .where("x IS NOT NULL")
+        .selectExpr("is_training", "x_no", "x", f"posexplode_outer({later_numbers}) AS (gap, y)")
+        .where("y IS NOT NULL")
+        .groupBy("x_no", F.expr("x_no + 1 + gap AS y_no"), "x", "y")
         .agg(*_role_counts())
     )
     both_ways = "stack(2, x_no, y_no, x, y, y_no, x_no, y, x) AS (x_no, y_no, x, y)"

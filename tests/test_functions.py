@@ -1,6 +1,7 @@
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from taktwerk.functions.codes import code_levels, doubled_label, spreadsheet_label
@@ -124,6 +125,12 @@ def test_page_labels(spark):
     check(spark, "bigint", [doubled_label("v"), spreadsheet_label("v")], cases)
 
 
+def test_a_page_beyond_the_last_doubled_label_is_an_error(spark):
+    assert spark.range(1).select(doubled_label("1436032 + id")).first()[0] == "\ud7ff" * 2
+    with pytest.raises(PySparkException, match="style='spreadsheet'"):
+        spark.range(1).select(doubled_label("1436033 + id")).collect()
+
+
 def test_header_parts(spark):
     cases = {
         "a_b_c_d - press_reading|torque - value": ("press", "reading", "torque"),
