@@ -1,41 +1,48 @@
 """The sheet that says which signal starts and which signal ends each motion."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taktwerk.functions.literals import array_literal
 from taktwerk.functions.names import require_columns
+from taktwerk.operators.lookup import fits_broadcast, lookup
 from taktwerk.runtime.session import local_table
 
 START, END = "X", "Y"
-MAX_SHEET_ROWS = 100_000
+
+_INCOMPLETE = "the pair map has a row without name, x or y"
+_ROLE_BYTES = 64
 
 
 @dataclass(frozen=True)
 class PairMap:
     """Rows of ``(name, x, y)``: rises of signal ``x`` start the motion and rises of ``y`` end it.
 
-    Every row counts, so a repeated row doubles the motion's events. The sheet is hand-kept
-    configuration that decides which columns are read, which is why it is held in memory.
+    Every row counts, so a repeated row doubles the motion's events. Give a few rows directly, or
+    a table of any size to :meth:`from_frame`.
     """
 
-    rows: tuple[tuple[str, str, str], ...]
+    rows: tuple[tuple[str, str, str], ...] = ()
 
     def __post_init__(self) -> None:
-        if len(self.rows) > MAX_SHEET_ROWS:
-            raise ValueError(f"a pair map may have at most {MAX_SHEET_ROWS} rows")
-        incomplete = [row for row in self.rows if None in row]
-        if incomplete:
-            raise ValueError(f"the pair map has a row without name, x or y: {incomplete[0]}")
-
-    @classmethod
-    def from_frame(cls, sheet: DataFrame) -> "PairMap":
-        """Load the sheet. Raises ``ValueError`` unless it has the columns name, x and y."""
+        if any(None in row for row in self.rows):
+            raise ValueError(_INCOMPLETE)
+
+    @staticmethod
+    def from_frame(sheet: DataFrame) -> "PairMap":
+        """Check and measure a sheet. Only its distinct signals, which name columns, are fetched."""
         require_columns(sheet, ("name", "x", "y"), "the pair map")
-        cells = sheet.selectExpr("string(name)", "string(x)", "string(y)")
-        return cls(tuple(tuple(row) for row in cells.take(MAX_SHEET_ROWS + 1)))
+        roles = _stacked(sheet)
+        n_bytes = f"sum({_ROLE_BYTES}L + octet_length(name) + octet_length(signal)) AS n_bytes"
+        incomplete = "bool_or(name IS NULL OR signal IS NULL) AS incomplete"
+        signals = roles.groupBy("signal").agg(F.expr(n_bytes), F.expr(incomplete)).collect()
+        if any(row.incomplete for row in signals):
+            raise ValueError(_INCOMPLETE)
+        names = tuple(row.signal for row in signals)
+        return _TableMap(table=roles, names=names, n_bytes=sum(row.n_bytes for row in signals))
 
     @property
     def signals(self) -> list[str]:
@@ -48,12 +55,46 @@ class PairMap:
 
     def roles(self, spark: SparkSession) -> DataFrame:
         """Both sides stacked as ``(name, signal, io)``, repeats kept."""
-        starts = [(name, x, START) for name, x, _ in self.rows]
-        ends = [(name, y, END) for name, _, y in self.rows]
-        return local_table(spark, starts + ends, "name string, signal string, io string")
+        return _stacked(local_table(spark, self.rows, "name string, x string, y string"))
+
+    def size_in_memory(self) -> int:
+        """About how many bytes :meth:`roles` takes."""
+        return sum(2 * (_ROLE_BYTES + len("".join(row).encode())) for row in self.rows)
+
+
+@dataclass(frozen=True, kw_only=True)
+class _TableMap(PairMap):
+    """A pair map whose rows stay in their table."""
+
+    table: DataFrame
+    names: tuple[str, ...]
+    n_bytes: int
+
+    @property
+    def signals(self) -> list[str]:
+        return sorted(self.names)
+
+    def with_signals_renamed(self, rename: Callable[[str], str]) -> PairMap:
+        names = tuple(map(rename, self.names))
+        renamed = F.map_from_arrays(array_literal(self.names), array_literal(names))
+        table = self.table.withColumn("signal", renamed[F.col("signal")])
+        return replace(self, table=table, names=names)
+
+    def roles(self, spark: SparkSession) -> DataFrame:
+        return self.table
+
+    def size_in_memory(self) -> int:
+        return self.n_bytes
 
 
 def edges_to_events(edges: DataFrame, pair_map: PairMap) -> DataFrame:
     """Replace each rise by one event ``(name, io)`` per role that its signal has in the map."""
     roles = pair_map.roles(edges.sparkSession)
-    return edges.join(F.broadcast(roles), "signal").drop("signal")
+    if fits_broadcast(edges.sparkSession, pair_map.size_in_memory()):
+        return edges.join(F.broadcast(roles), "signal").drop("signal")
+    return lookup(edges, roles, ["signal"], "inner").drop("signal")
+
+
+def _stacked(sheet: DataFrame) -> DataFrame:
+    both_sides = f"stack(2, string(x), '{START}', string(y), '{END}') AS (signal, io)"
+    return sheet.selectExpr("string(name) AS name", both_sides)
