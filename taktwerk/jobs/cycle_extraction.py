@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from taktwerk.jobs.file_intake import FileGuards, Intake, pending_files, read_ledger, take_files
-from taktwerk.jobs.signal_loads import OPEN_STARTS, load_cycle_state, save_cycle_state
+from taktwerk.jobs.signal_loads import load_cycle_state, save_cycle_state
 from taktwerk.operators.cycles import BY_START_TIME, CycleRules, reconcile_cycles
 from taktwerk.operators.pair_map import PairMap
 from taktwerk.operators.resume import resume_cycles
@@ -39,6 +39,7 @@ class CycleJob:
         source: The logger folder. Its encoding is also that of the outputs.
         output_dir: Where pairs are appended, as ``machine_id=<id>/series=<name>/*.csv``.
         state_dir: Where levels, open starts and the ledger are kept, on the same file system.
+            Its CSV ``rejected_files`` lists every file that the latest run rejected.
         rules: Pairing policy, debouncing, duration bounds and what is carried between runs.
         guards: Which files are too old or still being written.
         hold_missing_signals: Accept a file that lacks a mapped signal and hold that signal's
@@ -86,7 +87,7 @@ class CycleJob:
         )
         write_pairs = partial(write_series, pairs, layout=PAIRS, encoding=self.source.encoding)
         update.add_output(self.output_dir, write_pairs)
-        save_cycle_state(update, state)
+        save_cycle_state(store, update, state)
         intake.record(update, run_no)
 
 
@@ -121,6 +122,7 @@ def run_cycle_job(
     manifest = pending_files(store, job.source, job.guards, earlier_listing)
     run_no = None
     with job.take(manifest, pair_map) as intake:
+        intake.report_rejections(store)
         on_progress(FILES_READ)
         if intake.n_accepted or not store.version:
             run_no, update = store.next_run_no, store.begin()
@@ -130,7 +132,8 @@ def run_cycle_job(
             update.commit()
             on_progress(COMMITTED)
     if job.open_starts_dir:
-        write_open_starts(store.read(OPEN_STARTS), job.open_starts_dir, job.source.encoding)
+        starts = load_cycle_state(store).open_starts
+        write_open_starts(starts, job.open_starts_dir, job.source.encoding)
     return RunResult(run_no, intake.n_accepted, intake.n_rejected, intake.report)
 
 
@@ -147,6 +150,6 @@ def reconcile(spark: SparkSession, job: CycleJob) -> DataFrame:
     store = StateStore(spark, job.state_dir)
     if not store.version:
         raise FileNotFoundError(f"no run is recorded in {job.state_dir}")
-    motions = reconcile_cycles(stored_pairs(spark, job), store.read(OPEN_STARTS))
+    motions = reconcile_cycles(stored_pairs(spark, job), load_cycle_state(store).open_starts)
     files = read_ledger(store).groupBy("machine_id").count().withColumnRenamed("count", "n_files")
     return motions.join(files, "machine_id")

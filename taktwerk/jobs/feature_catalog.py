@@ -1,5 +1,6 @@
 """Jobs on the wide measurement export: profiling it into a catalog, and loading it as a table."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,12 @@ from taktwerk.functions.names import require_columns
 from taktwerk.operators.catalog import CATALOG_COLUMNS, WITHOUT_SIGNAL, feature_catalog
 from taktwerk.operators.profiling import long_readings
 from taktwerk.operators.sampling import head_sample
-from taktwerk.runtime.scratch import materialize, save_table, temporary_folder
+from taktwerk.runtime.scratch import materialize, save_table
 from taktwerk.sources.csv_files import read_csv, write_csv
 from taktwerk.sources.measurement_csv import ROW_NUMBER, MeasurementExport
 
+log = logging.getLogger(__name__)
+
 # Shift-JIS as Windows extends it, so that circled digits and the like survive.
 CATALOG_ENCODING = "cp932"
 DEFAULT_ROW_LIMIT = 100_000
@@ -29,13 +32,12 @@ def build_catalog(
 
     Columns are typed on the export's first ``row_limit`` rows, or on all if that is None.
     """
-    rows = export.rows
-    if row_limit is not None:
-        rows = head_sample(rows, ROW_NUMBER, row_limit, materialize(rows.select(ROW_NUMBER)))
-    with temporary_folder(rows.sparkSession, "export") as scratch:
-        rows = save_table(rows, scratch)
-        catalog = feature_catalog(rows, export.headers, process_steps, ROW_NUMBER, exclude=exclude)
-        return write_catalog(catalog.select(*CATALOG_COLUMNS), output_dir)
+    everything = export.parsed().rows
+    rows = head_sample(everything, ROW_NUMBER, row_limit)
+    if rows is not everything:
+        log.warning("columns are typed on the first %d rows only", row_limit)
+    catalog = feature_catalog(rows, export.headers, process_steps, ROW_NUMBER, exclude=exclude)
+    return write_catalog(catalog.select(*CATALOG_COLUMNS), output_dir)
 
 
 def write_catalog(catalog: DataFrame, output_dir: str, keys: Sequence[str] = ()) -> DataFrame:

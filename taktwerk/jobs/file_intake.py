@@ -1,6 +1,7 @@
 """Taking logger files into a run: choosing, parsing and checking them, and keeping the ledger."""
 
 import logging
+import posixpath
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,19 +12,27 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taktwerk.operators.file_choice import FILE_KEY, PENDING, file_statuses
+from taktwerk.operators.file_choice import PENDING, file_statuses
 from taktwerk.operators.pair_map import PairMap
-from taktwerk.runtime.scratch import materialize, save_table, temporary_folder
+from taktwerk.runtime.scratch import materialize, temporary_folder
 from taktwerk.runtime.session import local_table
+from taktwerk.sources.csv_files import write_csv
 from taktwerk.sources.logger_folder import LoggerFolder, list_files
-from taktwerk.sources.logger_lines import IS_ACCEPTED, audit_files, read_lines, sample_table
+from taktwerk.sources.logger_lines import (
+    IS_ACCEPTED,
+    audit_files,
+    read_lines,
+    sample_table,
+    save_lines,
+)
 from taktwerk.sources.state import StateStore, Update
 
 log = logging.getLogger(__name__)
 
 LEDGER, FILE_REPORTS = "ledger", "file_reports"
+REJECTED_FILES = "rejected_files"
 
-_REJECTIONS_LOGGED = 10
+_REJECTION = ("rel_path", "machine_id", "status", "missing")
 
 
 @dataclass(frozen=True)
@@ -51,12 +60,27 @@ class Intake:
     report: DataFrame
     n_accepted: int
     n_rejected: int
+    rejections_digest: str
 
     def record(self, update: Update, run_no: int) -> None:
-        """Enter the accepted files in the ledger, and keep the report on all files."""
-        numbered = self.report.withColumn("run_no", F.lit(run_no))
-        update.append(LEDGER, numbered.where(IS_ACCEPTED).select(*FILE_KEY, "run_no"))
-        update.append(FILE_REPORTS, numbered)
+        """Enter the accepted files in the ledger, and keep the report on them."""
+        accepted = self.report.where(IS_ACCEPTED).withColumn("run_no", F.lit(run_no))
+        update.append(LEDGER, accepted.select("rel_path", "machine_id", "run_no"))
+        update.append(FILE_REPORTS, accepted)
+
+    def report_rejections(self, store: StateStore) -> None:
+        """Keep the CSV ``rejected_files`` beside the state listing all that this run rejected.
+
+        It needs no commit, so a run that accepts nothing reports too. An equal list is left alone.
+        """
+        folder = store.path(REJECTED_FILES)
+        marker = posixpath.join(folder, f"_DIGEST-{self.rejections_digest}")
+        if (self.n_rejected or store.files.exists(folder)) and not store.files.exists(marker):
+            rejected = self.report.where(f"NOT {IS_ACCEPTED}").select(*_REJECTION)
+            write_csv(rejected.hint("rebalance"), folder)
+            store.files.write_bytes(marker, b"")
+        if self.n_rejected:
+            log.warning("rejected %d file(s), which are listed in %s", self.n_rejected, folder)
 
 
 def read_ledger(store: StateStore) -> DataFrame:
@@ -74,8 +98,8 @@ def inspect_folder(
 ) -> DataFrame:
     """List the folder and give every file its status under the guards.
 
-    The write guard compares with ``earlier_listing`` (``machine_id, rel_path, size_bytes``) if one
-    is at hand. Otherwise it lists the folder twice, with one pause for all files.
+    The write guard compares with ``earlier_listing`` (``rel_path, size_bytes``) if one is at hand.
+    Otherwise it lists the folder twice, with one pause for all files.
     """
     if not guards.write_guard:
         earlier_listing = None
@@ -105,30 +129,22 @@ def take_files(
     """Parse the manifest's files into a temporary table, and report what is wrong with them.
 
     Each file is read once, so samples, report and ledger agree even if it changes during the run.
+    A rejected file is only read to its header, and the report counts no lines for it.
     """
-    parsed = read_lines(manifest, folder, signals, required)
+    parsed = read_lines(manifest, folder, signals, required, skip_rejected=True)
     with temporary_folder(manifest.sparkSession, "lines") as scratch:
-        lines = save_table(parsed, scratch)
+        lines = save_lines(parsed, scratch)
         report = materialize(audit_files(lines))
-        n_accepted, n_rejected, n_dropped = report.selectExpr(
+        n_accepted, n_rejected, n_dropped, digest = report.selectExpr(
             f"count_if({IS_ACCEPTED})",
             f"count_if(NOT {IS_ACCEPTED})",
-            f"coalesce(sum(n_bad_times) FILTER (WHERE {IS_ACCEPTED}), 0)",
+            "coalesce(sum(n_bad_times), 0)",
+            f"hex(bit_xor(if({IS_ACCEPTED}, 0, xxhash64({', '.join(_REJECTION)}))))",
         ).first()
         log.info("%s: %d file(s) accepted, %d rejected", folder.root, n_accepted, n_rejected)
         if n_dropped:
             log.warning("dropped %d line(s) without a readable time", n_dropped)
-        if n_rejected:
-            _log_some_rejections(report)
-        yield Intake(lines, report, n_accepted, n_rejected)
-
-
-def _log_some_rejections(report: DataFrame) -> None:
-    """Name a few rejected files for whoever reads the log. The report has them all."""
-    reason = "concat_ws(' ', status, missing)"
-    rejected = report.where(f"NOT {IS_ACCEPTED}").selectExpr("rel_path", "machine_id", reason)
-    for file in rejected.take(_REJECTIONS_LOGGED):
-        log.warning("rejected %s of machine %d: %s", *file)
+        yield Intake(lines, report, n_accepted, n_rejected, digest or "0")
 
 
 def ingest_files(
@@ -153,6 +169,7 @@ def ingest_files(
     signals = (signals or pair_map.signals) if samples_dir else ()
     manifest = pending_files(store, folder, guards, earlier_listing)
     with take_files(manifest, folder, signals, pair_map.signals) as intake:
+        intake.report_rejections(store)
         if intake.n_accepted or not store.version:
             update = store.begin()
             intake.record(update, store.next_run_no)

@@ -12,9 +12,15 @@ from taktwerk.operators.edges import rising_edges
 from taktwerk.operators.file_choice import PENDING, order_files
 from taktwerk.operators.pair_map import PairMap
 from taktwerk.operators.timeline import BY_FILE
-from taktwerk.runtime.scratch import materialize, save_table, temporary_folder
+from taktwerk.runtime.scratch import materialize, temporary_folder
 from taktwerk.sources.logger_folder import LoggerFolder, list_files
-from taktwerk.sources.logger_lines import accepted_lines, audit_files, level_column, read_lines
+from taktwerk.sources.logger_lines import (
+    accepted_lines,
+    audit_files,
+    level_column,
+    read_lines,
+    save_lines,
+)
 
 
 def plan_next_run(
@@ -25,7 +31,7 @@ def plan_next_run(
     earlier_listing: DataFrame | None = None,
 ) -> DataFrame:
     """Every file with its status and, if it is pending, its place in its machine's queue."""
-    files = inspect_folder(spark, folder, ledger, guards, earlier_listing).drop("path")
+    files = inspect_folder(spark, folder, ledger, guards, earlier_listing)
     is_pending = F.col("status") == PENDING
     queued = order_files(files.where(is_pending))
     return queued.unionByName(files.where(~is_pending), allowMissingColumns=True)
@@ -39,12 +45,12 @@ def audit_folder(spark: SparkSession, folder: LoggerFolder, pair_map: PairMap) -
 
 def edges_in_folder(spark: SparkSession, folder: LoggerFolder, signals: Sequence[str]) -> DataFrame:
     """The rises in all files that have times. A signal that a file lacks holds its level."""
-    lines = read_lines(list_files(spark, folder), folder, signals, required=())
+    lines = read_lines(list_files(spark, folder), folder, signals, (), skip_rejected=True)
     by_named_file = replace(BY_FILE, delivery=("file_no", "rel_path"))
     columns = [level_column(signal) for signal in signals]
     signal_of = F.map_from_arrays(array_literal(columns), array_literal(signals))
     with temporary_folder(spark, "lines") as scratch:
-        samples = accepted_lines(save_table(lines, scratch))
-        rises = rising_edges(samples, columns, by_named_file, absent="absent")
+        samples = accepted_lines(save_lines(lines, scratch))
+        rises = rising_edges(samples, columns, by_named_file.fitted_to(samples), absent="absent")
         named = rises.withColumn("signal", signal_of[F.col("signal")])
         return materialize(named.select("rel_path", "line_no", "signal", "machine_id", "ts"))

@@ -5,28 +5,51 @@ retry a load freely.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from taktwerk.operators.cycles import CycleRules
 from taktwerk.operators.edges import last_samples, normalize_signals
 from taktwerk.operators.pair_map import PairMap
-from taktwerk.operators.resume import CycleState, resume_cycles
+from taktwerk.operators.resume import CycleState, NextState, resume_cycles
 from taktwerk.operators.timeline import BY_TIME, Timeline
+from taktwerk.operators.transforms import upsert
 from taktwerk.sources.state import StateStore, Update
 
 SNAPSHOT, LAST_SAMPLES, OPEN_STARTS = "snapshot", "last_samples", "open_starts"
+START_LOG, REMATCHED, WAITING_ENDS = "start_log", "rematched", "waiting_ends"
 
 
 def load_cycle_state(store: StateStore) -> CycleState:
-    """The levels and open starts that the last run saved."""
-    return CycleState(store.read(LAST_SAMPLES), store.read(OPEN_STARTS))
+    """The levels, open starts and waiting ends that the runs so far have left."""
+    logged = store.read(START_LOG)
+    starts = None if logged is None else _not_void(store, logged).drop("saved_in")
+    return CycleState(store.read(LAST_SAMPLES), starts, store.read(WAITING_ENDS))
 
 
-def save_cycle_state(update: Update, state: CycleState) -> None:
-    """Save levels and open starts for the next run."""
+def save_cycle_state(store: StateStore, update: Update, state: NextState) -> None:
+    """Save a run's state. Of the open starts, only those that it added or matched are written.
+
+    They are appended to a log, and a table with one row per motion tells from which run on that
+    motion's entries count.
+    """
+    run_no = F.lit(store.next_run_no)
+    update.replace(LAST_SAMPLES, state.last_samples)
+    added = state.added_starts.withColumn("saved_in", run_no)
+    update.append(START_LOG, added, still_needed=partial(_not_void, store))
+    if state.rematched is not None:
+        latest = state.rematched.withColumn("rematched_in", run_no)
+        update.replace(REMATCHED, upsert(store.read(REMATCHED), latest, state.rematched.columns))
+    if state.waiting_ends is not None:
+        update.replace(WAITING_ENDS, state.waiting_ends)
+
+
+def save_first_cycle_state(update: Update, state: CycleState) -> None:
+    """Start an empty store from given levels and open starts."""
     update.replace(LAST_SAMPLES, state.last_samples)
-    update.replace(OPEN_STARTS, state.open_starts)
+    update.replace(START_LOG, state.open_starts.withColumn("saved_in", F.lit(1)))
 
 
 def upsert_snapshot(
@@ -58,7 +81,7 @@ def add_cycles(
     state = load_cycle_state(store)
     pairs, state = resume_cycles(samples, pair_map, state, store.next_run_no, rules, timeline)
     update.add_output(output_dir, pairs.write.parquet)
-    save_cycle_state(update, state)
+    save_cycle_state(store, update, state)
 
 
 def append_cycles(
@@ -76,3 +99,12 @@ def append_cycles(
     update = store.begin()
     add_cycles(store, update, samples, pair_map, output_dir, rules, timeline)
     update.commit(load_id)
+
+
+def _not_void(store: StateStore, logged: DataFrame) -> DataFrame:
+    """The logged starts whose motion has not been matched again since they were saved."""
+    rematched = store.read(REMATCHED)
+    if rematched is None:
+        return logged
+    joined = logged.join(rematched, rematched.drop("rematched_in").columns, "left")
+    return joined.where("saved_in >= coalesce(rematched_in, 0)").select(logged.columns)

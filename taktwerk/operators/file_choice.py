@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from taktwerk.functions.times import date_in_path, plant_time
 from taktwerk.operators.ranking import in_sorted_ranges, running_total
 
-FILE_KEY = ["machine_id", "rel_path"]
 PROCESSED, NOT_RECENT, UNSETTLED, PENDING = "processed", "not_recent", "unsettled", "pending"
 
 
@@ -21,7 +20,7 @@ def file_statuses(
 ) -> DataFrame:
     """Add ``path_date`` and the first ``status`` that fits each file.
 
-    * ``processed``: it is in the ledger. A file that changes afterwards is not read again.
+    * ``processed``: its path is in the ledger. A file that changes afterwards is not read again.
     * ``not_recent``: ``recent_days`` is set, and its path holds no date, or one whose midnight is
       more than that many days before ``now``.
     * ``unsettled``: ``earlier_listing`` is given and lacks it or shows another size, so the file
@@ -31,7 +30,7 @@ def file_statuses(
     files = manifest.withColumn("path_date", date_in_path(F.col("rel_path")))
     is_new = is_recent = is_settled = F.lit(True)
     if ledger is not None:
-        files = _flag_matches(files, ledger, FILE_KEY, "in_ledger")
+        files = _flag_matches(files, ledger, ["rel_path"], "in_ledger")
         is_new = F.col("in_ledger").isNull()
     if recent_days:
         if now is None:
@@ -39,7 +38,7 @@ def file_statuses(
         oldest = plant_time(now - timedelta(days=recent_days))
         is_recent = F.coalesce(F.col("path_date").cast("timestamp_ntz") >= oldest, F.lit(False))
     if earlier_listing is not None:
-        files = _flag_matches(files, earlier_listing, [*FILE_KEY, "size_bytes"], "same_size")
+        files = _flag_matches(files, earlier_listing, ["rel_path", "size_bytes"], "same_size")
         is_settled = F.col("same_size").isNotNull()
     status = (
         F.when(~is_new, PROCESSED)

@@ -1,9 +1,10 @@
 """Edges and cycles run by run: new samples and saved state give results and the next state.
 
 The new samples count as coming after all earlier ones, whatever their times, and nothing is
-retracted. Runs over consecutive stretches of a timeline therefore add up to one pass over it. With
-debouncing there is one exception: a rise that only the next run confirms is matched after the
-events of this run, even those of the same time.
+retracted. Runs over consecutive stretches of a timeline therefore add up to one pass over it. That
+leaves one case: a start that only the next run brings or confirms, and an end of this run with the
+very same time. Oldest-first pairing by time lets such an end wait for that start if it found no
+other. With other rules the start comes after it.
 
 ``run_no`` counts from 1 and must grow from run to run. For ``absent`` see
 :func:`taktwerk.operators.edges.rising_edges`.
@@ -12,7 +13,7 @@ events of this run, even those of the same time.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taktwerk.functions.names import quoted
@@ -25,8 +26,8 @@ from taktwerk.operators.cycles import (
     with_duration,
 )
 from taktwerk.operators.edges import last_samples, rising_edges
-from taktwerk.operators.pair_map import START, PairMap, edges_to_events
-from taktwerk.operators.pairing import latest_open, match_starts
+from taktwerk.operators.pair_map import END, START, PairMap, edges_to_events
+from taktwerk.operators.pairing import FIFO, latest_open, match_starts
 from taktwerk.operators.timeline import BY_TIME, Timeline
 from taktwerk.runtime.scratch import materialize
 
@@ -36,19 +37,26 @@ _ANY_DELIVERY = "1970"
 
 @dataclass(frozen=True)
 class CycleState:
-    """What one run hands to the next. Both tables are None before the first run."""
+    """What one run hands to the next. All tables are None before the first run.
+
+    ``waiting_ends`` found no start, but are so recent that one of the same time may still come.
+    """
 
     last_samples: DataFrame | None = None
     open_starts: DataFrame | None = None
+    waiting_ends: DataFrame | None = None
 
 
-@dataclass(frozen=True)
-class ResumedEvents:
-    """The saved open starts and the new ``events``, which go in the order of ``timeline``."""
+@dataclass(frozen=True, kw_only=True)
+class NextState(CycleState):
+    """The state after a run, with the run's ``events`` and what it changed in the open starts.
+
+    The earlier starts of the motions in ``rematched`` are void, and ``added_starts`` are new.
+    """
 
     events: DataFrame
-    timeline: Timeline
-    last_samples: DataFrame
+    rematched: DataFrame | None
+    added_starts: DataFrame
 
 
 def resume_edges(
@@ -78,7 +86,7 @@ def resume_edges(
     return edges, last_samples(known, by_run, debounce, separately_for=extra)
 
 
-def resume_events(
+def resume_cycles(
     samples: DataFrame,
     pair_map: PairMap,
     state: CycleState,
@@ -86,58 +94,74 @@ def resume_events(
     rules: CycleRules = CycleRules(),
     timeline: Timeline = BY_TIME,
     absent: str | None = None,
-) -> ResumedEvents:
-    """The events that a run has to match: the saved open starts, then those of its samples."""
-    starts, timed = state.open_starts, samples
-    if starts is not None:
-        starts = _as_events(starts, samples, rules, timeline)
-        timed = samples.unionByName(starts, allowMissingColumns=True)
-    timeline = timeline.fitted_to(timed)
-
-    signals = mapped_signals(samples, pair_map, timeline)
+) -> tuple[DataFrame, NextState]:
+    """The timed pairs that new samples finish, each with ``run_no``, and the next state.
+
+    Saved starts are only matched again if their motion has a new end, so a miswired motion whose
+    starts pile up does not slow every run down.
+    """
+    fitted, motion = timeline.fitted_to(samples), list(timeline.motion)
+    signals, by_run = mapped_signals(samples, pair_map, timeline), fitted.run_by_run()
     edges, tail = resume_edges(
-        samples, signals, state.last_samples, run_no, rules.debounce, timeline, absent
+        samples, signals, state.last_samples, run_no, rules.debounce, fitted, absent
     )
-    by_run = timeline.run_by_run()
-    events = edges_to_events(edges, pair_map).select(*by_run.motion, *by_run.delivery, "ts", "io")
-    if starts is not None:
-        events = events.unionByName(starts.select(events.columns))
-    return ResumedEvents(events, by_run, tail)
-
+    events = edges_to_events(edges, pair_map).select(*motion, *by_run.delivery, "ts", "io")
+    ends_wait = rules.policy == FIFO and not timeline.delivery
+    if ends_wait and state.waiting_ends is not None:
+        again = state.waiting_ends.withColumns({"run_no": F.lit(run_no), "io": F.lit(END)})
+        events = events.unionByName(again)
+    if ends_wait or state.open_starts is not None:
+        events = materialize(events)
+
+    ends, to_match, rematched = events.where(F.col("io") == END), events, None
+    if state.open_starts is not None:
+        rematched = (events if rules.carry == LATEST_ONLY else ends).select(motion).distinct()
+        saved = state.open_starts.join(rematched, motion, "semi")
+        to_match = events.unionByName(_as_events(saved, events, rules, timeline))
+        by_run = by_run.fitted_to(to_match)
+
+    start = [*motion, *(by_run.delivery if rules.carry == AS_OPENED else ()), "x_time"]
+    matches = materialize(match_starts(to_match, rules.policy, by_run).select(*start, "y_time"))
+    closed = matches.where("y_time IS NOT NULL").select(*motion, "x_time", "y_time")
+    still_open = added = matches.where("y_time IS NULL").select(*start)
+    if rules.carry == LATEST_ONLY:
+        still_open = added = latest_open(added, timeline).drop("n_older")
+    if rematched is not None:
+        untouched = state.open_starts.join(rematched, motion, "anti")
+        still_open = added.unionByName(untouched, allowMissingColumns=True)
 
-def resume_cycles(
-    samples: DataFrame,
-    pair_map: PairMap,
-    state: CycleState,
-    run_no: int,
-    rules: CycleRules = CycleRules(),
-    timeline: Timeline = BY_TIME,
-    absent: str | None = None,
-) -> tuple[DataFrame, CycleState]:
-    """The timed pairs that new samples finish, each with ``run_no``, and the next state."""
-    resumed = resume_events(samples, pair_map, state, run_no, rules, timeline, absent)
-    opened_in = resumed.timeline.delivery if rules.carry == AS_OPENED else ()
-    start = [*timeline.motion, *opened_in, "x_time"]
-    matches = match_starts(resumed.events, rules.policy, resumed.timeline)
-    matches = materialize(matches.select(*start, "y_time"))
-
-    closed = matches.where("y_time IS NOT NULL").select(*timeline.motion, "x_time", "y_time")
     pairs = filter_durations(with_duration(closed), rules.min_ms, rules.max_ms)
-    still_open = matches.where("y_time IS NULL").select(*start)
-    if rules.carry == LATEST_ONLY:
-        still_open = latest_open(still_open, timeline).drop("n_older")
-    return pairs.withColumn("run_no", F.lit(run_no)), CycleState(resumed.last_samples, still_open)
+    waiting = _waiting_ends(ends, closed, tail, timeline) if ends_wait else None
+    next_state = NextState(
+        tail, still_open, waiting, events=events, rematched=rematched, added_starts=added
+    )
+    return pairs.withColumn("run_no", F.lit(run_no)), next_state
 
 
 def _as_events(
-    starts: DataFrame, samples: DataFrame, rules: CycleRules, timeline: Timeline
+    starts: DataFrame, events: DataFrame, rules: CycleRules, timeline: Timeline
 ) -> DataFrame:
-    """Saved open starts as events, in the order that the rules carry them in."""
+    """Saved open starts with the columns of ``events``, in the order that the rules carry them."""
     if rules.carry == LATEST_ONLY:
         starts = latest_open(starts, timeline)
-    if rules.carry != AS_OPENED or "run_no" not in starts.columns:
-        # Within one delivery events go by time, so put all starts into one, of a run 0.
-        types = dict(samples.dtypes)
-        shared = {name: F.lit(_ANY_DELIVERY).cast(types[name]) for name in timeline.delivery}
-        starts = starts.withColumns({"run_no": F.lit(0), **shared})
-    return starts.withColumnRenamed("x_time", "ts").withColumn("io", F.lit(START))
+
+    # Within one delivery events go by time, so starts without a place share one, of a run 0.
+    def place(name: str, shared: object) -> Column:
+        default = F.lit(shared).cast(events.schema[name].dataType)
+        is_kept = rules.carry == AS_OPENED and name in starts.columns
+        return F.coalesce(name, default) if is_kept else default
+
+    places = {name: place(name, _ANY_DELIVERY) for name in timeline.delivery}
+    placed = starts.withColumns({**places, "run_no": place("run_no", 0), "io": F.lit(START)})
+    return placed.withColumnRenamed("x_time", "ts").select(events.columns)
+
+
+def _waiting_ends(
+    ends: DataFrame, closed: DataFrame, tail: DataFrame, timeline: Timeline
+) -> DataFrame:
+    """The ends that closed nothing and have the time of one of their machine's last samples."""
+
+    def recent(rows: DataFrame) -> DataFrame:
+        return rows.join(tail, [*timeline.keys, "ts"], "semi").select(*timeline.motion, "ts")
+
+    return recent(ends).exceptAll(recent(closed.withColumnRenamed("y_time", "ts")))

@@ -12,19 +12,16 @@ from taktwerk.operators.ranking import nth_smallest
 TRAIN, TEST = "train", "test"
 
 
-def head_sample(
-    df: DataFrame, order_by: str, n: int | None, positions: DataFrame | None = None
-) -> DataFrame:
+def head_sample(df: DataFrame, order_by: str, n: int | None) -> DataFrame:
     """The ``n`` rows that are lowest in a unique integer column; all if fewer or ``n`` is None.
 
-    That column is scanned several times. If ``df`` is costly to scan, pass a stored copy of the
-    column as ``positions``.
+    That column is scanned several times, so ``df`` should be a stored table.
     """
     if n is None:
         return df
     if n < 1:
         raise ValueError("the sample must have at least one row")
-    last = nth_smallest(df if positions is None else positions, [order_by], n)
+    last = nth_smallest(df, [order_by], n)
     return df if last is None else df.where(F.col(quoted(order_by)) <= last[0])
 
 
@@ -40,7 +37,7 @@ def train_test_split(
         raise ValueError("train_share must be from 0 to 1")
     order = ["_lot", *id_columns]
     drawn = df.withColumn("_lot", F.xxhash64(F.lit(seed).cast("bigint"), *map(quoted, id_columns)))
-    last = nth_smallest(drawn, order, int(Fraction(str(train_share)) * df.count()))
+    last = nth_smallest(drawn, order, lambda n_rows: int(Fraction(str(train_share)) * n_rows))
     is_train = F.lit(False)
     if last is not None:
         types = dict(drawn.dtypes)

@@ -4,6 +4,7 @@ The only thing that is ever deleted is a folder made by :meth:`FileSystem.own_fo
 """
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -35,11 +36,23 @@ class FileSystem:
         """Total bytes of the files in and below a folder."""
         return self._fs.getContentSummary(self._path(folder)).getLength()
 
+    def count_files(self, folder: str) -> int:
+        """The number of files in and below a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getFileCount()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if the folder is missing."""
-        if not self.exists(folder):
-            return []
-        return sorted(file.getPath().getName() for file in self._fs.listStatus(self._path(folder)))
+        return sorted(self.last_names_first(folder))
+
+    def last_names_first(self, folder: str) -> Iterator[str]:
+        """The same names in descending order. Only those asked for are fetched from the JVM."""
+        if self.exists(folder):
+            entries = self._matching(f"{literal_pattern(folder)}/*")
+            for place in reversed(range(len(entries))):
+                yield entries[place].getPath().getName()
+
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
 
     def read_bytes(self, path: str) -> bytes:
         stream = self._fs.open(self._path(path))
@@ -65,15 +78,12 @@ class FileSystem:
             raise OSError(f"could not move {source} to {target}")
 
     def merge_into(self, source: str, target: str) -> None:
-        """Move the part files of a Spark output into the same places of another.
-
-        Part files have unique names, so nothing is overwritten. Every step is one rename, so an
-        interrupted merge is finished by calling it again.
-        """
+        """Move the part files of a small Spark output, one by one, into another."""
         if not self.exists(target):
             self.move(source, target)
             return
-        level = source = self.qualified(source)
+        source = self.qualified(source)
+        level = literal_pattern(source)
         while self._matching(f"{level}/*"):
             for file in self._matching(f"{level}/part-*"):
                 path = file.getPath()
@@ -93,6 +103,7 @@ class FileSystem:
             self._fs.delete(self._path(folder), True)
 
     def _matching(self, pattern: str):
+        """The entries that match, sorted by path."""
         return self._fs.globStatus(self._path(pattern))
 
     def _path(self, path: str):
@@ -111,8 +122,7 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
     files = FileSystem(spark, folder)
     folder = files.qualified(folder)
     parent, name = posixpath.split(folder)
-    entries = files.names(folder)
-    if entries and "_SUCCESS" not in entries:
+    if not files.exists(f"{folder}/_SUCCESS") and any(files.last_names_first(folder)):
         raise FileExistsError(f"{folder} is not empty and is not an earlier output")
     with files.own_folder(parent, "_unfinished") as draft:
         yield draft
@@ -125,7 +135,7 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
 def require_unused(spark: SparkSession, folder: str) -> str:
     """The qualified path of a missing or empty folder; ``FileExistsError`` for any other."""
     files = FileSystem(spark, folder)
-    if files.names(folder):
+    if any(files.last_names_first(folder)):
         raise FileExistsError(f"{folder} is not empty")
     return files.qualified(folder)
 
@@ -135,3 +145,8 @@ def require_separate(spark: SparkSession, source: str, output: str) -> None:
     first, second = (f"{FileSystem(spark, path).qualified(path)}/" for path in (source, output))
     if first.startswith(second) or second.startswith(first):
         raise ValueError(f"the output {output} overlaps the input {source}")
+
+
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))

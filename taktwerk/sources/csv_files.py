@@ -1,12 +1,24 @@
-"""CSV in the common dialect: a header, doubled quotes, and values kept exactly as they are."""
+"""CSV in the common dialect: a header, doubled quotes, and values kept exactly as they are.
 
-import codecs
-from collections.abc import Sequence
+An encoding such as CP932 lacks most characters. A cell that holds one is written percent-encoded
+behind the mark ``UTF-8''``, as in RFC 8187, and reading undoes that. So no text is ever lost.
+"""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import codecs
+import io
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache, reduce
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from taktwerk.runtime.filesystem import replacing
+from taktwerk.functions.names import quoted
+from taktwerk.runtime.filesystem import literal_pattern, replacing
+from taktwerk.runtime.session import local_table
+from taktwerk.runtime.task_files import open_root
 
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -24,6 +36,8 @@ _DIALECT = {
 # An empty cell is null whatever this is. A text that no file holds keeps "" from being null too.
 _NO_NULL_TEXT = "\uffffnull\uffff"
 
+_ESCAPE_MARK = "UTF-8''"
+
 
 def jvm_charset(spark: SparkSession, encoding: str) -> str:
     """The JVM's name for an encoding. Allows the session charsets beyond Unicode if it is one."""
@@ -45,6 +59,36 @@ def csv_reader(spark: SparkSession, encoding: str = "utf-8") -> DataFrameReader:
     )
 
 
+class CsvFiles:
+    """A CSV file or folder. With ``multi_line`` cells may span lines, but files are not split.
+
+    Left to detect a file's line end, the parser would also rewrite it inside cells. So tasks look
+    at each file's first line, and the files with LF and those with CRLF are read separately.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, encoding: str = "utf-8", multi_line: bool = True
+    ) -> None:
+        self._spark, self._encoding = spark, encoding
+        self._groups: list[tuple[dict, list[str]]] = [({}, [str(path)])]
+        if multi_line:
+            files = _files_by_line_end(spark, str(path)) or {"\n": []}
+            self._groups = [
+                ({"multiLine": True, "lineSep": line_end}, paths if len(files) > 1 else [str(path)])
+                for line_end, paths in files.items()
+            ]
+
+    def read(
+        self, schema: StructType | str | None = None, more: Sequence[Column] = (), **options
+    ) -> DataFrame:
+        """All records, with ``more`` columns that may tell of their file."""
+        readers = (
+            csv_reader(self._spark, self._encoding).options(**own, **options).csv(paths, schema)
+            for own, paths in self._groups
+        )
+        return reduce(DataFrame.unionByName, (records.select("*", *more) for records in readers))
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -57,10 +101,11 @@ def read_csv(
     Without a schema, the names are the header's and all columns are text unless ``infer_types``
     is set, in which case ``NA`` is null. Files whose header differs from the schema are refused.
     """
-    reader = csv_reader(spark, encoding).options(multiLine="true", enforceSchema="false")
-    if infer_types:
-        reader = reader.options(inferSchema="true", nullValue="NA")
-    return reader.csv(str(path), schema=schema)
+    options = {"inferSchema": True, "nullValue": "NA"} if infer_types else {}
+    records = CsvFiles(spark, path, encoding).read(schema, enforceSchema=False, **options)
+    if _has_all_characters(encoding):
+        return records
+    return records.withColumns({name: unescaped(F.col(quoted(name))) for name in _texts(records)})
 
 
 def write_csv(
@@ -69,13 +114,20 @@ def write_csv(
     encoding: str = "utf-8",
     partition_by: Sequence[str] = (),
     append: bool = False,
+    single_line: bool = False,
 ) -> None:
     """Replace or extend a CSV output: a folder of part files that each have the header.
 
-    If ``df`` is sorted, the part files in name order keep that order. A character that the
-    encoding lacks is written as ``?``.
+    If ``df`` is sorted, the part files in name order keep that order. With ``single_line``,
+    cells with a line break are escaped too, so that the files can be split.
     """
     charset = jvm_charset(df.sparkSession, encoding)
+    known = None if _has_all_characters(encoding) else _characters_of(df.sparkSession, charset)
+    if known and not set("".join(df.columns)) <= set(known):
+        raise ValueError(f"the header {df.columns} cannot be written in {encoding}")
+    if known or single_line:
+        names = [name for name in _texts(df) if name not in partition_by]
+        df = df.withColumns({n: _escaped(F.col(quoted(n)), known, single_line) for n in names})
     writer = df.write.partitionBy(*partition_by).options(
         **_DIALECT, encoding=charset, maxRecordsPerFile=MAX_RECORDS_PER_FILE
     )
@@ -84,3 +136,54 @@ def write_csv(
     else:
         with replacing(df.sparkSession, folder) as draft:
             writer.csv(draft)
+
+
+def unescaped(cell: Column) -> Column:
+    """The text that a cell stands for."""
+    encoded = F.when(cell.startswith(_ESCAPE_MARK), F.substr(cell, F.lit(len(_ESCAPE_MARK) + 1)))
+    return F.coalesce(F.try_url_decode(encoded), cell)
+
+
+def _escaped(cell: Column, known_characters: str | None, single_line: bool) -> Column:
+    needs_escape = cell.startswith(_ESCAPE_MARK)
+    if single_line:
+        needs_escape |= cell.contains("\n") | cell.contains("\r")
+    if known_characters:
+        is_ascii = F.octet_length(cell) == F.length(cell)
+        needs_escape |= ~is_ascii & (F.translate(cell, known_characters, "") != "")
+    return F.when(needs_escape, F.concat(F.lit(_ESCAPE_MARK), F.url_encode(cell))).otherwise(cell)
+
+
+def _files_by_line_end(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    def first_line_end(location: str) -> str:
+        files, file = open_root(location)
+        with io.BufferedReader(files.open_input_stream(file)) as stream:
+            text = io.TextIOWrapper(stream, "latin-1", newline="").readline()
+        return text[len(text.rstrip("\r\n")) :] or "\n"
+
+    def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("line_end", [*map(first_line_end, batch["path"].to_pylist())])
+
+    files = [(unquote(uri),) for uri in spark.read.text(path).inputFiles()]
+    paths, groups = local_table(spark, files, "path string"), {}
+    for file, line_end in paths.mapInArrow(probe, "path string, line_end string").collect():
+        groups.setdefault(line_end, []).append(literal_pattern(file))
+    return groups
+
+
+def _texts(df: DataFrame) -> list[str]:
+    return [name for name, kind in df.dtypes if kind == "string"]
+
+
+def _has_all_characters(encoding: str) -> bool:
+    return codecs.lookup(encoding).name.startswith("utf")
+
+
+@cache
+def _characters_of(spark: SparkSession, charset: str) -> str:
+    """The characters of the basic plane that come back unchanged from the JVM's own coder."""
+    plane = "".join(chr(code) for code in range(0x10000) if not 0xD800 <= code < 0xE000)
+    coder = getattr(spark._jvm, "java.nio.charset.Charset").forName(charset)
+    returned = coder.decode(coder.encode(plane)).toString()
+    return "".join(sent for sent, back in zip(plane, returned) if sent == back)

@@ -1,113 +1,70 @@
-"""What executors do with logger folders: list a folder, and fetch the lines of a byte range.
+"""What executors do with logger files: fetch the header and the text of a byte range.
 
-Spark's own file sources list everything in one process, skip empty files and cannot be told by a
-table which files to open. These ``mapInArrow`` functions can.
+Spark's own file sources cannot be told by a table which files to open. This ``mapInArrow``
+function can. Lines and cells are parted afterwards, by Spark.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 
 import pyarrow as pa
-from pyarrow import compute, fs
 
 from taktwerk.runtime.task_files import open_root
 
-_PROBE_BYTES = 64 * 1024
-_BATCH_ROWS = 10_000
-_BATCH_LINES = 50_000
+_PROBE_BYTES = 4096
+_BATCH_BYTES = 4 * 1024 * 1024
 
 
-def expand_folders(
-    batches: Iterable[pa.RecordBatch], root: str, recursive: bool
+def fetch_blocks(
+    batches: Iterable[pa.RecordBatch],
+    root: str,
+    encoding: str,
+    header_row: int,
+    needed_headers: Collection[str],
+    schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each folder row by rows for its entries; file rows pass through."""
-    files, base = open_root(root)
-    for batch in batches:
-        yield batch.filter(compute.invert(batch["is_folder"]))
-        for folder in batch.filter(batch["is_folder"])["path"].to_pylist():
-            selector = fs.FileSelector(f"{base}/{folder}".rstrip("/"), True, recursive)
-            entries = [
-                {
-                    "path": entry.path[len(base) + 1 :],
-                    "is_folder": not entry.is_file,
-                    "size_bytes": entry.size,
-                    "modified_us": (entry.mtime_ns or 0) // 1000,
-                }
-                for entry in files.get_file_info(selector)
-                if entry.type in (fs.FileType.File, fs.FileType.Directory)
-            ]
-            yield from pa.Table.from_pylist(entries, batch.schema).to_batches(_BATCH_ROWS)
-
+    """Add to each block its file's title and header, and the text of the lines that begin in it.
 
-def count_lines(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    """Add ``n_lines`` to each block. No block follows a file's last, so that one is not read."""
+    Nothing is read beyond a header that lacks one of ``needed_headers``.
+    """
     files, base = open_root(root)
-
-    def count(block: dict) -> int:
-        if block["end"] >= block["size_bytes"]:
-            return 0
-        with files.open_input_file(f"{base}/{block['path']}") as file:
-            return len(_lines(file, block["start"], block["end"], block["size_bytes"], "latin-1"))
-
-    for batch in batches:
-        yield batch.append_column("n_lines", pa.array(map(count, batch.to_pylist()), pa.int64()))
-
-
-def fetch_lines(
-    batches: Iterable[pa.RecordBatch], root: str, encoding: str, header_row: int, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    """Add to each block its file's title and header, and its own lines after that header."""
-    files, base = open_root(root)
-    rows, n_lines = [], 0
+    rows, n_bytes = [], 0
     for block in (row for batch in batches for row in batch.to_pylist()):
         try:
-            with files.open_input_file(f"{base}/{block['path']}") as file:
-                rows.append(block | _block_text(file, block, encoding, header_row))
+            with files.open_input_file(f"{base}/{block['rel_path']}") as file:
+                rows.append(block | _block_text(file, block, encoding, header_row, needed_headers))
         except (FileNotFoundError, PermissionError):
-            if not _is_whole_file(block):
+            if block["start"] > 0 or block["end"] < block["size_bytes"]:
                 raise
-            rows.append(block | {"readable": False, "lines": []})
-        n_lines += len(rows[-1]["lines"]) + 1
-        if n_lines >= _BATCH_LINES:
+            rows.append(block | {"readable": False, "text": ""})
+        n_bytes += len(rows[-1]["text"]) + _PROBE_BYTES
+        if n_bytes >= _BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(rows, schema)
-            rows, n_lines = [], 0
+            rows, n_bytes = [], 0
     if rows:
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _is_whole_file(block: dict) -> bool:
-    return block["start"] == 0 and block["end"] >= block["size_bytes"]
-
-
-def _block_text(file: pa.NativeFile, block: dict, encoding: str, header_row: int) -> dict:
-    size, n_head = block["size_bytes"], header_row + 1
-    lines = _lines(file, block["start"], block["end"], size, encoding)
-    head = lines if _is_whole_file(block) else _first_lines(file, n_head, size, encoding)
-    skipped = max(0, n_head - block["lines_before"])
-    return {
-        "readable": True,
-        "title": head[0] if head else None,
-        "header": head[header_row] if len(head) >= n_head else None,
-        "first_line_no": block["lines_before"] + skipped - header_row,
-        "lines": lines[skipped:],
-    }
-
+def _block_text(
+    file: pa.NativeFile, block: dict, encoding: str, header_row: int, needed: Collection[str]
+) -> dict:
+    size, head, body_start = block["size_bytes"], [], 0
+    while len(head) <= header_row and body_start < size:
+        line_end = _line_start(file, body_start + 1, size)
+        if line := _text(file, body_start, line_end, encoding).removesuffix("\n"):
+            head.append(line)
+        body_start = line_end
 
-def _first_lines(file: pa.NativeFile, count: int, size: int, encoding: str) -> list[str]:
-    lines = []
-    for start in range(0, size, _PROBE_BYTES):
-        lines += _lines(file, start, start + _PROBE_BYTES, size, encoding)
-        if len(lines) >= count:
-            break
-    return lines
+    header, text = head[header_row] if len(head) > header_row else None, ""
+    if header is not None and set(needed) <= set(header.split(",")):
+        start = max(body_start, _line_start(file, block["start"], size))
+        text = _text(file, start, _line_start(file, block["end"], size), encoding)
+    return {"readable": True, "title": head[0] if head else None, "header": header, "text": text}
 
 
-def _lines(file: pa.NativeFile, start: int, end: int, size: int, encoding: str) -> list[str]:
-    """The non-empty lines that begin in ``[start, end)``, within the file's listed size."""
-    start, end = _line_start(file, start, size), _line_start(file, end, size)
+def _text(file: pa.NativeFile, start: int, end: int, encoding: str) -> str:
     if start >= end:
-        return []
-    text = file.read_at(end - start, start).decode(encoding, errors="replace")
-    return list(filter(None, text.replace("\r\n", "\n").split("\n")))
+        return ""
+    return file.read_at(end - start, start).decode(encoding, "replace").replace("\r\n", "\n")
 
 
 def _line_start(file: pa.NativeFile, offset: int, size: int) -> int:

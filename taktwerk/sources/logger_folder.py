@@ -2,142 +2,128 @@
 
 Both happen on the executors. The listing is a table (the *manifest*), choosing files is a matter
 of joins and filters on it, and only the files that remain are opened. A long file is cut into
-blocks that are read in parallel.
+blocks that are read in parallel. A file is known by ``rel_path``, its whole path below the root.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyarrow.fs import FileType, LocalFileSystem
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from taktwerk.functions.names import require_columns
 from taktwerk.functions.times import utc_clock
 from taktwerk.operators.ranking import in_sorted_ranges
-from taktwerk.runtime.scratch import materialize
-from taktwerk.runtime.session import local_table
-from taktwerk.sources import file_tasks
+from taktwerk.runtime.task_files import open_root
+from taktwerk.sources.file_tasks import fetch_blocks
+from taktwerk.sources.file_tree import walk
 from taktwerk.sources.series_files import PLANT_ENCODING, SINGLE_MACHINE_ID
 
-_ENTRY = "path string, is_folder boolean, size_bytes bigint, modified_us bigint"
 _BLOCK = (
-    "rel_path string, machine_id bigint, file_no bigint, readable boolean, "
-    "title string, header string, first_line_no int, lines array<string>"
+    "rel_path string, machine_id bigint, file_no bigint, start bigint, readable boolean, "
+    "title string, header string, text string"
 )
+_INVENTORY_TYPES = {"machine_id": "bigint", "modified_at": "timestamp_ntz"}
 _BYTES_PER_TASK = 128 * 1024 * 1024
 _BYTES_PER_FILE_OPENED = 16 * 1024
 
 
 @dataclass(frozen=True)
 class LoggerFolder:
-    """Where logger files are and how they are written.
+    """Where logger files are and how they are written. By default they are all one machine's.
 
     Attributes:
         root: A path mounted on all executors, or a URI that Arrow can open (hdfs, s3, gs, abfs).
-        machine_folder: A regular expression for the start of a path below the root, whose one
-            group is the machine id. What follows the match is the file's ``rel_path``. The
-            default takes a top folder whose name ends in the id, such as ``mc12/``. Files that
-            do not match, and all files if this is empty, belong to machine 0.
-        suffix: The exact ending of logger files' names.
+        machine_folder: For a root that holds many machines, a regular expression for the start of
+            a path below it, whose one group is the machine id, such as ``mc(\\d+)/``. Files that
+            do not match belong to machine 0.
+        pattern: The logger files' names, with ``*``, ``?`` and ``[...]``. Case matters.
         encoding: The files' character encoding, which must leave ASCII as it is.
         header_row: How many non-empty lines come before the header.
         time_formats: Spark patterns for sample times that are written neither as
             ``yyyy-MM-dd HH:mm:ss.SSS`` nor as ``yyyy/MM/dd HH:mm:ss.SSS``.
         time_zone: The zone of the plant's clock, in which modification times are given.
         block_bytes: The most that one task reads of one file.
+        inventory: A Parquet table that gives the ``machine_id``, the ``modified_at`` or both of
+            files by ``rel_path``. Use it where copying to an object store has lost their times.
     """
 
     root: str
-    machine_folder: str = r"[^/]*?(\d+)/"
-    suffix: str = ".csv"
+    machine_folder: str = ""
+    pattern: str = "*.csv"
     encoding: str = PLANT_ENCODING
     header_row: int = 2
     time_formats: Sequence[str] = ()
     time_zone: str = "UTC"
     block_bytes: int = 4 * 1024 * 1024
+    inventory: str | None = None
 
     def checked_root(self) -> str:
         """The root as executors must be given it. Raises ``FileNotFoundError`` if it is missing."""
-        files, path = file_tasks.open_root(str(self.root))
+        files, path = open_root(str(self.root))
         if files.get_file_info(path).type != FileType.Directory:
             raise FileNotFoundError(f"no such logger folder: {self.root}")
         return path if isinstance(files, LocalFileSystem) else self.root
 
-    def manifest(self, files: DataFrame, path: Column, size: Column, modified: Column) -> DataFrame:
-        """Describe files given by root-relative path, size and instant of modification."""
-        machine_id, rel_path = F.lit(SINGLE_MACHINE_ID).cast("bigint"), path
-        if self.machine_folder:
-            pattern = rf"\A(?:{self.machine_folder})"
-            named_id = F.regexp_extract(path, pattern, 1).try_cast("bigint")
-            machine_id = F.coalesce(named_id, machine_id)
-            rel_path = F.regexp_replace(path, pattern, "")
-        modified_at = F.convert_timezone(F.lit("UTC"), F.lit(self.time_zone), utc_clock(modified))
-        return files.where(path.endswith(self.suffix)).select(
-            path.alias("path"),
-            rel_path.alias("rel_path"),
-            machine_id.alias("machine_id"),
-            modified_at.alias("modified_at"),
-            size.alias("size_bytes"),
-        )
-
 
 def list_files(spark: SparkSession, folder: LoggerFolder) -> DataFrame:
-    """The logger files there are now: ``(path, rel_path, machine_id, modified_at, size_bytes)``.
-
-    The first two levels of folders, usually machines and days, are dealt out to different tasks.
-    """
-    expand = partial(file_tasks.expand_folders, root=folder.checked_root())
-    tasks = spark.sparkContext.defaultParallelism
-    entries = (
-        local_table(spark, [("", True, None, None)], _ENTRY)
-        .mapInArrow(partial(expand, recursive=False), _ENTRY)
-        .repartition(tasks, "path")
-        .mapInArrow(partial(expand, recursive=False), _ENTRY)
-        .repartition(tasks, "path")
-        .mapInArrow(partial(expand, recursive=True), _ENTRY)
-        .where("NOT is_folder")
+    """The logger files there are now: ``(rel_path, machine_id, modified_at, size_bytes)``."""
+    machine_id = F.lit(SINGLE_MACHINE_ID).cast("bigint")
+    if folder.machine_folder:
+        named_id = F.regexp_extract("rel_path", rf"\A(?:{folder.machine_folder})", 1)
+        machine_id = F.coalesce(named_id.try_cast("bigint"), machine_id)
+    modified = utc_clock(F.timestamp_micros("modified_us"))
+    manifest = walk(spark, folder.checked_root(), folder.pattern).select(
+        "rel_path",
+        machine_id.alias("machine_id"),
+        F.convert_timezone(F.lit("UTC"), F.lit(folder.time_zone), modified).alias("modified_at"),
+        "size_bytes",
     )
-    modified = F.timestamp_micros("modified_us")
-    return materialize(folder.manifest(entries, F.col("path"), F.col("size_bytes"), modified))
+    if folder.inventory is None:
+        return manifest
+    return _as_in_inventory(manifest, spark.read.parquet(folder.inventory))
 
 
-def read_blocks(manifest: DataFrame, folder: LoggerFolder) -> DataFrame:
-    """Read the files of a manifest, up to their listed sizes, as blocks of text lines.
+def read_blocks(
+    manifest: DataFrame, folder: LoggerFolder, needed_headers: Collection[str] = ()
+) -> DataFrame:
+    """Read the files of a manifest once, up to their listed sizes, as blocks of whole lines.
 
-    Every file gives at least one row, with its ``title`` and ``header`` lines, the non-empty
-    ``lines`` after the header that begin in the block, and the number of the first of them.
-    ``file_no`` grows, with gaps, along each machine's files by modification time and then path.
+    Every file gives at least one row, with its ``title`` and ``header`` lines, the block's
+    ``start`` in bytes, and as ``text`` the lines after the header that begin in the block. The text
+    is not fetched if the header lacks one of ``needed_headers``. ``file_no`` grows, with gaps,
+    along each machine's files by modification time and then path.
     """
     manifest = in_sorted_ranges(manifest, ["machine_id", "modified_at", "rel_path"])
-    spark, root, step = manifest.sparkSession, folder.checked_root(), folder.block_bytes
-    effort, longest = manifest.selectExpr(
-        f"coalesce(sum(size_bytes + {_BYTES_PER_FILE_OPENED}), 0)", "coalesce(max(size_bytes), 0)"
-    ).first()
+    spark, step = manifest.sparkSession, folder.block_bytes
+    effort = manifest.agg(F.sum(F.col("size_bytes") + _BYTES_PER_FILE_OPENED)).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, effort // _BYTES_PER_TASK)
-    blocks = (
-        manifest.selectExpr("path", "rel_path", "machine_id", "_place AS file_no", "size_bytes")
-        .selectExpr("*", f"explode(sequence(0L, greatest(size_bytes - 1, 0), {step})) AS start")
-        .selectExpr("*", f"start + {step} AS end")
-    )
-    lines_before = F.lit(0)
-    if longest > step:
-        blocks = blocks.repartition(tasks, "path", "start").mapInArrow(
-            partial(file_tasks.count_lines, root=root),
-            StructType(list(blocks.schema)).add("n_lines", "long"),
-        )
-        lines_before = F.sum("n_lines").over(Window.partitionBy("path").orderBy("start"))
-        lines_before -= F.col("n_lines")
-
     schema = StructType.fromDDL(_BLOCK)
     fetch = partial(
-        file_tasks.fetch_lines,
-        root=root,
+        fetch_blocks,
+        root=folder.checked_root(),
         encoding=folder.encoding,
         header_row=folder.header_row,
+        needed_headers=needed_headers,
         schema=to_arrow_schema(schema),
     )
-    numbered = blocks.withColumn("lines_before", lines_before)
-    return numbered.repartition(tasks, "path", "start").mapInArrow(fetch, schema)
+    return (
+        manifest.selectExpr("rel_path", "machine_id", "_place AS file_no", "size_bytes")
+        .selectExpr("*", f"explode(sequence(0L, greatest(size_bytes - 1, 0), {step})) AS start")
+        .selectExpr("*", f"start + {step} AS end")
+        .repartition(tasks, "rel_path", "start")
+        .mapInArrow(fetch, schema)
+    )
+
+
+def _as_in_inventory(manifest: DataFrame, inventory: DataFrame) -> DataFrame:
+    require_columns(inventory, ["rel_path"], "the inventory")
+    types = {name: kind for name, kind in _INVENTORY_TYPES.items() if name in inventory.columns}
+    stated = F.max(F.struct(*(F.col(name).cast(kind).alias(name) for name, kind in types.items())))
+    entries = inventory.groupBy("rel_path").agg(stated.alias("stated"))
+    joined = manifest.join(entries.hint("merge"), "rel_path", "left")
+    return joined.withColumns({n: F.coalesce(f"stated.{n}", n) for n in types}).drop("stated")

@@ -7,12 +7,14 @@ columns are found by name, once per block of lines.
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taktwerk.functions.literals import array_literal
 from taktwerk.functions.names import quoted
 from taktwerk.functions.times import parse_logger_time
+from taktwerk.operators.lookup import lookup
+from taktwerk.runtime.scratch import save_table
 from taktwerk.sources.logger_folder import LoggerFolder, read_blocks
 
 TIME_HEADER = "TIME"
@@ -29,30 +31,64 @@ def level_column(signal: str) -> str:
     return "level_" + re.sub("[^a-z0-9]", lambda other: f"_{ord(other[0]):x}_", signal)
 
 
+def level_in(cell: str) -> str:
+    """SQL for a cell's level. Nearly all are 0 or 1, so only the others pay for the cast."""
+    return (
+        f"CASE WHEN {cell} = '0' THEN 0Y WHEN {cell} = '1' THEN 1Y "
+        rf"WHEN {cell} RLIKE r'\A[+-]?\d+\z' THEN try_cast({cell} AS tinyint) END"
+    )
+
+
 def read_lines(
-    manifest: DataFrame, folder: LoggerFolder, signals: Sequence[str], required: Sequence[str]
+    manifest: DataFrame,
+    folder: LoggerFolder,
+    signals: Sequence[str],
+    required: Sequence[str],
+    skip_rejected: bool = False,
 ) -> DataFrame:
     """One row per line after a file's header, or one with a null ``line_no`` if there is none.
 
     Besides ``ts`` and a :func:`level_column` for each of ``signals``, a row tells of its file:
     ``fault`` is why it is rejected, if it is; ``missing`` lists what its header lacks of ``TIME``
     and ``required``; and ``absent`` holds the level columns that it does not record. Unreadable
-    times and levels are null.
+    times and levels are null. With ``skip_rejected``, a rejected file is only read to its header.
+
+    ``line_no`` counts within a ``block`` of the file, until :func:`save_lines` has been applied.
     """
-    blocks = _with_header_read(read_blocks(manifest, folder), signals, required)
-    cells = blocks.selectExpr("*", "posexplode_outer(lines) AS (offset, line)").selectExpr(
+    blocks = read_blocks(manifest, folder, [TIME_HEADER, *required] if skip_rejected else ())
+    lines = F.posexplode_outer(F.array_remove(F.split("text", "\n"), "")).alias("offset", "line")
+    cells = _with_header_read(blocks, signals, required).select("*", lines).selectExpr(
         *_FILE_COLUMNS,
         "absent",
         "places",
-        "first_line_no + offset AS line_no",
+        "start AS block",
+        "offset + 1 AS line_no",
         "split(line, ',') AS cells",
     )
     levels = [
-        F.expr(f"{_level(_cell(index))} AS {level_column(signal)}")
+        F.expr(f"{level_in(_cell(index))} AS {level_column(signal)}")
         for index, signal in enumerate(signals, start=1)
     ]
     time = parse_logger_time(F.expr(_cell(0)), folder.time_formats).alias("ts")
-    return cells.select(*_FILE_COLUMNS, "absent", "line_no", time, *levels)
+    return cells.select(*_FILE_COLUMNS, "absent", "block", "line_no", time, *levels)
+
+
+def save_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Store the result of :func:`read_lines`, and return it numbered through each whole file.
+
+    The blocks' lengths are taken from the stored rows, so a long file is fetched only once.
+    """
+    lines = save_table(lines, folder)
+    long_files = lines.where("block > 0").select("file_no")
+    if long_files.count() == 0:
+        return lines
+    blocks = lines.groupBy("file_no", "block").agg(F.count("line_no").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("file_no").orderBy("block")) - F.col("n")
+    offsets = blocks.join(long_files.distinct(), "file_no").select(
+        "file_no", "block", before.cast("int").alias("before")
+    )
+    numbered = lookup(lines, offsets, ["file_no", "block"])
+    return numbered.withColumn("line_no", F.expr("line_no + coalesce(before, 0)")).drop("before")
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
@@ -118,11 +154,3 @@ def _with_header_read(
 
 def _cell(index: int) -> str:
     return f"get(cells, places[{index}] - 1)"
-
-
-def _level(cell: str) -> str:
-    """Nearly every cell is 0 or 1, so only the others pay for the pattern and the cast."""
-    return (
-        f"CASE WHEN {cell} = '0' THEN 0Y WHEN {cell} = '1' THEN 1Y "
-        rf"WHEN {cell} RLIKE r'\A[+-]?\d+\z' THEN try_cast({cell} AS tinyint) END"
-    )

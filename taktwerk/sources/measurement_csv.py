@@ -1,16 +1,19 @@
 """The wide measurement export, a CSV whose headers are long compound names."""
 
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taktwerk.functions.readings import number_in
-from taktwerk.operators.ranking import with_row_number
+from taktwerk.operators.lookup import lookup
+from taktwerk.operators.ranking import in_sorted_ranges, running_total
+from taktwerk.runtime.scratch import stored
 from taktwerk.runtime.session import local_table
-from taktwerk.sources.csv_files import csv_reader, text_schema
+from taktwerk.sources.csv_files import CsvFiles, text_schema
 
 ROW_NUMBER = "row_no"
 
@@ -21,6 +24,13 @@ class MeasurementExport:
 
     rows: DataFrame
     fullnames: dict[str, str]
+    is_parsed: bool = False
+
+    def parsed(self) -> "MeasurementExport":
+        """The same export, parsed once into Parquet, for jobs that read it several times."""
+        if self.is_parsed:
+            return self
+        return replace(self, rows=stored(self.rows, "export"), is_parsed=True)
 
     @property
     def headers(self) -> DataFrame:
@@ -48,6 +58,7 @@ def read_measurement_csv(
     path: str,
     encoding: str = "utf-8",
     column_names: Sequence[str] | None = None,
+    multi_line: bool = True,
 ) -> MeasurementExport:
     """Read an export from a file, or from a folder of files with the same header.
 
@@ -55,13 +66,11 @@ def read_measurement_csv(
     rows while the columns get ``column_names``, by default ``m01``, ``m02`` and so on. A column
     headed ``row_no`` gives each row's position; without it, rows are numbered in file order.
 
-    Quoted cells may span lines, so a file cannot be split: deliver a large export in many files.
+    Quoted cells may span lines, so one task reads a whole file. If none does, turn ``multi_line``
+    off, and a large file is read by many tasks.
     """
-
-    def reader():
-        return csv_reader(spark, encoding).option("multiLine", "true")
-
-    first_record = reader().option("header", "false").csv(str(path)).first()
+    files = CsvFiles(spark, path, encoding, multi_line)
+    first_record = files.read(header=False).first()
     if first_record is None:
         raise ValueError(f"{path} has no header")
     header = [cell or "" for cell in first_record]
@@ -76,11 +85,23 @@ def read_measurement_csv(
     # Spark can check every file's header against the first, but only if no name repeats in it.
     can_check = max(Counter(map(str.lower, header)).values()) == 1 and all(header)
     schema = text_schema(header if can_check else plain)
-    records = reader().option("enforceSchema", not can_check).csv(str(path), schema=schema)
+    read = partial(files.read, schema, enforceSchema=not can_check)
 
     if ROW_NUMBER in header:
-        rows = records.toDF(*plain).withColumn(ROW_NUMBER, F.col(ROW_NUMBER).cast("bigint"))
+        rows = read().toDF(*plain).withColumn(ROW_NUMBER, F.col(ROW_NUMBER).cast("bigint"))
     else:
-        placed = records.select("*", "_metadata.file_path", F.monotonically_increasing_id())
-        rows = with_row_number(placed.toDF(*plain, "_file", "_line"), ["_file", "_line"])
-    return MeasurementExport(rows.select(ROW_NUMBER, *names), dict(zip(names, measured)))
+        rows = _numbered_in_file_order(read, plain)
+    fullnames = dict(zip(names, measured))
+    return MeasurementExport(rows.select(ROW_NUMBER, *names), fullnames, ROW_NUMBER not in header)
+
+
+def _numbered_in_file_order(read: Callable[..., DataFrame], names: Sequence[str]) -> DataFrame:
+    """Store the records and number them from the sizes of the files' blocks, without a sort."""
+    block = ["_file", "_start"]
+    origin = [F.col("_metadata.file_path"), F.col("_metadata.file_block_start")]
+    records = read(origin).toDF(*names, *block)
+    rows = stored(records.withColumn("_line", F.monotonically_increasing_id()), "export")
+    sizes = rows.groupBy(block).agg(F.min("_line").alias("first_line"), F.count("*").alias("n"))
+    counted = running_total(in_sorted_ranges(sizes, block), [], F.col("_range"), block, "n")
+    shifts = counted.selectExpr(*block, "so_far - n + 1 - first_line AS _shift")
+    return lookup(rows, shifts, block).withColumn(ROW_NUMBER, F.col("_line") + F.col("_shift"))

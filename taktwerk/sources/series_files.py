@@ -1,7 +1,8 @@
 """Folders of cycle-time files: one CSV output per machine and sanitised motion name.
 
 The layout is ``machine_id=<id>/series=<sanitised name>/part-*.csv``. Names that sanitise alike
-share an output, so every row also holds its true name.
+share an output, so every row also holds its true name. A folder name that no file system would take
+is shortened, but the series is read back in full.
 """
 
 import csv
@@ -15,8 +16,7 @@ from taktwerk.functions.names import require_columns, sanitized
 from taktwerk.functions.times import format_time
 from taktwerk.operators.pair_map import START
 from taktwerk.runtime.filesystem import FileSystem
-from taktwerk.runtime.session import temporary_settings
-from taktwerk.sources.csv_files import csv_reader, jvm_charset, text_schema, write_csv
+from taktwerk.sources.csv_files import csv_reader, text_schema, unescaped, write_csv
 
 PLANT_ENCODING = "cp932"
 SINGLE_MACHINE_ID = 0
@@ -38,22 +38,11 @@ TRIMMED: Layout = {"time": ("time", "timestamp_ntz"), "value": ("value", "bigint
 
 _NAME_HEADER = "NAME"
 
-# A name with a line break, or with a character that the encoding lacks, is written
-# percent-encoded behind this mark (as in RFC 8187). So no name is lost and files can be split.
-_ESCAPE_MARK = "UTF-8''"
-
 # A folder name may have 255 bytes. Spark writes these characters in it as three bytes each.
 _MAX_SERIES_BYTES = 255 - len("series=")
 _ESCAPED_IN_FOLDERS = r"[\p{Cntrl}#%'=\[\]^{]"
 _SAFE_CHARACTERS = 50
 
-_WRITE_SETTINGS = {
-    # Lets a trial encoding replace a character that it lacks, instead of failing.
-    "spark.sql.legacy.codingErrorAction": "true",
-    # Creating many files takes long even if they are small, so keep all cores writing.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-}
-
 
 def write_series(
     rows: DataFrame,
@@ -68,7 +57,6 @@ def write_series(
         (format_time(F.col(name)) if kind == "timestamp_ntz" else F.col(name)).alias(header)
         for name, (header, kind) in layout.items()
     ]
-    charset = jvm_charset(rows.sparkSession, encoding)
     series = F.concat(F.lit(prefix), sanitized(F.col("name")))
     # Rebalancing gives a small series one file and splits a large one over many tasks.
     ordered = (
@@ -78,19 +66,22 @@ def write_series(
         .withColumn("series", _short_enough(F.col("series")))
         .sortWithinPartitions("machine_id", "series", next(iter(layout)))
     )
-    with temporary_settings(rows.sparkSession, _WRITE_SETTINGS):
-        name = _escaped(F.col("name"), charset).alias(_NAME_HEADER)
-        records = ordered.select("machine_id", "series", *cells, name)
-        write_csv(records, folder, encoding, ["machine_id", "series"], append)
+    records = ordered.select("machine_id", "series", *cells, F.col("name").alias(_NAME_HEADER))
+    write_csv(records, folder, encoding, ["machine_id", "series"], append, single_line=True)
 
 
 def read_series(
-    spark: SparkSession, folder: str, layout: Layout = DURATIONS, encoding: str = PLANT_ENCODING
+    spark: SparkSession,
+    folder: str,
+    layout: Layout = DURATIONS,
+    encoding: str = PLANT_ENCODING,
+    prefix: str = "",
 ) -> DataFrame:
     """Read all ``*.csv`` in and below a folder as ``(machine_id, series, name, *layout)``.
 
     The files must have one and the same header. Loose files outside the layout above are series
-    of machine 0, named after the file. A cell that cannot be read as its type is null.
+    of machine 0, named after the file. A cell that cannot be read as its type is null. ``prefix``
+    is the one that the files were written with; only shortened folder names need it.
     """
     if not FileSystem(spark, folder).is_folder(folder):
         raise FileNotFoundError(f"no such folder: {folder}")
@@ -107,17 +98,19 @@ def read_series(
     require_columns(records, wanted, f"the series in {folder}")
 
     path = F.col("_metadata.file_path")
-    machine_id = _folder_value(path, "machine_id").try_cast("bigint")
     file_stem = _unquoted(F.regexp_extract(path, r"([^/]*)\.csv\z", 1))
     # A folder name is escaped twice: as a partition value, and again in the file's URI.
     series = F.coalesce(_unquoted(_unquoted(_folder_value(path, "series"))), file_stem)
-    name = _unescaped(F.col(_NAME_HEADER)) if _NAME_HEADER in records.columns else series
-    return records.select(
-        F.coalesce(machine_id, F.lit(SINGLE_MACHINE_ID)).alias("machine_id"),
+    name = unescaped(F.col(_NAME_HEADER)) if _NAME_HEADER in records.columns else series
+    rows = records.select(
+        machine_of_file().alias("machine_id"),
         series.alias("series"),
         F.coalesce(name, F.lit("")).alias("name"),
-        *[_typed(F.col(header), kind).alias(column) for column, (header, kind) in layout.items()],
+        *[typed_cell(F.col(cell), kind).alias(column) for column, (cell, kind) in layout.items()],
     )
+    in_full = F.concat(F.lit(prefix), sanitized(F.col("name")))
+    is_shortened = F.col("series").contains("~") & (F.col("series") == _short_enough(in_full))
+    return rows.withColumn("series", F.when(is_shortened, in_full).otherwise(F.col("series")))
 
 
 def write_open_starts(starts: DataFrame, folder: str, encoding: str = PLANT_ENCODING) -> None:
@@ -131,6 +124,19 @@ def write_open_starts(starts: DataFrame, folder: str, encoding: str = PLANT_ENCO
     write_csv(records, folder, encoding, partition_by=["machine_id"])
 
 
+def machine_of_file() -> Column:
+    """For rows read from files, the id in their folder ``machine_id=<id>``; 0 outside any."""
+    named = _folder_value(F.col("_metadata.file_path"), "machine_id").try_cast("bigint")
+    return F.coalesce(named, F.lit(SINGLE_MACHINE_ID))
+
+
+def typed_cell(cell: Column, kind: str) -> Column:
+    """A cell as a value of the given type; null if it is none. Dates may have slashes."""
+    if kind == "timestamp_ntz":
+        cell = F.replace(cell, F.lit("/"), F.lit("-"))
+    return cell.try_cast(kind)
+
+
 def _short_enough(series: Column) -> Column:
     """Cut a name that no file system would take, and keep it distinct by a hash of all of it."""
     n_bytes = F.octet_length(series) + 2 * F.regexp_count(series, F.lit(_ESCAPED_IN_FOLDERS))
@@ -139,12 +145,6 @@ def _short_enough(series: Column) -> Column:
     return F.when(too_long, cut).otherwise(series)
 
 
-def _typed(cell: Column, kind: str) -> Column:
-    if kind == "timestamp_ntz":
-        cell = F.replace(cell, F.lit("/"), F.lit("-"))
-    return cell.try_cast(kind)
-
-
 def _folder_value(path: Column, key: str) -> Column:
     after_key = F.substring_index(path, f"/{key}=", -1)
     return F.when(after_key != path, F.substring_index(after_key, "/", 1))
@@ -152,14 +152,3 @@ def _folder_value(path: Column, key: str) -> Column:
 
 def _unquoted(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-def _escaped(name: Column, charset: str) -> Column:
-    survives = F.decode(F.encode(name, charset), charset) == name
-    is_plain = survives & ~name.rlike(rf"[\r\n]|\A{_ESCAPE_MARK}")
-    return F.when(is_plain, name).otherwise(F.concat(F.lit(_ESCAPE_MARK), F.url_encode(name)))
-
-
-def _unescaped(cell: Column) -> Column:
-    encoded = F.when(cell.startswith(_ESCAPE_MARK), F.substr(cell, F.lit(len(_ESCAPE_MARK) + 1)))
-    return F.coalesce(F.try_url_decode(encoded), cell)

@@ -5,7 +5,8 @@ JSON file, which lists the folders of every table, is renamed into ``commits/``.
 output folder are moved there only after that, and a restart finishes the move. So wherever a run
 stops, readers and the next run see either all of it or none of it.
 
-Nothing is ever deleted: :meth:`StateStore.superseded` lists what may be. One job writes at a time.
+Nothing is ever deleted: :meth:`StateStore.superseded` and :meth:`StateStore.superseded_commits`
+list what may be. One job writes at a time.
 """
 
 import copy
@@ -15,6 +16,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from itertools import accumulate, takewhile
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from taktwerk.runtime.filesystem import FileSystem
 from taktwerk.runtime.session import concurrently, local_table
+from taktwerk.sources.file_tree import merge_output
 
 MAX_APPENDED_PARTS = 32
 _FINISHED = "_FINISHED"
@@ -74,12 +77,12 @@ class StateStore:
         """Whether a commit was made under this load id, so that repeating it must do nothing."""
         return load_id in self._commit.loads
 
-    def read(self, name: str, days: Iterable[date] | None = None) -> DataFrame | None:
-        """A table, or only some days of a table stored by day. None if it was never written."""
+    def read(self, name: str, parts: Iterable[date | str] | None = None) -> DataFrame | None:
+        """A table, or only some of its parts, such as days. None if it was never written."""
         table = self._commit.tables.get(name)
         if table is None:
             return None
-        keys = table["parts"].keys() if days is None else table["parts"].keys() & map(str, days)
+        keys = table["parts"].keys() if parts is None else table["parts"].keys() & map(str, parts)
         folders = [self.path(table["parts"][key]["folder"]) for key in sorted(keys)]
         schema = StructType.fromJson(table["schema"])
         if not folders:
@@ -110,20 +113,26 @@ class StateStore:
             and not any(folder.startswith(f"versions/{name}") for folder in in_use)
         ]
 
+    def superseded_commits(self) -> list[str]:
+        """The commit files of earlier runs. Only the latest is ever read."""
+        earlier = (n for n in self.files.names(self.path("commits")) if n < _numbered(self.version))
+        return [self.path("commits", name) for name in earlier]
+
     def path(self, *parts: str) -> str:
         """A path below the store's root."""
         return posixpath.join(self.root, *parts)
 
     def _read_latest_commit(self) -> _Commit:
-        names = [n for n in self.files.names(self.path("commits")) if n.endswith(".json")]
-        if not names:
+        names = self.files.last_names_first(self.path("commits"))
+        latest = next((name for name in names if name.endswith(".json")), None)
+        if latest is None:
             return _Commit()
-        path = self.path("commits", names[-1])
+        path = self.path("commits", latest)
         try:
             commit = _Commit(**json.loads(self.files.read_bytes(path)))
         except (Py4JJavaError, TypeError, ValueError) as error:
             raise DamagedStateError(f"{path} is unreadable") from error
-        if names[-1] != f"{_numbered(commit.version)}.json":
+        if latest != f"{_numbered(commit.version)}.json":
             raise DamagedStateError(f"{path} does not describe the version it is named for")
         return commit
 
@@ -133,9 +142,9 @@ class StateStore:
                 folder = self.path(part["folder"])
                 if not self.files.exists(folder) or self.files.size(folder) != part["bytes"]:
                     raise DamagedStateError(f"files of {name} in {folder} are missing or changed")
-        for name in self.files.names(self.path("versions")):
-            is_later = name > _numbered(self.next_run_no)
-            if is_later and self.files.exists(self.path("versions", name, _FINISHED)):
+        versions = self.files.last_names_first(self.path("versions"))
+        for name in takewhile(lambda name: name > _numbered(self.next_run_no), versions):
+            if self.files.exists(self.path("versions", name, _FINISHED)):
                 raise DamagedStateError(f"the commit of the finished run {name} is missing")
 
     def _finish_outputs(self) -> None:
@@ -144,7 +153,7 @@ class StateStore:
             return
         for staged, target in self._commit.outputs.items():
             if self.files.exists(self.path(staged)):
-                self.files.merge_into(self.path(staged), target)
+                merge_output(self.spark, self.path(staged), target)
         self.files.write_bytes(marker, b"")
 
     def _apply(self, commit: _Commit) -> None:
@@ -170,12 +179,21 @@ class Update:
         self._next.tables.pop(name, None)
         self.append(name, df)
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Add rows to a table. Now and then the table is rewritten as one part."""
+    def append(
+        self, name: str, df: DataFrame, still_needed: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add rows to a table. Now and then its small parts are merged with them into one.
+
+        ``still_needed`` may then leave out the stored rows that no reader wants any more.
+        """
         parts, folder = self._table(name, df)
         if len(parts) >= MAX_APPENDED_PARTS:
-            df = self._store.including(name, df)
-            parts.clear()
+            small = _small_parts(parts)
+            earlier = self._store.read(name, small)
+            earlier = still_needed(earlier) if still_needed else earlier
+            df = df.unionByName(earlier, allowMissingColumns=True)
+            for key in small:
+                del parts[key]
 
         def write() -> None:
             df.write.parquet(self._store.path(folder))
@@ -239,5 +257,13 @@ def days_in(df: DataFrame) -> list[date]:
     return sorted(row.day for row in df.select("day").distinct().collect())
 
 
+def _small_parts(parts: dict) -> list[str]:
+    """The most parts whose largest is at most half of their total, so a merge doubles each one."""
+    keys = sorted(parts, key=lambda key: parts[key]["bytes"])
+    sizes = [parts[key]["bytes"] for key in keys]
+    counts = [n for n, total in enumerate(accumulate(sizes), 1) if 2 * sizes[n - 1] <= total]
+    return keys[: max(counts, default=0)]
+
+
 def _numbered(version: int) -> str:
     return f"{version:010}"

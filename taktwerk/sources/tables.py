@@ -15,8 +15,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(str(data_dir), f"{name}.parquet"))
 
 
-def read_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """All tables of a folder, by name."""
+def table_names(spark: SparkSession, data_dir: str) -> list[str]:
+    """The names of all tables in a folder."""
     entries = FileSystem(spark, data_dir).names(data_dir)
-    names = [entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet")]
-    return {name: read_table(spark, data_dir, name) for name in names}
+    return [entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet")]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from taktwerk.runtime.scratch import new_folder
 from taktwerk.sources.state import DamagedStateError, StateStore, Update
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -23,25 +24,14 @@ def read_table_stream(
     schema: StructType | str,
     max_files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The Parquet files that appear in and below a folder, oldest first, each once."""
-    return file_stream(spark, "parquet", folder, schema, max_files_per_batch)
-
-
-def file_stream(
-    spark: SparkSession,
-    file_format: str,
-    folder: str,
-    schema: StructType | str,
-    max_files_per_batch: int | None = None,
-) -> DataFrame:
-    """A stream of the files in and below a folder, however old a file is when it appears.
+    """The Parquet files that appear in and below a folder, oldest first, each once.
 
     Spark would look up each file of a batch in a task of its own. Unless the session says
     otherwise, it is told to use one task per core instead.
     """
     if spark.conf.get(_LISTING_TASKS, None) is None:
         spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    reader = spark.readStream.format(file_format).schema(schema)
+    reader = spark.readStream.format("parquet").schema(schema)
     reader = reader.options(recursiveFileLookup="true", maxFileAge="36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
@@ -89,6 +79,18 @@ def start_updating(
     return _start(writer, checkpoint_dir, interval)
 
 
+def start_polling(
+    spark: SparkSession, take_new: Callable[[], object], interval: str | None = None
+) -> StreamingQuery:
+    """A stream whose every trigger calls ``take_new``, which must keep its own progress.
+
+    The source only ticks, so nothing is lost with its checkpoint, and each start takes a new one.
+    """
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    writer = ticks.load().writeStream.foreachBatch(lambda *_: take_new())
+    return _start(writer, new_folder(spark, "ticks"), interval)
+
+
 def _start(writer: DataStreamWriter, checkpoint_dir: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.trigger(**trigger).option("checkpointLocation", str(checkpoint_dir)).start()

@@ -1,56 +1,37 @@
 """The logger folder as a stream.
 
-The stream only finds the new files. Each batch then reads them as the batch jobs do, with long
-files split and rejected ones kept in the store's table ``file_reports``. Files must appear whole,
-by a rename. Spark's file source passes over empty files and names that begin with ``_`` or ``.``.
+On every trigger the executors list the folder, and the ledger tells which files are new. So a
+stream takes exactly the files that a batch run would, whatever their names and ages, and the two
+may take turns on one state folder. Without the write guard, files must appear whole, by a rename.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from taktwerk.jobs.cycle_extraction import CycleJob
-from taktwerk.jobs.file_intake import FileGuards, take_files
+from taktwerk.jobs.cycle_extraction import CycleJob, run_cycle_job
+from taktwerk.jobs.file_intake import FileGuards, ingest_files
 from taktwerk.operators.pair_map import PairMap
-from taktwerk.runtime.filesystem import FileSystem
 from taktwerk.sources.logger_folder import LoggerFolder
-from taktwerk.sources.logger_lines import sample_table
-from taktwerk.sources.state import StateStore, Update
-from taktwerk.streaming.batches import file_stream, start_updating
-
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def read_manifest_stream(spark: SparkSession, folder: LoggerFolder) -> DataFrame:
-    """A manifest row for each logger file that appears, once per path. No content is read."""
-    root = folder.checked_root()
-    root = root if "://" in root else f"file:{root}"
-    prefix = f"{FileSystem(spark, root).qualified(root)}/"
-    files = file_stream(spark, "binaryFile", root, _BINARY_FILE)
-    path = F.substr(F.col("path"), F.lit(len(prefix) + 1))
-    return folder.manifest(files, path, F.col("length"), F.col("modificationTime"))
+from taktwerk.streaming.batches import start_polling
 
 
 def stream_samples(
+    spark: SparkSession,
     folder: LoggerFolder,
     pair_map: PairMap,
-    store: StateStore,
+    state_dir: str,
     samples_dir: str,
     signals: Sequence[str] | None = None,
+    guards: FileGuards = FileGuards(),
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append the samples of each new file to a Parquet table; by default the mapped signals."""
-    signals = signals or pair_map.signals
-
-    def apply_batch(manifest: DataFrame, update: Update) -> None:
-        with take_files(manifest, folder, signals, pair_map.signals) as intake:
-            update.add_output(samples_dir, sample_table(intake.lines, signals).write.parquet)
-            intake.record(update, store.next_run_no)
-            update.write()
-
-    return start_updating(read_manifest_stream(store.spark, folder), store, apply_batch, interval)
+    folder.checked_root()
+    settings = (folder, pair_map, state_dir, samples_dir, signals, guards)
+    return start_polling(spark, partial(ingest_files, spark, *settings), interval)
 
 
 def stream_cycle_job(
@@ -58,16 +39,7 @@ def stream_cycle_job(
 ) -> StreamingQuery:
     """Run the file-to-cycle job on each batch of new files.
 
-    With ``carry="as_opened"`` the result does not depend on where the batches are cut. A stream
-    sees a file only once, so it cannot put one off as the batch job's guards do.
+    With ``carry="as_opened"`` the result does not depend on where the batches are cut.
     """
-    if job.guards != FileGuards() or job.open_starts_dir:
-        raise ValueError("file guards and the CSV of open starts need the batch job")
-    store = StateStore(spark, job.state_dir)
-
-    def apply_batch(manifest: DataFrame, update: Update) -> None:
-        with job.take(manifest, pair_map) as intake:
-            job.extract(intake, pair_map, store, update)
-            update.write()
-
-    return start_updating(read_manifest_stream(spark, job.source), store, apply_batch, interval)
+    job.source.checked_root()
+    return start_polling(spark, partial(run_cycle_job, spark, job, pair_map), interval)

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from taktwerk.jobs.signal_loads import LAST_SAMPLES, add_cycles, load_cycle_state, save_cycle_state
 from taktwerk.operators.cycles import CycleRules
 from taktwerk.operators.pair_map import PairMap
-from taktwerk.operators.pairing import FIFO, open_starts
-from taktwerk.operators.resume import CycleState, resume_edges, resume_events
+from taktwerk.operators.pairing import FIFO
+from taktwerk.operators.resume import resume_cycles, resume_edges
 from taktwerk.operators.timeline import BY_TIME, Timeline
 from taktwerk.operators.transforms import upsert
 from taktwerk.runtime.scratch import materialize
@@ -56,8 +56,9 @@ def stream_cycles(
 ) -> StreamingQuery:
     """Append each cycle to a Parquet table as its end arrives.
 
-    The result equals one pass over all samples provided that no batch ends inside a delivery or,
-    on a timeline without deliveries, between a machine's samples of one time.
+    With oldest-first pairing by time, the result equals one pass over all samples wherever the
+    batches are cut, debounced or not. Otherwise no batch may end inside a delivery or, on a
+    timeline without deliveries, between a machine's samples of one time.
     """
 
     def apply_batch(batch: DataFrame, update: Update) -> None:
@@ -79,11 +80,11 @@ def stream_waiting_starts(
 
     def apply_batch(batch: DataFrame, update: Update) -> None:
         state, run_no = load_cycle_state(store), store.next_run_no
-        resumed = resume_events(batch, pair_map, state, run_no, CycleRules(policy), timeline)
-        events = materialize(resumed.events)
-        still_open = materialize(open_starts(events, policy, resumed.timeline))
+        _, state = resume_cycles(batch, pair_map, state, run_no, CycleRules(policy), timeline)
+        seen = materialize(state.events.select(motion).distinct())
         changed = (
-            still_open.unionByName(events.select(motion), allowMissingColumns=True)
+            state.open_starts.join(seen, motion, "semi")
+            .unionByName(seen, allowMissingColumns=True)
             .groupBy(motion)
             .agg(
                 F.expr("count(x_time) AS n_open"),
@@ -92,6 +93,6 @@ def stream_waiting_starts(
             )
         )
         update.replace(WAITING, upsert(store.read(WAITING), materialize(changed), motion))
-        save_cycle_state(update, CycleState(resumed.last_samples, still_open))
+        save_cycle_state(store, update, state)
 
     return start_updating(samples, store, apply_batch, interval)

@@ -9,6 +9,7 @@ from taktwerk.operators.pair_map import PairMap
 from taktwerk.runtime.session import local_table
 
 ORIGIN = datetime(2024, 1, 1, 8)
+MACHINE_FOLDER = r"mc(\d+)/"
 SIGNALS = ("a", "b", "c")
 SAMPLE_SCHEMA = (
     "machine_id bigint, sample_id bigint, arrived_at timestamp_ntz, ts timestamp_ntz, "

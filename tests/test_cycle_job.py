@@ -9,11 +9,12 @@ from taktwerk.jobs.cycle_extraction import (
     run_cycle_job,
     stored_pairs,
 )
+from taktwerk.jobs.file_intake import FileGuards
 from taktwerk.operators.cycles import BY_START_TIME, CycleRules
 from taktwerk.operators.pair_map import PairMap
 from taktwerk.runtime.filesystem import FileSystem
 from taktwerk.sources.logger_folder import LoggerFolder
-from tests.builders import at, files_below, logger_line, logger_text, write_file
+from tests.builders import MACHINE_FOLDER, at, files_below, logger_line, logger_text, write_file
 from tests.compare import assert_same_rows
 
 NAME = "圧入①/hold"
@@ -29,7 +30,7 @@ class Crash(Exception):
 def job(tmp_path):
     (tmp_path / "inbox").mkdir()
     folders = (str(tmp_path / name) for name in ("pairs", "state"))
-    return CycleJob(LoggerFolder(str(tmp_path / "inbox")), *folders)
+    return CycleJob(LoggerFolder(str(tmp_path / "inbox"), MACHINE_FOLDER), *folders)
 
 
 def deliver(tmp_path, name, modified, *samples, header="TIME,a,b"):
@@ -71,6 +72,22 @@ def test_runs_continue_from_saved_state_and_take_each_file_once(spark, tmp_path,
     assert files_below(tmp_path) == stored
 
 
+def test_by_default_all_folders_are_one_machine_and_paths_are_whole(spark, tmp_path, job):
+    def write(path, second, *levels):
+        text = logger_text("TIME,a,b", logger_line(second, *levels))
+        write_file(tmp_path / "inbox", path, text, modified=second)
+
+    job = replace(job, source=LoggerFolder(job.source.root))
+    write("20231231/log.csv", 1, 1, 0)
+    write("20240101/log.csv", 2, 0, 1)
+    write("press1/20240101.csv", 3, 1, 0)
+    run_cycle_job(spark, replace(job, guards=FileGuards(recent_days=21, now=at(0))), PAIR_MAP)
+    write("oven1/20240101.csv", 5, 0, 1)
+    run_cycle_job(spark, job, PAIR_MAP)
+    pairs = stored_pairs(spark, job).select("machine_id", "duration_ms", "run_no")
+    assert_same_rows(pairs, [(0, 1000, 1), (0, 2000, 2)])
+
+
 def test_a_run_stopped_before_and_after_its_commit_is_finished(spark, tmp_path, job, monkeypatch):
     def crash_after_pairs(step):
         if step == PAIRS_WRITTEN:

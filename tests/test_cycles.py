@@ -3,17 +3,25 @@ from dataclasses import replace
 import pytest
 
 from taktwerk.jobs.backfill import CHANGES, CYCLES, backfill_cycles
-from taktwerk.jobs.signal_loads import OPEN_STARTS, SNAPSHOT, append_cycles, upsert_snapshot
+from taktwerk.jobs.signal_loads import (
+    OPEN_STARTS,
+    SNAPSHOT,
+    START_LOG,
+    append_cycles,
+    load_cycle_state,
+    upsert_snapshot,
+)
 from taktwerk.operators.cycles import AS_OPENED, BY_START_TIME, LATEST_ONLY, CycleRules, cycle_times
+from taktwerk.operators.lookup import BROADCAST_LIMIT_SETTING
 from taktwerk.operators.pair_map import PairMap
 from taktwerk.operators.pairing import FIFO, LIFO
 from taktwerk.operators.resume import CycleState, resume_cycles
 from taktwerk.operators.timeline import BY_DELIVERY, BY_TIME, Slicing
-from taktwerk.runtime.session import local_table
+from taktwerk.runtime.session import local_table, temporary_settings
 from taktwerk.sources.state import StateStore
 from tests import brute_force
 from tests.builders import PAIR_MAP, SIGNALS, at, files_below, random_samples, sample_frame
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 
 PRESS = PairMap((("press", "a", "b"),))
 
@@ -65,6 +73,16 @@ def test_a_pair_out_of_bounds_still_uses_up_its_start(spark):
     assert_same_rows(pairs, [(1, "press", at(0.09), at(0.11), 20)])
 
 
+def test_a_pair_map_too_large_to_broadcast_is_joined(spark):
+    sheet = spark.range(150_000).selectExpr("id AS name", "if(id < 2, 'a', 'z') AS x")
+    sheet = sheet.selectExpr("*", "translate(x, 'a', 'b') AS y")
+    samples = sample_frame(spark, pulses(("a", 0), ("b", 1)))
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "100000"}):
+        pairs = cycle_times(samples, PairMap.from_frame(sheet))
+    assert "Broadcast" not in physical_plan(pairs)
+    assert_same_rows(pairs.select("name", "duration_ms"), [("0", 1000), ("1", 1000)])
+
+
 def test_a_pair_map_needs_its_three_columns(spark):
     with pytest.raises(ValueError, match="lacks the column.* y"):
         PairMap.from_frame(local_table(spark, [("press", "a")], "name string, x string"))
@@ -106,7 +124,18 @@ def test_runs_add_up_to_one_pass_even_if_a_machine_sits_one_out(spark, tmp_path,
 
     pairs, still_open = brute_force.cycles(runs[0] + runs[1] + runs[2], PAIR_MAP)
     assert_same_rows(spark.read.parquet(str(tmp_path / "pairs")).drop("run_no"), pairs)
-    assert_same_rows(store.read(OPEN_STARTS).drop("run_no"), still_open)
+    assert_same_rows(load_cycle_state(store).open_starts.drop("run_no"), still_open)
+
+
+def test_starts_that_pile_up_are_written_once_until_an_end_comes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("taktwerk.sources.state.MAX_APPENDED_PARTS", 3)
+    store, logged = StateStore(spark, tmp_path / "state"), []
+    for second, signal in enumerate("aaba"):
+        samples = sample_frame(spark, pulses((signal, second)))
+        append_cycles(store, str(second), samples, PRESS, str(tmp_path / "pairs"))
+        logged.append(store.read(START_LOG).count())
+    assert logged == [1, 2, 3, 2]
+    assert_same_rows(load_cycle_state(store).open_starts.select("x_time"), [(at(1),), (at(3),)])
 
 
 def test_a_late_older_sample_never_replaces_the_snapshot(spark, tmp_path):

@@ -4,15 +4,17 @@ from datetime import date, datetime
 import pytest
 
 from taktwerk.jobs import file_intake
-from taktwerk.jobs.file_intake import FileGuards, ingest_files, read_ledger
+from taktwerk.jobs.file_intake import REJECTED_FILES, FileGuards, ingest_files, read_ledger
 from taktwerk.jobs.folder_reports import audit_folder, edges_in_folder, plan_next_run
 from taktwerk.operators.pair_map import PairMap
+from taktwerk.runtime.scratch import new_folder
 from taktwerk.runtime.session import local_table
+from taktwerk.sources.csv_files import read_csv
 from taktwerk.sources.logger_folder import LoggerFolder, list_files
-from taktwerk.sources.logger_lines import audit_files, read_lines, sample_table
+from taktwerk.sources.logger_lines import audit_files, read_lines, sample_table, save_lines
 from taktwerk.sources.state import StateStore
 from tests import brute_force
-from tests.builders import at, files_below, logger_line, logger_text, write_file
+from tests.builders import MACHINE_FOLDER, at, files_below, logger_line, logger_text, write_file
 from tests.compare import assert_same_rows
 
 PAIR_MAP = PairMap((("press", "start", "完了①"),))
@@ -21,19 +23,21 @@ HEADER = "TIME,start,完了①"
 
 def samples_in(spark, folder):
     lines = read_lines(list_files(spark, folder), folder, PAIR_MAP.signals, PAIR_MAP.signals)
-    return sample_table(lines, PAIR_MAP.signals).drop("machine_id")
+    numbered = save_lines(lines, new_folder(spark, "lines"))
+    return sample_table(numbered, PAIR_MAP.signals).drop("machine_id")
 
 
 def test_listing_reaches_every_depth_and_keeps_empty_files(spark, tmp_path):
-    for path in ("mc7/a/b/c/d/deep.csv", "mc7/_odd [1] 100%.csv", "mc7/x.csv.tmp", "mc7/X.CSV"):
+    deep = "mc7/a/b/c/d/e/f/g/h/deep.csv"
+    for path in (deep, "mc7/_odd [1] 100%.csv", "mc7/x.csv.tmp", "mc7/X.CSV"):
         write_file(tmp_path, path, "abc", modified=1.5)
     write_file(tmp_path, "loose.csv", "")
     (tmp_path / "mc7/folder.csv").mkdir()
     assert_same_rows(
-        list_files(spark, LoggerFolder(str(tmp_path))).drop("path"),
+        list_files(spark, LoggerFolder(str(tmp_path), MACHINE_FOLDER)),
         [
-            ("a/b/c/d/deep.csv", 7, at(1.5), 3),
-            ("_odd [1] 100%.csv", 7, at(1.5), 3),
+            (deep, 7, at(1.5), 3),
+            ("mc7/_odd [1] 100%.csv", 7, at(1.5), 3),
             ("loose.csv", 0, at(0), 0),
         ],
     )
@@ -41,8 +45,25 @@ def test_listing_reaches_every_depth_and_keeps_empty_files(spark, tmp_path):
 
 def test_a_single_machine_on_its_own_clock(spark, tmp_path):
     write_file(tmp_path, "20240101/a.csv", "")
-    folder = LoggerFolder(f"file://{tmp_path}", machine_folder="", time_zone="Asia/Tokyo")
-    assert_same_rows(list_files(spark, folder).drop("path"), [("20240101/a.csv", 0, at(32400), 0)])
+    folder = LoggerFolder(f"file://{tmp_path}", time_zone="Asia/Tokyo")
+    assert_same_rows(list_files(spark, folder), [("20240101/a.csv", 0, at(32400), 0)])
+
+
+def test_a_pattern_matches_whole_names_at_any_depth(spark, tmp_path):
+    for path in ("rec1.csv", "a/b/rec2.csv", "rec/3.csv", "REC4.csv", "rec55.csv", "xrec6.csv"):
+        write_file(tmp_path, path, "")
+    manifest = list_files(spark, LoggerFolder(str(tmp_path), pattern="rec?.csv"))
+    assert_same_rows(manifest.select("rel_path"), [("rec1.csv",), ("a/b/rec2.csv",)])
+
+
+def test_an_inventory_gives_the_machines_and_times_that_it_knows(spark, tmp_path):
+    inventory, rows = str(tmp_path / "inventory"), [("a.csv", 5, at(9)), ("gone.csv", 6, at(9))]
+    schema = "rel_path string, machine_id int, modified_at timestamp_ntz"
+    local_table(spark, rows * 2, schema).write.parquet(inventory)
+    for path in ("a.csv", "b.csv"):
+        write_file(tmp_path, path, "")
+    manifest = list_files(spark, LoggerFolder(str(tmp_path), inventory=inventory))
+    assert_same_rows(manifest, [("a.csv", 5, at(9), 0), ("b.csv", 0, at(0), 0)])
 
 
 def test_a_missing_folder_is_refused(spark, tmp_path):
@@ -73,7 +94,7 @@ def test_another_logger_has_its_own_encoding_preamble_and_times(spark, tmp_path)
     write_file(tmp_path, "a.log", text.encode("utf-8-sig"))
     dialect = {"encoding": "utf-8-sig", "header_row": 0, "time_formats": ["yyyy/M/d H:mm:ss"]}
     assert_same_rows(
-        samples_in(spark, LoggerFolder(str(tmp_path), suffix=".log", **dialect)),
+        samples_in(spark, LoggerFolder(str(tmp_path), pattern="*.log", **dialect)),
         [("a.log", 1, at(1), 1, 0), ("a.log", 3, at(2), 0, 1)],
     )
 
@@ -138,7 +159,7 @@ def test_statuses_and_queue(spark, tmp_path):
         "20240109/a.csv": (date(2024, 1, 9), "pending", 3),
     }
     for path in expected:
-        write_file(tmp_path, f"mc1/{path}", "12345", modified=0 if "2025" in path else 9000)
+        write_file(tmp_path, path, "12345", modified=0 if "2025" in path else 9000)
     sizes = [(1, path, 3 if "growing" in path else 5) for path in expected if "new" not in path]
     plan = plan_next_run(
         spark,
@@ -181,3 +202,17 @@ def test_ingestion_takes_a_growing_file_later_and_each_file_once(spark, tmp_path
         read_ledger(StateStore(spark, state)), [("done.csv", 0, 1), ("growing.csv", 0, 2)]
     )
     assert spark.read.parquet(samples).count() == 2
+
+
+def test_every_rejection_is_reported_even_by_a_run_that_accepts_nothing(spark, tmp_path):
+    inbox, state = tmp_path / "inbox", tmp_path / "state"
+    inbox.mkdir()
+    ingest_files(spark, LoggerFolder(str(inbox)), PAIR_MAP, str(state))
+    paths = [f"{n}.csv" for n in range(25)]
+    for path in paths:
+        write_file(inbox, path, logger_text("TIME,start", logger_line(1, 0)))
+    report = ingest_files(spark, LoggerFolder(str(inbox)), PAIR_MAP, str(state))
+
+    assert report.where("n_lines > 0").isEmpty() and StateStore(spark, state).version == 1
+    expected = [(path, "0", "missing_column", "完了①") for path in paths]
+    assert_same_rows(read_csv(spark, state / REJECTED_FILES), expected)

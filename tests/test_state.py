@@ -1,12 +1,13 @@
 import shutil
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from taktwerk.runtime.scratch import save_table, shared_folder, temporary_folder
 from taktwerk.runtime.session import local_table
-from taktwerk.sources import state
+from taktwerk.sources import file_tree, state
 from taktwerk.sources.state import DamagedStateError, StateStore
 from tests.compare import assert_same_rows
 
@@ -52,6 +53,33 @@ def test_many_appended_parts_are_rewritten_as_one(spark, tmp_path, monkeypatch):
     assert_same_rows(store.read("all"), [(0,), (1,), (2,)])
 
 
+def test_a_large_part_is_not_rewritten_with_the_small_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "MAX_APPENDED_PARTS", 3)
+    store = StateStore(spark, tmp_path)
+    commit_numbers(store, *range(3, 5000))
+    large_files = set(store.read("all").inputFiles())
+    for value in range(3):
+        commit_numbers(store, value)
+    for folder in store.superseded():
+        shutil.rmtree(folder)
+    for path in store.superseded_commits():
+        Path(path).unlink()
+
+    everything = StateStore(spark, tmp_path).read("all")
+    assert len(list(tmp_path.glob("versions/*"))) == 2
+    assert large_files < set(everything.inputFiles())
+    assert_same_rows(everything, [(value,) for value in range(5000)])
+
+
+def test_many_output_files_are_moved_by_tasks(spark, tmp_path, monkeypatch):
+    store, output = StateStore(spark, tmp_path / "state"), str(tmp_path / "out put")
+    values = range(file_tree.MAX_FILES_MOVED_DIRECTLY + 1)
+    commit_numbers(store, 0, output=output)
+    monkeypatch.delattr(state.FileSystem, "merge_into")
+    commit_numbers(store, *values, output=output)
+    assert_same_rows(spark.read.parquet(output), [(value, value) for value in (0, *values)])
+
+
 def test_days_are_replaced_even_by_nothing(spark, tmp_path):
     store = StateStore(spark, tmp_path)
     for rows, days in (

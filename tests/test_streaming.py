@@ -3,7 +3,7 @@ import shutil
 import pytest
 
 from taktwerk.jobs.cycle_extraction import CycleJob, stored_pairs
-from taktwerk.jobs.file_intake import FILE_REPORTS
+from taktwerk.jobs.file_intake import REJECTED_FILES
 from taktwerk.jobs.prediction import load_model
 from taktwerk.operators.condfreq import FrequencyModel, ModelSpec
 from taktwerk.operators.cycles import CycleRules
@@ -11,6 +11,7 @@ from taktwerk.operators.pair_map import PairMap
 from taktwerk.operators.pairing import LIFO
 from taktwerk.operators.timeline import BY_DELIVERY
 from taktwerk.runtime.session import local_table
+from taktwerk.sources.csv_files import read_csv
 from taktwerk.sources.logger_folder import LoggerFolder
 from taktwerk.sources.state import DamagedStateError, StateStore
 from taktwerk.streaming.batches import read_table_stream
@@ -20,6 +21,7 @@ from taktwerk.streaming.models import stream_scoring, stream_training
 from taktwerk.streaming.signals import WAITING, stream_cycles, stream_edges, stream_waiting_starts
 from tests import brute_force
 from tests.builders import (
+    MACHINE_FOLDER,
     PAIR_MAP,
     SAMPLE_SCHEMA,
     SIGNALS,
@@ -109,6 +111,19 @@ def test_a_copy_in_the_next_batch_does_not_confirm_a_rise(feed):
     assert feed.result().isEmpty()
 
 
+@pytest.mark.parametrize("debounce", [1, 3])
+def test_oldest_first_cycles_do_not_depend_on_cuts_within_one_time(feed, debounce):
+    levels = [(0, 1), (0, 1), (1, 1), (1, 0), (1, 0), (0, 0)]
+    samples = [(1, n, at(0), at(n // 3), a, b, 0) for n, (a, b) in enumerate(levels)]
+
+    def start(stream):
+        rules = CycleRules(debounce=debounce)
+        return stream_cycles(stream, PRESS, feed.store(), feed.output, rules)
+
+    feed.run(start, SAMPLE_SCHEMA, samples[:1], samples[1:3], samples[2:4], samples[4:])
+    assert_same_rows(feed.result().drop("run_no"), [(1, "press", at(0), at(0), 0)])
+
+
 def test_late_deliveries_are_paired_as_they_arrive(feed):
     samples = random_samples(seed=22)
     waves = brute_force.grouped(samples, lambda sample: sample["arrived_at"] >= at(304))
@@ -182,27 +197,27 @@ def test_a_model_is_trained_and_applied_on_a_stream(spark, feed):
     assert_same_rows(feed.result(), rows_of(fitted.predict_class(everything).drop("x", "dose")))
 
 
-def test_logger_files_are_read_once_however_old(spark, tmp_path):
+def test_logger_files_are_read_once_whatever_their_names_and_ages(spark, tmp_path):
     inbox, samples_dir = tmp_path / "in box", str(tmp_path / "samples")
-    folder = LoggerFolder(str(inbox))
+    folder = LoggerFolder(str(inbox), MACHINE_FOLDER)
     job = CycleJob(folder, str(tmp_path / "pairs"), str(tmp_path / "cycle-state"), CycleRules())
 
     def run_both_streams():
-        store = StateStore(spark, tmp_path / "sample-state")
-        stream_samples(folder, PRESS, store, samples_dir).awaitTermination()
+        state_dir = str(tmp_path / "sample-state")
+        stream_samples(spark, folder, PRESS, state_dir, samples_dir).awaitTermination()
         stream_cycle_job(spark, job, PRESS).awaitTermination()
 
-    write_file(inbox, "mc1/manual save/5%.csv", logger_text("TIME,a,b", logger_line(5, 1, 0)))
-    write_file(inbox, "mc1/bad.csv", logger_text("TIME,b", logger_line(6, 1)))
+    write_file(inbox, "mc1/_by hand/5%.csv", logger_text("TIME,a,b", logger_line(5, 1, 0)))
+    write_file(inbox, "mc1/_a.csv", logger_text("TIME,b", logger_line(6, 1)))
     run_both_streams()
-    write_file(inbox, "mc1/old.csv", logger_text("TIME,a,b", logger_line(3, 1, 1)), modified=-1e8)
+    write_file(inbox, "mc1/.b.csv", logger_text("TIME,a,b", logger_line(3, 1, 1)), modified=-1e8)
     run_both_streams()
     run_both_streams()
 
     assert_same_rows(
         spark.read.parquet(samples_dir),
-        [("manual save/5%.csv", 1, 1, at(5), 1, 0), ("old.csv", 1, 1, at(3), 1, 1)],
+        [("mc1/_by hand/5%.csv", 1, 1, at(5), 1, 0), ("mc1/.b.csv", 1, 1, at(3), 1, 1)],
     )
     assert_same_rows(stored_pairs(spark, job), [(1, "press", at(5), at(3), -2000, 2)])
-    rejected = StateStore(spark, job.state_dir).read(FILE_REPORTS).where("status != 'ok'")
-    assert_same_rows(rejected.select("rel_path", "missing"), [("bad.csv", "a")])
+    rejected = read_csv(spark, f"{job.state_dir}/{REJECTED_FILES}")
+    assert_same_rows(rejected.select("rel_path", "missing"), [("mc1/_a.csv", "a")])
