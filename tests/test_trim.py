@@ -1,10 +1,10 @@
 import random
 from datetime import timedelta
-from hashlib import md5
 
 import pytest
 
 from taktwerk.jobs.duration_trim import KEPT_ROWS, refresh_trim, trim_folder
+from taktwerk.jobs.takeover import read_open_starts
 from taktwerk.operators.early_warning import early_warnings
 from taktwerk.operators.trim import Band, daily_bands, daily_outliers, overall_bands, trim_daily
 from taktwerk.runtime.session import local_table
@@ -107,7 +107,7 @@ def test_any_name_survives_the_series_files(spark, tmp_path):
         "\U0001f527": "\U0001f527",
         "UTF-8''a%20b": "UTF-8''a%20b",
         "a" * 248: "a" * 248,
-        "長" * 90: "長" * 50 + "~" + md5(("長" * 90).encode()).hexdigest(),
+        "長" * 90: "長" * 90,
     }
     rows = [(-3, name, at(0.0019), -5) for name in folders] + [(4, "007", None, None)]
     cycles = series_frame(spark, rows).toDF("machine_id", "name", "x_time", "duration_ms")
@@ -131,6 +131,14 @@ def test_open_starts_are_written_in_order_and_stale_ones_go(spark, many_partitio
     assert [line for part in parts for line in part[1:]] == [f"{n},{t}.000,X" for _, n, t in starts]
 
 
+def test_the_names_of_open_starts_survive_their_encoding(spark, tmp_path):
+    names = ("prüfen", "präfen", " 注入① ", "", "two\r\nlines", "¥〜\x80", "UTF-8''a%20b")
+    starts = [(-2, name, at(1)) for name in names]
+    schema = "machine_id long, name string, x_time timestamp_ntz"
+    write_open_starts(local_table(spark, starts, schema), tmp_path)
+    assert_same_rows(read_open_starts(spark, str(tmp_path), "cp932"), starts)
+
+
 def test_a_folder_of_loose_files_is_trimmed(spark, tmp_path):
     lines = [f"2024-01-01 08:00:0{n}.000,2024-01-01 08:00:09.000,{n}" for n in (1, 2, 3)]
     write_file(tmp_path, "in/ram 下降.csv", "\r\n".join(["X_TIME,Y_TIME,DURATION_MS", *lines]))
@@ -151,8 +159,13 @@ def test_early_warnings_find_wear_and_foresee_the_limit(spark):
         "shifted": lambda day: 1000 if day < 10 else 1080,
         "wearing": lambda day: 1000 + 10 * max(0, day - 7),
         "failing": lambda day: 1000 + 40 * max(0, day - 7),
+        "mended": lambda day: 3000 if 7 <= day < 13 else 1000,
     }
     rows = day_of("new", [1, 2, 3])
+    for day in range(21):
+        rows += day_of("stuck", [5000] * 50 if day >= 14 else range(1000, 1100, 2), day)
+        rows += day_of("stopped", range(1000, 1100, 2) if day < 12 else [], day)
+        rows += day_of("one stoppage", [600_000] if day == 19 else range(1000, 1100, 2), day)
     for name, level in levels.items():
         for day in range(21):
             stoppages = [600_000] * rng.randrange(4)
@@ -167,6 +180,10 @@ def test_early_warnings_find_wear_and_foresee_the_limit(spark):
         "shifted": "watch",
         "wearing": "warning",
         "failing": "alarm",
+        "mended": "recovered",
+        "stuck": "alarm",
+        "stopped": "silent",
+        "one stoppage": "normal",
     }
     wearing = warnings["wearing"]
     foreseen = wearing.last_day + timedelta(days=round(wearing.days_to_limit))
