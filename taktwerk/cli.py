@@ -9,20 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taktwerk.jobs.cycle_extraction import CycleJob, reconcile, run_cycle_job
 from taktwerk.jobs.duration_trim import trim_folder
-from taktwerk.jobs.exports import export_column_list, export_site
+from taktwerk.jobs.exports import AUDIT_TIME_COLUMNS, export_column_list, export_site
 from taktwerk.jobs.feature_catalog import DEFAULT_ROW_LIMIT, build_catalog, read_catalog
 from taktwerk.jobs.file_intake import read_ledger
 from taktwerk.jobs.folder_reports import audit_folder, plan_next_run
 from taktwerk.jobs.prediction import predict_feature, predict_holdout
 from taktwerk.jobs.sql_export import FAILED, STANDARD_EXTRACTS, export_queries, register_views
+from taktwerk.jobs.takeover import SavedFiles, take_over
 from taktwerk.operators.pair_map import PairMap
 from taktwerk.operators.trim import Band
-from taktwerk.runtime.session import build_session
+from taktwerk.runtime.session import build_session, local_table
 from taktwerk.sources.csv_files import read_csv, write_csv
-from taktwerk.sources.measurement_csv import read_measurement_csv
+from taktwerk.sources.measurement_csv import MeasurementExport, read_measurement_csv
 from taktwerk.sources.series_files import PLANT_ENCODING
 from taktwerk.sources.state import DamagedStateError, StateStore
-from taktwerk.sources.tables import read_table, read_tables
+from taktwerk.sources.tables import read_table
 from taktwerk.streaming.logger_files import stream_cycle_job
 
 log = logging.getLogger(__name__)
@@ -51,14 +52,26 @@ def _stream_cycles(spark: SparkSession, args: argparse.Namespace) -> None:
     stream_cycle_job(spark, *_read_job(spark, args.settings), args.interval).awaitTermination()
 
 
+def _take_over(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start a cycle job from the state files of an earlier installation, and run it once."""
+    saved = SavedFiles(args.open_starts, args.last_levels, args.processed_paths)
+    if not take_over(spark, *_read_job(spark, args.settings), saved):
+        log.info("the job has state of its own, so the saved files are not read")
+    _extract_cycles(spark, args)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write a report on a cycle job: its files' faults, its queue, or its stored totals."""
+    """Write a report on a cycle job: its files' faults, its queue, totals or unused state."""
     job, pair_map = _read_job(spark, args.settings)
     if args.kind == "audit":
         report = audit_folder(spark, job.source, pair_map)
     elif args.kind == "pending":
         ledger = read_ledger(StateStore(spark, job.state_dir))
         report = plan_next_run(spark, job.source, ledger, job.guards)
+    elif args.kind == "superseded":
+        store = StateStore(spark, job.state_dir)
+        unused = [*store.superseded(), *store.superseded_commits()]
+        report = local_table(spark, [(path,) for path in unused], "path string")
     else:
         report = reconcile(spark, job)
     write_csv(report, args.output)
@@ -71,13 +84,13 @@ def _trim(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _catalog(spark: SparkSession, args: argparse.Namespace) -> None:
     """Profile a measurement export into a catalog of usable columns."""
-    export = read_measurement_csv(spark, args.measurements, args.encoding)
+    export = _read_export(spark, args)
     build_catalog(export, _read_sheet(spark, args.process), args.output, args.row_limit or None)
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the distribution of one measurement at chosen values of another."""
-    export = read_measurement_csv(spark, args.measurements, args.encoding)
+    export = _read_export(spark, args)
     catalog = read_catalog(spark, args.catalog)
     distributions = predict_feature(export, catalog, args.x, args.y, args.at, args.alpha)
     write_csv(distributions.orderBy("x", "y"), args.output)
@@ -85,15 +98,15 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _holdout(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit on a random share of a measurement export and predict the rest."""
-    export = read_measurement_csv(spark, args.measurements, args.encoding)
+    export = _read_export(spark, args)
     predict_holdout(export, args.x, args.y, args.output, args.seed, args.train_share)
 
 
 def _export_sql(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a folder of SQL files and write each result as CSV."""
     if args.tables:
-        register_views(spark, read_tables(spark, args.tables))
-    outcomes = export_queries(spark, args.queries, args.output, zone=args.zone)
+        register_views(spark, args.tables)
+    outcomes = export_queries(spark, args.queries, args.output, args.time_columns, args.zone)
     return 0 if outcomes.where(outcomes.status == FAILED).isEmpty() else 1
 
 
@@ -118,6 +131,11 @@ def _read_job(spark: SparkSession, path: str) -> tuple[CycleJob, PairMap]:
     return CycleJob.from_settings(settings), PairMap.from_frame(_read_sheet(spark, sheet))
 
 
+def _read_export(spark: SparkSession, args: argparse.Namespace) -> MeasurementExport:
+    multi_line = not args.single_line
+    return read_measurement_csv(spark, args.measurements, args.encoding, multi_line=multi_line)
+
+
 def _read_sheet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path) if path.endswith(".parquet") else read_csv(spark, path)
 
@@ -144,18 +162,27 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(positional, help=described[positional])
         return sub.add_argument
 
+    def add_export_options(option: Callable) -> None:
+        option("--encoding", default="utf-8")
+        option("--single-line", action="store_true", help="no cell spans lines, so split the files")
+
     def add_model_options(option: Callable) -> None:
         option("--x", required=True, help="full header of the input")
         option("--y", required=True, help="full header of the target")
-        option("--encoding", default="utf-8")
+        add_export_options(option)
 
     command("extract-cycles", _extract_cycles, "settings")
 
     option = command("stream-cycles", _stream_cycles, "settings")
     option("--interval", help='keep running and look for files this often, e.g. "1 minute"')
 
+    option = command("take-over", _take_over, "settings")
+    option("--open-starts", required=True, help="CSV of Name, TIME, IO, or a folder of them")
+    option("--last-levels", required=True, help="CSV of the last sample, or a folder of them")
+    option("--processed-paths", required=True, help="JSON list of files, or a folder of them")
+
     option = command("report", _report, "settings", "output")
-    option("--kind", choices=("audit", "pending", "totals"), required=True)
+    option("--kind", choices=("audit", "pending", "totals", "superseded"), required=True)
 
     option = command("trim", _trim, "input", "output")
     option("--lower", type=float, default=Band.lower, help="lower quantile")
@@ -164,7 +191,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("catalog", _catalog, "measurements", "process", "output")
     option("--row-limit", type=int, default=DEFAULT_ROW_LIMIT, help="rows to look at; 0 for all")
-    option("--encoding", default="utf-8")
+    add_export_options(option)
 
     option = command("predict", _predict, "measurements", "catalog", "output")
     add_model_options(option)
@@ -179,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("export-sql", _export_sql, "output")
     option("--queries", default=f"file:{STANDARD_EXTRACTS}", help="folder of SQL files")
     option("--tables", help=f"{described['tables']} to offer besides the session's catalog")
+    option("--time-columns", nargs="*", default=AUDIT_TIME_COLUMNS, help="printed to milliseconds")
     option("--zone", default="UTC", help="time zone of the printed audit times")
 
     option = command("export-site", _export_site, "tables", "site", "output")

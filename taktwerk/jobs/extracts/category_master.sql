@@ -1,11 +1,11 @@
--- All goods categories with their three levels, by category code, with a label for each page.
+-- All goods categories with their three levels, by category code.
+-- pages: 2000
 SELECT
-    category_id,
-    large_id,
+    category_code AS category_id,
+    left(category_code, 2) AS large_id,
     large_name,
-    medium_id,
+    substring(category_code, 3, 2) AS medium_id,
     medium_name,
-    small_id,
-    small_name,
-    pages
-FROM paged_category_list;
+    right(category_code, 2) AS small_id,
+    small_name
+FROM goods_categories;

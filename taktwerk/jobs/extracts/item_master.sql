@@ -1,13 +1,13 @@
--- All items under price agreements, by item code, with a label for each page.
+-- All items under price agreements, by item code.
+-- pages: 2000
 SELECT
-    agreed_code,
-    category,
-    supplier_code,
+    item_code AS agreed_code,
+    category_code AS category,
+    supplier_site_code AS supplier_code,
     supplier_name,
     maker_code,
     unit_code,
-    type_name,
+    maker_model AS type_name,
     product_name,
-    unit_price,
-    pages
-FROM paged_item_list;
+    unit_price
+FROM priced_goods;

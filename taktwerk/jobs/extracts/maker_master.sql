@@ -1,6 +1,6 @@
--- All makers, by maker code, with a label for each page.
+-- All makers, by maker code.
+-- pages: 2000
 SELECT
     maker_code,
-    maker_name,
-    pages
-FROM paged_maker_list;
+    maker_name
+FROM makers;

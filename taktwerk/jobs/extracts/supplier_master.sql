@@ -1,9 +1,9 @@
--- All supplier sites, by site code, with a label for each page.
+-- All supplier sites, by site code.
+-- pages: 2000
 SELECT
-    supplier_code,
+    supplier_site_code AS supplier_code,
     supplier_no,
     supplier_name,
     short_name,
-    site_name,
-    pages
-FROM paged_supplier_list;
+    site_name
+FROM supplier_sites;

@@ -2,7 +2,8 @@
 
 import logging
 import posixpath
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Sequence
 from functools import partial
 from pathlib import Path
 
@@ -11,34 +12,39 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from taktwerk.functions.names import quoted
 from taktwerk.jobs.exports import AUDIT_TIME_COLUMNS
-from taktwerk.operators.masters import MASTER_LISTS, paged_list
+from taktwerk.operators.masters import paged_list
 from taktwerk.operators.transforms import format_zoned_times
 from taktwerk.runtime.filesystem import FileSystem
 from taktwerk.runtime.session import concurrently, local_table
 from taktwerk.sources.csv_files import write_csv
+from taktwerk.sources.tables import read_table, table_names
 
 log = logging.getLogger(__name__)
 
 STANDARD_EXTRACTS = Path(__file__).with_name("extracts")
 SUCCESS, FAILED = "SUCCESS", "FAILED"
 
+_PAGES_REQUEST = re.compile(r"^-- pages: (\d+)(?: (\w+))?\s*$", re.MULTILINE)
+_QUERY_ERRORS = (PySparkException, Py4JJavaError, OSError, ValueError)
 
-def register_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
-    """Let query files read the tables by name, and each master list as ``paged_<name>_list``.
 
-    Paging with ``row_number() OVER (ORDER BY ...)`` in a query would sort a whole master in one
-    task. The paged views hold the same result, numbered in parallel.
+def register_views(spark: SparkSession, data_dir: str, names: Sequence[str] | None = None) -> None:
+    """Let query files read the tables of a folder by name, by default all of them.
+
+    A table that cannot be opened is logged and left out, so it fails only the queries that read it.
     """
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
 
-    def register_paged(name: str) -> None:
-        source, as_list = MASTER_LISTS[name]
-        paged_list(as_list(tables[source])).createOrReplaceTempView(f"paged_{name}_list")
+    def register(name: str) -> None:
+        spark.catalog.dropTempView(name)
+        try:
+            read_table(spark, data_dir, name).createTempView(quoted(name))
+        except _QUERY_ERRORS as error:
+            log.error("the table %s cannot be opened: %s", name, _summary(error))
 
-    available = [name for name, (source, _) in MASTER_LISTS.items() if source in tables]
-    concurrently(spark, *[partial(register_paged, name) for name in available])
+    names = table_names(spark, data_dir) if names is None else names
+    concurrently(spark, *[partial(register, name) for name in names])
 
 
 def export_queries(
@@ -50,9 +56,13 @@ def export_queries(
 ) -> DataFrame:
     """Run each ``<name>.sql`` directly in ``sql_dir`` and replace ``<output_dir>/<name>`` by it.
 
-    Subfolders hold parked queries and are ignored. Instants in ``time_columns`` are printed to
-    milliseconds with their offset in ``zone``. A query that fails leaves its earlier output alone
-    and does not stop the others.
+    Subfolders hold parked queries and are ignored. Times in ``time_columns`` are printed to
+    milliseconds, instants with their offset in ``zone``. A query that fails leaves its earlier
+    output alone and does not stop the others.
+
+    A line ``-- pages: 2000``, or ``-- pages: 2000 spreadsheet`` for that style of label, has the
+    result sorted by its columns and given ``pages``. Unlike ``row_number() OVER (ORDER BY ...)`` in
+    the query, that does not send all rows through one task.
 
     Returns ``(query_name, status, n_rows, error)``. Raises ``FileNotFoundError`` if the folder is
     missing or holds no query.
@@ -66,12 +76,15 @@ def export_queries(
     def export(path: str) -> tuple:
         name = posixpath.basename(path).removesuffix(".sql")
         try:
-            query = spark.sql(files.read_bytes(path).decode("utf-8-sig"))
+            text = files.read_bytes(path).decode("utf-8-sig")
+            query = spark.sql(text)
+            if pages := _PAGES_REQUEST.search(text):
+                query = paged_list(query, int(pages[1]), pages[2] or "doubled")
             written = Observation()
             result = format_zoned_times(query, time_columns, zone)
             counted = result.observe(written, F.expr("count(*) AS n_rows"))
             write_csv(counted, posixpath.join(output_dir, name))
-        except (PySparkException, Py4JJavaError, OSError, UnicodeDecodeError) as error:
+        except _QUERY_ERRORS as error:
             message = _summary(error)
             log.error("%s %s: %s", FAILED, name, message)
             return name, FAILED, None, message

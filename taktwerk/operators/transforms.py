@@ -47,9 +47,16 @@ def format_times(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def format_zoned_times(df: DataFrame, columns: Sequence[str], zone: str = "UTC") -> DataFrame:
-    """Print those of ``columns`` that ``df`` has as instants to milliseconds, with the offset."""
-    instants = [name for name, kind in df.dtypes if name in columns and kind == "timestamp"]
-    return df.withColumns({name: format_zoned_time(F.col(quoted(name)), zone) for name in instants})
+    """Print those of ``columns`` that ``df`` has as times to milliseconds, a space and the offset.
+
+    An instant is printed in ``zone``. A time without a zone keeps its clock and has no offset.
+    """
+    printers = {
+        "timestamp": lambda time: format_zoned_time(time, zone),
+        "timestamp_ntz": lambda time: F.concat(format_time(time), F.lit(" ")),
+    }
+    times = [(name, kind) for name, kind in df.dtypes if name in columns and kind in printers]
+    return df.withColumns({name: printers[kind](F.col(quoted(name))) for name, kind in times})
 
 
 def greatest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

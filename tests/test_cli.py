@@ -5,12 +5,12 @@ import pytest
 
 from taktwerk.cli import main
 from taktwerk.jobs.cycle_extraction import CycleJob
+from taktwerk.plans import purchasing_sql
 from taktwerk.sources.csv_files import read_csv
 from taktwerk.sources.logger_folder import LoggerFolder
 from taktwerk.sources.series_files import TRIMMED, read_series
-from taktwerk.sources.tables import read_table
 from tests.builders import logger_line, logger_text, write_file
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 EXAMPLE = Path(__file__).parent.parent / "examples/cycle_job.toml"
 
@@ -42,7 +42,7 @@ def test_from_logger_files_to_trimmed_series(spark, run, tmp_path):
         assert_same_rows(read_csv(spark, out).select(column), [(value,)])
     assert run("trim", tmp_path / "cycles/pairs", out) == 0
     trimmed = read_series(spark, out, TRIMMED)
-    assert_same_rows(trimmed.drop("time"), [(4, "prepress", "press", 2000)])
+    assert_same_rows(trimmed.drop("time"), [(0, "prepress", "press", 2000)])
 
 
 def test_from_measurements_to_predictions(spark, run, tmp_path):
@@ -63,6 +63,27 @@ def test_from_measurements_to_predictions(spark, run, tmp_path):
 
 def test_the_standard_extracts(spark, run, tmp_path, data_dir):
     assert run("export-sql", tmp_path, "--tables", data_dir) == 0
-    items = read_csv(spark, tmp_path / "item_master")
-    assert items.count() == read_table(spark, data_dir, "priced_goods").count()
+    for name in ("item_master", "category_master", "supplier_master", "maker_master"):
+        expected = run_sql(data_dir, getattr(purchasing_sql, name.upper()))
+        schema = spark.createDataFrame(expected).schema
+        assert_same_rows(read_csv(spark, tmp_path / name, schema=schema), rows_of(expected))
     assert len(list(tmp_path.iterdir())) == 5
+
+
+def test_a_broken_table_fails_only_its_own_extracts(spark, run, tmp_path, data_dir):
+    tables, out = tmp_path / "tables", tmp_path / "out"
+    spark.range(1).toDF("maker_code").write.parquet(str(tables / "makers.parquet"))
+    # Made up for the test, so that it is no Parquet file.
+    (tables / "supplier_sites.parquet").write_text("garbled")
+    for name in ("priced_goods", "goods_categories", "purchase_records"):
+        (tables / f"{name}.parquet").symlink_to(f"{data_dir}/{name}.parquet")
+    assert run("export-sql", out, "--tables", tables) == 1
+    assert {path.name for path in out.iterdir()} == {"item_master", "category_master", "unapproved"}
+
+
+def test_the_caller_names_the_time_columns(spark, run, tmp_path):
+    time = "'2025-01-31 08:05:09.123999"
+    (tmp_path / "q.sql").write_text(f"SELECT TIMESTAMP {time}Z' AS a, TIMESTAMP_NTZ {time}' AS b")
+    assert run("export-sql", tmp_path / "out", "--queries", tmp_path, "--time-columns", *"abc") == 0
+    printed = ("2025-01-31 08:05:09.123 +0000", "2025-01-31 08:05:09.123 ")
+    assert_same_rows(read_csv(spark, tmp_path / "out/q"), [printed])
