@@ -3,10 +3,18 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taktwerk.jobs.backfill import CHANGES, backfill_cycles
 from taktwerk.jobs.signal_loads import append_cycles
-from taktwerk.operators.cycles import CycleRules, compare_policies, cycle_events, cycle_times
+from taktwerk.operators.breakdown import break_down_cycles
+from taktwerk.operators.cycles import (
+    CycleRules,
+    compare_policies,
+    cycle_events,
+    cycle_times,
+    with_duration,
+)
 from taktwerk.operators.pair_map import START, PairMap
 from taktwerk.operators.pairing import (
     FIFO,
@@ -14,6 +22,7 @@ from taktwerk.operators.pairing import (
     event_balance,
     latest_open,
     open_starts,
+    pair_events,
     sequence_events,
 )
 from taktwerk.operators.timeline import BY_TIME, Timeline
@@ -49,6 +58,16 @@ def cycle_event_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence_events(*_events(spark, data_dir))
 
 
+def machine_cycle_breakdown(
+    spark: SparkSession, data_dir: str, cycle_name: str = "full cycle"
+) -> DataFrame:
+    """From each start of the full cycle to the next: the longest motion and the time spent idle."""
+    events, timeline = _events(spark, data_dir)
+    events, is_cycle = materialize(events), F.col("name") == cycle_name
+    motions = with_duration(pair_events(events.where(~is_cycle), LIFO, timeline))
+    return break_down_cycles(events.where(is_cycle & (F.col("io") == START)), motions)
+
+
 def open_starts_fifo(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -52,6 +52,11 @@ FIFO_CYCLES = f"WITH {MATCHED_STARTS} SELECT * EXCLUDE (seq) FROM fifo WHERE y_t
 
 LIFO_CYCLES = f"WITH {MATCHED_STARTS} SELECT * EXCLUDE (seq) FROM lifo WHERE y_time IS NOT NULL"
 
+DEBOUNCED_CYCLES = f"""
+WITH {_matched("rises AND lasts")}
+SELECT * EXCLUDE (seq) FROM fifo WHERE y_time IS NOT NULL
+"""
+
 DEBOUNCED_BOUNDED_CYCLES = f"""
 WITH {_matched("rises AND lasts")}
 SELECT * EXCLUDE (seq) FROM fifo WHERE duration_ms BETWEEN 100 AND 5000
@@ -124,3 +129,27 @@ FROM (
 GROUP BY ALL
 HAVING n_before <> n_after
 """
+
+CYCLE_BREAKDOWN = f"""
+WITH {MATCHED_STARTS},
+cycles AS (
+    SELECT machine_id, ts AS cycle_start,
+        lead(ts) OVER (PARTITION BY machine_id ORDER BY ts) AS cycle_end
+    FROM (SELECT DISTINCT machine_id, ts FROM sequenced WHERE name = 'full cycle' AND io = 'X')
+    QUALIFY cycle_end IS NOT NULL
+),
+motions AS (
+    SELECT c.*, epoch_us(cycle_end) - epoch_us(cycle_start) AS cycle_us, name, duration_ms,
+        epoch_us(y_time) - epoch_us(greatest(x_time, max(y_time) OVER (
+            PARTITION BY c.machine_id, cycle_start ORDER BY x_time
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ))) AS added_us
+    FROM cycles c LEFT JOIN (SELECT * FROM lifo WHERE name != 'full cycle') m
+        ON m.machine_id = c.machine_id
+        AND cycle_start <= x_time AND x_time < cycle_end AND y_time <= cycle_end
+)
+SELECT machine_id, cycle_start, cycle_end, cycle_us // 1000 AS cycle_ms, count(name) AS n_motions,
+    first(name ORDER BY duration_ms DESC, name) AS longest_name, max(duration_ms) AS longest_ms,
+    ((cycle_us - sum(greatest(added_us, 0))) // 1000)::BIGINT AS idle_ms
+FROM motions GROUP BY machine_id, cycle_start, cycle_end, cycle_us
+"""

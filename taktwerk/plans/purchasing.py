@@ -13,6 +13,7 @@ from taktwerk.jobs.exports import (
     upsert_items,
 )
 from taktwerk.operators.masters import MASTER_LISTS, enrich_items, page_index, spend_by_category
+from taktwerk.operators.prices import check_prices
 from taktwerk.operators.transforms import extract
 from taktwerk.plans.loads import loads_by_time
 from taktwerk.runtime.scratch import new_folder
@@ -108,6 +109,14 @@ def site_spend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend_by_category(purchases, read_table(spark, data_dir, "priced_goods"))
 
 
+def purchase_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ordered line against the price that was agreed for the day of its request."""
+    ordered = extract(read_table(spark, data_dir, "purchase_records"), {"source_view": "ordered"})
+    line = ("request_id", "delivery_site", "item_code", "currency_code", "day", "quantity")
+    checked = check_prices(ordered, read_table(spark, data_dir, "priced_goods"))
+    return checked.select(*line, "unit_price", "agreed_price", "status", "excess")
+
+
 def _master_export(
     spark: SparkSession, data_dir: str, master: str, output_dir: str | None
 ) -> DataFrame:

@@ -121,3 +121,27 @@ LEFT JOIN (
 ) USING (item_code)
 GROUP BY ALL
 """
+
+PRICE_CHECK = """
+WITH lines AS (
+    SELECT request_id, delivery_site, item_code, currency_code, registered_at::DATE AS day,
+        quantity, unit_price
+    FROM (SELECT DISTINCT * FROM purchase_records WHERE source_view = 'ordered')
+),
+priced AS (
+    SELECT *, (
+        SELECT g.unit_price FROM priced_goods g
+        WHERE g.item_code = l.item_code AND g.currency_code = l.currency_code
+            AND g.unit_price IS NOT NULL
+            AND l.day BETWEEN agreement_start AND coalesce(agreement_end, l.day)
+        ORDER BY agreement_start DESC, g.unit_price LIMIT 1
+    ) AS agreed_price
+    FROM lines l
+)
+SELECT *,
+    CASE WHEN agreed_price IS NULL THEN 'no_agreement' WHEN unit_price IS NULL THEN 'no_price'
+        WHEN unit_price > agreed_price THEN 'above' WHEN unit_price < agreed_price THEN 'below'
+        ELSE 'equal' END AS status,
+    (quantity::DECIMAL(20, 0) * (unit_price - agreed_price))::DECIMAL(38, 2) AS excess
+FROM priced
+"""

@@ -1,14 +1,16 @@
 """Comparing results as multisets of rows, and running SQL in DuckDB."""
 
 import math
-from collections.abc import Iterable
-from contextlib import redirect_stdout
-from io import StringIO
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
@@ -45,16 +47,34 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 
 
 def physical_plan(df: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
-        df.explain()
-    return text.getvalue()
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_scales(df: DataFrame) -> None:
-    """The plan has no cross join, no row-by-row Python and no step in a single task."""
+    """The plan has no cross join and no row-by-row Python, and only totals meet in one task."""
     plan = physical_plan(df)
-    for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "SinglePartition"):
+    for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
         assert step not in plan
+    for line, line_below in pairwise(plan.splitlines()):
+        assert "SinglePartition" not in line or "functions=[partial_" in line_below
+
+
+@contextmanager
+def only_plans_that_scale() -> Iterator[None]:
+    """Apply :func:`assert_scales` to all that the block checkpoints, writes or collects."""
+
+    def checked(action: Callable) -> Callable:
+        def run(df: DataFrame, *arguments):
+            assert_scales(df)
+            return action(df, *arguments)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "toArrow"):
+            patch.setattr(ClassicDataFrame, name, checked(getattr(ClassicDataFrame, name)))
+        patch.setattr(ClassicDataFrame, "write", property(checked(ClassicDataFrame.write.fget)))
+        yield
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

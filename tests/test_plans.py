@@ -21,13 +21,14 @@ from taktwerk.plans import (
     signals,
     signals_sql,
 )
+from taktwerk.runtime.scratch import materialize
 from taktwerk.sources.tables import read_table
 from tests import brute_force
 from tests.builders import files_below
 from tests.compare import (
     assert_matches_sql,
     assert_same_rows,
-    assert_scales,
+    only_plans_that_scale,
     physical_plan,
     rows_of,
     run_sql,
@@ -42,6 +43,7 @@ EXPECTED_SQL = {
     cycles.cycle_times_lifo: cycles_sql.LIFO_CYCLES,
     cycles.cycle_times_debounced_bounded: cycles_sql.DEBOUNCED_BOUNDED_CYCLES,
     cycles.cycle_event_sequence: cycles_sql.EVENT_SEQUENCE,
+    cycles.machine_cycle_breakdown: cycles_sql.CYCLE_BREAKDOWN,
     cycles.open_starts_fifo: cycles_sql.FIFO_OPEN_STARTS,
     cycles.open_starts_lifo: cycles_sql.LIFO_OPEN_STARTS,
     cycles.latest_open_starts: cycles_sql.LATEST_OPEN_STARTS,
@@ -86,14 +88,20 @@ EXPECTED_SQL = {
     purchasing.item_master_enriched: purchasing_sql.ENRICHED_ITEMS,
     purchasing.item_master_upsert: purchasing_sql.CURRENT_ITEMS,
     purchasing.site_spend_by_category: purchasing_sql.SPEND_BY_CATEGORY,
+    purchasing.purchase_price_check: purchasing_sql.PRICE_CHECK,
 }
 
 
 @pytest.mark.parametrize("query", EXPECTED_SQL, ids=lambda query: query.__name__)
 def test_query_equals_its_sql(spark, data_dir, query):
-    result = query(spark, data_dir)
-    assert_scales(result)
-    assert_matches_sql(result, data_dir, EXPECTED_SQL[query])
+    with only_plans_that_scale():
+        assert_matches_sql(query(spark, data_dir), data_dir, EXPECTED_SQL[query])
+
+
+def test_a_single_task_sort_before_a_checkpoint_is_noticed(spark):
+    numbered = spark.range(9).selectExpr("row_number() OVER (ORDER BY id)")
+    with only_plans_that_scale(), pytest.raises(AssertionError):
+        materialize(numbered)
 
 
 @pytest.mark.parametrize(
@@ -106,7 +114,7 @@ def test_only_mapped_signals_are_scanned_once(spark, data_dir, policy, slice_row
     result = cycle_times(log, pair_map, CycleRules(policy), Timeline(slice_rows=slice_rows))
     result.collect()
     final_plan = physical_plan(result).partition("== Initial Plan ==")[0]
-    (scan,) = [line for line in final_plan.splitlines() if "FileScan" in line]
+    (scan,) = [line for line in final_plan.splitlines() if "FileScan" in line and "ts#" in line]
     assert "IsNotNull(ts)" in scan and "s14" in scan
     assert "s15" not in scan and "arrived_at" not in scan
     assert final_plan.count("- Exchange hashpartitioning") <= max_shuffles
