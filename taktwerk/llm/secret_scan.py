@@ -4,7 +4,7 @@ Three patterns catch the well-known shapes. Any other long run of key characters
 Markov models of :mod:`taktwerk.llm.markov` find it far likelier to be random than an identifier.
 
 ========== ==================================================================================
-``assign`` A word like ``password`` or ``api_key`` that is given a value of 6 characters or more.
+``assign`` A value of 6 characters or more, given to a word like ``password`` or ``api_key``.
 ``access`` An access key id: ``AKIA`` and at least 16 more capitals or digits.
 ``hex``    A run of at least 24 lower-case hexadecimal digits.
 ``random`` What the models add: 16 key characters or more, not inside a span of the kinds above.
@@ -43,7 +43,7 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``output``: each text's secrets as ``(kind, start, end)``, in code points from 0.
 
-    Ends are exclusive, and an assignment's span includes its keyword. Spans of one kind never
+    Ends are exclusive, and an assignment's span is its value alone. Spans of one kind never
     overlap, while those of different kinds may. They are sorted by start, then by kind as the
     module lists them. The models flag a run that reaches ``min_log_ratio``, unless it is a plain
     number or, like the placeholder ``xxxx...``, has fewer than six different characters.
@@ -71,15 +71,15 @@ def redact_secrets(
 
 
 def _secrets(text: Column, model: RandomnessModel, min_log_ratio: float) -> Column:
-    def has_long_value(match: Column) -> Column:
-        return F.length(F.regexp_extract(match, _ASSIGNMENT, 2)) >= _MIN_ASSIGNED_CHARS
+    def is_long(value: Column) -> Column:
+        return F.length(value) >= _MIN_ASSIGNED_CHARS
 
     def looks_random(match: Column) -> Column:
         is_varied = F.size(F.array_distinct(F.split(match, ""))) >= _MIN_DISTINCT_CHARS
         return match.rlike("[A-Za-z]") & (model.log_ratio(match) >= min_log_ratio) & is_varied
 
     spans = F.concat(
-        _spans(text, "assign", _ASSIGNMENT, has_long_value),
+        _spans(text, "assign", _ASSIGNMENT, is_long, group=2),
         _spans(text, "access", _ACCESS_KEY),
         _spans(text, "hex", _HEX_RUN),
         _spans(text, MODEL_KIND, _KEY_CHARACTERS, looks_random),
@@ -93,20 +93,26 @@ def _with_kind(span: Column) -> Column:
 
 
 def _spans(
-    text: Column, kind: str, pattern: str, accept: Callable[[Column], Column] = F.isnotnull
+    text: Column,
+    kind: str,
+    pattern: str,
+    accept: Callable[[Column], Column] = F.isnotnull,
+    group: int = 0,
 ) -> Column:
-    """The accepted ones among the leftmost, non-overlapping matches of a pattern.
+    """The accepted secrets among a pattern's leftmost matches, each a ``group`` that ends it.
 
     Spark gives the matches but not their positions. Those follow from the lengths of the matches
     and of the pieces between them, which are only cut for a text that holds a secret.
     """
 
     def judged(match: Column) -> Column:
-        return F.struct(F.length(match).alias("length"), accept(match).alias("accepted"))
+        secret = F.regexp_extract(match, pattern, group) if group else match
+        lengths = F.length(match).alias("length"), F.length(secret).alias("secret_length")
+        return F.struct(*lengths, accept(secret).alias("accepted"))
 
     def span(match: Column, end: Column) -> Column:
         rank = F.lit(_KINDS.index(kind)).alias("rank")
-        whole = F.struct((end - match["length"]).alias("start"), rank, end.alias("end"))
+        whole = F.struct((end - match["secret_length"]).alias("start"), rank, end.alias("end"))
         return F.when(match["accepted"], whole)
 
     def locate(matches: Column) -> Column:

@@ -29,7 +29,7 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, plai
     stored = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in STAGES[:-1]]
     assert [stage.count() for stage in stored] == [28, 25, 24, 24]
     assert all(stage.dtypes == docs.dtypes for stage in stored)
-    mended = {30: f"{prose(30, 40)} […] end", 31: f"{prose(31, 40)} [REDACTED] end"}
+    mended = {30: f"{prose(30, 40)} […] end", 31: f"{prose(31, 40)} password=[REDACTED] end"}
     expected = [(n, text, "aa", len(text)) for n, text in (clean | mended).items()] + rows[-1:]
     final = stored[-1].collect()
     assert_same_rows([row[:4] for row in final], expected)

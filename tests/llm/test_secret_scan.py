@@ -28,7 +28,7 @@ PATTERNS = [
 
 def pattern_spans(text):
     found = [
-        (match.start(), rank, kind, match.end())
+        (match.start(group), rank, kind, match.end())
         for rank, (kind, pattern, group, shortest) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -56,7 +56,7 @@ def test_pattern_spans_equal_a_plain_search(spark, model):
     pieces += ["AKIA", "ABCDEFGH", "0123456789ab", "abc", "x.y/z"]
     rng = random.Random(6)
     texts = ["".join(rng.choices(pieces, k=n)) for n in [*range(300), 100_000]]
-    texts += ["token=token = abcdefgh", None]
+    texts += ["token=token = abcdefgh", f"token=AKIA{'0' * 30}", None]
     found = spans_in(spark, texts, model)
     base = [[span for span in spans if span[0] != "random"] for spans in found]
     assert base == [pattern_spans(text) for text in texts]
@@ -90,14 +90,14 @@ def test_held_out_keys_are_flagged_and_identifiers_are_not(spark, model):
 
 def test_the_models_add_only_what_the_patterns_miss(spark, model):
     (spans,) = spans_in(spark, [f"token={KEY} and {KEY}"], model)
-    assert spans == [("assign", 0, 30), ("random", 35, 59)]
+    assert spans == [("assign", 6, 30), ("random", 35, 59)]
 
 
 def test_redaction_keeps_rows_columns_and_clean_texts(spark, model):
     texts = [f"é {KEY}.", f"secret: {'a1' * 15} ok", "plain", "plain", "", None]
     docs = with_clashing_columns(documents(spark, texts, [0, None, 2, 2, 3, 4]))
     rows = redact_secrets(docs, model).collect()
-    assert [row.text for row in rows] == ["é [REDACTED].", "[REDACTED] ok", *texts[2:]]
+    assert [row.text for row in rows] == ["é [REDACTED].", "secret: [REDACTED] ok", *texts[2:]]
     assert all(map(keeps_clashing_columns, rows))
 
 
