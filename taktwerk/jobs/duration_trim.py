@@ -59,6 +59,6 @@ def refresh_trim(store: StateStore, load_id: str, series: DataFrame, band: Band
         kept = kept.unionByName(touched.join_to(stored).where("touched IS NULL").drop("touched"))
 
     update = store.begin()
-    update.replace_days(ALL_ROWS, rows, days)
+    update.append_by_day(ALL_ROWS, new)
     update.replace_days(KEPT_ROWS, kept, days)
     update.commit(load_id)

@@ -82,7 +82,8 @@ class StateStore:
         table = self._commit.tables.get(name)
         if table is None:
             return None
-        keys = table["parts"].keys() if parts is None else table["parts"].keys() & map(str, parts)
+        wanted = set(table["parts"] if parts is None else map(str, parts))
+        keys = [key for key in table["parts"] if key in wanted or _day_of(key) in wanted]
         folders = [self.path(table["parts"][key]["folder"]) for key in sorted(keys)]
         schema = StructType.fromJson(table["schema"])
         if not folders:
@@ -91,7 +92,7 @@ class StateStore:
 
     def days(self, name: str) -> list[date]:
         """The days for which a table stored by day has rows."""
-        return sorted(map(date.fromisoformat, self._commit.tables[name]["parts"]))
+        return sorted({date.fromisoformat(_day_of(k)) for k in self._commit.tables[name]["parts"]})
 
     def including(self, name: str, new: DataFrame, days: Iterable[date] | None = None) -> DataFrame:
         """The stored rows of a table, if it exists, together with ``new``."""
@@ -203,16 +204,22 @@ class Update:
 
     def replace_days(self, name: str, df: DataFrame, days: Iterable[date]) -> None:
         """Make ``df``, which has a column ``day``, the table's rows for ``days``."""
+        parts, replaced = self._table(name, df)[0], set(map(str, days))
+        for key in [key for key in parts if _day_of(key) in replaced]:
+            del parts[key]
+        self.append_by_day(name, df)
+
+    def append_by_day(self, name: str, df: DataFrame) -> None:
+        """Add rows with a column ``day`` to a table that can then be read day by day."""
         parts, folder = self._table(name, df)
-        for day in days:
-            parts.pop(str(day), None)
 
         def write() -> None:
             by_day = df.withColumn("part", F.col("day")).hint("rebalance", "part")
             by_day.write.partitionBy("part").parquet(self._store.path(folder))
             for child in self._store.files.names(self._store.path(folder)):
                 if child.startswith("part="):
-                    parts[child.removeprefix("part=")] = self._part(f"{folder}/{child}")
+                    key = f"{child.removeprefix('part=')}/{self._next.version}"
+                    parts[key] = self._part(f"{folder}/{child}")
 
         self._pending.append(write)
 
@@ -265,5 +272,9 @@ def _small_parts(parts: dict) -> list[str]:
     return keys[: max(counts, default=0)]
 
 
+def _day_of(part: str) -> str:
+    return part.partition("/")[0]
+
+
 def _numbered(version: int) -> str:
     return f"{version:010}"

@@ -3,7 +3,7 @@ from datetime import timedelta
 
 import pytest
 
-from taktwerk.jobs.duration_trim import KEPT_ROWS, refresh_trim, trim_folder
+from taktwerk.jobs.duration_trim import ALL_ROWS, KEPT_ROWS, refresh_trim, trim_folder
 from taktwerk.jobs.takeover import read_open_starts
 from taktwerk.operators.early_warning import early_warnings
 from taktwerk.operators.trim import Band, daily_bands, daily_outliers, overall_bands, trim_daily
@@ -85,6 +85,7 @@ def test_late_rows_redo_only_their_series_and_day(spark, tmp_path):
     store = StateStore(spark, tmp_path)
     refresh_trim(store, "first", series_frame(spark, first + other_day))
     untouched = store.read(KEPT_ROWS, [at(2 * DAY).date()]).inputFiles()
+    first_rows = store.read(ALL_ROWS).inputFiles()
     for _ in range(2):
         refresh_trim(store, "late", series_frame(spark, late))
     assert_same_rows(
@@ -92,6 +93,7 @@ def test_late_rows_redo_only_their_series_and_day(spark, tmp_path):
         [("a", 1, 2), ("a", 2, 2), ("b", 2, 1), ("a", 5, 1)],
     )
     assert set(untouched) < set(store.read(KEPT_ROWS).inputFiles())
+    assert set(first_rows) < set(store.read(ALL_ROWS).inputFiles())
 
 
 def test_any_name_survives_the_series_files(spark, tmp_path):
