@@ -1,7 +1,7 @@
 """Chat formatting by prefix-target expansion.
 
 Every assistant turn becomes an example of its own: all turns before it are the context, and only
-that reply is trainable. A conversation is handled in parts of consecutive turn numbers, so no row
+that reply is trainable. A conversation is handled in parts of consecutive turns, so no row
 and no task ever holds a very long one whole. An ordinary conversation has a single part.
 """
 
@@ -18,8 +18,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from taktwerk.llm.columns import running, text_or_empty
+from taktwerk.operators.lookup import LookupTable
+from taktwerk.operators.ranking import with_row_number
 
-_LAST_BLOCK = 2**63 - 1
+_LAST_STRETCH = 2**63 - 1
 _SUMMARY_FIELDS = (
     "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
     "formatted_chars bigint, n_examples bigint"
@@ -98,9 +100,7 @@ def expand_conversations(
     text, and repeated rows are repeated turns. Rows without a ``conv_id`` belong to no conversation
     and are left out. Other columns are ignored.
     """
-    block = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(_LAST_BLOCK)).alias("block")
-    turn = F.struct("turn", *(text_or_empty(name).alias(name) for name in ("role", "text")))
-    rows = turns.where(F.col("conv_id").isNotNull()).select("conv_id", block, turn.alias("t"))
+    rows = _in_blocks(turns, turns_per_part)
     blocks = _formatted_blocks(rows, template).join(
         _block_places(rows, template, keep_unanswered).hint("merge"), ["conv_id", "block"]
     )
@@ -158,6 +158,26 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     return ordered.mapInArrow(summarise, schema)
 
 
+def _in_blocks(turns: DataFrame, size: int) -> DataFrame:
+    """Each turn as ``t``, with a ``block`` that grows along its conversation and holds few rows.
+
+    A block is a stretch of turn numbers. Where repeated or null numbers crowd one, a distributed
+    sort of just its rows divides it further.
+    """
+    stretch = F.coalesce(F.floor(F.col("turn") / size), F.lit(_LAST_STRETCH)).alias("stretch")
+    turn = F.struct("turn", *(text_or_empty(name).alias(name) for name in ("role", "text")))
+    rows = turns.where(F.col("conv_id").isNotNull()).select("conv_id", stretch, turn.alias("t"))
+    key = ["conv_id", "stretch"]
+    crowded = LookupTable(rows.groupBy(key).count().where(F.col("count") > 2 * size), key)
+    if crowded.rows.count():
+        marked = crowded.join_to(rows)
+        numbered = with_row_number(marked.where("count IS NOT NULL"), [*key, "t"])
+        rows = marked.where("count IS NULL").withColumn("row_no", F.lit(0)).unionByName(numbered)
+    else:
+        rows = rows.withColumn("row_no", F.lit(0))
+    return rows.selectExpr("conv_id", f"struct(stretch, row_no div {size} AS share) AS block", "t")
+
+
 def _formatted_blocks(rows: DataFrame, template: ChatTemplate) -> DataFrame:
     """Each block's ``transcript`` and the spans of the ``replies`` in it."""
 

@@ -100,5 +100,12 @@ def test_dirty_and_very_long_turns_are_read_back_exactly(spark):
     assert_same_rows([row[:5] for row in rows_of(audit)], expected_audit(rows))
 
 
+def test_a_flood_of_one_turn_number_is_split_into_small_parts(spark):
+    rows = [(1, 0, "user", f"{n % 3}") for n in range(500)] + [(1, 1, "assistant", "Enough")]
+    examples = expand_conversations(turns_table(spark, rows), turns_per_part=8)
+    assert max(part.text.count("<|turn|>") for part in examples.collect()) == 8
+    assert_same_rows([row[:5] for row in rows_of(audit_examples(examples))], expected_audit(rows))
+
+
 def test_an_empty_table(spark):
     assert audit_examples(expand_conversations(turns_table(spark, []))).count() == 0
