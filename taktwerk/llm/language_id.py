@@ -103,12 +103,13 @@ class LanguageModel:
         self,
         docs: DataFrame,
         languages: Sequence[str] | None = None,
-        min_score: float = 0.25,
+        min_score: float = 0.4,
         text: str = "text",
     ) -> DataFrame:
         """The rows, unchanged, that reach ``min_score`` in one of ``languages``, by default any.
 
-        Undetermined texts go, and so do texts in scripts that the model has not seen.
+        Undetermined texts go, and so do texts in scripts that the model has not seen. The default
+        lets a text pass that mixes two known languages, each of which then scores about a half.
         """
         name = unused_name(docs, "language")
         wanted = set(self.languages if languages is None else languages) - {UNDETERMINED}

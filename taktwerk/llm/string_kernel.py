@@ -8,6 +8,7 @@ every run of other characters than letters reads as one space. N-grams are known
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
@@ -19,6 +20,7 @@ MAX_TEXTS = 1 << (32 - GRAM_BITS)
 _MIXER = np.uint32(0x9E3779B1)
 _SPACE = ord(" ")
 _PRODUCT_CELLS = 1 << 22
+_WINDOW_CHARS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -35,14 +37,10 @@ class Spectra:
         if len(texts) > MAX_TEXTS:
             raise ValueError(f"at most {MAX_TEXTS} texts fit in one batch")
         characters, rows = _letters_and_spaces(texts)
-        row_bits = rows << np.uint32(GRAM_BITS)
-        hashes, keys = np.zeros(len(characters) + 1, np.uint32), []
-        for extra in range(min(max_length, len(characters))):
-            hashes = (hashes[:-1] + characters[extra:]) * _MIXER
-            own = row_bits[: len(hashes)]
-            counts = own == row_bits[extra:] if extra else characters != _SPACE
-            keys.append((own | hashes >> np.uint32(32 - GRAM_BITS))[counts])
-        keys = _distinct(np.concatenate([np.empty(0, np.uint32), *keys]))
+        starts = range(0, len(characters), _WINDOW_CHARS)
+        windows = [slice(start, start + _WINDOW_CHARS + max_length - 1) for start in starts]
+        own_keys = (_keys(characters[window], rows[window], max_length) for window in windows)
+        keys = reduce(_union, own_keys) if windows else np.empty(0, np.uint32)
         rows = keys >> np.uint32(GRAM_BITS)
         grams = keys & np.uint32((1 << GRAM_BITS) - 1)
         return cls(rows, grams, np.bincount(rows, minlength=len(texts)))
@@ -125,6 +123,19 @@ def _letters_and_spaces(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.where(is_letter, characters, np.uint32(_SPACE))[kept], rows[kept]
 
 
-def _distinct(keys: np.ndarray) -> np.ndarray:
+def _keys(characters: np.ndarray, rows: np.ndarray, max_length: int) -> np.ndarray:
+    """The distinct n-grams, sorted, each as its row's number followed by its hash."""
+    row_bits = rows << np.uint32(GRAM_BITS)
+    hashes, keys = np.zeros(len(characters) + 1, np.uint32), []
+    for extra in range(min(max_length, len(characters))):
+        hashes = (hashes[:-1] + characters[extra:]) * _MIXER
+        own = row_bits[: len(hashes)]
+        counts = own == row_bits[extra:] if extra else characters != _SPACE
+        keys.append((own | hashes >> np.uint32(32 - GRAM_BITS))[counts])
+    return _union(*keys)
+
+
+def _union(*parts: np.ndarray) -> np.ndarray:
+    keys = np.concatenate(parts)
     keys.sort()
     return keys[np.diff(keys, prepend=~keys[:1]) != 0]
