@@ -38,6 +38,7 @@ _SCAN_TYPE = (
 )
 _SLICE_BYTES = 2 << 20
 _SHARD_BYTES = 4 << 20
+_SHARDS_PER_PASS = 4
 
 
 @dataclass(frozen=True)
@@ -70,8 +71,8 @@ def find_overlaps(
     ``item_ids``, the matched items as sorted strings; and ``spans``, sorted by start, with
     ``start`` and ``end`` in code points and ``start_word`` and ``end_word``, ends exclusive.
 
-    One automaton holds ``shard_bytes`` of items, plus at most one more item. A larger benchmark
-    takes one pass over the documents per shard, and spans from different shards may overlap.
+    One automaton holds ``shard_bytes`` of items, plus at most one more item, and a task holds four.
+    A larger benchmark takes several passes. Spans from different shards may overlap.
 
     Null and empty texts have no words, and long ones are read whole. Items without words match
     nothing; those without an id match but are not listed; those with one id are listed once. Every
@@ -82,9 +83,11 @@ def find_overlaps(
         scan = _scan(text_or_empty(text), shard, limits)
         if number == 0:
             docs = docs.withColumn(output, scan)
-        else:
-            docs = stored(docs, "overlaps").withColumn(latest, scan)
-            docs = docs.withColumn(output, _merged(found, F.col(quoted(latest)))).drop(latest)
+            continue
+        if number % _SHARDS_PER_PASS == 0:
+            docs = stored(docs, "overlaps")
+        merged = _merged(found, F.col(quoted(latest)))
+        docs = docs.withColumn(latest, scan).withColumn(output, merged).drop(latest)
     return docs.withColumn(output, bind(found, _with_hit_count))
 
 

@@ -55,7 +55,7 @@ def test_the_automaton_tracks_the_longest_stretch_of_any_item():
 
 @pytest.mark.parametrize(
     "limits, shard_bytes",
-    [(OverlapLimits(7), 1 << 20), (OverlapLimits(8, 0.6), 1 << 20), (OverlapLimits(7), 400)],
+    [(OverlapLimits(7), 1 << 20), (OverlapLimits(8, 0.6), 1 << 20), (OverlapLimits(7), 150)],
 )
 def test_overlaps_equal_brute_force(spark, limits, shard_bytes):
     rng = random.Random(2)
