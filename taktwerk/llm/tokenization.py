@@ -9,9 +9,11 @@ import os
 import posixpath
 import re
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import compute
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
@@ -24,7 +26,7 @@ DEFAULT_END_ID = 2
 
 _MAX_KNOWN_WORDS = 500_000
 _MAX_KNOWN_BYTES = 8 << 20
-_WORDS_PER_CALL = 2000
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ]+$"
 
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
 _BEFORE_END_OF_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -70,7 +72,7 @@ def unpack_ids(ids: bytes) -> np.ndarray:
 class TaskEncoder:
     """Encodes slices of texts, each distinct word only once where that gives the same ids."""
 
-    SLICE_BYTES = 2 << 20
+    SLICE_BYTES = 4 << 20
 
     def __init__(self, encoder: TextEncoder) -> None:
         self._end_id = encoder.end_id
@@ -78,7 +80,7 @@ class TaskEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         settings = json.loads(encoder.definition)
-        self._memo = _WordMemo(self._tokenizer, settings) if _works_by_words(settings) else None
+        self._memo = _WordMemo(self._tokenizer) if _works_by_words(settings) else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the boundaries between them."""
@@ -91,16 +93,12 @@ class TaskEncoder:
         return binary_array(*self.encode(texts))
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [_ids_of(self._tokenizer, text) for text in texts.to_pylist()]
+        ids = [np.array(_ids_of(self._tokenizer, text), ID_TYPE) for text in texts.to_pylist()]
         return np.concatenate(ids), offsets_of(np.array([len(own) for own in ids]))
 
 
-def _ids_of(tokenizer: Tokenizer, text: str | list[str]) -> np.ndarray:
-    """The ids of a text, or of a list of words that are encoded one by one."""
-    (encoding,) = tokenizer.encode_batch_fast(
-        [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
-    )
-    return np.array(encoding.ids, ID_TYPE)
+def _ids_of(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _works_by_words(settings: dict) -> bool:
@@ -116,7 +114,7 @@ def _works_by_words(settings: dict) -> bool:
         and not any(model.get(name) for name in extras)
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(
-            re.search(r"[\s.,]", added["content"])
+            re.search(r"[\s!-/]|\A\w+\Z", added["content"])
             or any(added[flag] for flag in ("lstrip", "rstrip", "single_word"))
             for added in settings["added_tokens"]
         )
@@ -126,8 +124,8 @@ def _works_by_words(settings: dict) -> bool:
 def _word_starts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Places where a byte-level tokenizer always starts afresh, and the end of the data.
 
-    They are the starts of texts, spaces and line feeds that follow no other white space, and full
-    stops and commas that follow a letter from a to z.
+    They are the starts of texts, spaces and line feeds that follow no other white space, and the
+    punctuation from ``!`` to ``/`` where it follows an ASCII letter.
     """
     is_start = np.zeros(len(data) + 1, bool)
     here, last, last_but_one = data[2:], data[1:-1], data[:-2]
@@ -135,8 +133,9 @@ def _word_starts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     for byte in _BEFORE_END_OF_SPACE:
         after_space |= last_but_one == byte
     is_start[2:-1] = ((here == ord(" ")) | (here == ord("\n"))) & ~after_space
-    after_letter = (last >= ord("a")) & (last <= ord("z"))
-    is_start[2:-1] |= ((here == ord(".")) | (here == ord(","))) & after_letter
+    lowered = last | 0x20
+    after_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+    is_start[2:-1] |= (here >= ord("!")) & (here <= ord("/")) & after_letter
     is_start[text_offsets] = True
     return np.flatnonzero(is_start)
 
@@ -144,12 +143,12 @@ def _word_starts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
 class _WordMemo:
     """The ids of the words that a task has met. It starts over when it has grown too large."""
 
-    def __init__(self, tokenizer: Tokenizer, settings: dict) -> None:
+    def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
-        sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
-        sizes |= {added["id"]: len(added["content"].encode()) for added in settings["added_tokens"]}
-        self._token_bytes = np.zeros(max(sizes) + 1, np.int64)
-        self._token_bytes[list(sizes)] = list(sizes.values())
+        # The model spells a printable byte as itself, and the others as the letters from U+0100.
+        is_hidden = np.array([not chr(byte).isprintable() or byte == 32 for byte in range(256)])
+        letters = np.where(is_hidden, 255 + np.cumsum(is_hidden), np.arange(256))
+        self._byte_letters = letters.astype("<u2")
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -169,15 +168,20 @@ class _WordMemo:
         return self._ids[joined_ranges(first, n_ids)], boundaries
 
     def _learn(self, words: pa.Array) -> None:
-        texts = words.cast(pa.string())
-        calls = range(0, len(texts), _WORDS_PER_CALL)
-        parts = [_ids_of(self._tokenizer, texts.slice(n, _WORDS_PER_CALL).to_pylist()) for n in calls]
-        n_known = len(self._ids)
-        self._ids = np.concatenate([self._ids, *parts])
-        # Tokens stand for bytes, so a word's tokens end where their bytes add up to its end.
-        bytes_before = offsets_of(self._token_bytes[self._ids[n_known:]])
-        ends = np.searchsorted(bytes_before, utf8_bytes(words)[1][1:])
-        self._first_id = np.concatenate([self._first_id, n_known + ends])
+        """A word of plain letters is one piece to the tokenizer, and goes straight to its model."""
+        texts, tokenize = words.cast(pa.string()), self._tokenizer.model.tokenize
+        is_plain = compute.match_substring_regex(texts, _PLAIN_WORD).to_pylist()
+        data, offsets = utf8_bytes(words)
+        spelled = self._byte_letters[data].tobytes().decode("utf-16-le")
+        ids, ends = [], []
+        for number, (start, end) in enumerate(pairwise(offsets.tolist())):
+            if is_plain[number]:
+                ids += [token.id for token in tokenize(spelled[start:end])]
+            else:
+                ids += _ids_of(self._tokenizer, texts[number].as_py())
+            ends.append(len(ids))
+        self._first_id = np.append(self._first_id, len(self._ids) + np.array(ends, np.int64))
+        self._ids = np.append(self._ids, np.array(ids, ID_TYPE))
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())

@@ -10,9 +10,9 @@ from taktwerk.llm import tokenization
 from taktwerk.llm.tokenization import TaskEncoder, TextEncoder, unpack_ids
 
 PIECES = [
-    *("the", "The", "é", "à", "ß", "日本", "😀", "12", "'s", "'ll", "'", ".", ",", "!", "<|endoftext|>"),
-    *(" ", " ", " ", "\n", "\t", "\r\n", "\x00", "\x1c", "\x85", "\xa0", " ", "᠎"),
-    *(" ", " ", " ", "　"),
+    *("the", "THE", "é", "à", "ß", "×", "я", "Ω", "日本", "😀", "12", "<|endoftext|>"),
+    *("'s", "'ll", "'", ".", ",", "!", "?", " ", " ", " ", "\n", "\t", "\r\n", "\x00", "\x1c"),
+    *("\x85", "\xa0", "\xad", "\u1680", "\u180e", "\u2003", "\u2028", "\u205f", "\u3000"),
 ]
 
 
