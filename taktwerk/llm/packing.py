@@ -110,6 +110,30 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def evolve_island(rows: pa.Table, epoch: int, capacity: int, evolution: Evolution) -> pa.Table:
+    """One epoch of one island, whose rows are its items' sizes and each of its packings.
+
+    The rows come back evolved, with a copy of the best packing addressed to the next island.
+    """
+    pool, number = rows["pool"][0].as_py(), rows["island"][0].as_py()
+    sizes = _only_array(rows["sizes"])
+    rng = np.random.default_rng([evolution.seed, pool, number, epoch])
+    island = Island(sizes, capacity, evolution.population, rng, _packings(rows))
+    island.evolve(evolution.children)
+
+    staying = island.packings if epoch + 1 < evolution.epochs else []
+    homes = [number, (number + 1) % evolution.islands, *[number] * len(staying)]
+    packings = [own.astype("<i4").tobytes() for own in (island.packings[0], *staying)]
+    return pa.table(
+        {
+            "pool": pa.array([pool] * len(homes), pa.int64()),
+            "island": pa.array(homes, pa.int32()),
+            "sizes": pa.array([sizes, *[None] * len(packings)], pa.list_(pa.int32())),
+            "packing": pa.array([None, *packings], pa.binary()),
+        }
+    )
+
+
 def _places(items: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
     """The sequence and offset of every ``(key, size)``."""
     ranked = with_row_number(items, ["size", "key"], "rank")
@@ -126,37 +150,19 @@ def _places(items: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
     numbers = F.explode(F.sequence(F.lit(0), F.lit(evolution.islands - 1))).alias("island")
     members = pools.select("pool", numbers, "sizes", F.lit(None).cast("binary").alias("packing"))
     for epoch in range(evolution.epochs):
-        islands = members.repartition(n_tasks, "pool", "island").groupBy("pool", "island")
-        members = islands.applyInArrow(_epoch(epoch, capacity, evolution), _MEMBER_SCHEMA)
+        migrated = members.repartition(n_tasks, "pool", "island")
+        members = _evolved(migrated, epoch, capacity, evolution)
 
     elites = members.where(F.col("packing").isNotNull()).select("pool", "packing")
     finals = pools.unionByName(elites, allowMissingColumns=True)
     return finals.groupBy("pool").applyInArrow(_lay_out, _PLACE_SCHEMA)
 
 
-def _epoch(epoch: int, capacity: int, evolution: Evolution):
-    """The function that takes an island's rows, one with its sizes and one for each packing."""
-
+def _evolved(members: DataFrame, epoch: int, capacity: int, evolution: Evolution) -> DataFrame:
     def evolve(rows: pa.Table) -> pa.Table:
-        pool, number = rows["pool"][0].as_py(), rows["island"][0].as_py()
-        sizes = _only_array(rows["sizes"])
-        rng = np.random.default_rng([evolution.seed, pool, number, epoch])
-        island = Island(sizes, capacity, evolution.population, rng, _packings(rows))
-        island.evolve(evolution.children)
-
-        staying = island.packings if epoch + 1 < evolution.epochs else []
-        homes = [number, (number + 1) % evolution.islands, *[number] * len(staying)]
-        packings = [own.astype("<i4").tobytes() for own in (island.packings[0], *staying)]
-        return pa.table(
-            {
-                "pool": pa.array([pool] * len(homes), pa.int64()),
-                "island": pa.array(homes, pa.int32()),
-                "sizes": pa.array([sizes, *[None] * len(packings)], pa.list_(pa.int32())),
-                "packing": pa.array([None, *packings], pa.binary()),
-            }
-        )
+        return evolve_island(rows, epoch, capacity, evolution)
 
-    return evolve
+    return members.groupBy("pool", "island").applyInArrow(evolve, _MEMBER_SCHEMA)
 
 
 def _lay_out(rows: pa.Table) -> pa.Table:

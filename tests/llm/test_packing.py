@@ -3,9 +3,10 @@ from collections import defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 
 from taktwerk.llm.grouping_ga import Island, lower_bound
-from taktwerk.llm.packing import Evolution, assemble_sequences, cut_into_pieces, pack
+from taktwerk.llm.packing import Evolution, assemble_sequences, cut_into_pieces, evolve_island, pack
 from taktwerk.llm.queries import packed_pieces
 from taktwerk.runtime.session import local_table
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -70,6 +71,14 @@ def test_islands_beat_best_fit_decreasing_and_repeat_their_result(spark):
     assert sorted(rows) == sorted(pack(lengths_table(spark, sizes), 100, evolution).collect())
 
 
+def test_an_island_sends_its_best_packing_to_the_next():
+    sizes = pa.array([triplets(10)], pa.list_(pa.int32()))
+    rows = pa.table({"pool": [4], "island": [2], "sizes": sizes, "packing": [None]})
+    sent = evolve_island(rows, 0, 100, Evolution(islands=3, population=4)).to_pylist()
+    assert [row["island"] for row in sent] == [2, 0, 2, 2, 2, 2]
+    assert sent[1]["packing"] == sent[2]["packing"]
+
+
 def test_many_pools_and_a_hot_length_cost_little(spark):
     sizes = [*np.random.default_rng(11).integers(1, 101, 2000).tolist(), *[30] * 1000]
     rows = pack(lengths_table(spark, sizes), 100, Evolution(pool_pieces=500, epochs=2)).collect()
