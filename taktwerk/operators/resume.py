@@ -100,7 +100,11 @@ def resume_cycles(
     Saved starts are only matched again if their motion has a new end, so a miswired motion whose
     starts pile up does not slow every run down.
     """
-    fitted, motion = timeline.fitted_to(samples), list(timeline.motion)
+    saved, timed = None, samples
+    if state.open_starts is not None:
+        saved = _as_events(state.open_starts, samples, rules, timeline)
+        timed = samples.unionByName(saved, allowMissingColumns=True)
+    fitted, motion = timeline.fitted_to(timed), list(timeline.motion)
     signals, by_run = mapped_signals(samples, pair_map, timeline), fitted.run_by_run()
     edges, tail = resume_edges(
         samples, signals, state.last_samples, run_no, rules.debounce, fitted, absent
@@ -110,15 +114,13 @@ def resume_cycles(
     if ends_wait and state.waiting_ends is not None:
         again = state.waiting_ends.withColumns({"run_no": F.lit(run_no), "io": F.lit(END)})
         events = events.unionByName(again)
-    if ends_wait or state.open_starts is not None:
+    if ends_wait or saved is not None:
         events = materialize(events)
 
     ends, to_match, rematched = events.where(F.col("io") == END), events, None
-    if state.open_starts is not None:
+    if saved is not None:
         rematched = (events if rules.carry == LATEST_ONLY else ends).select(motion).distinct()
-        saved = state.open_starts.join(rematched, motion, "semi")
-        to_match = events.unionByName(_as_events(saved, events, rules, timeline))
-        by_run = by_run.fitted_to(to_match)
+        to_match = events.unionByName(saved.join(rematched, motion, "semi").select(events.columns))
 
     start = [*motion, *(by_run.delivery if rules.carry == AS_OPENED else ()), "x_time"]
     matches = materialize(match_starts(to_match, rules.policy, by_run).select(*start, "y_time"))
@@ -139,21 +141,21 @@ def resume_cycles(
 
 
 def _as_events(
-    starts: DataFrame, events: DataFrame, rules: CycleRules, timeline: Timeline
+    starts: DataFrame, samples: DataFrame, rules: CycleRules, timeline: Timeline
 ) -> DataFrame:
-    """Saved open starts with the columns of ``events``, in the order that the rules carry them."""
+    """Saved open starts as events, in the order that the rules carry them in."""
     if rules.carry == LATEST_ONLY:
         starts = latest_open(starts, timeline)
 
     # Within one delivery events go by time, so starts without a place share one, of a run 0.
-    def place(name: str, shared: object) -> Column:
-        default = F.lit(shared).cast(events.schema[name].dataType)
+    def place(name: str, shared: Column) -> Column:
         is_kept = rules.carry == AS_OPENED and name in starts.columns
-        return F.coalesce(name, default) if is_kept else default
+        return F.coalesce(name, shared) if is_kept else shared
 
-    places = {name: place(name, _ANY_DELIVERY) for name in timeline.delivery}
-    placed = starts.withColumns({**places, "run_no": place("run_no", 0), "io": F.lit(START)})
-    return placed.withColumnRenamed("x_time", "ts").select(events.columns)
+    types = dict(samples.dtypes)
+    shared = {name: F.lit(_ANY_DELIVERY).cast(types[name]) for name in timeline.delivery}
+    places = {name: place(name, value) for name, value in {"run_no": F.lit(0), **shared}.items()}
+    return starts.withColumns({**places, "io": F.lit(START)}).withColumnRenamed("x_time", "ts")
 
 
 def _waiting_ends(

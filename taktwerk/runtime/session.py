@@ -18,7 +18,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Creating many files takes long even if they are small, so keep all cores writing.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # The JVM does not compile longer methods, which a table with many signals can produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Incremental runs and micro-batches repeat the same few hundred generated classes.

@@ -1,4 +1,5 @@
 import shutil
+from time import monotonic
 
 import pytest
 
@@ -221,3 +222,24 @@ def test_logger_files_are_read_once_whatever_their_names_and_ages(spark, tmp_pat
     assert_same_rows(stored_pairs(spark, job), [(1, "press", at(5), at(3), -2000, 2)])
     rejected = read_csv(spark, f"{job.state_dir}/{REJECTED_FILES}")
     assert_same_rows(rejected.select("rel_path", "missing"), [("mc1/_a.csv", "a")])
+
+
+def test_a_running_file_stream_takes_files_as_they_appear(spark, tmp_path):
+    inbox, state_dir, samples_dir = (tmp_path / name for name in ("inbox", "state", "samples"))
+    inbox.mkdir()
+    settings = (LoggerFolder(str(inbox)), PRESS, str(state_dir), str(samples_dir))
+    query = stream_samples(spark, *settings, interval="100 milliseconds")
+
+    def wait_for_run(number):
+        deadline = monotonic() + 120
+        while len(list(state_dir.glob("versions/*/_FINISHED"))) < number:
+            assert not query.awaitTermination(0.1) and monotonic() < deadline
+
+    try:
+        wait_for_run(1)
+        write_file(inbox, "_dir/c.tmp", logger_text("TIME,a,b", logger_line(5, 1, 0)))
+        (inbox / "_dir/c.tmp").rename(inbox / "_dir/c.csv")
+        wait_for_run(2)
+    finally:
+        query.stop()
+    assert_same_rows(spark.read.parquet(str(samples_dir)), [("_dir/c.csv", 1, 0, at(5), 1, 0)])
