@@ -64,7 +64,9 @@ def _salted_join(facts: DataFrame, table: DataFrame, on: list[str], how: str) ->
     hot_keys = facts.select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
     n_salts = F.when(key.isin(hot_keys), _SALTS).otherwise(1)
     # The salt depends only on the row and its partition, so a retried task gives the same one.
-    spread = F.hash(*map(quoted, facts.columns), F.spark_partition_id())
-    salted_facts = facts.withColumn("_salt", F.pmod(spread, n_salts))
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted_facts.join(salted_table.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    hashable = [quoted(name) for name, kind in facts.dtypes if "map<" not in kind]
+    spread = F.hash(*hashable, F.spark_partition_id())
+    salt = "salt" + "_" * max(map(len, [*facts.columns, *table.columns]))
+    salted_facts = facts.withColumn(salt, F.pmod(spread, n_salts))
+    salted_table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted_facts.join(salted_table.hint("merge"), [*on, salt], how).drop(salt)

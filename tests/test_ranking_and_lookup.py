@@ -79,3 +79,10 @@ def test_beyond_the_broadcast_limit_hot_keys_are_spread(spark, many_partitions,
         joined = lookup(facts, table, ["key"], how)
         assert_same_rows(joined, expected)
         assert largest_partition_share(joined) < 0.25
+
+
+def test_a_salted_join_keeps_columns_of_any_name_and_type(spark):
+    facts = spark.range(3).selectExpr("id", "id AS _salt", "id AS salt_", "map(id, 1) AS tags")
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        joined = lookup(facts, spark.range(2), ["id"], "inner")
+    assert sorted(map(tuple, joined.collect())) == [(n, n, n, {n: 1}) for n in range(2)]
