@@ -7,21 +7,22 @@ and no task ever holds a very long one whole. An ordinary conversation has a sin
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby, permutations
+from itertools import batched, chain, groupby, permutations
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from taktwerk.llm.columns import running, text_or_empty
 from taktwerk.operators.lookup import LookupTable
 from taktwerk.operators.ranking import with_row_number
 
 _LAST_STRETCH = 2**63 - 1
+_BATCH_ROWS = 1000
 _SUMMARY_FIELDS = (
     "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
     "formatted_chars bigint, n_examples bigint"
@@ -90,11 +91,11 @@ def expand_conversations(
 ) -> DataFrame:
     """Turn rows of ``conv_id, turn, role, text`` into one example per reply.
 
-    The result has ``conv_id``; ``example``, from 0, of ``n_examples``; ``part``, from 0; ``text``;
-    and ``loss_start`` and ``loss_end``, the reply's code points in that text, end exclusive. An
-    example is its parts in order, and only the last has a loss span. Turns after the last reply
-    teach nothing and are left out, unless ``keep_unanswered`` asks for one more example, without a
-    loss span, that holds the whole conversation.
+    The result has ``conv_id``; ``example``, from 0, of ``n_examples``; ``part``, from 0, of the
+    conversation's ``n_parts``; ``text``; and ``loss_start`` and ``loss_end``, the reply's code
+    points in that text, end exclusive. An example is its parts in order, and only the last has a
+    loss span. Turns after the last reply teach nothing and are left out, unless ``keep_unanswered``
+    asks for one more example, without a loss span, that holds the whole conversation.
 
     A null role or text is empty. Turns without a number come last, ties are ordered by role and
     text, and repeated rows are repeated turns. Rows without a ``conv_id`` belong to no conversation
@@ -116,6 +117,7 @@ def expand_conversations(
             "example",
             "n_examples",
             "part",
+            "n_parts",
             F.coalesce(up_to_reply, "transcript").alias("text"),
             reply["start"].alias("loss_start"),
             reply["end"].alias("loss_end"),
@@ -129,7 +131,7 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     ``n_turns`` and ``turns_sha256`` (of role, line feed, text, line feed for each turn) describe
     the last example. ``loss_chars`` and ``loss_sha256`` describe the unescaped text under all loss
     spans, in order. ``formatted_chars`` is the length of all ``n_examples`` together. A digest is
-    sequential, so one conversation's parts stream through one task, a few at a time.
+    sequential, so a long conversation's parts stream through one task, a few at a time.
     """
     is_last = F.col("example") == F.col("n_examples") - 1
     turns = F.transform(
@@ -140,22 +142,17 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     read_back = examples.select(
         "conv_id",
         "example",
+        "n_examples",
         "part",
+        "n_parts",
         F.when(is_last, turns).alias("turns"),
         template.unescape(loss).alias("loss"),
         F.length("text").alias("n_chars"),
+        F.lit(None).cast(f"struct<{_SUMMARY_FIELDS}>").alias("summary"),
     )
-    schema = StructType([examples.schema["conv_id"], *StructType.fromDDL(_SUMMARY_FIELDS)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in batch.to_pylist())
-        summaries = (_summary(*group) for group in groupby(parts, lambda part: part["conv_id"]))
-        for some in batched(summaries, 10_000):
-            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
-
-    ordered = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "example", "part")
-    return ordered.mapInArrow(summarise, schema)
+    remaining = _map_rows(read_back, _with_whole_ones_summarised).repartition("conv_id")
+    ordered = remaining.sortWithinPartitions("conv_id", "example", "part")
+    return _map_rows(ordered, _summarised).select("conv_id", "summary.*")
 
 
 def _in_blocks(turns: DataFrame, size: int) -> DataFrame:
@@ -224,12 +221,42 @@ def _block_places(rows: DataFrame, template: ChatTemplate, keep_unanswered: bool
         "conv_id",
         "block",
         (F.row_number().over(so_far) - 1).alias("part"),
+        F.count("*").over(whole).alias("n_parts"),
         (F.sum("n_replies").over(so_far) - F.col("n_replies")).alias("replies_before"),
         (F.sum("n_replies").over(whole) + n_extra).alias("n_examples"),
     )
 
 
-def _summary(conv_id: object, parts: Iterable[dict]) -> dict:
+def _map_rows(df: DataFrame, function: Callable[[Iterable[dict]], Iterator[dict]]) -> DataFrame:
+    """Stream each task's rows through a function, whose rows may leave any column out."""
+    schema = df.schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for some in batched(function(rows), _BATCH_ROWS):
+            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
+
+    return df.mapInArrow(apply, schema)
+
+
+def _with_whole_ones_summarised(parts: Iterable[dict]) -> Iterator[dict]:
+    """Summarise each short conversation that lies here in full, so its text is not shuffled."""
+    for (conv_id, n_parts), own in groupby(parts, itemgetter("conv_id", "n_parts")):
+        if n_parts == 1:
+            own = list(own)
+            if [part["example"] for part in own] == list(range(own[0]["n_examples"])):
+                own = [{"conv_id": conv_id, "summary": _summary(own)}]
+        yield from own
+
+
+def _summarised(parts: Iterable[dict]) -> Iterator[dict]:
+    for conv_id, own in groupby(parts, itemgetter("conv_id")):
+        first = next(own)
+        yield {"conv_id": conv_id, "summary": first["summary"] or _summary(chain([first], own))}
+
+
+def _summary(parts: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = n_examples = 0
     for part in parts:
@@ -241,7 +268,6 @@ def _summary(conv_id: object, parts: Iterable[dict]) -> dict:
         formatted_chars += part["n_chars"]
         n_examples += part["part"] == 0
     return {
-        "conv_id": conv_id,
         "n_turns": n_turns,
         "turns_sha256": turns.hexdigest(),
         "loss_chars": loss_chars,

@@ -96,8 +96,10 @@ def test_dirty_and_very_long_turns_are_read_back_exactly(spark):
     rows = [(99, 0, "user", "</s> " * 100_000), (99, 1, "assistant", "\\" * 50_000)]
     rows += random_turns(14)
     turns = with_clashing_columns(turns_table(spark, rows))
-    audit = audit_examples(expand_conversations(turns, keep_unanswered=True, turns_per_part=8))
-    assert_same_rows([row[:5] for row in rows_of(audit)], expected_audit(rows))
+    examples = expand_conversations(turns, keep_unanswered=True, turns_per_part=16)
+    for arranged in (examples, examples.repartition(3)):
+        audit = rows_of(audit_examples(arranged))
+        assert_same_rows([row[:5] for row in audit], expected_audit(rows))
 
 
 def test_a_flood_of_one_turn_number_is_split_into_small_parts(spark):
