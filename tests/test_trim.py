@@ -6,6 +6,7 @@ import pytest
 from taktwerk.jobs.duration_trim import ALL_ROWS, KEPT_ROWS, refresh_trim, trim_folder
 from taktwerk.jobs.takeover import read_open_starts
 from taktwerk.operators.early_warning import early_warnings
+from taktwerk.operators.quantiles import exact_quantiles, value_counts
 from taktwerk.operators.trim import Band, daily_bands, daily_outliers, overall_bands, trim_daily
 from taktwerk.runtime.session import local_table
 from taktwerk.sources.series_files import (
@@ -68,6 +69,13 @@ def test_kept_rows_and_outliers_follow_exact_quantiles(spark, band):
     assert_same_rows(daily_outliers(series, band), outliers)
 
 
+def test_crowded_fractions_are_spread_over_ranges_and_stay_exact(spark, many_partitions):
+    values = [1 + n % 700 / 4096 for n in range(1000)]
+    table = local_table(spark, [(1, value) for value in values], "k int, value double")
+    (row,) = exact_quantiles(value_counts(table, ["k"]), ["k"], {"q": 0.37}).collect()
+    assert row.q == pytest.approx(float(brute_force.quantile(values, 0.37)), rel=1e-12)
+
+
 def test_a_whole_quantile_is_not_off_by_a_rounding_error(spark):
     bands = overall_bands(series_frame(spark, day_of("s", [0, 100])), Band(0.07, 0.29))
     assert tuple(bands.first()) == (1, "s", 7.0, 29.0)
