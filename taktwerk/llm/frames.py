@@ -7,6 +7,7 @@ from taktwerk.llm.columns import constant
 
 _HASH_RANGE = 1 << 40
 _OVERSAMPLING = 2
+_SPARE_DRAWS = 32
 
 
 def unused_name(df: DataFrame, stem: str) -> str:
@@ -21,13 +22,14 @@ def training_sample(df: DataFrame, max_rows: int, balanced_by: str | None = None
     """At most ``max_rows`` distinct rows, chosen by hash and so the same in every run.
 
     ``balanced_by`` names a text column of class labels, which then get equal shares of at least
-    one row. Only about twice the wanted number of rows is shuffled.
+    one row. The odds follow an estimate of each class's distinct rows, so copies take no one's
+    place. Only about twice the wanted number of distinct rows is shuffled.
     """
-    label = F.col(balanced_by) if balanced_by else F.lit("")
-    sizes = dict(df.groupBy(label).count().collect())
+    label, row_hash = F.col(balanced_by) if balanced_by else F.lit(""), F.xxhash64(*df.columns)
+    sizes = dict(df.groupBy(label).agg(F.approx_count_distinct(row_hash, 0.1)).collect())
     quota = max(1, max_rows // max(1, len(sizes)))
-    shares = {name: _OVERSAMPLING * quota / size for name, size in sizes.items()}
-    draw = F.pmod(F.xxhash64(*df.columns), F.lit(_HASH_RANGE)) / _HASH_RANGE
+    shares = {name: (_OVERSAMPLING * quota + _SPARE_DRAWS) / size for name, size in sizes.items()}
+    draw = F.pmod(row_hash, F.lit(_HASH_RANGE)) / _HASH_RANGE
     drawn = df.where(draw < constant(shares, "map<string, double>")[label]).distinct()
     if not balanced_by:
         return drawn.orderBy(draw).limit(quota)

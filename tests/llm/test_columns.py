@@ -38,6 +38,19 @@ def test_a_training_sample_is_bounded_balanced_and_repeatable(spark):
     assert set(sample) == set(training_sample(rows.repartition(5), 100, "lang").collect())
 
 
+def test_copies_do_not_crowd_a_class_out_of_a_training_sample(spark):
+    copies = spark.range(200_000).selectExpr("string(id % 7) AS text", "'copied' AS lang")
+    others = spark.range(1000).selectExpr("string(id) AS text", "'varied' AS lang")
+    sample = training_sample(copies.union(others), 40, "lang")
+    assert dict(sample.groupBy("lang").count().collect()) == {"copied": 7, "varied": 20}
+    assert training_sample(copies, 40).count() == 7
+
+
+def test_every_class_is_in_a_training_sample_of_one_row_each(spark):
+    rows = spark.range(60_000).selectExpr("string(id) AS text", "string(id % 60) AS lang")
+    assert training_sample(rows, 60, "lang").select("lang").distinct().count() == 60
+
+
 def test_slices_stay_within_their_bound_and_a_large_row_goes_alone():
     slices = bounded_slices(np.array([4, 4, 30, 1, 9, 1]), 10)
     assert [(rows.start, rows.stop) for rows in slices] == [(0, 2), (2, 3), (3, 5), (5, 6)]
