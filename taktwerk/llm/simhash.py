@@ -66,27 +66,7 @@ def near_duplicate_groups(
     whole. Repeated rows are all returned. A row without an id links others but names no group, so a
     group of only such rows has a null ``component_id``. Other columns are ignored.
     """
-    prints = materialize(
-        docs.select(
-            F.col(quoted(id_column)).alias("doc_id"),
-            fingerprint(text_or_empty(text), rules.shingle_words).alias("fingerprint"),
-        )
-    )
-    classes = materialize(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    )
-    stars = connected_components(close_pairs(classes, rules.max_distance))
-    roots = stars.union(stars.select("root", "root").distinct()).toDF("fingerprint", "root")
-
-    # Most texts are alone in their group. Only the others need a label joined back.
-    shared = materialize(lookup(classes, roots, ["fingerprint"]).where("n > 1 OR root IS NOT NULL"))
-    smallest = shared.where("root IS NOT NULL").groupBy("root").agg(F.min("first").alias("label"))
-    labels = lookup(shared, smallest, ["root"]).select(
-        "fingerprint", F.coalesce("label", "first").alias("label")
-    )
-    return lookup(prints, labels, ["fingerprint"]).select(
-        "doc_id", "fingerprint", F.coalesce("label", "doc_id").alias("component_id")
-    )
+    return _groups(docs, rules, id_column, text).drop("root")
 
 
 def drop_near_duplicates(
@@ -97,14 +77,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the row with the smallest id of each group, with all its columns.
 
-    Of several rows with that id, the one whose text sorts first stays. Rows without an id cannot be
-    told apart and all stay. See :func:`near_duplicate_groups` for other odd input.
+    Of a group's rows with that id, the one whose text sorts first stays. Unrelated texts that share
+    an id are judged each in its own group. Rows without an id cannot be told apart and all stay.
+    See :func:`near_duplicate_groups` for other odd input.
     """
-    stays = unused_name(docs, "stays")
+    stays, own, root = (unused_name(docs, stem) for stem in ("stays", "fingerprint", "root"))
+    groups = _groups(docs, rules, id_column, text).where(F.col("doc_id").isNotNull())
     verdicts = LookupTable(
-        near_duplicate_groups(docs, rules, id_column, text)
-        .where(F.col("doc_id").isNotNull())
-        .groupBy("doc_id")
+        groups.groupBy("doc_id")
         .agg(F.expr("bool_or(doc_id = component_id) AS leads"), F.count("*").alias("n"))
         .where("NOT leads OR n > 1")
         .select(F.col("doc_id").alias(id_column), F.col("leads").alias(stays)),
@@ -114,9 +94,43 @@ def drop_near_duplicates(
     kept = judged.where(F.col(stays).isNull()).select(columns)
     if verdicts.rows.where(stays).count() == 0:
         return kept
-    one_row = F.min_by(F.struct(*columns), text_or_empty(text)).alias(stays)
-    repeated = judged.where(stays).groupBy(quoted(id_column)).agg(one_row)
-    return kept.union(repeated.select(f"{stays}.*"))
+
+    # A repeated id does not tell which of its rows leads a group, so these are fingerprinted again.
+    leaders = groups.where("doc_id = component_id").select("doc_id", "fingerprint", "root")
+    leaders = verdicts.join_to(leaders.toDF(id_column, own, root), "inner").drop(stays).distinct()
+    body = text_or_empty(text)
+    repeated = judged.where(stays).withColumn(own, fingerprint(body, rules.shingle_words))
+    one_row = F.min_by(F.struct(*columns), body).alias(stays)
+    chosen = lookup(repeated, leaders, [id_column, own], "inner").groupBy(root).agg(one_row)
+    return kept.union(chosen.select(f"{stays}.*"))
+
+
+def _groups(docs: DataFrame, rules: SimHashRules, id_column: str, text: str) -> DataFrame:
+    """``doc_id, fingerprint, component_id`` and ``root``, the group's smallest fingerprint."""
+    prints = materialize(
+        docs.select(
+            F.col(quoted(id_column)).alias("doc_id"),
+            fingerprint(text_or_empty(text), rules.shingle_words).alias("fingerprint"),
+        )
+    )
+    classes = materialize(
+        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    )
+    stars = connected_components(close_pairs(classes, rules.max_distance))
+    roots = stars.union(stars.select("root", "root").distinct()).toDF("fingerprint", "root")
+
+    # Most texts are alone in their group. Only the others need a label joined back.
+    shared = materialize(lookup(classes, roots, ["fingerprint"]).where("n > 1 OR root IS NOT NULL"))
+    smallest = shared.where("root IS NOT NULL").groupBy("root").agg(F.min("first").alias("label"))
+    labels = lookup(shared, smallest, ["root"]).select(
+        "fingerprint", "root", F.coalesce("label", "first").alias("label")
+    )
+    return lookup(prints, labels, ["fingerprint"]).select(
+        "doc_id",
+        "fingerprint",
+        F.coalesce("label", "doc_id").alias("component_id"),
+        F.coalesce("root", "fingerprint").alias("root"),
+    )
 
 
 def _shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:

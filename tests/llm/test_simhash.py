@@ -100,6 +100,15 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert kept.columns == docs.columns and all(map(keeps_clashing_columns, rows))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
+def test_different_texts_under_one_id_are_judged_each_on_its_own(spark, broadcast_limit):
+    copied, alone, other, shared = sorted(prose(seed, 200) for seed in range(4))
+    staying = [(1, copied), (5, alone), (5, other), (7, shared)]
+    ids, texts = zip(*staying, (5, copied), (5, other), (7, alone), (9, shared), (9, copied))
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
+        assert_same_rows(drop_near_duplicates(documents(spark, texts, ids)), staying)
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
