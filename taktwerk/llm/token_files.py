@@ -1,8 +1,8 @@
 """Token ids on disk: one concatenated array, with Elias-Fano coded document boundaries.
 
-A folder holds files ``tokens-NNNNNN.bin``, which in order of their numbers make up the array, and a
-Parquet table ``manifest`` with one row for each. The manifest is written last, and a folder without
-one is unfinished. All numbers are little-endian. A file consists of:
+A folder holds files ``tokens-NNNNNN-NNNNN.bin``, which in order of their names make up the array,
+and a Parquet table ``manifest`` with one row for each. The manifest is written last, and a folder
+without one is unfinished. All numbers are little-endian. A file consists of:
 
 1. The ids of its documents, in 16 bits if the vocabulary allows it and else in 32. They start at
    byte 0, so a trainer can map them into memory as they are.
@@ -16,6 +16,7 @@ import struct
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,7 @@ _FILE_FIELDS = "file string, n_docs bigint, n_tokens bigint, first_id bigint, la
 _DOCUMENT_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _BATCH_DOCS = 1 << 14
 _BATCH_TOKENS = 1 << 20
+_FILE_DOCS = 1 << 22
 
 
 def write_token_files(
@@ -48,12 +50,15 @@ def write_token_files(
     encoder: TextEncoder,
     id_column: str = "doc_id",
     text: str = "text",
-    n_files: int | None = None,
+    n_ranges: int | None = None,
+    file_tokens: int = 1 << 28,
 ) -> None:
     """Encode every whole text and write the ids in ascending order of the integer document id.
 
-    Each range of ids becomes one file: ``n_files`` of them, by default one per shuffle partition.
-    The folder must be missing or empty. A repeated task replaces its own file.
+    One task writes each range of ids: ``n_ranges`` of them, by default one per shuffle partition.
+    It begins a new file once a slice of a few megabytes has brought the last to ``file_tokens`` ids
+    or four million documents. So neither the writer's memory nor a reader's task grows with the
+    corpus. The folder must be missing or empty. A repeated task replaces its own files.
 
     A null or empty text is just the end id. Rows without an id come last. Rows with the same id are
     all written, in an order that their texts decide. Other columns are ignored. An empty table
@@ -69,14 +74,14 @@ def write_token_files(
         F.spark_partition_id().alias("origin"),
     )
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), F.col("origin")]
-    ranges = rows.repartitionByRange(*([n_files] if n_files else []), *order)
+    ranges = rows.repartitionByRange(*([n_ranges] if n_ranges else []), *order)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = filter(len, batches)
-        if (first := next(batches, None)) is not None:
-            name = f"tokens-{TaskContext.get().partitionId():06}.bin"
+        slices = _encoded_slices(batches, encoder)
+        for number, first in enumerate(slices):
+            name = f"tokens-{TaskContext.get().partitionId():06}-{number:05}.bin"
             with atomic_output(posixpath.join(folder, name)) as stream:
-                entry = _write_file(stream, chain([first], batches), encoder, width)
+                entry = _write_file(stream, chain([first], slices), width, file_tokens)
             columns = [pa.array([name]), *(pa.array([value], pa.int64()) for value in entry)]
             yield pa.record_batch(columns, ["file", "n_docs", "n_tokens", "first_id", "last_id"])
 
@@ -159,23 +164,41 @@ class TokenFile:
         return pa.concat_arrays([known, pa.nulls(stop - first - len(known), pa.int64())])
 
 
-def _write_file(
-    stream: pa.NativeFile, batches: Iterable[pa.RecordBatch], encoder: TextEncoder, width: np.dtype
-) -> tuple[int, int, int | None, int | None]:
-    """Write sorted documents; return their number, that of their tokens and their range of ids."""
-    task_encoder, doc_ids, lengths = TaskEncoder(encoder), [], []
+class _Slice(NamedTuple):
+    """Consecutive documents: those of their ids that are not null, their tokens and lengths."""
+
+    doc_ids: np.ndarray
+    tokens: np.ndarray
+    lengths: np.ndarray
+
+
+def _encoded_slices(batches: Iterable[pa.RecordBatch], encoder: TextEncoder) -> Iterator[_Slice]:
+    task_encoder = None
     for batch in batches:
-        doc_ids.append(batch["doc_id"].drop_null().to_numpy().copy())
+        task_encoder = task_encoder or TaskEncoder(encoder)
         for rows in text_slices(batch["text"], TaskEncoder.SLICE_BYTES):
             tokens, boundaries = task_encoder.encode(batch["text"][rows])
-            stream.write(tokens.astype(width))
-            lengths.append(np.diff(boundaries))
+            doc_ids = batch["doc_id"][rows].drop_null().to_numpy().copy()
+            yield _Slice(doc_ids, tokens, np.diff(boundaries))
+
+
+def _write_file(
+    stream: pa.NativeFile, slices: Iterator[_Slice], width: np.dtype, file_tokens: int
+) -> tuple[int, int, int | None, int | None]:
+    """Take slices until the file is full; return its two counts and its range of ids."""
+    doc_ids, lengths, n_docs, n_tokens = [], [], 0, 0
+    for some in slices:
+        stream.write(some.tokens.astype(width))
+        doc_ids.append(some.doc_ids)
+        lengths.append(some.lengths)
+        n_docs, n_tokens = n_docs + len(some.lengths), n_tokens + len(some.tokens)
+        if n_tokens >= file_tokens or n_docs >= _FILE_DOCS:
+            break
     doc_ids, boundaries = np.concatenate(doc_ids), offsets_of(np.concatenate(lengths))
     first_id, last_id = doc_ids[[0, -1]].tolist() if len(doc_ids) else (None, None)
-    n_tokens = int(boundaries[-1])
     # The difference of two signed ids may wrap around, and is right when read as unsigned.
     sections = [encode(boundaries), encode((doc_ids - doc_ids[:1]).view(np.uint64))]
     sizes = [n_tokens * width.itemsize, *map(len, sections)]
     stream.write(b"".join(sections))
     stream.write(struct.pack(_FOOTER_FORMAT, *sizes, first_id or 0, width.itemsize, _MAGIC))
-    return len(boundaries) - 1, n_tokens, first_id, last_id
+    return n_docs, n_tokens, first_id, last_id

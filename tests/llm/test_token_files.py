@@ -9,6 +9,7 @@ from taktwerk.llm.elias_fano import EliasFano, encode
 from taktwerk.llm.queries import stored_token_ids
 from taktwerk.llm.token_files import TokenFile, read_token_files, write_token_files
 from taktwerk.llm.tokenization import TextEncoder
+from taktwerk.runtime.session import temporary_settings
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
@@ -33,13 +34,13 @@ def test_boundaries_take_about_two_bits_more_than_the_log_of_their_gap():
         encode(boundaries[::-1])
 
 
-@pytest.mark.parametrize("n_files", [1, 4])
-def test_odd_documents_come_back_in_order(spark, tmp_path, encoder, plain_ids, n_files):
+@pytest.mark.parametrize("n_ranges", [1, 4])
+def test_odd_documents_come_back_in_order(spark, tmp_path, encoder, plain_ids, n_ranges):
     rows = [(-(2**63), None), (-1, ""), *[(4, "twin")] * 30, (7, prose(1, 40_000))]
     rows += [*((n, prose(n, n)) for n in range(10, 40)), (2**63 - 1, "é😀"), (None, "no id")]
     ids, texts = zip(*reversed(rows))
     docs = with_clashing_columns(documents(spark, texts, ids))
-    write_token_files(docs, str(tmp_path), encoder, n_files=n_files)
+    write_token_files(docs, str(tmp_path), encoder, n_ranges=n_ranges)
 
     tokens = [plain_ids(text) for _, text in rows]
     starts = np.cumsum([0, *map(len, tokens)]).tolist()
@@ -52,7 +53,7 @@ def test_odd_documents_come_back_in_order(spark, tmp_path, encoder, plain_ids, n
 @pytest.mark.parametrize("end_id, width", [(2, "<u2"), (70_000, "<u4")])
 def test_a_file_gives_any_document_and_can_be_mapped(spark, tmp_path, encoder, end_id, width):
     docs = documents(spark, ["a", "b c", "d"])
-    write_token_files(docs, str(tmp_path), TextEncoder(encoder.definition, end_id), n_files=1)
+    write_token_files(docs, str(tmp_path), TextEncoder(encoder.definition, end_id), n_ranges=1)
     (path,) = tmp_path.glob("*.bin")
     file = TokenFile(pa.memory_map(str(path)))
     assert len(file) == 3 and file[1].tolist() == [65, 269, end_id]
@@ -61,6 +62,24 @@ def test_a_file_gives_any_document_and_can_be_mapped(spark, tmp_path, encoder, e
         TokenFile(pa.BufferReader(path.read_bytes()[1:]))
 
 
+def test_a_long_range_is_written_as_files_of_a_bounded_size(spark, tmp_path, encoder, plain_ids):
+    rows = [*((n, prose(n, 30)) for n in range(40)), *[(None, prose(40, 30))] * 9]
+    ids, texts = zip(*rows)
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        docs = documents(spark, texts, ids)
+        write_token_files(docs, str(tmp_path), encoder, n_ranges=2, file_tokens=200)
+
+    tokens = [plain_ids(text) for text in texts]
+    starts = np.cumsum([0, *map(len, tokens)]).tolist()
+    expected = [(doc_id, n, len(own), own.tobytes()) for doc_id, n, own in zip(ids, starts, tokens)]
+    assert_same_rows(read_token_files(spark, str(tmp_path)), expected)
+    assert_same_rows(read_token_files(spark, str(tmp_path), id_range=(7, 29)), expected[7:30])
+    files = [TokenFile(pa.memory_map(str(path))) for path in sorted(tmp_path.glob("*.bin"))]
+    assert max(map(len, files)) <= 4
+    in_name_order = [file[number].tolist() for file in files for number in range(len(file))]
+    assert in_name_order == [own.tolist() for own in tokens]
+
+
 def test_an_empty_table_and_a_folder_in_use(spark, tmp_path, encoder):
     write_token_files(documents(spark, []), str(tmp_path), encoder)
     assert read_token_files(spark, str(tmp_path)).count() == 0
