@@ -19,7 +19,8 @@ from taktwerk.operators.pair_map import PairMap
 from taktwerk.operators.pairing import FIFO
 from taktwerk.operators.resume import CycleState, resume_cycles
 from taktwerk.operators.timeline import BY_TIME
-from taktwerk.sources.state import StateStore, Update
+from taktwerk.runtime.scratch import materialize
+from taktwerk.sources.state import StateStore, Update, days_in
 
 CYCLES, CHANGES, DAY_ENDS = "cycles", "changes", "day_ends"
 
@@ -37,10 +38,10 @@ def backfill_cycles(
 ) -> None:
     """Make the table ``cycles`` the pairs of ``all_samples``, of which ``new_samples`` are new.
 
-    Only the days from the earliest new sample on are read and rewritten. The table ``changes``
-    then lists each pair whose number of copies this load changed, with ``n_before`` and
-    ``n_after``; after the first load, which corrects nothing, it is empty. Repeating a load id does
-    nothing.
+    Only the days from the earliest new sample on are read. Those that lose a pair are rewritten,
+    and the others' new pairs are appended. The table ``changes`` then lists each pair whose number
+    of copies this load changed, with ``n_before`` and ``n_after``; after the first load, which
+    corrects nothing, it is empty. Repeating a load id does nothing.
     """
     if store.has_load(load_id):
         return
@@ -85,11 +86,21 @@ def _recompute(
     samples = rewinds.join_to(recent).where("ts >= since")
     pairs, state = resume_cycles(samples, pair_map, at_rewind, 1, rules)
 
-    settled = stored.where("since IS NULL OR y_time < since").select(_PAIR)
-    update.replace_days(CYCLES, _by_end_day(settled.union(pairs.select(_PAIR))), days)
+    changes = materialize(_differences(doubtful, pairs))
+    losing = days_in(_by_end_day(changes.where("n_after < n_before")))
+    settled = rewinds.join_to(store.read(CYCLES, losing)).where("since IS NULL OR y_time < since")
+    rewritten = _by_end_day(settled).union(_by_end_day(pairs)).where(F.col("day").isin(losing))
+    appended = _by_end_day(_insertions(changes)).where(~F.col("day").isin(losing))
+    update.replace_days(CYCLES, rewritten.union(appended), losing)
     untouched = waiting.where("since IS NULL").select(_START)
     update.replace(OPEN_STARTS, untouched.unionByName(state.open_starts))
-    update.replace(CHANGES, _differences(doubtful, pairs))
+    update.replace(CHANGES, changes)
+
+
+def _insertions(changes: DataFrame) -> DataFrame:
+    """Each pair once for every copy that it has gained."""
+    gained = changes.where("n_after > n_before")
+    return gained.selectExpr(*_PAIR, "explode(sequence(n_before + 1, n_after)) AS copy")
 
 
 def _by_end_day(pairs: DataFrame) -> DataFrame:

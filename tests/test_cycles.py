@@ -173,3 +173,33 @@ def test_backfill_ends_where_one_pass_would(spark, tmp_path, policy):
     stored = files_below(tmp_path)
     backfill_cycles(store, "late", late, everything, PAIR_MAP, policy)
     assert files_below(tmp_path) == stored
+
+
+def test_backfill_rewrites_only_the_days_that_lose_a_pair(spark, tmp_path):
+    day, press = 86_400, PairMap((("press", "a", "b"),))
+
+    def pulse(machine_id, seconds, signal):
+        return [
+            {"machine_id": machine_id, "sample_id": time, "arrived_at": at(0), "ts": at(time)}
+            | {name: int(name == signal and time == seconds) for name in "abc"}
+            for time in (seconds, seconds + 1)
+        ]
+
+    def cycle(machine_id, seconds):
+        return pulse(machine_id, seconds, "a") + pulse(machine_id, seconds + 10, "b")
+
+    first = [sample for machine in (1, 2) for n in range(4) for sample in cycle(machine, n * day)]
+    # One more cycle on the first day, and an earlier end for the cycle of the third.
+    late = cycle(1, 100) + pulse(1, 2 * day + 5, "b")
+    store, everything = StateStore(spark, tmp_path), sample_frame(spark, first + late)
+    backfill_cycles(store, "first", sample_frame(spark, first), sample_frame(spark, first), press)
+    earlier_files = set(store.read(CYCLES).inputFiles())
+    backfill_cycles(store, "late", sample_frame(spark, late), everything, press)
+
+    stored = store.read(CYCLES)
+    assert_same_rows(stored.drop("day"), brute_force.cycles(first + late, press, FIFO)[0])
+    written = spark.read.parquet(*set(stored.inputFiles()) - earlier_files)
+    assert_same_rows(
+        written.select("machine_id", "y_time"),
+        [(1, at(110)), (1, at(2 * day + 5)), (2, at(2 * day + 10))],
+    )
