@@ -58,6 +58,16 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[None]:
+    """Keep the rows of ``df`` on the executors inside the block. Its lineage stays."""
+    df.persist()
+    try:
+        yield
+    finally:
+        df.unpersist()
+
+
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few rows as a DataFrame whose size the planner knows and that needs no Python worker."""
     if isinstance(schema, str):

@@ -7,12 +7,14 @@ on each micro-batch.
 """
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from taktwerk.runtime.scratch import new_folder
+from taktwerk.runtime.session import cached
 from taktwerk.sources.state import DamagedStateError, StateStore, Update
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -54,11 +56,15 @@ def start_updating(
     store: StateStore,
     apply_batch: Callable[[DataFrame, Update], None],
     interval: str | None = None,
+    cache_batches: bool = False,
 ) -> StreamingQuery:
     """Let ``apply_batch`` turn each micro-batch into an update of the store, exactly once.
 
     The batch id is committed with the update, so a batch that Spark offers again after a crash is
     recognised. The stream's checkpoint lives in the store's folder, to be kept or lost with it.
+
+    Every use of a batch fetches it from the source again, unless ``cache_batches`` keeps it on the
+    executors until its commit. Only the share of a lost executor is then fetched twice.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -67,10 +73,11 @@ def start_updating(
             return
         if batch_id != done + 1:
             raise DamagedStateError(f"{store.root} is at batch {done}, its stream at {batch_id}")
-        update = store.begin()
-        apply_batch(batch, update)
-        update.note(batch_id=batch_id)
-        update.commit()
+        with cached(batch) if cache_batches else nullcontext():
+            update = store.begin()
+            apply_batch(batch, update)
+            update.note(batch_id=batch_id)
+            update.commit()
 
     checkpoint_dir = store.path("checkpoint")
     if store.version and not store.files.exists(checkpoint_dir):

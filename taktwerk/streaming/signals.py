@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from taktwerk.functions.names import quoted
 from taktwerk.jobs.signal_loads import LAST_SAMPLES, add_cycles, load_cycle_state, save_cycle_state
-from taktwerk.operators.cycles import CycleRules
+from taktwerk.operators.cycles import CycleRules, mapped_signals
 from taktwerk.operators.pair_map import PairMap
 from taktwerk.operators.pairing import FIFO
 from taktwerk.operators.resume import resume_cycles, resume_edges
@@ -42,7 +43,8 @@ def stream_edges(
         update.add_output(output_dir, edges.drop("run_no").write.parquet)
         update.replace(LAST_SAMPLES, tail)
 
-    return start_updating(samples, store, apply_batch, interval)
+    levels = _only_levels(samples, signals, timeline)
+    return start_updating(levels, store, apply_batch, interval, cache_batches=True)
 
 
 def stream_cycles(
@@ -64,7 +66,8 @@ def stream_cycles(
     def apply_batch(batch: DataFrame, update: Update) -> None:
         add_cycles(store, update, batch, pair_map, output_dir, rules, timeline)
 
-    return start_updating(samples, store, apply_batch, interval)
+    levels = _only_levels(samples, mapped_signals(samples, pair_map, timeline), timeline)
+    return start_updating(levels, store, apply_batch, interval, cache_batches=True)
 
 
 def stream_waiting_starts(
@@ -95,4 +98,10 @@ def stream_waiting_starts(
         update.replace(WAITING, upsert(store.read(WAITING), materialize(changed), motion))
         save_cycle_state(store, update, state)
 
-    return start_updating(samples, store, apply_batch, interval)
+    levels = _only_levels(samples, mapped_signals(samples, pair_map, timeline), timeline)
+    return start_updating(levels, store, apply_batch, interval, cache_batches=True)
+
+
+def _only_levels(samples: DataFrame, signals: Sequence[str], timeline: Timeline) -> DataFrame:
+    """The columns that are worth caching while a batch is counted, scanned and its tail saved."""
+    return samples.select(*timeline.columns, *map(quoted, signals))

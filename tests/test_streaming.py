@@ -243,3 +243,18 @@ def test_a_running_file_stream_takes_files_as_they_appear(spark, tmp_path):
     finally:
         query.stop()
     assert_same_rows(spark.read.parquet(str(samples_dir)), [("_dir/c.csv", 1, 0, at(5), 1, 0)])
+
+
+@pytest.mark.parametrize(
+    "stream_job, wanted", [(stream_edges, SIGNALS), (stream_cycles, PAIR_MAP)]
+)
+def test_a_batch_of_samples_is_fetched_from_its_source_once(feed, stream_job, wanted):
+    samples, queries = in_time_order(random_samples(seed=27)), []
+
+    def start(stream):
+        queries.append(stream_job(stream, wanted, feed.store(), feed.output))
+        return queries[-1]
+
+    feed.run(start, SAMPLE_SCHEMA, samples[:300], samples[300:])
+    fetched = [sum(batch.numInputRows for batch in query.recentProgress) for query in queries]
+    assert fetched == [300, len(samples) - 300]
