@@ -9,13 +9,34 @@ from taktwerk.runtime.filesystem import FileSystem
 SIGNAL_COLUMNS = tuple(f"s{number:02}" for number in range(1, 17))
 READING_COLUMNS = tuple(f"m{number:02}" for number in range(1, 31))
 
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_MIN_TASK_BYTES = 512 * 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder."""
-    return spark.read.parquet(posixpath.join(str(data_dir), f"{name}.parquet"))
+    return spark.read.parquet(_table_path(data_dir, name))
+
+
+def read_for_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows take much work each.
+
+    Spark cannot split a row group, so a lone file no larger than one would be worked through by a
+    single task. Its rows are dealt out to the cores. Every other table is read without a shuffle.
+    """
+    path = _table_path(data_dir, name)
+    table, files = spark.read.parquet(path), FileSystem(spark, path)
+    if files.is_folder(path) or (size := files.size(path)) > _ROW_GROUP_BYTES:
+        return table
+    n_tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    return table.repartition(n_tasks) if n_tasks > 1 else table
 
 
 def table_names(spark: SparkSession, data_dir: str) -> list[str]:
     """The names of all tables in a folder."""
     entries = FileSystem(spark, data_dir).names(data_dir)
     return [entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet")]
+
+
+def _table_path(data_dir: str, name: str) -> str:
+    return posixpath.join(str(data_dir), f"{name}.parquet")
