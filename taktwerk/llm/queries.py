@@ -21,12 +21,12 @@ from taktwerk.llm.tokenization import TextEncoder
 from taktwerk.llm.warc import as_pages, write_warc
 from taktwerk.llm.warc_chain import read_records
 from taktwerk.runtime.scratch import new_folder
-from taktwerk.sources.tables import read_table
+from taktwerk.sources.tables import read_for_all_cores, read_table
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words inside ten consecutive words of an item, or a whole shorter item."""
-    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, items = _documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     overlap = F.col("overlap")
     return find_overlaps(docs, items).select(
         "doc_id",
@@ -48,7 +48,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its best-matching licence with the Dice coefficient, and all that it names."""
     best = F.get("licenses", 0)
-    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+    return scan_licenses(_documents(spark, data_dir)).select(
         "doc_id",
         best["license"].alias("license"),
         best["dice"].alias("dice"),
@@ -59,7 +59,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its SimHash in hexadecimal and the smallest id in its group."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -73,8 +73,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(entries, ",")
 
-    docs = read_table(spark, data_dir, "documents")
-    return find_secrets(docs, RandomnessModel.fit(labelled_samples(docs))).select(
+    model = RandomnessModel.fit(labelled_samples(read_table(spark, data_dir, "documents")))
+    return find_secrets(_documents(spark, data_dir), model).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
@@ -84,16 +84,15 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document: a checksum of its ids and its place in a 1024-token sequence."""
-    pieces = cut_into_pieces(read_table(spark, data_dir, "documents"), TextEncoder.from_file(spark))
+    pieces = cut_into_pieces(_documents(spark, data_dir), TextEncoder.from_file(spark))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its predicted language, by a model from which a quarter are held out."""
-    docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    predicted = LanguageModel.fit(docs.where(~held_out)).predict(docs)
-    return predicted.select(
+    model = LanguageModel.fit(read_table(spark, data_dir, "documents").where(~held_out))
+    return model.predict(_documents(spark, data_dir)).select(
         "doc_id",
         held_out.alias("held_out"),
         F.col("language.lang").alias("lang_pred"),
@@ -115,3 +114,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_pages(read_records(spark, folder)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_all_cores(spark, data_dir, "documents")
