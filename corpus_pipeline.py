@@ -20,7 +20,7 @@ from taktwerk.llm.secret_scan import redact_secrets
 from taktwerk.llm.simhash import SimHashRules, drop_near_duplicates
 from taktwerk.llm.tokenization import TextEncoder
 from taktwerk.runtime.scratch import new_folder
-from taktwerk.sources.tables import read_table
+from taktwerk.sources.tables import read_for_all_cores, read_table
 
 SEQUENCE_TOKENS = 1024
 
@@ -76,7 +76,7 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     and read from there by the next stage.
     """
     folder = folder or new_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_for_all_cores(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = posixpath.join(folder, name)
         stage(spark, docs, sf_dir).write.parquet(path)
