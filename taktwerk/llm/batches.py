@@ -42,6 +42,8 @@ def map_texts(
         for texts in batches:
             for rows in text_slices(texts, max_bytes, max_rows):
                 yield function(texts[rows])
+            # Workers outlive their tasks, and Arrow's allocator would keep what they have freed.
+            pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimiser from running the function again for a filter on its result.
     return F.arrow_udf(apply, data_type).asNondeterministic()(text)
