@@ -4,6 +4,9 @@ For bigram sets A and B the coefficient is 2 |A ∩ B| / (|A| + |B|). To reach a
 overlap, and so the smaller set, must be at least t / (2 - t) times the larger one. That size bound
 prunes twice and loses no match: a document keeps only the templates of which it holds enough
 bigrams anywhere, and each of its passages is compared only with those of a fitting size.
+
+A licence need not begin or end where a passage does, so each remaining template is also compared
+with the windows of its own length that start at one of its bigrams.
 """
 
 import re
@@ -22,7 +25,9 @@ _SPELLINGS = {"licence": "license", "https": "http"}
 # What ends a paragraph (a line without words), a line and a sentence.
 _PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"[\r\n]", r"[.!?]\s|[\r\n]")
 
-_TEMPLATES_TYPE = "array<struct<license: string, bigrams: array<string>, telling: array<string>>>"
+_TEMPLATES_TYPE = (
+    "array<struct<license: string, bigrams: array<string>, telling: array<string>, length: int>>"
+)
 _MATCHES_TYPE = "array<struct<license: string, dice: double>>"
 _ROUNDING = 1e-9
 
@@ -36,10 +41,12 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``output``: the ``(license, dice)`` of every licence in a text, best first.
 
-    The whole text and each of its paragraphs, lines and sentences are compared, ignoring letter
-    case and punctuation, so a notice is found inside a text of any length. A passage counts for its
-    best template, if that reaches ``threshold``, and a licence is listed once, with its best
-    passage. Ties go to the licence that sorts first. Nothing is shuffled.
+    The whole text, each of its paragraphs, lines and sentences, and windows as long as a template
+    are compared, ignoring letter case and punctuation, so a notice is found inside a text of any
+    length and layout. A passage counts for its best template, if that reaches ``threshold``. A
+    window that reaches it counts unless a better one, or an equally good longer one, covers more
+    than half of it, so a licence does not bring in its close relatives. A licence is listed once,
+    with its best score. Ties go to the licence that sorts first. Nothing is shuffled.
 
     Null and empty texts, like all of fewer than two words, give an empty list. Every row is kept,
     repeated or not, with all its columns but an earlier one named ``output``.
@@ -56,7 +63,8 @@ def scan_licenses(
 
         passages = F.concat(F.array(body), *(F.split(body, end) for end in _PASSAGE_BREAKS))
         found = F.transform(F.array_distinct(passages), best)
-        good = F.filter(found, lambda match: -match["negated_dice"] >= threshold - _ROUNDING)
+        in_windows = _window_matches(_bigrams(body), candidates, threshold, min_ratio)
+        good = F.concat(_reaching(found, threshold), in_windows)
         ranked = bind(F.sort_array(good), _first_of_each_license)
         return F.when(F.size(candidates) > 0, ranked).otherwise(constant([], _MATCHES_TYPE))
 
@@ -65,16 +73,21 @@ def scan_licenses(
 
 
 def _compile(templates: Sequence[Template], min_ratio: float) -> list[dict]:
-    """Each template's bigrams, and as ``telling`` so many of them that a match cannot miss all."""
+    """Each template's bigrams, and as ``telling`` so many of them that a match cannot miss all.
+
+    ``length`` counts the bigrams with their repeats.
+    """
     compiled = []
     for license_name, text in templates:
         text = text.lower()
         for variant, usual in _SPELLINGS.items():
             text = text.replace(variant, usual)
-        pairs = {" ".join(pair) for pair in pairwise(re.findall(r"[^\W_]+", text))}
-        if bigrams := sorted(pairs, key=lambda bigram: (-len(bigram), bigram)):
+        pairs = [" ".join(pair) for pair in pairwise(re.findall(r"[^\W_]+", text))]
+        if bigrams := sorted(set(pairs), key=lambda bigram: (-len(bigram), bigram)):
             telling = bigrams[: int(len(bigrams) * (1 - min_ratio)) + 1]
-            compiled.append({"license": license_name, "bigrams": bigrams, "telling": telling})
+            compiled.append(
+                dict(license=license_name, bigrams=bigrams, telling=telling, length=len(pairs))
+            )
     return compiled
 
 
@@ -118,12 +131,78 @@ def _best_template(bigrams: Column, templates: Column, min_ratio: float) -> Colu
         return F.size(template["bigrams"]).between(size * min_ratio, size / min_ratio)
 
     def compare(template: Column) -> Column:
-        dice = 2 * _n_shared(bigrams, template["bigrams"]) / (size + F.size(template["bigrams"]))
+        dice = _dice(bigrams, template["bigrams"])
         return F.struct((-dice).alias("negated_dice"), template["license"].alias("license"))
 
     return F.array_min(F.transform(F.filter(templates, fits), compare))
 
 
+def _window_matches(
+    bigrams: Column, templates: Column, threshold: float, min_ratio: float
+) -> Column:
+    """``(negated_dice, license)`` of each good window that no better one mostly covers."""
+
+    def beats(rival: Column, window: Column) -> Column:
+        shared = F.least(rival["end"], window["end"]) - F.greatest(rival["start"], window["start"])
+        return (2 * shared > window["end"] - window["start"]) & (rival < window)
+
+    def without_beaten(windows: Column, rivals: Column) -> Column:
+        return F.filter(windows, lambda own: ~F.exists(rivals, lambda rival: beats(rival, own)))
+
+    def unbeaten(by_start: Column, reach: Column) -> Column:
+        # Starts only grow, so rivals are at most ``reach`` entries away and the work stays linear.
+        def against_neighbours(own: Column, i: Column) -> Column:
+            near = F.flatten(F.slice(by_start, F.greatest(i - reach, F.lit(0)) + 1, 2 * reach + 1))
+            return bind(near, lambda rivals: without_beaten(own, rivals))
+
+        return F.flatten(F.transform(by_start, against_neighbours))
+
+    def match(window: Column) -> Column:
+        return F.struct(*(window[name].alias(name) for name in ("negated_dice", "license")))
+
+    good = bind(bigrams, lambda own: _good_windows(own, templates, threshold, min_ratio))
+    longest = F.array_max(templates["length"])
+    kept = bind(good, lambda by_start: bind(longest, lambda reach: unbeaten(by_start, reach)))
+    return F.transform(kept, match)
+
+
+def _good_windows(bigrams: Column, templates: Column, threshold: float, min_ratio: float) -> Column:
+    """The windows that reach the threshold, in one list per start. A better window sorts first."""
+
+    def scored(start: Column, template: Column) -> Column:
+        own = F.array_distinct(F.slice(bigrams, start + 1, template["length"]))
+        return F.struct(
+            bind(own, lambda window: -_dice(window, template["bigrams"])).alias("negated_dice"),
+            (-template["length"]).alias("negated_length"),
+            template["license"].alias("license"),
+            start.alias("start"),
+            F.least(start + template["length"], F.size(bigrams)).alias("end"),
+        )
+
+    def places_of(shared: Column) -> Column:
+        places = F.transform(bigrams, lambda bigram, i: F.when(F.array_contains(shared, bigram), i))
+        return F.filter(places, lambda place: place.isNotNull())
+
+    def from_each(starts: Column) -> Column:
+        def windows(start: Column, i: Column) -> Column:
+            def promising(template: Column) -> Column:
+                n_needed = F.ceil(min_ratio * F.size(template["bigrams"])).cast("int")
+                holds_enough = F.get(starts, i + n_needed - 1) < start + template["length"]
+                return holds_enough & F.array_contains(template["bigrams"], bigrams[start])
+
+            own = F.transform(F.filter(templates, promising), lambda t: scored(start, t))
+            return _reaching(own, threshold)
+
+        return F.filter(F.transform(starts, windows), lambda own: F.size(own) > 0)
+
+    shared = F.array_intersect(bigrams, F.flatten(templates["bigrams"]))
+    return bind(bind(shared, places_of), from_each)
+
+
+def _reaching(matches: Column, threshold: float) -> Column:
+    return F.filter(matches, lambda match: -match["negated_dice"] >= threshold - _ROUNDING)
+
+
 def _first_of_each_license(ranked: Column) -> Column:
     def entry(name: Column) -> Column:
         best = F.element_at(ranked, F.array_position(ranked["license"], name).cast("int"))
@@ -132,5 +211,9 @@ def _first_of_each_license(ranked: Column) -> Column:
     return F.transform(F.array_distinct(ranked["license"]), entry)
 
 
+def _dice(first: Column, second: Column) -> Column:
+    return 2 * _n_shared(first, second) / (F.size(first) + F.size(second))
+
+
 def _n_shared(first: Column, second: Column) -> Column:
     return F.size(F.array_intersect(first, second))

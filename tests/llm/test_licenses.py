@@ -11,19 +11,40 @@ from tests.compare import physical_plan, rows_of, run_sql
 from tests.llm.corpora import documents, keeps_clashing_columns, prose, with_clashing_columns
 
 
-def bigrams(text):
+def bigram_list(text):
     text = text.lower().replace("licence", "license").replace("https", "http")
-    return set(pairwise(re.findall(r"[^\W_]+", text)))
+    return list(pairwise(re.findall(r"[^\W_]+", text)))
+
+
+def bigrams(text):
+    return set(bigram_list(text))
+
+
+def window_matches(text, templates, threshold):
+    """The windows of every template, each set against all the others."""
+    pairs, good = bigram_list(text), []
+    for name, wording in templates:
+        wanted, length = bigrams(wording), len(bigram_list(wording))
+        for start in (place for place, pair in enumerate(pairs) if pair in wanted):
+            places = set(range(start, min(start + length, len(pairs))))
+            own = {pairs[place] for place in places}
+            if (dice := 2 * len(own & wanted) / (len(own) + len(wanted))) >= threshold:
+                good.append(((-dice, -length, name, start), places))
+    for rank, places in good:
+        if not any(other < rank and 2 * len(places & its) > len(places) for other, its in good):
+            yield rank[2], -rank[0]
 
 
 def brute_force(text, templates, threshold):
-    """Every passage against every template, without any pruning."""
+    """Every passage and window against every template, without any pruning."""
     breaks = (r"\n[^\w\n]*\n", r"[\r\n]", r"[.!?]\s|[\r\n]")
     compiled, best = [(name, bigrams(wording)) for name, wording in templates], {}
     for own in map(bigrams, {text, *(part for end in breaks for part in re.split(end, text))}):
         dice, name = min((-2 * len(own & t) / (len(own) + len(t)), name) for name, t in compiled)
         if -dice >= threshold:
             best[name] = max(best.get(name, 0), -dice)
+    for name, dice in window_matches(text, templates, threshold):
+        best[name] = max(best.get(name, 0), dice)
     return sorted(best.items(), key=lambda match: (-match[1], match[0]))
 
 
@@ -65,6 +86,22 @@ def test_whole_licences_headers_and_notices_in_long_texts_are_recognised(spark):
     assert [[name for name, _ in matches] for matches in found] == list(cases.values())
 
 
+@pytest.mark.parametrize("border, paragraph_break", [("\n\n", "\n\n"), (" ", "\n\n"), (" ", "\n")])
+def test_every_template_is_found_alone_inside_a_long_text(spark, border, paragraph_break):
+    wordings = [t.text.strip().replace("\n\n", paragraph_break) for t in DEFAULT_TEMPLATES]
+    texts = [border.join([prose(1, 400), wording, prose(2, 400)]) for wording in wordings]
+    assert scanned(spark, texts) == [[(t.license, 1.0)] for t in DEFAULT_TEMPLATES]
+
+
+def test_licences_that_follow_each_other_without_a_break_are_all_found(spark):
+    everything = " ".join(word for t in DEFAULT_TEMPLATES for word in t.text.split())
+    flood = "all rights reserved " * 20_000 + "released under the MIT license"
+    assert scanned(spark, [everything, flood]) == [
+        sorted({(t.license, 1.0) for t in DEFAULT_TEMPLATES}),
+        [("All-Rights-Reserved", 1.0), ("MIT", 1.0)],
+    ]
+
+
 def test_a_tie_goes_to_the_licence_that_sorts_first(spark):
     templates = [Template("B", "free for all"), Template("A", "Free, for all"), Template("C", "x")]
     assert scanned(spark, ["free for all", "x"], templates) == [[("A", 1.0)], []]
