@@ -23,10 +23,7 @@ from taktwerk.operators.ranking import with_row_number
 
 _LAST_STRETCH = 2**63 - 1
 _BATCH_ROWS = 1000
-_SUMMARY_FIELDS = (
-    "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
-    "formatted_chars bigint, n_examples bigint"
-)
+_SUMMARY_FIELDS = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string"
 
 
 @dataclass(frozen=True)
@@ -126,12 +123,13 @@ def expand_conversations(
 
 
 def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Read examples back into one row of counts and digests per conversation.
+    """Read whole examples back into one row of counts and digests per conversation.
 
     ``n_turns`` and ``turns_sha256`` (of role, line feed, text, line feed for each turn) describe
     the last example. ``loss_chars`` and ``loss_sha256`` describe the unescaped text under all loss
     spans, in order. ``formatted_chars`` is the length of all ``n_examples`` together. A digest is
-    sequential, so a long conversation's parts stream through one task, a few at a time.
+    sequential, so the parts that feed one stream through a single task, a few at a time: one part
+    per reply, and those of the last example. All other parts are only added up, where they lie.
     """
     is_last = F.col("example") == F.col("n_examples") - 1
     turns = F.transform(
@@ -139,7 +137,11 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
         lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")),
     )
     loss = F.substring("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
-    read_back = examples.select(
+    totals = examples.groupBy("conv_id").agg(
+        F.sum(F.length("text")).alias("formatted_chars"),
+        F.count_if(F.col("part") == 0).alias("n_examples"),
+    )
+    read_back = examples.where(is_last | F.col("loss_start").isNotNull()).select(
         "conv_id",
         "example",
         "n_examples",
@@ -147,12 +149,12 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
         "n_parts",
         F.when(is_last, turns).alias("turns"),
         template.unescape(loss).alias("loss"),
-        F.length("text").alias("n_chars"),
         F.lit(None).cast(f"struct<{_SUMMARY_FIELDS}>").alias("summary"),
     )
     remaining = _map_rows(read_back, _with_whole_ones_summarised).repartition("conv_id")
     ordered = remaining.sortWithinPartitions("conv_id", "example", "part")
-    return _map_rows(ordered, _summarised).select("conv_id", "summary.*")
+    digests = _map_rows(ordered, _summarised).select("conv_id", "summary.*")
+    return digests.join(totals.hint("merge"), "conv_id")
 
 
 def _in_blocks(turns: DataFrame, size: int) -> DataFrame:
@@ -258,20 +260,16 @@ def _summarised(parts: Iterable[dict]) -> Iterator[dict]:
 
 def _summary(parts: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = n_examples = 0
+    n_turns = loss_chars = 0
     for part in parts:
         own_turns, own_loss = part["turns"] or [], part["loss"] or ""
         turns.update("".join(own_turns).encode())
         loss.update(own_loss.encode())
         n_turns += len(own_turns)
         loss_chars += len(own_loss)
-        formatted_chars += part["n_chars"]
-        n_examples += part["part"] == 0
     return {
         "n_turns": n_turns,
         "turns_sha256": turns.hexdigest(),
         "loss_chars": loss_chars,
         "loss_sha256": loss.hexdigest(),
-        "formatted_chars": formatted_chars,
-        "n_examples": n_examples,
     }

@@ -7,6 +7,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from taktwerk.llm import chat
 from taktwerk.llm.chat import ChatTemplate, audit_examples, expand_conversations
 from taktwerk.runtime.session import local_table
 from tests.compare import assert_same_rows, rows_of
@@ -109,5 +110,21 @@ def test_a_flood_of_one_turn_number_is_split_into_small_parts(spark):
     assert_same_rows([row[:5] for row in rows_of(audit_examples(examples))], expected_audit(rows))
 
 
+def test_only_the_parts_that_feed_a_digest_are_walked_in_order(spark, monkeypatch):
+    rows = [(1, n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(400)]
+    examples = expand_conversations(turns_table(spark, rows), turns_per_part=8)
+    map_rows, n_walked = chat._map_rows, []
+
+    def counting(df, function):
+        n_walked.append(df.count())
+        return map_rows(df, function)
+
+    monkeypatch.setattr(chat, "_map_rows", counting)
+    n_chars = sum(len(part.text) for part in examples.collect())
+    expected = [(*digests, n_chars, 200) for digests in expected_audit(rows)]
+    assert rows_of(audit_examples(examples)) == expected
+    assert max(n_walked) == 200 + 49
+
+
 def test_an_empty_table(spark):
     assert audit_examples(expand_conversations(turns_table(spark, []))).count() == 0
