@@ -8,8 +8,8 @@ Words are the runs of ASCII digits, ASCII letters and non-ASCII characters, with
 """
 
 import math
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -26,7 +26,9 @@ from taktwerk.llm.columns import bind, gaps_between, replace_spans, text_or_empt
 from taktwerk.llm.frames import unused_name
 from taktwerk.llm.suffix_automaton import SuffixAutomaton
 from taktwerk.operators.ranking import running_total
-from taktwerk.runtime.scratch import materialize, stored
+from taktwerk.runtime.scratch import materialize, new_folder, stored
+from taktwerk.runtime.session import local_table
+from taktwerk.runtime.task_files import atomic_output, open_input
 
 # Lower-cases A-Z and turns every byte that separates words into a space.
 _NORMALISED = bytes(
@@ -72,15 +74,16 @@ def find_overlaps(
     ``start`` and ``end`` in code points and ``start_word`` and ``end_word``, ends exclusive.
 
     One automaton holds ``shard_bytes`` of items, plus at most one more item, and a task holds four.
-    A larger benchmark takes several passes. Spans from different shards may overlap.
+    A larger benchmark takes several passes. Spans from different shards may overlap. The automata
+    are built side by side in tasks, and reach the scanning tasks through the shared folder.
 
     Null and empty texts have no words, and long ones are read whole. Items without words match
     nothing; those without an id match but are not listed; those with one id are listed once. Every
     row is kept, repeated or not, with all its columns but an earlier one named ``output``.
     """
     found, latest = F.col(quoted(output)), unused_name(docs, f"latest_{output}")
-    for number, shard in enumerate(_item_shards(items, shard_bytes)):
-        scan = _scan(text_or_empty(text), shard, limits)
+    for number, location in enumerate(_build_automata(items, limits, shard_bytes)):
+        scan = _scan(text_or_empty(text), location)
         if number == 0:
             docs = docs.withColumn(output, scan)
             continue
@@ -116,28 +119,67 @@ def remove_overlaps(
     )
 
 
-def _item_shards(items: DataFrame, shard_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
-    """The distinct items in lists of a bounded size; one empty list if there are none."""
+def _item_shards(items: DataFrame, shard_bytes: int) -> DataFrame:
+    """The distinct items with a ``shard`` of a bounded size, each in a partition of its own.
+
+    If there are no items, one without words stands in, so that there is always a shard.
+    """
     items = items.select(
         F.col("item_id").cast("string"), text_or_empty("text").cast("binary").alias("text")
     )
     items = materialize(items.distinct().withColumn("size", F.octet_length("text") + 16))
     total = items.agg(F.sum("size")).first()[0] or 0
+    if not total:
+        items = local_table(items.sparkSession, [(None, b"")], "item_id string, text binary")
     if total <= shard_bytes:
-        yield items.select("item_id", "text").collect()
-        return
+        return items.select("item_id", "text", F.lit(0).alias("shard"))
     items = items.withColumn("draw", F.xxhash64("item_id", "text"))
     placed = running_total(items, [], F.shiftright("draw", 56), ["draw"], "size")
-    placed = materialize(placed.withColumn("shard", F.expr(f"(so_far - size) div {shard_bytes}")))
-    for number in range(-(-total // shard_bytes)):
-        if shard := placed.where(F.col("shard") == number).select("item_id", "text").collect():
-            yield shard
+    shard = F.expr(f"(so_far - size) div {shard_bytes}").cast("int").alias("shard")
+    n_shards = -(-total // shard_bytes)
+    return placed.select("item_id", "text", shard).repartitionById(n_shards, "shard")
+
+
+def _build_automata(items: DataFrame, limits: OverlapLimits, shard_bytes: int) -> list[str]:
+    """Have one task compile each shard into a file, and list these files."""
+    folder = new_folder(items.sparkSession, "automata")
+
+    def build(shard: pa.Table) -> pa.Table:
+        location = f"{folder}/{shard['shard'][0].as_py():010}.arrow"
+        compiled = _compile(shard, limits)
+        with atomic_output(location) as stream, pa.ipc.new_file(stream, compiled.schema) as writer:
+            writer.write_batch(compiled)
+        return pa.table({"location": [location]})
+
+    built = _item_shards(items, shard_bytes).groupBy("shard").applyInArrow(build, "location string")
+    return sorted(row.location for row in built.collect())
+
+
+def _compile(items: pa.Table, limits: OverlapLimits) -> pa.RecordBatch:
+    """One row of lists: the items' ids and limits, their vocabulary and the automaton's arrays."""
+    numbers: dict[bytes, int] = {}
+    item_ids, sequences = [], []
+    for item_id, text in zip(items["item_id"].to_pylist(), items["text"].to_pylist()):
+        if words := text.translate(_NORMALISED).split():
+            item_ids.append(item_id)
+            sequences.append([numbers.setdefault(word, len(numbers)) for word in words])
+    item_limits = [limits.for_item(len(words)) for words in sequences]
+    arrays = SuffixAutomaton(sequences, item_limits).arrays()
+    lists = {
+        "item_ids": pa.array(item_ids, pa.string()),
+        "item_limits": pa.array(item_limits, pa.int32()),
+        "vocabulary": pa.array(list(numbers), pa.binary()),
+        **{name: pa.array(np.frombuffer(values, np.int32)) for name, values in arrays.items()},
+    }
+    return pa.record_batch(
+        {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in lists.items()}
+    )
 
 
-def _scan(text: Column, items: Sequence[tuple[str | None, bytes]], limits: OverlapLimits) -> Column:
-    scanner = _Scanner(items, limits, to_arrow_type(DataType.fromDDL(_SCAN_TYPE)))
+def _scan(text: Column, location: str) -> Column:
+    scanner = partial(_Scanner, location, to_arrow_type(DataType.fromDDL(_SCAN_TYPE)))
     # The final space keeps the last word of a text apart from the first word of the next.
-    return map_texts(F.concat(text, F.lit(" ")), lambda: scanner, _SCAN_TYPE, _SLICE_BYTES)
+    return map_texts(F.concat(text, F.lit(" ")), scanner, _SCAN_TYPE, _SLICE_BYTES)
 
 
 def _merged(earlier: Column, later: Column) -> Column:
@@ -157,24 +199,18 @@ def _with_hit_count(overlap: Column) -> Column:
 
 
 class _Scanner:
-    """Matches slices of texts against one shard of the items."""
-
-    def __init__(
-        self,
-        items: Sequence[tuple[str | None, bytes]],
-        limits: OverlapLimits,
-        result_type: pa.DataType,
-    ) -> None:
-        numbers: dict[bytes, int] = {}
-        self._item_ids, sequences = [], []
-        for item_id, text in items:
-            if words := bytes(text).translate(_NORMALISED).split():
-                self._item_ids.append(item_id)
-                sequences.append([numbers.setdefault(word, len(numbers)) for word in words])
-        item_limits = [limits.for_item(len(words)) for words in sequences]
-        self._automaton = SuffixAutomaton(sequences, item_limits)
-        self._vocabulary = pa.array(list(numbers), pa.binary())
-        self._shortest_match = min(item_limits, default=1)
+    """Matches slices of texts against the shard of the items that is compiled in a file."""
+
+    def __init__(self, location: str, result_type: pa.DataType) -> None:
+        with open_input(location) as stream:
+            compiled = pa.ipc.open_file(stream).get_batch(0)
+        lists = {name: compiled[name].flatten() for name in compiled.schema.names}
+        self._item_ids = lists.pop("item_ids").to_pylist()
+        self._shortest_match = compute.min(lists.pop("item_limits")).as_py() or 1
+        # A copy, because a view would keep the whole file in memory.
+        self._vocabulary = pa.concat_arrays([lists.pop("vocabulary")])
+        arrays = {name: values.to_numpy() for name, values in lists.items()}
+        self._automaton = SuffixAutomaton.from_arrays(arrays)
         self._result_type = result_type
 
     def __call__(self, texts: pa.Array) -> pa.Array:

@@ -6,7 +6,7 @@ It accepts every stretch of every item, in space linear in the items' total leng
 
 from array import array
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Buffer, Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate
 
 _ROOT = 0
@@ -29,6 +29,18 @@ class SuffixAutomaton:
         del moves
         self._note_windows(items, limits)
 
+    @classmethod
+    def from_arrays(cls, arrays: Mapping[str, Buffer]) -> "SuffixAutomaton":
+        """The automaton whose :meth:`arrays` these are, each as a buffer of 32-bit integers."""
+        automaton = cls.__new__(cls)
+        for name, values in arrays.items():
+            setattr(automaton, f"_{name}", array("i", bytes(values)))
+        return automaton
+
+    def arrays(self) -> dict[str, array]:
+        """The flat arrays that make up the automaton, by name."""
+        return {name.removeprefix("_"): values for name, values in vars(self).items()}
+
     def matches(self, words: Iterable[int]) -> Iterator[tuple[int, int]]:
         """After each word: the state and the length of the longest item stretch that ends there."""
         first_move, labels, targets = self._first_move, self._words, self._targets

@@ -3,6 +3,7 @@ import random
 import re
 
 import pytest
+from pyspark import TaskContext
 
 from taktwerk.llm.decontamination import OverlapLimits, find_overlaps, remove_overlaps
 from taktwerk.llm.queries import benchmark_overlaps
@@ -101,6 +102,23 @@ def test_removal_cuts_spans_drops_mostly_hit_texts_and_leaves_no_match(spark):
     assert "Exchange" not in physical_plan(kept)
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 300])
+def test_automata_are_built_in_tasks(spark, monkeypatch, shard_bytes):
+    build = SuffixAutomaton.__init__
+
+    def only_in_a_task(*arguments):
+        if TaskContext.get() is None:
+            raise AssertionError("an automaton was built outside a task")
+        build(*arguments)
+
+    monkeypatch.setattr(SuffixAutomaton, "__init__", only_in_a_task)
+    items = [(number, prose(number, 20)) for number in range(6)]
+    texts = [f"{prose(99, 30)} {text}" for _, text in items]
+    found = find_overlaps(documents(spark, texts), benchmark(spark, items), shard_bytes=shard_bytes)
+    counts = found.orderBy("doc_id").select("overlap.n_words", "overlap.n_hit", "overlap.item_ids")
+    assert rows_of(counts) == list(brute_force(texts, items))
+
+
 def test_empty_tables(spark):
     assert find_overlaps(documents(spark, []), benchmark(spark, [(1, ITEM)])).count() == 0
     (row,) = find_overlaps(documents(spark, [ITEM]), benchmark(spark, [])).collect()
