@@ -5,10 +5,14 @@ few hundred landmark passages, so with K the kernel between examples and landmar
 the landmarks, the coefficients solve (KᵀK + λL) A = KᵀY. Tasks add up KᵀK and KᵀY, whose size does
 not depend on the data. For scoring, A is multiplied into the landmarks once, which leaves one
 matrix product per batch of texts.
+
+The kernel of a text with a landmark shrinks as the text outgrows it, so a long text is scored in
+chunks of a landmark's size that cover all of it.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -92,8 +96,12 @@ class LanguageModel:
         """Add the struct ``output`` with each whole text's likeliest ``lang`` and its ``score``.
 
         The score is that language's regression, limited to 0 to 1; ties go to the language that
-        sorts first. Null texts and those without a letter get ``und`` and 0. Every row is kept,
-        repeated or not, with all its columns but an earlier one named ``output``.
+        sorts first. A long text gets the mean over its chunks, so scores compare across lengths.
+        A chunk weighs as much as it has distinct n-grams and a repeated one counts once, so tables
+        of numbers and runs of one word do not drown the prose.
+
+        Null texts and those without a letter get ``und`` and 0. Every row is kept, repeated or not,
+        with all its columns but an earlier one named ``output``.
         """
         result_type = "struct<lang: string, score: double>"
         best = map_texts(text_or_empty(text), self._scorer, result_type, _SLICE_BYTES, _SLICE_ROWS)
@@ -120,15 +128,29 @@ class LanguageModel:
         matrix, names = GramMatrix(self.grams, self.weights), np.array(self.languages, object)
 
         def score(texts: pa.Array) -> pa.Array:
-            spectra = Spectra.of(texts.to_pylist(), self.max_gram_length)
-            scores = matrix.applied_to(spectra)
-            best = np.where(spectra.sizes > 0, names[scores.argmax(axis=1)], UNDETERMINED)
+            totals, sizes = np.zeros((len(texts), len(names))), np.zeros(len(texts))
+            for some in batched(_chunks(texts.to_pylist()), _SLICE_ROWS):
+                rows, chunks = map(list, zip(*some))
+                spectra = Spectra.of(chunks, self.max_gram_length)
+                np.add.at(totals, rows, matrix.applied_to(spectra) * spectra.sizes[:, None])
+                np.add.at(sizes, rows, spectra.sizes)
+            scores = totals / np.maximum(sizes, 1)[:, None]
+            best = np.where(sizes > 0, names[scores.argmax(axis=1)], UNDETERMINED)
             fields = [pa.array(best, pa.string()), pa.array(scores.max(axis=1).clip(0, 1))]
             return pa.StructArray.from_arrays(fields, ["lang", "score"])
 
         return score
 
 
+def _chunks(texts: Iterable[str]) -> Iterator[tuple[int, str]]:
+    """Each text's row with its distinct chunks, evenly cut and no longer than a landmark."""
+    for row, text in enumerate(texts):
+        n_chunks = max(1, -(-len(text) // _LANDMARK_CHARS))
+        borders = (len(text) * number // n_chunks for number in range(n_chunks + 1))
+        for chunk in dict.fromkeys(text[start:end] for start, end in pairwise(borders)):
+            yield row, chunk
+
+
 def _excerpt(n_chars: int) -> Column:
     """A stretch of the text, at a place that its hash decides."""
     places = F.greatest(F.length("text") - n_chars + 1, F.lit(1))

@@ -63,6 +63,16 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert model.predict(documents(spark, [text])).first().language.lang == "cc"
 
 
+def test_a_few_foreign_passages_do_not_cost_a_long_text_its_language(spark, model):
+    unknown = "а б в г д е ж з и к л м н о п р с т у ф"
+    foreign = [prose(2, 500, own) for own in (SYLLABLES["bb"], SYLLABLES["cc"], unknown)]
+    short, long = (prose(1, n_words, SYLLABLES["aa"]) for n_words in (150, 35_000))
+    docs = documents(spark, [short, " ".join([long, *foreign]), f"{short} {list(range(9000))}"])
+    first, *others = (row.language for row in model.predict(docs).collect())
+    assert model.keep(docs, ["aa"]).count() == 3
+    assert all(other.score == pytest.approx(first.score, abs=0.1) for other in others)
+
+
 def test_texts_without_a_letter_are_undetermined(spark, model):
     rows = model.predict(documents(spark, [None, "", "12 -- ½ 😀\x00"])).collect()
     assert [tuple(row.language) for row in rows] == [("und", 0.0)] * 3
