@@ -40,10 +40,12 @@ def find_secrets(
     min_log_ratio: float = _MIN_LOG_RATIO,
     text: str = "text",
     output: str = "secrets",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``output``: each text's secrets as ``(kind, start, end)``, in code points from 0.
 
-    Ends are exclusive, and an assignment's span is its value alone. Spans of one kind never
+    Ends are exclusive. An assignment's span is its value alone or, with ``whole_matches``, runs
+    from the word that names the secret to the end of the value. Spans of one kind never
     overlap, while those of different kinds may. They are sorted by start, then by kind as the
     module lists them. The models flag a run that reaches ``min_log_ratio``, unless it is a plain
     number or, like the placeholder ``xxxx...``, has fewer than six different characters.
@@ -51,7 +53,8 @@ def find_secrets(
     Null and empty texts give an empty list, and long ones are read whole. Every row is kept,
     repeated or not, with all its columns but an earlier one named ``output``.
     """
-    return docs.withColumn(output, _secrets(text_or_empty(text), model, min_log_ratio))
+    spans = _secrets(text_or_empty(text), model, min_log_ratio, whole_matches)
+    return docs.withColumn(output, spans)
 
 
 def redact_secrets(
@@ -70,7 +73,9 @@ def redact_secrets(
     return docs.withColumn(text, redacted)
 
 
-def _secrets(text: Column, model: RandomnessModel, min_log_ratio: float) -> Column:
+def _secrets(
+    text: Column, model: RandomnessModel, min_log_ratio: float, whole_matches: bool = False
+) -> Column:
     def is_long(value: Column) -> Column:
         return F.length(value) >= _MIN_ASSIGNED_CHARS
 
@@ -79,7 +84,7 @@ def _secrets(text: Column, model: RandomnessModel, min_log_ratio: float) -> Colu
         return match.rlike("[A-Za-z]") & (model.log_ratio(match) >= min_log_ratio) & is_varied
 
     spans = F.concat(
-        _spans(text, "assign", _ASSIGNMENT, is_long, group=2),
+        _spans(text, "assign", _ASSIGNMENT, is_long, group=2, whole_matches=whole_matches),
         _spans(text, "access", _ACCESS_KEY),
         _spans(text, "hex", _HEX_RUN),
         _spans(text, MODEL_KIND, _KEY_CHARACTERS, looks_random),
@@ -98,9 +103,12 @@ def _spans(
     pattern: str,
     accept: Callable[[Column], Column] = F.isnotnull,
     group: int = 0,
+    whole_matches: bool = False,
 ) -> Column:
     """The accepted secrets among a pattern's leftmost matches, each a ``group`` that ends it.
 
+    With ``whole_matches`` the group still decides, but the span is that of its match.
+
     Spark gives the matches but not their positions. Those follow from the lengths of the matches
     and of the pieces between them, which are only cut for a text that holds a secret.
     """
@@ -112,7 +120,8 @@ def _spans(
 
     def span(match: Column, end: Column) -> Column:
         rank = F.lit(_KINDS.index(kind)).alias("rank")
-        whole = F.struct((end - match["secret_length"]).alias("start"), rank, end.alias("end"))
+        length = match["length" if whole_matches else "secret_length"]
+        whole = F.struct((end - length).alias("start"), rank, end.alias("end"))
         return F.when(match["accepted"], whole)
 
     def locate(matches: Column) -> Column:

@@ -26,9 +26,9 @@ PATTERNS = [
 ]
 
 
-def pattern_spans(text):
+def pattern_spans(text, whole_matches=False):
     found = [
-        (match.start(group), rank, kind, match.end())
+        (match.start(0 if whole_matches else group), rank, kind, match.end())
         for rank, (kind, pattern, group, shortest) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -110,10 +110,26 @@ def test_empty_tables_and_a_model_of_one_class(spark, model):
 def test_the_query_equals_a_plain_search_and_leaves_prose_alone(spark, data_dir):
     expected = []
     for doc_id, text in rows_of(run_sql(data_dir, "SELECT doc_id, text FROM documents")):
-        spans = pattern_spans(text)
+        spans = pattern_spans(text, whole_matches=True)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in PATTERNS]
         listed = ",".join(":".join(map(str, span)) for span in spans)
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     result = document_secrets(spark, data_dir)
     assert not re.search("Python|Arrow|Pandas|Exchange", physical_plan(result))
     assert_same_rows(result, expected)
+
+
+def test_the_query_lists_assignments_from_their_keyword_on(spark, tmp_path):
+    pieces = ["token", "PASSWD", "ApiKey", "toKen", "apı_key", "=", " : ", "'", '"', "\t"]
+    pieces += ["\0", "\r\n", "\x85", "﻿", "é", "😀", "AKIA", "01234567", "abcdef", "ab"]
+    rng = random.Random(8)
+    texts = [f'😀 my_token = "{"0a" * 12}" secret=short', None, ""]
+    texts += ["".join(rng.choices(pieces, k=n)) for n in range(0, 2000, 10)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(document_secrets(spark, str(tmp_path)).collect())
+    assert rows[0].spans == "assign:5:38,hex:14:38"
+    for row, text in zip(rows, texts, strict=True):
+        spans = pattern_spans(text, whole_matches=True)
+        counts = [sum(span[0] == kind for span in spans) for kind, *_ in PATTERNS]
+        listed = ",".join(":".join(map(str, span)) for span in spans)
+        assert row[1:5] == (*counts, hashlib.sha256(listed.encode()).hexdigest())
