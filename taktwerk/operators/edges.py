@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from taktwerk.functions.literals import array_literal, text_literal
 from taktwerk.functions.names import quoted
+from taktwerk.operators.lookup import lookup
 from taktwerk.operators.timeline import BY_TIME, Slicing, Timeline
 
 _BANK_SIZE = 64
@@ -31,17 +32,16 @@ def last_samples(
 ) -> DataFrame:
     """The last ``n`` distinct timed samples of each machine and value of ``separately_for``.
 
-    Spark applies a limit on a rank before the shuffle, so only a few rows per task move.
+    Ranking sorts all the rows that a task reads. So unless the timeline is fitted to few samples,
+    one pass finds out now where each timeline ends, and only the samples there are ranked.
     """
+    samples = samples.where("ts IS NOT NULL")
+    if timeline.slicing is not Slicing.WHOLE or timeline.n_tasks:
+        samples = _near_the_end(samples, timeline, n, [*timeline.keys, *separately_for])
     groups = Window.partitionBy(*timeline.keys, *separately_for)
     newest_first = groups.orderBy(*map(F.desc, timeline.order))
     age = F.row_number() if n == 1 else F.dense_rank()
-    newest = (
-        samples.where("ts IS NOT NULL")
-        .withColumn("_age", age.over(newest_first))
-        .where(f"_age <= {n}")
-        .drop("_age")
-    )
+    newest = samples.withColumn("_age", age.over(newest_first)).where(f"_age <= {n}").drop("_age")
     return newest if n == 1 else newest.distinct()
 
 
@@ -83,6 +83,8 @@ def rising_edges(
         raise ValueError("debounce must be at least 1")
     packed = timeline.slice_samples(_pack(samples, signals, timeline, is_new, absent))
     same_signals = ["bank", *timeline.delivery, "recorded"] if absent else ["bank"]
+    # Bank and run may be constants. A window drops those, and would then shuffle the rows again.
+    packed = timeline.spread(packed, [name for name in timeline.slice_columns if name != "run_no"])
     in_slice = timeline.in_slice(timeline.position, separately_for=same_signals)
     if debounce > 1 and timeline.has_copies:
         packed = without_copies(packed, in_slice)
@@ -95,6 +97,36 @@ def rising_edges(
     return rises.select(*timeline.columns, "signal")
 
 
+def _near_the_end(
+    samples: DataFrame, timeline: Timeline, n: int, group: Sequence[str]
+) -> DataFrame:
+    """Some samples among which are each group's last ``n``, found without sorting any.
+
+    No slice is empty, so they lie in the last ``n - 1`` slices or at the end of the one before.
+    """
+    position, slice_of = F.col(timeline.position[0]), timeline.fixed_slice(timeline.position[0])
+    newest_first = Window.partitionBy(*group).orderBy(*map(F.desc, [*timeline.delivery, "_slice"]))
+    # A hash also matches null values, and a clash only lets more samples through.
+    last_slices = (
+        samples.withColumn("_slice", slice_of)
+        .groupBy(*dict.fromkeys([*group, *timeline.delivery, "_slice"]))
+        .agg(F.max(position).alias("_end"))
+        .withColumn("_age", F.row_number().over(newest_first))
+        .where(f"_age <= {n}")
+        .select(
+            F.xxhash64(*group, *timeline.delivery, "_slice").alias("_key"),
+            F.expr(f"if(_age = {n}, _end, NULL) AS _from"),
+        )
+    )
+    keyed = samples.withColumn("_key", F.xxhash64(*group, *timeline.delivery, slice_of))
+    near = lookup(keyed, last_slices, ["_key"], "inner")
+    near = near.where(F.col("_from").isNull() | (position >= F.col("_from")))
+    if timeline.slicing is not Slicing.BALANCED:
+        # In a log stored by time, one task would read the last slices of all machines.
+        near = timeline.spread(near, ["_key"])
+    return near.drop("_key", "_from")
+
+
 def _stitched_masks(
     packed: DataFrame,
     in_slice: WindowSpec,

@@ -122,7 +122,7 @@ def _walk(events: DataFrame, timeline: Timeline) -> DataFrame:
         "balance": F.expr("sum(if(is_end, -1, 1))").over(so_far),
     }
     return (
-        timeline.slice_events(narrow, order)
+        timeline.spread(timeline.slice_events(narrow, order), _slice_columns(timeline))
         .withColumns(running)
         .withColumn("earlier_low", F.min("balance").over(before))
     )
@@ -175,10 +175,11 @@ def _oldest_first(walk: DataFrame, timeline: Timeline) -> DataFrame:
     starts_so_far = "starts_before + (place + balance) div 2"
     open_after_end = "balance - least(earlier_low, -open_before)"
     ticket = f"{starts_so_far} - if(is_end, {open_after_end}, 0) AS ticket"
+    served = _with_carry(walk, walk, timeline).where(f"NOT is_end OR {open_after_end} >= 0")
+    same_ticket = [*timeline.motion, "ticket"]
     return (
-        _with_carry(walk, walk, timeline)
-        .where(f"NOT is_end OR {open_after_end} >= 0")
-        .groupBy(*timeline.motion, F.expr(ticket))
+        timeline.spread(served.selectExpr("*", ticket), same_ticket)
+        .groupBy(same_ticket)
         .agg(
             F.expr("max(if(is_end, NULL, ts)) AS x_time"),
             F.expr("max(if(is_end, ts, NULL)) AS y_time"),
@@ -210,12 +211,12 @@ def _newest_first(walk: DataFrame, timeline: Timeline, open_only: bool) -> DataF
     # than computing the brackets a second time, for a branch that bypasses this window.
     closed_in = F.expr(f"if(is_end OR y_time IS NULL, NULL, xxhash64({', '.join(slices)}))")
     true_depth = F.expr("depth + starts_before - ends_before")
-    far = Window.partitionBy(closed_in, true_depth, *timeline.motion).orderBy(
-        *timeline.slice_order, "place"
-    )
+    lane = {"closed_in": closed_in, "true_depth": true_depth}
+    carried = _with_carry(bracketed, walk, timeline).withColumns(lane)
+    far = Window.partitionBy(*lane, *timeline.motion).orderBy(*timeline.slice_order, "place")
     any_end = {name: F.coalesce(name, F.lead(value).over(far)) for name, value in of_end.items()}
     return (
-        _with_carry(bracketed, walk, timeline)
+        timeline.spread(carried, [*lane, *timeline.motion])
         .withColumns(any_end)
         .where("NOT is_end")
         .withColumnRenamed("ts", "x_time")

@@ -13,6 +13,15 @@ _BUCKET_BITS = 10
 _SORTABLE_ROWS = 50_000
 
 
+def spread(df: DataFrame, by: Sequence[str], n_tasks: int | None) -> DataFrame:
+    """Deal the rows out to ``n_tasks``, ahead of a window, grouping or join on the columns ``by``.
+
+    With None that is left to Spark. It sizes tasks by their compressed bytes, so that rows which
+    compress well come to a task by the million.
+    """
+    return df.repartition(n_tasks, *by) if n_tasks and by else df
+
+
 def in_sorted_ranges(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Sort ascending, nulls last, and add ``_range`` and a ``_place`` that counts up within it.
 

@@ -111,10 +111,13 @@ def resume_cycles(
     )
     events = edges_to_events(edges, pair_map).select(*motion, *by_run.delivery, "ts", "io")
     ends_wait = rules.policy == FIFO and not timeline.delivery
+    if ends_wait:
+        tail = materialize(tail)
     if ends_wait and state.waiting_ends is not None:
         again = state.waiting_ends.withColumns({"run_no": F.lit(run_no), "io": F.lit(END)})
         events = events.unionByName(again)
-    if ends_wait or saved is not None:
+    # In a checkpoint ``run_no`` is no constant, so events dealt out by it stay in their tasks.
+    if ends_wait or saved is not None or fitted.n_tasks:
         events = materialize(events)
 
     ends, to_match, rematched = events.where(F.col("io") == END), events, None

@@ -8,13 +8,14 @@ together per machine to carry levels and counts from one slice to the next.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
+from math import ceil
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from taktwerk.functions.names import not_null
 from taktwerk.functions.times import plant_time, time_bucket
-from taktwerk.operators.ranking import in_sorted_ranges
+from taktwerk.operators.ranking import in_sorted_ranges, spread
 
 
 class Slicing(Enum):
@@ -49,8 +50,10 @@ class Timeline:
         slice_rows: Length of one that is cut by an integer position, and of the longest timeline
             that is left whole.
         max_window_rows: The most rows per fixed slice, and fixed slices per machine.
+        task_rows: About how many samples, or the events of how many, one task sorts.
+        n_tasks: How many tasks that takes; None to let Spark choose. :meth:`fitted_to` sets it.
 
-    The last four change how the work is spread, never the result.
+    The last six change how the work is spread, never the result.
     """
 
     keys: tuple[str, ...] = ("machine_id",)
@@ -61,6 +64,8 @@ class Timeline:
     slice_seconds: int = 900
     slice_rows: int = 65_536
     max_window_rows: int = 1_000_000
+    task_rows: int = 500_000
+    n_tasks: int | None = None
 
     @property
     def order(self) -> tuple[str, ...]:
@@ -93,20 +98,37 @@ class Timeline:
         return replace(self, delivery=("run_no", *self.delivery))
 
     def fitted_to(self, samples: DataFrame) -> "Timeline":
-        """This timeline with the cheapest slicing that keeps every window short.
+        """This timeline with the cheapest slicing that keeps every window short, and enough tasks.
 
         It counts the samples by slice now, in one pass.
         """
-        placed = self._by_clock(samples.where(self._is_placed()))
+        placed = samples.where(self._is_placed()).withColumn("slice", self.fixed_slice("ts"))
         slices = placed.groupBy("slice", *self.keys, *self.delivery).count()
         machines = slices.groupBy(*self.keys).agg(
             F.expr("sum(count) AS n_rows"), F.expr("greatest(max(count), count(*)) AS n_window")
         )
-        longest, widest = (n or 0 for n in machines.agg(F.max("n_rows"), F.max("n_window")).first())
+        sizes = machines.agg(F.max("n_rows"), F.max("n_window"), F.sum("n_rows")).first()
+        longest, widest, total = (n or 0 for n in sizes)
+        cores = samples.sparkSession.sparkContext.defaultParallelism
+        tasks_per_core = ceil(total / (cores * self.task_rows))
+        sized = replace(self, n_tasks=cores * tasks_per_core if tasks_per_core > 1 else None)
         if longest <= self.slice_rows:
-            return replace(self, slicing=Slicing.WHOLE)
+            return replace(sized, slicing=Slicing.WHOLE)
         is_crowded = widest > self.max_window_rows
-        return replace(self, slicing=Slicing.BALANCED if is_crowded else Slicing.FIXED)
+        return replace(sized, slicing=Slicing.BALANCED if is_crowded else Slicing.FIXED)
+
+    def spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Deal rows out to ``n_tasks`` for work on groups ``by``, each within one machine."""
+        columns = self.keys if self.slicing is Slicing.WHOLE else _distinct(*by)
+        return spread(rows, columns, self.n_tasks)
+
+    def fixed_slice(self, column: str) -> Column:
+        """A row's fixed slice, by ``ts`` or an integer column. It never falls as that grows."""
+        if column != "ts":
+            return F.expr(f"{column} div {self.slice_rows}")
+        # Sliced work reads one shuffle in two branches. If a slice column could be null, the
+        # planner would add a filter to just one branch, and the two could no longer share it.
+        return F.coalesce(time_bucket(F.col("ts"), self.slice_seconds), plant_time("1970-01-01"))
 
     def slice_samples(self, samples: DataFrame) -> DataFrame:
         """The samples that have a time, with their ``slice``. Copies never lie in two slices."""
@@ -139,15 +161,7 @@ class Timeline:
         if self.slicing is Slicing.BALANCED:
             ranged = in_sorted_ranges(rows, (*group, *self.delivery, *order))
             return ranged.drop("_place").withColumnRenamed("_range", "slice")
-        if order[0] == "ts":
-            return self._by_clock(rows)
-        return rows.withColumn("slice", F.expr(f"{order[0]} div {self.slice_rows}"))
-
-    def _by_clock(self, rows: DataFrame) -> DataFrame:
-        # Sliced work reads one shuffle in two branches. If a slice column could be null, the
-        # planner would add a filter to just one branch, and the two could no longer share it.
-        bucket = time_bucket(F.col("ts"), self.slice_seconds)
-        return rows.withColumn("slice", F.coalesce(bucket, plant_time("1970-01-01")))
+        return rows.withColumn("slice", self.fixed_slice(order[0]))
 
 
 def _distinct(*names: str) -> tuple[str, ...]:
