@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taktwerk.operators.ranking import in_sorted_ranges, with_earlier_max, with_later_min
+from taktwerk.operators.ranking import in_sorted_ranges, spread, with_earlier_max, with_later_min
 from taktwerk.runtime.scratch import materialize
 
 
 def break_down_cycles(
-    boundaries: DataFrame, motions: DataFrame, keys: Sequence[str] = ("machine_id",)
+    boundaries: DataFrame,
+    motions: DataFrame,
+    keys: Sequence[str] = ("machine_id",),
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """One row for each stretch between two distinct boundary times ``ts`` of a machine.
 
@@ -19,6 +22,7 @@ def break_down_cycles(
     name), and in ``idle_ms`` for how long none of them runs.
 
     The work is done in sorted ranges, so neither a busy machine nor a long cycle fills one task.
+    ``n_tasks``, best that of the fitted timeline, is how many there are; Spark chooses by default.
     """
     marks = boundaries.select(*keys, F.col("ts").alias("x_time")).distinct()
     rows = marks.withColumn("is_motion", F.lit(False)).unionByName(
@@ -26,9 +30,9 @@ def break_down_cycles(
     )
     order = ["x_time", "is_motion"]
     boundary = F.expr("if(is_motion, NULL, x_time)")
-    rows = in_sorted_ranges(materialize(rows), [*keys, *order])
-    rows = with_earlier_max(rows, keys, order, boundary, "last_boundary")
-    rows = with_later_min(rows, keys, order, boundary, "cycle_end")
+    rows = in_sorted_ranges(materialize(rows), [*keys, *order], n_tasks)
+    rows = with_earlier_max(rows, keys, order, boundary, "last_boundary", n_tasks)
+    rows = with_later_min(rows, keys, order, boundary, "cycle_end", n_tasks)
     rows = rows.withColumn("cycle_start", F.coalesce(boundary, "last_boundary"))
     is_inside = "cycle_start IS NOT NULL AND coalesce(y_time, x_time) <= cycle_end"
     rows = materialize(rows.where(is_inside))
@@ -37,9 +41,11 @@ def break_down_cycles(
     added = "greatest((y_time - greatest(x_time, busy_until)) div INTERVAL 1 MICROSECOND, 0)"
     longest = "min(if(is_motion, struct(-duration_ms AS negated_ms, name), NULL))"
     length = "(cycle_end - cycle_start) div INTERVAL 1 MICROSECOND"
+    rows = with_earlier_max(rows, keys, order, F.col("y_time"), "busy_until", n_tasks)
+    cycle = [*keys, "cycle_start", "cycle_end"]
     return (
-        with_earlier_max(rows, keys, order, F.col("y_time"), "busy_until")
-        .groupBy(*keys, "cycle_start", "cycle_end")
+        spread(rows, cycle, n_tasks)
+        .groupBy(cycle)
         .agg(
             F.expr(f"{length} div 1000 AS cycle_ms"),
             F.expr("count_if(is_motion) AS n_motions"),

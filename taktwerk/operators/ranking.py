@@ -22,15 +22,21 @@ def spread(df: DataFrame, by: Sequence[str], n_tasks: int | None) -> DataFrame:
     return df.repartition(n_tasks, *by) if n_tasks and by else df
 
 
-def in_sorted_ranges(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def in_sorted_ranges(
+    df: DataFrame, order_by: Sequence[str], n_ranges: int | None = None
+) -> DataFrame:
     """Sort ascending, nulls last, and add ``_range`` and a ``_place`` that counts up within it.
 
     Spark chooses the ranges by sampling, so they are of like size however the values are skewed;
     even equal rows are split, by the partition they come from. The result is materialised, as
-    another evaluation could choose other ranges.
+    another evaluation could choose other ranges. Without ``n_ranges`` Spark also chooses how many.
     """
     order = [F.asc_nulls_last(quoted(name)) for name in order_by]
-    ordered = df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
+    rows, order = df.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"]
+    if n_ranges:
+        ordered = rows.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order)
+    else:
+        ordered = rows.orderBy(*order)
     numbered = ordered.withColumns(
         {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     )
@@ -91,17 +97,27 @@ def running_total(
 
 
 def with_earlier_max(
-    ranged: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: Column, name: str
+    ranged: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    value: Column,
+    name: str,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Add to rows from :func:`in_sorted_ranges` the largest value of their group's earlier rows."""
-    return _with_extreme(ranged, keys, order_by, value, name, F.max, F.asc)
+    return _with_extreme(ranged, keys, order_by, value, name, F.max, F.asc, n_tasks)
 
 
 def with_later_min(
-    ranged: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: Column, name: str
+    ranged: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    value: Column,
+    name: str,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Add to rows from :func:`in_sorted_ranges` the smallest value of their group's later rows."""
-    return _with_extreme(ranged, keys, order_by, value, name, F.min, F.desc)
+    return _with_extreme(ranged, keys, order_by, value, name, F.min, F.desc, n_tasks)
 
 
 def nth_smallest(
@@ -140,6 +156,7 @@ def _with_extreme(
     name: str,
     extreme: Callable[[Column], Column],
     direction: Callable[[str], Column],
+    n_tasks: int | None,
 ) -> DataFrame:
     """Let one row per range carry in the extreme of the ranges before it, ahead of its own rows."""
 
@@ -155,7 +172,7 @@ def _with_extreme(
         .withColumns({"_value": before(keys, direction("_range")), "_is_own": F.lit(False)})
     )
     return (
-        rows.unionByName(carried, allowMissingColumns=True)
+        spread(rows.unionByName(carried, allowMissingColumns=True), ranges, n_tasks)
         .withColumn(name, before(ranges, F.asc("_is_own"), *map(direction, order_by)))
         .where("_is_own")
         .drop("_value", "_is_own")

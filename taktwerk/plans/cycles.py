@@ -65,7 +65,8 @@ def machine_cycle_breakdown(
     events, timeline = _events(spark, data_dir)
     events, is_cycle = materialize(events), F.col("name") == cycle_name
     motions = with_duration(pair_events(events.where(~is_cycle), LIFO, timeline))
-    return break_down_cycles(events.where(is_cycle & (F.col("io") == START)), motions)
+    boundaries = events.where(is_cycle & (F.col("io") == START))
+    return break_down_cycles(boundaries, motions, n_tasks=timeline.n_tasks)
 
 
 def open_starts_fifo(

@@ -4,9 +4,11 @@ from dataclasses import replace
 
 import pytest
 
+from taktwerk.operators.breakdown import break_down_cycles
 from taktwerk.operators.cycles import CycleRules, compare_policies, cycle_events, cycle_times
 from taktwerk.operators.edges import last_samples, rising_edges
 from taktwerk.operators.timeline import BY_DELIVERY, BY_TIME, Slicing
+from taktwerk.runtime.scratch import materialize
 from tests import brute_force
 from tests.builders import PAIR_MAP, SIGNALS, random_samples, sample_frame
 from tests.compare import assert_same_rows, physical_plan, rows_of
@@ -62,3 +64,12 @@ def test_last_samples_are_picked_out_before_any_is_sorted(spark, timeline, n):
     assert join and "Sort" not in below.partition("BroadcastExchange")[0]
     ordered = brute_force.timelines(samples, timeline.order).values()
     assert_same_rows(last, [(sample["sample_id"],) for rows in ordered for sample in rows[-n:]])
+
+
+def test_cycles_are_broken_down_in_the_given_number_of_tasks(spark):
+    samples = sample_frame(spark, random_samples(seed=6))
+    motions = materialize(cycle_times(samples, PAIR_MAP, CycleRules("lifo")))
+    boundaries = samples.where("sample_id % 20 = 0 AND ts IS NOT NULL")
+    cycles = break_down_cycles(boundaries, motions, n_tasks=13)
+    assert cycles.rdd.getNumPartitions() == 13
+    assert_same_rows(cycles, rows_of(break_down_cycles(boundaries, motions)))
