@@ -99,7 +99,8 @@ def compare_policies(events: DataFrame, timeline: Timeline = BY_TIME) -> DataFra
         for policy, matches in match_both_ways(events, timeline).items()
     )
     return (
-        fifo.join(lifo, end)
+        timeline.spread(fifo, end)
+        .join(timeline.spread(lifo, end), end)
         .groupBy(*timeline.motion)
         .agg(
             F.expr("count(*) AS n_pairs"),
