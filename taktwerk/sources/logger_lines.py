@@ -15,6 +15,7 @@ from taktwerk.functions.names import quoted
 from taktwerk.functions.times import parse_logger_time
 from taktwerk.operators.lookup import lookup
 from taktwerk.runtime.scratch import save_table
+from taktwerk.runtime.session import temporary_settings
 from taktwerk.sources.logger_folder import LoggerFolder, read_blocks
 
 TIME_HEADER = "TIME"
@@ -57,19 +58,26 @@ def read_lines(
     """
     blocks = read_blocks(manifest, folder, [TIME_HEADER, *required] if skip_rejected else ())
     lines = F.posexplode_outer(F.array_remove(F.split("text", "\n"), "")).alias("offset", "line")
-    cells = _with_header_read(blocks, signals, required).select("*", lines).selectExpr(
-        *_FILE_COLUMNS,
-        "absent",
-        "places",
-        "start AS block",
-        "offset + 1 AS line_no",
-        "split(line, ',') AS cells",
+    # Each place is looked up once per block, and each cell once per line, however often it is used.
+    indexes = range(len(signals) + 1)
+    cells = (
+        _with_header_read(blocks, signals, required)
+        .selectExpr("*", *(f"nullif(places[{index}], 0) AS place_{index}" for index in indexes))
+        .select("*", lines)
+        .selectExpr("*", "split(line, ',') AS cells")
+        .selectExpr(
+            *_FILE_COLUMNS,
+            "absent",
+            "start AS block",
+            "offset + 1 AS line_no",
+            *(f"try_element_at(cells, place_{index}) AS cell_{index}" for index in indexes),
+        )
     )
     levels = [
-        F.expr(f"{level_in(_cell(index))} AS {level_column(signal)}")
+        F.expr(f"{level_in(f'cell_{index}')} AS {level_column(signal)}")
         for index, signal in enumerate(signals, start=1)
     ]
-    time = parse_logger_time(F.expr(_cell(0)), folder.time_formats).alias("ts")
+    time = parse_logger_time(F.col("cell_0"), folder.time_formats).alias("ts")
     return cells.select(*_FILE_COLUMNS, "absent", "block", "line_no", time, *levels)
 
 
@@ -78,7 +86,9 @@ def save_lines(lines: DataFrame, folder: str) -> DataFrame:
 
     The blocks' lengths are taken from the stored rows, so a long file is fetched only once.
     """
-    lines = save_table(lines, folder)
+    # Fused into one long method, the parsing of many signals runs slower than step by step.
+    with temporary_settings(lines.sparkSession, {"spark.sql.codegen.wholeStage": "false"}):
+        lines = save_table(lines, folder)
     long_files = lines.where("block > 0").select("file_no")
     if long_files.count() == 0:
         return lines
@@ -150,7 +160,3 @@ def _with_header_read(
         .withColumns({"fault": fault, "missing": missing, "places": places})
         .withColumn("absent", F.array_compact(column_if_absent))
     )
-
-
-def _cell(index: int) -> str:
-    return f"get(cells, places[{index}] - 1)"

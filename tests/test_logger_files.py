@@ -15,7 +15,7 @@ from taktwerk.sources.logger_lines import audit_files, read_lines, sample_table,
 from taktwerk.sources.state import StateStore
 from tests import brute_force
 from tests.builders import MACHINE_FOLDER, at, files_below, logger_line, logger_text, write_file
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 
 PAIR_MAP = PairMap((("press", "start", "完了①"),))
 HEADER = "TIME,start,完了①"
@@ -216,3 +216,13 @@ def test_every_rejection_is_reported_even_by_a_run_that_accepts_nothing(spark, t
     assert report.where("n_lines > 0").isEmpty() and StateStore(spark, state).version == 1
     expected = [(path, "0", "missing_column", "完了①") for path in paths]
     assert_same_rows(read_csv(spark, state / REJECTED_FILES), expected)
+
+
+def test_each_cell_is_taken_from_its_line_once(spark, tmp_path):
+    write_file(tmp_path, "a.csv", logger_text(HEADER, logger_line(0, 1, "+2"), logger_line(1, 0)))
+    folder = LoggerFolder(str(tmp_path))
+    lines = read_lines(list_files(spark, folder), folder, PAIR_MAP.signals, PAIR_MAP.signals)
+    assert physical_plan(lines).count("element_at(cells") == len(HEADER.split(","))
+    assert_same_rows(
+        samples_in(spark, folder), [("a.csv", 1, at(0), 1, 2), ("a.csv", 2, at(1), 0, None)]
+    )
