@@ -19,6 +19,7 @@ from taktwerk.functions.names import quoted
 from taktwerk.runtime.filesystem import literal_pattern, replacing
 from taktwerk.runtime.session import local_table
 from taktwerk.runtime.task_files import open_root
+from taktwerk.sources.line_files import write_line_files
 
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -115,11 +116,14 @@ def write_csv(
     partition_by: Sequence[str] = (),
     append: bool = False,
     single_line: bool = False,
+    grouped: bool = False,
 ) -> None:
     """Replace or extend a CSV output: a folder of part files that each have the header.
 
     If ``df`` is sorted, the part files in name order keep that order. With ``single_line``,
-    cells with a line break are escaped too, so that the files can be split.
+    cells with a line break are escaped too, so that the files can be split. ``grouped`` tells that
+    each task's rows are sorted by ``partition_by``, which must then be integers or text. Many small
+    files are written much faster that way, if the folder is mounted and is being replaced.
     """
     charset = jvm_charset(df.sparkSession, encoding)
     known = None if _has_all_characters(encoding) else _characters_of(df.sparkSession, charset)
@@ -133,8 +137,11 @@ def write_csv(
     )
     if append:
         writer.csv(str(folder), mode="append")
-    else:
-        with replacing(df.sparkSession, folder) as draft:
+        return
+    with replacing(df.sparkSession, folder) as draft:
+        if grouped and draft.startswith("file:"):
+            _write_grouped(df, draft, charset, partition_by)
+        else:
             writer.csv(draft)
 
 
@@ -144,6 +151,18 @@ def unescaped(cell: Column) -> Column:
     return F.coalesce(F.try_url_decode(encoded), cell)
 
 
+def _write_grouped(df: DataFrame, folder: str, charset: str, partition_by: Sequence[str]) -> None:
+    def line(cells: Iterable[Column]) -> Column:
+        record = F.to_csv(F.struct(*cells), _DIALECT)
+        return F.encode(F.concat(record, F.lit("\n")), charset).alias("line")
+
+    names = [name for name in df.columns if name not in partition_by]
+    one_row = local_table(df.sparkSession, [(0,)], "id int")
+    header = bytes(one_row.select(line(map(F.lit, names))).first().line)
+    rows = df.select(*map(quoted, partition_by), line(F.col(quoted(name)) for name in names))
+    write_line_files(rows, folder, header, MAX_RECORDS_PER_FILE)
+
+
 def _escaped(cell: Column, known_characters: str | None, single_line: bool) -> Column:
     needs_escape = cell.startswith(_ESCAPE_MARK)
     if single_line:

@@ -67,7 +67,8 @@ def write_series(
         .sortWithinPartitions("machine_id", "series", next(iter(layout)))
     )
     records = ordered.select("machine_id", "series", *cells, F.col("name").alias(_NAME_HEADER))
-    write_csv(records, folder, encoding, ["machine_id", "series"], append, single_line=True)
+    partition_by = ["machine_id", "series"]
+    write_csv(records, folder, encoding, partition_by, append, single_line=True, grouped=True)
 
 
 def read_series(
