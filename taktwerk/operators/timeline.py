@@ -10,13 +10,16 @@ from dataclasses import dataclass, replace
 from enum import Enum, auto
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from taktwerk.functions.names import not_null
 from taktwerk.functions.times import plant_time, time_bucket
 from taktwerk.operators.ranking import in_sorted_ranges, spread
 
+_SHORT_DELIVERIES_PER_SLICE = 32
+
 
 class Slicing(Enum):
     """The ways to cut a timeline, from the cheapest to the most robust.
@@ -52,8 +55,11 @@ class Timeline:
         max_window_rows: The most rows per fixed slice, and fixed slices per machine.
         task_rows: About how many samples, or the events of how many, one task sorts.
         n_tasks: How many tasks that takes; None to let Spark choose. :meth:`fitted_to` sets it.
+        bundle: If above 1, a fixed slice is not part of one delivery but holds this many numbers
+            of the last delivery column, an integer. :meth:`fitted_to` sets it if deliveries are so
+            short that most of the work would be carrying from each to the next.
 
-    The last six change how the work is spread, never the result.
+    The last seven change how the work is spread, never the result.
     """
 
     keys: tuple[str, ...] = ("machine_id",)
@@ -66,6 +72,7 @@ class Timeline:
     max_window_rows: int = 1_000_000
     task_rows: int = 500_000
     n_tasks: int | None = None
+    bundle: int = 1
 
     @property
     def order(self) -> tuple[str, ...]:
@@ -85,7 +92,8 @@ class Timeline:
     @property
     def slice_order(self) -> tuple[str, ...]:
         """The sort order of one machine's slices."""
-        return (*self.delivery, "slice") if self.slicing is Slicing.FIXED else ("slice",)
+        outer = self.delivery[:-1] if self.bundle > 1 else self.delivery
+        return (*outer, "slice") if self.slicing is Slicing.FIXED else ("slice",)
 
     @property
     def slice_columns(self) -> tuple[str, ...]:
@@ -104,18 +112,39 @@ class Timeline:
         """
         placed = samples.where(self._is_placed()).withColumn("slice", self.fixed_slice("ts"))
         slices = placed.groupBy("slice", *self.keys, *self.delivery).count()
-        machines = slices.groupBy(*self.keys).agg(
-            F.expr("sum(count) AS n_rows"), F.expr("greatest(max(count), count(*)) AS n_window")
+        bundle, bundle_rows = 1, F.col("count")
+        if self.delivery and isinstance(slices.schema[self.delivery[-1]].dataType, IntegralType):
+            bundle = _SHORT_DELIVERIES_PER_SLICE
+            same_bundle = Window.partitionBy(*self.keys, *self.delivery[:-1], self._bundled(bundle))
+            bundle_rows = F.sum("count").over(same_bundle)
+        machines = (
+            slices.withColumn("n_bundle", bundle_rows)
+            .groupBy(*self.keys)
+            .agg(
+                F.expr("sum(count) AS n_rows"),
+                F.expr("greatest(max(count), count(*)) AS n_window"),
+                F.expr("count(*) AS n_slices"),
+                F.expr("max(n_bundle) AS n_bundle"),
+            )
         )
-        sizes = machines.agg(F.max("n_rows"), F.max("n_window"), F.sum("n_rows")).first()
-        longest, widest, total = (n or 0 for n in sizes)
-        cores = samples.sparkSession.sparkContext.defaultParallelism
-        tasks_per_core = ceil(total / (cores * self.task_rows))
-        sized = replace(self, n_tasks=cores * tasks_per_core if tasks_per_core > 1 else None)
+        sizes = machines.selectExpr(
+            "max(n_rows)", "max(n_window)", "sum(n_rows)", "sum(n_slices)", "max(n_bundle)"
+        ).first()
+        longest, widest, total, n_slices, largest_bundle = (n or 0 for n in sizes)
+        sized = replace(self, n_tasks=self.tasks_for(samples.sparkSession, total), bundle=1)
         if longest <= self.slice_rows:
             return replace(sized, slicing=Slicing.WHOLE)
-        is_crowded = widest > self.max_window_rows
-        return replace(sized, slicing=Slicing.BALANCED if is_crowded else Slicing.FIXED)
+        if widest > self.max_window_rows:
+            return replace(sized, slicing=Slicing.BALANCED)
+        are_short = total * bundle <= n_slices * self.slice_rows
+        all_fit = largest_bundle <= min(self.task_rows, self.max_window_rows)
+        return replace(sized, slicing=Slicing.FIXED, bundle=bundle if are_short and all_fit else 1)
+
+    def tasks_for(self, spark: SparkSession, n_rows: int) -> int | None:
+        """How many tasks so many rows take; None if one for each core is enough."""
+        cores = spark.sparkContext.defaultParallelism
+        tasks_per_core = ceil(n_rows / (cores * self.task_rows))
+        return cores * tasks_per_core if tasks_per_core > 1 else None
 
     def spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Deal rows out to ``n_tasks`` for work on groups ``by``, each within one machine."""
@@ -155,12 +184,17 @@ class Timeline:
     def _is_placed(self, *more: str) -> str:
         return not_null((*self.keys, *self.delivery, "ts", *more))
 
+    def _bundled(self, n_deliveries: int) -> Column:
+        return F.expr(f"coalesce({self.delivery[-1]} div {n_deliveries}, 0)")
+
     def _sliced(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
         if self.slicing is Slicing.WHOLE:
             return rows.withColumn("slice", F.lit(0))
         if self.slicing is Slicing.BALANCED:
             ranged = in_sorted_ranges(rows, (*group, *self.delivery, *order))
             return ranged.drop("_place").withColumnRenamed("_range", "slice")
+        if self.bundle > 1:
+            return rows.withColumn("slice", self._bundled(self.bundle))
         return rows.withColumn("slice", self.fixed_slice(order[0]))
 
 
