@@ -26,6 +26,7 @@ from taktwerk.operators.cycles import (
     with_duration,
 )
 from taktwerk.operators.edges import last_samples, rising_edges
+from taktwerk.operators.lookup import LookupTable
 from taktwerk.operators.pair_map import END, START, PairMap, edges_to_events
 from taktwerk.operators.pairing import FIFO, latest_open, match_starts
 from taktwerk.operators.timeline import BY_TIME, Timeline
@@ -165,8 +166,12 @@ def _waiting_ends(
     ends: DataFrame, closed: DataFrame, tail: DataFrame, timeline: Timeline
 ) -> DataFrame:
     """The ends that closed nothing and have the time of one of their machine's last samples."""
+    # The planner cannot tell that the tail is small, and would sort all ends to join them to it.
+    moment = [*timeline.keys, "ts"]
+    last_moments = LookupTable(tail.select(moment).distinct(), moment)
+    alike = {name: F.col(name).cast(kind) for name, kind in last_moments.rows.dtypes}
 
     def recent(rows: DataFrame) -> DataFrame:
-        return rows.join(tail, [*timeline.keys, "ts"], "semi").select(*timeline.motion, "ts")
+        return last_moments.join_to(rows.withColumns(alike), "inner").select(*timeline.motion, "ts")
 
     return recent(ends).exceptAll(recent(closed.withColumnRenamed("y_time", "ts")))
