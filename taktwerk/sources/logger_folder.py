@@ -8,6 +8,7 @@ blocks that are read in parallel. A file is known by ``rel_path``, its whole pat
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 from pyarrow.fs import FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
@@ -101,7 +102,9 @@ def read_blocks(
     manifest = in_sorted_ranges(manifest, ["machine_id", "modified_at", "rel_path"])
     spark, step = manifest.sparkSession, folder.block_bytes
     effort = manifest.agg(F.sum(F.col("size_bytes") + _BYTES_PER_FILE_OPENED)).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, effort // _BYTES_PER_TASK)
+    # The tasks are of like length, so an odd few at the end would keep the other cores waiting.
+    cores = spark.sparkContext.defaultParallelism
+    tasks = cores * max(1, ceil(effort / (cores * _BYTES_PER_TASK)))
     schema = StructType.fromDDL(_BLOCK)
     fetch = partial(
         fetch_blocks,

@@ -10,7 +10,7 @@ from taktwerk.operators.pair_map import PairMap
 from taktwerk.runtime.scratch import new_folder
 from taktwerk.runtime.session import local_table
 from taktwerk.sources.csv_files import read_csv
-from taktwerk.sources.logger_folder import LoggerFolder, list_files
+from taktwerk.sources.logger_folder import LoggerFolder, list_files, read_blocks
 from taktwerk.sources.logger_lines import audit_files, read_lines, sample_table, save_lines
 from taktwerk.sources.state import StateStore
 from tests import brute_force
@@ -226,3 +226,11 @@ def test_each_cell_is_taken_from_its_line_once(spark, tmp_path):
     assert_same_rows(
         samples_in(spark, folder), [("a.csv", 1, at(0), 1, 2), ("a.csv", 2, at(1), 0, None)]
     )
+
+
+def test_every_core_gets_as_many_reading_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    files = [(f"{n}.csv", 0, at(n), 128 * 1024 * 1024) for n in range(2 * cores - 1)]
+    schema = "rel_path string, machine_id bigint, modified_at timestamp_ntz, size_bytes bigint"
+    blocks = read_blocks(local_table(spark, files, schema), LoggerFolder(str(tmp_path)))
+    assert blocks.rdd.getNumPartitions() == 2 * cores
