@@ -123,7 +123,8 @@ def resume_cycles(
 
     ends, to_match, rematched = events.where(F.col("io") == END), events, None
     if saved is not None:
-        rematched = (events if rules.carry == LATEST_ONLY else ends).select(motion).distinct()
+        deciding = events if rules.carry == LATEST_ONLY else ends
+        rematched = materialize(deciding.select(motion).distinct())
         to_match = events.unionByName(saved.join(rematched, motion, "semi").select(events.columns))
 
     start = [*motion, *(by_run.delivery if rules.carry == AS_OPENED else ()), "x_time"]

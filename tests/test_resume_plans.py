@@ -1,6 +1,6 @@
 """The small tables of a run's state cost no sort of its events, and no further pass over them."""
 
-from taktwerk.operators.cycles import CycleRules
+from taktwerk.operators.cycles import LATEST_ONLY, CycleRules
 from taktwerk.operators.pair_map import PairMap
 from taktwerk.operators.resume import CycleState, resume_cycles
 from taktwerk.runtime.session import temporary_settings
@@ -24,3 +24,12 @@ def test_waiting_ends_are_picked_out_without_a_sort(spark):
         _, state = resume_cycles(samples, PRESS, CycleState(), 1, CycleRules("fifo"))
         assert "Sort" not in physical_plan(state.waiting_ends)
         assert_same_rows(state.waiting_ends, [(1, "press", at(4))])
+
+
+def test_the_motions_to_match_again_are_found_once(spark):
+    rules = CycleRules("lifo", carry=LATEST_ONLY)
+    _, state = resume_cycles(log_of(spark, (1, 0)), PRESS, CycleState(), 1, rules)
+    pairs, state = resume_cycles(log_of(spark, (0, 1), first=1), PRESS, state, 2, rules)
+    assert "Aggregate" not in physical_plan(state.rematched)
+    assert_same_rows(state.rematched, [(1, "press")])
+    assert_same_rows(pairs, [(1, "press", at(0), at(1), 1000, 2)])
