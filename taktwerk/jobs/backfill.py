@@ -17,6 +17,7 @@ from taktwerk.operators.edges import last_samples
 from taktwerk.operators.lookup import LookupTable
 from taktwerk.operators.pair_map import PairMap
 from taktwerk.operators.pairing import FIFO
+from taktwerk.operators.ranking import spread
 from taktwerk.operators.resume import CycleState, resume_cycles
 from taktwerk.operators.timeline import BY_TIME
 from taktwerk.runtime.scratch import materialize
@@ -86,7 +87,8 @@ def _recompute(
     samples = rewinds.join_to(recent).where("ts >= since")
     pairs, state = resume_cycles(samples, pair_map, at_rewind, 1, rules)
 
-    changes = materialize(_differences(doubtful, pairs))
+    n_tasks = BY_TIME.tasks_for(store.spark, doubtful.count() + pairs.count())
+    changes = materialize(_differences(doubtful, pairs, n_tasks))
     losing = days_in(_by_end_day(changes.where("n_after < n_before")))
     settled = rewinds.join_to(store.read(CYCLES, losing)).where("since IS NULL OR y_time < since")
     rewritten = _by_end_day(settled).union(_by_end_day(pairs)).where(F.col("day").isin(losing))
@@ -107,10 +109,10 @@ def _by_end_day(pairs: DataFrame) -> DataFrame:
     return with_duration(pairs.select(_PAIR)).selectExpr("*", "date(y_time) AS day")
 
 
-def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+def _differences(before: DataFrame, after: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    both = before.selectExpr(*_PAIR, "false AS is_after").union(after.selectExpr(*_PAIR, "true"))
     copies = (
-        before.selectExpr(*_PAIR, "false AS is_after")
-        .union(after.selectExpr(*_PAIR, "true"))
+        spread(both, _PAIR, n_tasks)
         .groupBy(_PAIR)
         .agg(F.expr("count_if(NOT is_after) AS n_before"), F.expr("count_if(is_after) AS n_after"))
         .where("n_before != n_after")

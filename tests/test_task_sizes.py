@@ -1,14 +1,17 @@
 """More samples make more tasks, not larger ones, and the same results."""
 
+from collections import Counter
 from dataclasses import replace
 
 import pytest
 
+from taktwerk.jobs.backfill import CHANGES, backfill_cycles
 from taktwerk.operators.breakdown import break_down_cycles
 from taktwerk.operators.cycles import CycleRules, compare_policies, cycle_events, cycle_times
 from taktwerk.operators.edges import last_samples, rising_edges
 from taktwerk.operators.timeline import BY_DELIVERY, BY_TIME, Slicing
 from taktwerk.runtime.scratch import materialize
+from taktwerk.sources.state import StateStore
 from tests import brute_force
 from tests.builders import PAIR_MAP, SIGNALS, random_samples, sample_frame
 from tests.compare import assert_same_rows, physical_plan, rows_of
@@ -73,3 +76,15 @@ def test_cycles_are_broken_down_in_the_given_number_of_tasks(spark):
     cycles = break_down_cycles(boundaries, motions, n_tasks=13)
     assert cycles.rdd.getNumPartitions() == 13
     assert_same_rows(cycles, rows_of(break_down_cycles(boundaries, motions)))
+
+
+def test_a_backfill_compares_its_pairs_in_as_many_tasks_as_they_take(spark, tmp_path, monkeypatch):
+    samples, store = sample_frame(spark, random_samples(seed=7)), StateStore(spark, tmp_path)
+    early, late = samples.where("sample_id < 400"), samples.where("sample_id >= 400")
+    before, after = (Counter(cycle_times(rows, PAIR_MAP).collect()) for rows in (early, samples))
+    backfill_cycles(store, "early", early, early, PAIR_MAP)
+    monkeypatch.setattr(type(BY_TIME), "tasks_for", lambda *_: 13)
+    backfill_cycles(store, "late", late, samples, PAIR_MAP)
+    assert len(store.read(CHANGES).inputFiles()) == 13
+    changed = [pair for pair in before | after if before[pair] != after[pair]]
+    assert_same_rows(store.read(CHANGES), [(*pair, before[pair], after[pair]) for pair in changed])
