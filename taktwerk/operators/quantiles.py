@@ -13,20 +13,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from taktwerk.operators.ranking import in_sorted_ranges, running_total
+from taktwerk.operators.ranking import in_sorted_ranges, running_total, spread
 
 _VALUES_PER_SLICE = 2**20
 _MAX_DECIMALS = 9
 
 
-def value_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count, as ``n``, the rows of each group and non-null ``value``."""
-    present = df.where("value IS NOT NULL")
+def value_counts(df: DataFrame, keys: Sequence[str], n_tasks: int | None = None) -> DataFrame:
+    """Count, as ``n``, the rows of each group and non-null ``value``.
+
+    With ``n_tasks`` they are dealt out first and counted there, which suits values that vary much.
+    """
+    present = spread(df.where("value IS NOT NULL"), [*keys, "value"], n_tasks)
     return present.groupBy(*keys, "value").agg(F.expr("count(*) AS n"))
 
 
 def exact_quantiles(
-    counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
+    counts: DataFrame,
+    keys: Sequence[str],
+    quantiles: Mapping[str, float],
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """One row per group of :func:`value_counts`, whose keys must not be null.
 
@@ -49,9 +55,9 @@ def exact_quantiles(
 
     slice_of = F.expr(f"floor(value / {_VALUES_PER_SLICE})")
     if not isinstance(counts.schema["value"].dataType, IntegralType):
-        counts, slice_of = in_sorted_ranges(counts, [*keys, "value"]), F.col("_range")
+        counts, slice_of = in_sorted_ranges(counts, [*keys, "value"], n_tasks), F.col("_range")
     return (
-        running_total(counts, keys, slice_of, ["value"], weight="n")
+        running_total(counts, keys, slice_of, ["value"], weight="n", n_tasks=n_tasks)
         .groupBy(*keys)
         .agg(
             F.expr("sum(n) AS n_rows"),

@@ -62,17 +62,18 @@ def running_total(
     slice_of: Column,
     order_by: Sequence[str],
     weight: str | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Add ``so_far``, the weight of a group's rows up to and including this one, and ``total``.
 
     Rows weigh 1 unless a ``weight`` column is named. ``slice_of`` cuts the groups into the pieces
     that are summed in parallel; it must never fall along ``order_by``. Neither it nor the keys
-    may be null.
+    may be null. For ``n_tasks`` see :func:`spread`.
     """
     amount = F.col(weight) if weight else F.lit(1)
     slices = [*keys, "_slice"]
     # Ruling out nulls here, for both branches alike, lets them share any shuffle that made ``df``.
-    sliced = df.withColumn("_slice", slice_of).where(not_null(slices))
+    sliced = spread(df.withColumn("_slice", slice_of).where(not_null(slices)), slices, n_tasks)
     across = Window.partitionBy(*keys).orderBy("_slice")
     everywhere = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = (

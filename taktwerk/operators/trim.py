@@ -112,10 +112,16 @@ def daily_drift(
     )
 
 
-def daily_summary(series: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Count, extremes, median and mean per series and day, with nothing trimmed."""
+def daily_summary(
+    series: DataFrame, keys: Sequence[str] = SERIES_KEYS, n_tasks: int | None = None
+) -> DataFrame:
+    """Count, extremes, median and mean per series and day, with nothing trimmed.
+
+    The values are counted and sorted in ``n_tasks``; None lets Spark choose.
+    """
     days = [*keys, "day"]
-    figures = exact_quantiles(value_counts(with_day(series), days), days, {"median": 0.5})
+    counts = value_counts(with_day(series), days, n_tasks)
+    figures = exact_quantiles(counts, days, {"median": 0.5}, n_tasks)
     return figures.select(*days, "n_rows", "smallest", "median", "mean", "largest")
 
 

@@ -108,7 +108,8 @@ def clean_cycles(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def daily_cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cycle counts and typical cycle times of every motion, under newest-first pairing."""
-    return daily_summary(materialize(as_series(cycle_times_lifo(spark, data_dir)))).selectExpr(
+    series = materialize(as_series(cycle_times_lifo(spark, data_dir)))
+    return daily_summary(series, n_tasks=BY_TIME.tasks_for(spark, series.count())).selectExpr(
         *SERIES_KEYS,
         "day",
         "n_rows AS n_cycles",

@@ -10,6 +10,7 @@ from taktwerk.operators.breakdown import break_down_cycles
 from taktwerk.operators.cycles import CycleRules, compare_policies, cycle_events, cycle_times
 from taktwerk.operators.edges import last_samples, rising_edges
 from taktwerk.operators.timeline import BY_DELIVERY, BY_TIME, Slicing
+from taktwerk.operators.trim import daily_summary
 from taktwerk.runtime.scratch import materialize
 from taktwerk.sources.state import StateStore
 from tests import brute_force
@@ -88,3 +89,14 @@ def test_a_backfill_compares_its_pairs_in_as_many_tasks_as_they_take(spark, tmp_
     assert len(store.read(CHANGES).inputFiles()) == 13
     changed = [pair for pair in before | after if before[pair] != after[pair]]
     assert_same_rows(store.read(CHANGES), [(*pair, before[pair], after[pair]) for pair in changed])
+
+
+def test_daily_values_are_counted_and_sorted_in_the_given_number_of_tasks(spark):
+    series = sample_frame(spark, random_samples(seed=8)).selectExpr(
+        "machine_id", "string(sample_id % 2) AS name", "ts AS time", "sample_id % 50 AS value"
+    )
+    summary = daily_summary(series, n_tasks=13)
+    shuffles = [step for step in physical_plan(summary).splitlines() if "Exchange" in step]
+    of_values = [step for step in shuffles if "value#" in step or "_slice#" in step]
+    assert of_values and all(", 13)" in step for step in of_values)
+    assert_same_rows(summary, rows_of(daily_summary(series)))
