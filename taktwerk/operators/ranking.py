@@ -22,6 +22,17 @@ def spread(df: DataFrame, by: Sequence[str], n_tasks: int | None) -> DataFrame:
     return df.repartition(n_tasks, *by) if n_tasks and by else df
 
 
+def distinct_rows(df: DataFrame, by: Sequence[str], n_tasks: int | None) -> DataFrame:
+    """One of each row, found in ``n_tasks`` to which :func:`spread` deals the rows out.
+
+    Copies from one partition meet first, so a row repeated everywhere does not flood one task.
+    """
+    if n_tasks:
+        tagged = df.withColumn("_origin", F.spark_partition_id())
+        df = spread(tagged, [*by, "_origin"], n_tasks).distinct().drop("_origin")
+    return spread(df, by, n_tasks).distinct()
+
+
 def in_sorted_ranges(
     df: DataFrame, order_by: Sequence[str], n_ranges: int | None = None
 ) -> DataFrame:

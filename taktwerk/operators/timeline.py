@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegralType
 
 from taktwerk.functions.names import not_null
 from taktwerk.functions.times import plant_time, time_bucket
-from taktwerk.operators.ranking import in_sorted_ranges, spread
+from taktwerk.operators.ranking import distinct_rows, in_sorted_ranges, spread
 
 _SHORT_DELIVERIES_PER_SLICE = 32
 
@@ -49,7 +49,8 @@ class Timeline:
         has_copies: Whether rows can agree in all these columns. They are then copies of one
             sample, and count once.
         slicing: How slices are cut. :meth:`fitted_to` chooses it from the data.
-        slice_seconds: Length of a fixed slice that is cut by time.
+        slice_seconds: Length of a fixed slice that is cut by time. :meth:`fitted_to` shortens it
+            if a slice would hold more than ``task_rows``.
         slice_rows: Length of one that is cut by an integer position, and of the longest timeline
             that is left whole.
         max_window_rows: The most rows per fixed slice, and fixed slices per machine.
@@ -108,37 +109,21 @@ class Timeline:
     def fitted_to(self, samples: DataFrame) -> "Timeline":
         """This timeline with the cheapest slicing that keeps every window short, and enough tasks.
 
-        It counts the samples by slice now, in one pass.
+        It counts the samples by slice now, in one pass. If a machine samples so fast that one
+        slice would overfill a task, further passes try shorter slices for as long as that helps.
         """
-        placed = samples.where(self._is_placed()).withColumn("slice", self.fixed_slice("ts"))
-        slices = placed.groupBy("slice", *self.keys, *self.delivery).count()
-        bundle, bundle_rows = 1, F.col("count")
-        if self.delivery and isinstance(slices.schema[self.delivery[-1]].dataType, IntegralType):
-            bundle = _SHORT_DELIVERIES_PER_SLICE
-            same_bundle = Window.partitionBy(*self.keys, *self.delivery[:-1], self._bundled(bundle))
-            bundle_rows = F.sum("count").over(same_bundle)
-        machines = (
-            slices.withColumn("n_bundle", bundle_rows)
-            .groupBy(*self.keys)
-            .agg(
-                F.expr("sum(count) AS n_rows"),
-                F.expr("greatest(max(count), count(*)) AS n_window"),
-                F.expr("count(*) AS n_slices"),
-                F.expr("max(n_bundle) AS n_bundle"),
-            )
-        )
-        sizes = machines.selectExpr(
-            "max(n_rows)", "max(n_window)", "sum(n_rows)", "sum(n_slices)", "max(n_bundle)"
-        ).first()
-        longest, widest, total, n_slices, largest_bundle = (n or 0 for n in sizes)
-        sized = replace(self, n_tasks=self.tasks_for(samples.sparkSession, total), bundle=1)
-        if longest <= self.slice_rows:
-            return replace(sized, slicing=Slicing.WHOLE)
-        if widest > self.max_window_rows:
-            return replace(sized, slicing=Slicing.BALANCED)
-        are_short = total * bundle <= n_slices * self.slice_rows
-        all_fit = largest_bundle <= min(self.task_rows, self.max_window_rows)
-        return replace(sized, slicing=Slicing.FIXED, bundle=bundle if are_short and all_fit else 1)
+        fitted, fullest = self._measured(samples)
+        seconds = self.slice_seconds
+        while fitted.slicing is not Slicing.WHOLE and fullest > self.task_rows and seconds > 1:
+            # Aiming at half a task leaves room for samples that come in bursts.
+            seconds = max(1, seconds * self.task_rows // (2 * fullest))
+            shorter, its_fullest = replace(self, slice_seconds=seconds)._measured(samples)
+            if its_fullest >= fullest:
+                break
+            fullest = its_fullest
+            if shorter.slicing is Slicing.FIXED:
+                fitted = shorter
+        return fitted
 
     def tasks_for(self, spark: SparkSession, n_rows: int) -> int | None:
         """How many tasks so many rows take; None if one for each core is enough."""
@@ -163,7 +148,9 @@ class Timeline:
         """The samples that have a time, with their ``slice``. Copies never lie in two slices."""
         samples = samples.where(self._is_placed())
         if self.slicing is Slicing.BALANCED and self.has_copies:
-            samples = samples.distinct()
+            # The run may be a constant. A grouping drops that, and would shuffle the rows again.
+            varied = [name for name in self.columns if name != "run_no"]
+            samples = distinct_rows(samples, varied, self.n_tasks)
         return self._sliced(samples, self.keys, self.position)
 
     def slice_events(self, events: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -181,6 +168,40 @@ class Timeline:
         in_order = Window.partitionBy(*self.keys, *separately_for).orderBy(*self.slice_order)
         return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
+    def _measured(self, samples: DataFrame) -> tuple["Timeline", int]:
+        """The best fit with this length of slice, and the most samples in one such stretch."""
+        placed = samples.where(self._is_placed()).withColumn("slice", self.fixed_slice("ts"))
+        slices = placed.groupBy("slice", *self.keys, *self.delivery).count()
+        bundle, bundle_rows = 1, F.col("count")
+        if self.delivery and isinstance(slices.schema[self.delivery[-1]].dataType, IntegralType):
+            bundle = _SHORT_DELIVERIES_PER_SLICE
+            same_bundle = Window.partitionBy(*self.keys, *self.delivery[:-1], self._bundled(bundle))
+            bundle_rows = F.sum("count").over(same_bundle)
+        machines = (
+            slices.withColumn("n_bundle", bundle_rows)
+            .groupBy(*self.keys)
+            .agg(
+                F.expr("sum(count) AS n_rows"),
+                F.expr("max(count) AS n_fullest"),
+                F.expr("count(*) AS n_slices"),
+                F.expr("max(n_bundle) AS n_bundle"),
+            )
+        )
+        sizes = machines.select(
+            *map(F.max, ["n_rows", "n_fullest", "n_slices", "n_bundle"]),
+            *map(F.sum, ["n_rows", "n_slices"]),
+        ).first()
+        longest, fullest, most_slices, largest_bundle, total, n_slices = (n or 0 for n in sizes)
+        sized = replace(self, n_tasks=self.tasks_for(samples.sparkSession, total), bundle=1)
+        if longest <= self.slice_rows:
+            return replace(sized, slicing=Slicing.WHOLE), fullest
+        if max(fullest, most_slices) > self.max_window_rows:
+            return replace(sized, slicing=Slicing.BALANCED), fullest
+        are_short = total * bundle <= n_slices * self.slice_rows
+        all_fit = largest_bundle <= min(self.task_rows, self.max_window_rows)
+        bundle = bundle if are_short and all_fit else 1
+        return replace(sized, slicing=Slicing.FIXED, bundle=bundle), fullest
+
     def _is_placed(self, *more: str) -> str:
         return not_null((*self.keys, *self.delivery, "ts", *more))
 
@@ -191,7 +212,7 @@ class Timeline:
         if self.slicing is Slicing.WHOLE:
             return rows.withColumn("slice", F.lit(0))
         if self.slicing is Slicing.BALANCED:
-            ranged = in_sorted_ranges(rows, (*group, *self.delivery, *order))
+            ranged = in_sorted_ranges(rows, (*group, *self.delivery, *order), self.n_tasks)
             return ranged.drop("_place").withColumnRenamed("_range", "slice")
         if self.bundle > 1:
             return rows.withColumn("slice", self._bundled(self.bundle))
