@@ -121,10 +121,12 @@ def _near_the_end(
     keyed = samples.withColumn("_key", F.xxhash64(*group, *timeline.delivery, slice_of))
     near = lookup(keyed, last_slices, ["_key"], "inner")
     near = near.where(F.col("_from").isNull() | (position >= F.col("_from")))
-    if timeline.slicing is not Slicing.BALANCED:
-        # In a log stored by time, one task would read the last slices of all machines.
-        near = timeline.spread(near, ["_key"])
-    return near.drop("_key", "_from")
+    if timeline.slicing is Slicing.BALANCED:
+        # Here a fixed slice may be of any size, so its samples are dealt out one by one.
+        by_sample = F.xxhash64("_key", *timeline.position, F.spark_partition_id())
+        near = near.withColumn("_key", by_sample)
+    # In a log stored by time, one task would read the last slices of all machines.
+    return timeline.spread(near, ["_key"]).drop("_key", "_from")
 
 
 def _stitched_masks(

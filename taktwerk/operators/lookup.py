@@ -29,7 +29,7 @@ class LookupTable:
         self._fits = fits_broadcast(table.sparkSession, _size_in_memory(self.rows))
 
     def join_to(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """A ``left`` or ``inner`` join, on columns of equal name and type."""
+        """A ``left``, ``inner`` or ``anti`` join, on columns of equal name and type."""
         fact_types, table_types = dict(facts.dtypes), dict(self.rows.dtypes)
         if any(fact_types[name] != table_types[name] for name in self._on):
             raise TypeError(f"the columns {self._on} must have the same types on both sides")

@@ -26,7 +26,7 @@ from taktwerk.operators.cycles import (
     with_duration,
 )
 from taktwerk.operators.edges import last_samples, rising_edges
-from taktwerk.operators.lookup import LookupTable
+from taktwerk.operators.lookup import LookupTable, lookup
 from taktwerk.operators.pair_map import END, START, PairMap, edges_to_events
 from taktwerk.operators.pairing import FIFO, latest_open, match_starts
 from taktwerk.operators.timeline import BY_TIME, Timeline
@@ -80,7 +80,7 @@ def resume_edges(
     if earlier is not None:
         if debounce > 1 and timeline.has_copies:
             # A copy of a saved sample must not count as a further sample that confirms a rise.
-            known = known.join(earlier, list(timeline.columns), "left_anti")
+            known = _not_saved(known, earlier, timeline)
         known = known.unionByName(earlier, allowMissingColumns=True).select(columns)
     is_new = F.col("run_no") == run_no
     edges = rising_edges(known, signals, by_run, debounce, is_new=is_new, absent=absent)
@@ -145,6 +145,16 @@ def resume_cycles(
     return pairs.withColumn("run_no", F.lit(run_no)), next_state
 
 
+def _not_saved(samples: DataFrame, saved: DataFrame, timeline: Timeline) -> DataFrame:
+    """The samples that are no copy of a saved one."""
+    # Unless the planner takes the saved samples for few, a plain join sorts all the new ones.
+    sample = list(timeline.columns)
+    saved = saved.select(sample)
+    common_types = samples.select(sample).unionByName(saved).dtypes
+    alike = {name: F.col(name).cast(kind) for name, kind in common_types}
+    return lookup(samples.withColumns(alike), saved.withColumns(alike), sample, "anti")
+
+
 def _as_events(
     starts: DataFrame, samples: DataFrame, rules: CycleRules, timeline: Timeline
 ) -> DataFrame:
