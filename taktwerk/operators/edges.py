@@ -16,6 +16,7 @@ from taktwerk.functions.literals import array_literal, text_literal
 from taktwerk.functions.names import quoted
 from taktwerk.operators.lookup import lookup
 from taktwerk.operators.timeline import BY_TIME, Slicing, Timeline
+from taktwerk.runtime.scratch import materialize
 
 _BANK_SIZE = 64
 _ALL_BITS = -1
@@ -59,6 +60,7 @@ def rising_edges(
     *,
     is_new: Column | None = None,
     absent: str | None = None,
+    eager: bool = False,
 ) -> DataFrame:
     """One row per sample and signal whose level is exactly 1 right after exactly 0.
 
@@ -75,6 +77,8 @@ def rising_edges(
             The other samples are context from earlier runs.
         absent: A column that lists the signals which the sample's delivery does not record. Such
             a signal holds its level through that delivery instead of dropping to 0.
+        eager: Sort the slices now and checkpoint the samples that rise or lie at a border.
+            Otherwise they are sorted once for the rises within them and once for those across.
 
     Returns:
         The timeline's columns and ``signal``.
@@ -92,7 +96,8 @@ def rising_edges(
     if timeline.slicing is Slicing.WHOLE and not absent:
         masks = packed.withColumn("rises", _rise_mask(in_slice, debounce, low_before=_ALL_BITS))
     else:
-        masks = _stitched_masks(packed, in_slice, timeline, debounce, signals if absent else None)
+        held_signals = signals if absent else None
+        masks = _stitched_masks(packed, in_slice, timeline, debounce, held_signals, eager)
     rises = _with_signal(masks.where("rises != 0"), signals).where("getbit(rises, bit) = 1")
     return rises.select(*timeline.columns, "signal")
 
@@ -135,6 +140,7 @@ def _stitched_masks(
     timeline: Timeline,
     debounce: int,
     held_signals: Sequence[str] | None,
+    eager: bool,
 ) -> DataFrame:
     """Each sample's mask ``rises``, found within its slice or, at a border, across slices."""
     # Within a slice the mask is null where a neighbour lies in another one. Those samples and
@@ -144,6 +150,8 @@ def _stitched_masks(
     marked = packed.withColumns(
         {"rises": _rise_mask(in_slice, debounce), "at_border": near_start | near_end}
     )
+    if eager:
+        marked = materialize(marked.where("at_border OR rises != 0").drop("slice"))
 
     border, lane = marked.where("at_border"), "bank"
     if held_signals is not None:

@@ -6,7 +6,7 @@ leaves one case: a start that only the next run brings or confirms, and an end o
 very same time. Oldest-first pairing by time lets such an end wait for that start if it found no
 other. With other rules the start comes after it.
 
-``run_no`` counts from 1 and must grow from run to run. For ``absent`` see
+``run_no`` counts from 1 and must grow from run to run. For ``absent`` and ``eager`` see
 :func:`taktwerk.operators.edges.rising_edges`.
 """
 
@@ -68,6 +68,7 @@ def resume_edges(
     debounce: int = 1,
     timeline: Timeline = BY_TIME,
     absent: str | None = None,
+    eager: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """The rises that new samples complete, and the last samples to hand on as ``earlier``.
 
@@ -83,7 +84,7 @@ def resume_edges(
             known = _not_saved(known, earlier, timeline)
         known = known.unionByName(earlier, allowMissingColumns=True).select(columns)
     is_new = F.col("run_no") == run_no
-    edges = rising_edges(known, signals, by_run, debounce, is_new=is_new, absent=absent)
+    edges = rising_edges(known, signals, by_run, debounce, is_new=is_new, absent=absent, eager=eager)
     return edges, last_samples(known, by_run, debounce, separately_for=extra)
 
 
@@ -107,8 +108,10 @@ def resume_cycles(
         timed = samples.unionByName(saved, allowMissingColumns=True)
     fitted, motion = timeline.fitted_to(timed), list(timeline.motion)
     signals, by_run = mapped_signals(samples, pair_map, timeline), fitted.run_by_run()
+    # Branches of a plan share no shuffle of cached rows, so each would scan and shuffle them anew.
+    eager = samples.is_cached
     edges, tail = resume_edges(
-        samples, signals, state.last_samples, run_no, rules.debounce, fitted, absent
+        samples, signals, state.last_samples, run_no, rules.debounce, fitted, absent, eager
     )
     events = edges_to_events(edges, pair_map).select(*motion, *by_run.delivery, "ts", "io")
     ends_wait = rules.policy == FIFO and not timeline.delivery
