stream_cycles_late_deliveries: pass only unmatched events on across slices

Symptom: Newest-first pairing read its events and the saved starts twice, and shuffled and sorted every start again even if its own slice had closed it.
Evidence: On 6 million samples the last batch scanned its events in two stages and sent 1,104,665 rows (39 MB) into the window across slices; only 292,945 of them needed it.
Fix: In incremental runs, checkpoint the matches within slices, take the carry from what is left over, and shuffle only that. Closed pairs are written straight from the checkpoint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1536 -> 1145 s, shuffle 4.47 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 5.63 -> 4.75 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 202 -> 168 MB; at 6 GB of input CPU 6028 -> 4940 s, shuffle 27.60 -> 15.79 GB, spill 10.16 -> 5.01 GB, read 32.72 -> 27.63 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1319 -> 1558 s, shuffle 4.47 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 5.63 -> 4.75 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 202 -> 168 MB.

@@ -14,11 +14,14 @@ Events have the timeline's keys and delivery columns, ``name``, ``ts`` and ``io`
 by delivery, then by time, with starts before ends of the same time.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taktwerk.operators.pair_map import END, START
 from taktwerk.operators.timeline import BY_TIME, Slicing, Timeline
+from taktwerk.runtime.scratch import materialize
 
 FIFO, LIFO = "fifo", "lifo"
 POLICIES = (FIFO, LIFO)
@@ -27,12 +30,19 @@ POLICIES = (FIFO, LIFO)
 _ORPHANS = "greatest(0, -low - open_before)"
 
 
-def match_starts(events: DataFrame, policy: str = FIFO, timeline: Timeline = BY_TIME) -> DataFrame:
+def match_starts(
+    events: DataFrame, policy: str = FIFO, timeline: Timeline = BY_TIME, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per start: its motion, delivery and ``x_time``, and the end that closes it.
 
-    ``y_time`` is null for a start that is still open.
+    ``y_time`` is null for a start that is still open. If columns to ``keep`` are named, the
+    matching is done now, and those are returned from checkpoints.
     """
-    return _match(_walk(events, timeline), policy, timeline).drop("y_place")
+    walk = _walk(events, timeline)
+    if keep and policy == LIFO and timeline.slicing is not Slicing.WHOLE:
+        return _newest_first_kept(walk, timeline, keep)
+    matches = _match(walk, policy, timeline).drop("y_place")
+    return materialize(matches.select(*keep)) if keep else matches
 
 
 def match_both_ways(events: DataFrame, timeline: Timeline = BY_TIME) -> dict[str, DataFrame]:
@@ -73,8 +83,10 @@ def sequence_events(events: DataFrame, timeline: Timeline = BY_TIME) -> DataFram
 
 def event_balance(events: DataFrame, timeline: Timeline = BY_TIME) -> DataFrame:
     """Account for each motion's starts and ends. The counts are the same under both policies."""
+    # ``climb`` is the most starts that would be open in a slice if it began with none.
+    peaks = ["max(balance) AS high", "max(balance - least(earlier_low, balance, 0)) AS climb"]
     totals = (
-        _slice_summaries(_walk(events, timeline), timeline)
+        _slice_summaries(_walk(events, timeline), timeline, *peaks)
         .groupBy(*timeline.motion)
         .agg(
             F.expr("sum(starts) AS n_starts"),
@@ -134,11 +146,10 @@ def _end_place(timeline: Timeline) -> str:
     return "shiftleft(bigint(slice), 32) + place" if is_balanced else "place"
 
 
-def _slice_summaries(walk: DataFrame, timeline: Timeline) -> DataFrame:
+def _slice_summaries(walk: DataFrame, timeline: Timeline, *more: str) -> DataFrame:
     """One row per slice and motion: what happens in it, and the state in which it begins.
 
-    ``low`` and ``high`` are the extremes of the slice's own balance, and ``climb`` is the most
-    starts that would be open in it if it began with none.
+    ``low`` is the lowest of the slice's own balance, and ``more`` are further aggregates.
     """
     earlier = timeline.earlier_slices(separately_for=["name"])
     zero = F.lit(0)
@@ -150,8 +161,7 @@ def _slice_summaries(walk: DataFrame, timeline: Timeline) -> DataFrame:
             F.expr("count_if(NOT is_end) AS starts"),
             F.expr("count_if(is_end) AS ends"),
             F.expr("min(balance) AS low"),
-            F.expr("max(balance) AS high"),
-            F.expr("max(balance - least(earlier_low, balance, 0)) AS climb"),
+            *map(F.expr, more),
         )
         .withColumns(
             {
@@ -195,18 +205,44 @@ def _newest_first(walk: DataFrame, timeline: Timeline, open_only: bool) -> DataF
     At one depth starts and ends alternate, so a start's end is the next event at its depth, and
     a slice leaves over at most one end and one start per depth.
     """
-    slices = _slice_columns(timeline)
-    of_end = {"y_time": F.col("ts"), "y_place": F.expr(_end_place(timeline))}
-    near = Window.partitionBy(*slices, "depth").orderBy("place")
-    near_end = {name: F.lead(value).over(near) for name, value in of_end.items()}
-    bracketed = (
+    bracketed = _within_slices(walk, timeline, open_only)
+    if timeline.slicing is Slicing.WHOLE:
+        return bracketed.where("NOT is_end").withColumnRenamed("ts", "x_time")
+    return _across_slices(bracketed, walk, timeline)
+
+
+def _newest_first_kept(walk: DataFrame, timeline: Timeline, keep: Sequence[str]) -> DataFrame:
+    """:func:`_newest_first` with a checkpoint after each step, so that only leftovers move on.
+
+    A pair within a slice adds nothing to the balance, so the leftovers alone also give the carry.
+    """
+    bracketed = materialize(_within_slices(walk, timeline).drop("earlier_low", "x_place"))
+    is_closed = F.expr("NOT is_end AND y_time IS NOT NULL")
+    closed = bracketed.where(is_closed).withColumnRenamed("ts", "x_time")
+    left = bracketed.where(~is_closed)
+    others = _across_slices(timeline.spread(left, _slice_columns(timeline)), left, timeline)
+    return closed.select(*keep).unionByName(materialize(others.select(*keep)))
+
+
+def _of_end(timeline: Timeline) -> dict[str, Column]:
+    """The columns that a start takes from the end that closes it."""
+    return {"y_time": F.col("ts"), "y_place": F.expr(_end_place(timeline))}
+
+
+def _within_slices(walk: DataFrame, timeline: Timeline, open_only: bool = False) -> DataFrame:
+    """The starts, each with its end if that lies in the same slice, and the ends left over."""
+    near = Window.partitionBy(*_slice_columns(timeline), "depth").orderBy("place")
+    near_end = {name: F.lead(value).over(near) for name, value in _of_end(timeline).items()}
+    return (
         walk.withColumn("depth", F.expr("if(is_end, balance + 1, balance)"))
         .withColumns({**near_end, "x_place": F.lag("place").over(near)})
         .where(f"if(is_end, x_place IS NULL, {'y_time IS NULL' if open_only else 'true'})")
     )
-    if timeline.slicing is Slicing.WHOLE:
-        return bracketed.where("NOT is_end").withColumnRenamed("ts", "x_time")
 
+
+def _across_slices(bracketed: DataFrame, walk: DataFrame, timeline: Timeline) -> DataFrame:
+    """The starts among ``bracketed``, those that their slice left open with a later slice's end."""
+    slices, of_end = _slice_columns(timeline), _of_end(timeline)
     # Starts that are closed already pass through in partitions of their own slice. That costs less
     # than computing the brackets a second time, for a branch that bypasses this window.
     closed_in = F.expr(f"if(is_end OR y_time IS NULL, NULL, xxhash64({', '.join(slices)}))")

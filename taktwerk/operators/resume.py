@@ -84,7 +84,9 @@ def resume_edges(
             known = _not_saved(known, earlier, timeline)
         known = known.unionByName(earlier, allowMissingColumns=True).select(columns)
     is_new = F.col("run_no") == run_no
-    edges = rising_edges(known, signals, by_run, debounce, is_new=is_new, absent=absent, eager=eager)
+    edges = rising_edges(
+        known, signals, by_run, debounce, is_new=is_new, absent=absent, eager=eager
+    )
     return edges, last_samples(known, by_run, debounce, separately_for=extra)
 
 
@@ -131,7 +133,7 @@ def resume_cycles(
         to_match = events.unionByName(saved.join(rematched, motion, "semi").select(events.columns))
 
     start = [*motion, *(by_run.delivery if rules.carry == AS_OPENED else ()), "x_time"]
-    matches = materialize(match_starts(to_match, rules.policy, by_run).select(*start, "y_time"))
+    matches = match_starts(to_match, rules.policy, by_run, keep=[*start, "y_time"])
     closed = matches.where("y_time IS NOT NULL").select(*motion, "x_time", "y_time")
     still_open = added = matches.where("y_time IS NULL").select(*start)
     if rules.carry == LATEST_ONLY:

@@ -5,11 +5,12 @@ from dataclasses import replace
 import pytest
 
 from taktwerk.operators.cycles import CycleRules
+from taktwerk.operators.pairing import LIFO
 from taktwerk.operators.resume import CycleState, resume_cycles
-from taktwerk.operators.timeline import BY_TIME
+from taktwerk.operators.timeline import BY_DELIVERY, BY_TIME
 from taktwerk.runtime.session import cached
 from tests import brute_force
-from tests.builders import PAIR_MAP, at, random_samples, sample_frame
+from tests.builders import PAIR_MAP, SIGNALS, at, random_samples, sample_frame
 from tests.compare import assert_same_rows
 
 SLICED = replace(BY_TIME, slice_rows=10, slice_seconds=20)
@@ -55,3 +56,22 @@ def test_null_times_copies_and_an_empty_batch_give_the_pairs_of_one_pass(spark,
     expected, still_open = brute_force.cycles(samples, PAIR_MAP, debounce=debounce)
     assert_same_rows(pairs, expected)
     assert_same_rows(state.open_starts.drop("run_no"), still_open)
+
+
+def test_newest_first_pairing_reads_its_events_once(spark, checkpointed):
+    run_batches(spark, [random_samples(seed=3)], CycleRules(LIFO), SLICED)
+    assert sum(plan.count("AS is_end#") for plan in checkpointed) == 1
+
+
+@pytest.mark.parametrize("sizes", [{}, {"task_rows": 9, "max_window_rows": 5}])
+def test_late_deliveries_with_null_times_and_copies_are_paired_across_slices(spark, sizes):
+    samples = random_samples(seed=4)
+    is_late = brute_force.grouped(samples, lambda sample: sample["arrived_at"] >= at(304))
+    timeline = replace(BY_DELIVERY, slice_rows=10, slice_seconds=20, **sizes)
+    batches = [is_late[False], [], is_late[True]]
+    pairs, state = run_batches(spark, batches, CycleRules(LIFO), timeline)
+    rises = brute_force.rises(samples, SIGNALS, timeline.order)
+    events = brute_force.events(rises, PAIR_MAP, timeline.delivery)
+    expected, still_open = brute_force.match(events, LIFO)
+    assert_same_rows(pairs, expected)
+    assert_same_rows(state.open_starts.select("machine_id", "name", "x_time"), still_open)
