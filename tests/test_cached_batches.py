@@ -9,8 +9,11 @@ from taktwerk.operators.pairing import LIFO
 from taktwerk.operators.resume import CycleState, resume_cycles
 from taktwerk.operators.timeline import BY_DELIVERY, BY_TIME
 from taktwerk.runtime.session import cached
+from taktwerk.sources.state import StateStore
+from taktwerk.streaming.batches import read_table_stream
+from taktwerk.streaming.signals import stream_cycles
 from tests import brute_force
-from tests.builders import PAIR_MAP, SIGNALS, at, random_samples, sample_frame
+from tests.builders import PAIR_MAP, SAMPLE_SCHEMA, SIGNALS, at, random_samples, sample_frame
 from tests.compare import assert_same_rows
 
 SLICED = replace(BY_TIME, slice_rows=10, slice_seconds=20)
@@ -75,3 +78,17 @@ def test_late_deliveries_with_null_times_and_copies_are_paired_across_slices(spa
     expected, still_open = brute_force.match(events, LIFO)
     assert_same_rows(pairs, expected)
     assert_same_rows(state.open_starts.select("machine_id", "name", "x_time"), still_open)
+
+
+def test_a_restarted_stream_sorts_each_batch_once(spark, tmp_path, checkpointed):
+    samples, inbox, output = random_samples(seed=5), str(tmp_path / "in"), str(tmp_path / "out")
+    is_late = brute_force.grouped(samples, lambda s: bool(s["ts"] and s["ts"] >= at(150)))
+    for wave in (is_late[False], is_late[True]):
+        sample_frame(spark, wave).coalesce(2).write.parquet(inbox, "append")
+        stream = read_table_stream(spark, inbox, SAMPLE_SCHEMA)
+        store = StateStore(spark, tmp_path / "state")
+        stream_cycles(stream, PAIR_MAP, store, output, timeline=SLICED).awaitTermination()
+    finding_rises = [plan for plan in checkpointed if "lag(low#" in plan]
+    assert sum(plan.count("InMemoryRelation") for plan in finding_rises) == 2
+    pairs = spark.read.parquet(output).drop("run_no")
+    assert_same_rows(pairs, brute_force.cycles(samples, PAIR_MAP)[0])
